@@ -1,8 +1,11 @@
 """Item rankings, run on a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans.items import live, reports
+from eventlens.plans.holdout import DEFAULT_CUTOFF, training_rows
+from eventlens.plans.items import live, recommendations, reports
 from eventlens.scratch import new_folder
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
@@ -46,3 +49,12 @@ def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each item the five that most users go on to view."""
     return reports.next_viewed_items(stored(spark, data_dir, BEHAVIOR_EVENTS))
+
+
+def item_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Learn shoppers' tastes from before the cutoff, save them, and recommend ten new items to each."""
+    model_dir = model_dir or new_folder(spark, "recommendations")
+    recommendations.fit(training_rows(stored(spark, data_dir, BEHAVIOR_EVENTS), cutoff), model_dir)
+    return recommendations.recommend(spark, model_dir)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans.risk import reports
+from eventlens.plans.risk import reports, scores
+from eventlens.scratch import materialize, new_folder
 from eventlens.sources.feeds import AD_CLICKS, BEHAVIOR_EVENTS, LOGIN_EVENTS
 from eventlens.sources.warehouse import stored
 
@@ -30,3 +31,12 @@ def blacklist_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_farm_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of users who repeatedly click the same few ads."""
     return reports.click_farm_core(stored(spark, data_dir, AD_CLICKS))
+
+
+def click_fraud_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn how normal users click on ads, and score every user by how far they stray from that."""
+    logs = (stored(spark, data_dir, table) for table in (AD_CLICKS, BEHAVIOR_EVENTS, LOGIN_EVENTS))
+    users = materialize(scores.signals(*logs))
+    model_dir = model_dir or new_folder(spark, "fraud-scores")
+    scores.fit(users, model_dir)
+    return scores.score(users, model_dir)

@@ -1,8 +1,13 @@
 """Shopper reports, run on a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.plans.shoppers import live, reports
+from eventlens.plans.holdout import DEFAULT_CUTOFF, record_quality
+from eventlens.plans.shoppers import live, propensity, reports, segments
+from eventlens.scratch import materialize, new_folder
 from eventlens.sources.feeds import BEHAVIOR_EVENTS
 from eventlens.sources.warehouse import location, stored
 from eventlens.streaming.replay import LOSSLESS_WAIT, replay
@@ -30,3 +35,26 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many of each day's new visitors come back on each later day."""
     return reports.retention(stored(spark, data_dir, BEHAVIOR_EVENTS))
+
+
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Predict who buys in the 24 hours from the cutoff, and save the model with its held-out quality."""
+    model_dir = model_dir or new_folder(spark, "propensity")
+    behavior = stored(spark, data_dir, BEHAVIOR_EVENTS)
+    activity = propensity.daily_activity(behavior, cutoff)
+    propensity.fit(activity, model_dir)
+    scores = materialize(propensity.score(activity, model_dir))
+    record_quality(propensity.quality(scores, behavior, cutoff), model_dir)
+    return scores
+
+
+def visitor_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Sort shoppers into four segments by their activity, and save the centres for later users."""
+    model_dir = model_dir or new_folder(spark, "segments")
+    counts = materialize(segments.activity_counts(stored(spark, data_dir, BEHAVIOR_EVENTS)))
+    if counts.isEmpty():
+        return counts.withColumn("segment", F.lit(0))
+    segments.fit(counts, model_dir)
+    return segments.assign(counts, model_dir)

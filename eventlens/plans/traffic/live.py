@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.slots import BITMAP_BITS, SLOT_SEED, bitmap_slot
@@ -121,10 +121,3 @@ def page_views_on_time(job: Job, source: Source, *, size: timedelta = HOUR) -> N
 
     viewed = job.read(source, BEHAVIOR_LINES).where(did(VIEW)).select("seq", "user_id", "item_id", "ts")
     job.run(job.with_end_of_input(viewed, "ts"), publish)
-
-
-def on_time_and_late(job: Job, size: timedelta = HOUR) -> DataFrame:
-    """The two outputs of ``page_views_on_time`` side by side: ``on_time_pv`` and ``late_pv`` per window."""
-    on_time = job.rows("on_time").withColumnRenamed("pv", "on_time_pv")
-    late = reports.count_rows(job.rows("late_views"), size).withColumnRenamed("pv", "late_pv")
-    return on_time.join(late, ["window_start", "window_end"], "full").fillna(0)

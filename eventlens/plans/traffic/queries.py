@@ -1,8 +1,11 @@
 """Traffic counts, run on a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans.traffic import live, reports, summaries
+from eventlens.plans.holdout import DEFAULT_CUTOFF, record_quality
+from eventlens.plans.traffic import forecast, live, reports, summaries
 from eventlens.plans.traffic.hourly_table import HourlyTraffic
 from eventlens.scratch import new_folder
 from eventlens.sinks.partitioned import replace_dates
@@ -50,7 +53,7 @@ def page_views_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into each hour's views as published on time, and those that came later."""
     job = replay(spark, "on-time-views")
     live.page_views_on_time(job, location(data_dir, BEHAVIOR_LINES))
-    return live.on_time_and_late(job)
+    return reports.on_time_and_late(job.rows("on_time"), job.rows("late_views"))
 
 
 def hourly_traffic_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,3 +96,13 @@ def new_visitors_filter(spark: SparkSession, data_dir: str, filter_table: str |
     path = filter_table or new_folder(spark, "known-users")
     summaries.known_users(stored(spark, data_dir, BEHAVIOR_EVENTS)).write.parquet(path)
     return summaries.new_visitors(decoded(spark, data_dir, BEHAVIOR_LINES), spark.read.parquet(path))
+
+
+def category_traffic_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Forecast each category's views for the 24 hours from the cutoff, and record the held-out error."""
+    hourly = forecast.hourly_views(stored(spark, data_dir, BEHAVIOR_EVENTS), cutoff)
+    predicted = forecast.next_day(hourly, cutoff)
+    record_quality(forecast.quality(predicted, hourly), model_dir or new_folder(spark, "forecast"))
+    return predicted.drop("hour")

@@ -65,6 +65,13 @@ def unique_visitors_bitmap(
     return add_up_pieces(bitmap_pieces(complete(behavior, "user_id"), size, bits, seed))
 
 
+def on_time_and_late(on_time: DataFrame, late_views: DataFrame, size: timedelta = HOUR) -> DataFrame:
+    """``on_time_pv`` and ``late_pv`` per window, from the two outputs of the live job that publishes on time."""
+    late = count_rows(late_views, size).withColumnRenamed("pv", "late_pv")
+    published = on_time.withColumnRenamed("pv", "on_time_pv")
+    return published.join(late, ["window_start", "window_end"], "full").fillna(0)
+
+
 def page_views_sliding(behavior: DataFrame, windows: Sliding = PAGE_VIEW_WINDOWS) -> DataFrame:
     """Site-wide page views per sliding window."""
     return windows.totals(windows.spans(views(behavior), []), []).withColumnRenamed("cnt", "pv")

@@ -90,8 +90,13 @@ Source = ParquetFolder | TextFolder | KafkaTopic
 Topic = KafkaTopic | TextFolder
 
 
-def source_at(address: str, batch_limit: int | None = None) -> Source:
-    """The source for ``kafka://SERVERS/TOPIC``, ``text:FOLDER``, or the path of Parquet files."""
+def source_at(address: str) -> Source:
+    """The source for ``kafka://SERVERS/TOPIC``, ``text:FOLDER``, or the path of Parquet files.
+
+    The ending ``?limit=N`` sets its ``batch_limit``.
+    """
+    address, _, limit = address.partition("?limit=")
+    batch_limit = int(limit) if limit else None
     if address.startswith("kafka://"):
         servers, _, topic = address.removeprefix("kafka://").partition("/")
         if not (servers and topic):
