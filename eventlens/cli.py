@@ -19,6 +19,7 @@ from eventlens.operators.sliding import Sliding
 from eventlens.plans import catalog
 from eventlens.plans.ingestion import loading
 from eventlens.plans.traffic.hourly_table import HourlyTraffic
+from eventlens.session import session_builder
 from eventlens.sinks.batches import BatchTable
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES, LINE_FEEDS, LineFeed
 from eventlens.sources.locations import ParquetFolder, Source, TextFolder, Topic, source_at
@@ -82,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.getOrCreate()
+    spark = session_builder().getOrCreate()
     with scratch.scope():
         options.pop("command")(spark, **options)
 

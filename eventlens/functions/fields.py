@@ -22,7 +22,8 @@ def text(field: Column) -> Column:
 
 def bigint(field: Column) -> Column:
     """An optional sign and ASCII digits that fit 64 bits."""
-    return F.when(field.rlike(rf"^{_PAD}[+-]?\d++{_PAD}\z"), field).try_cast("bigint")
+    # The cast accepts just that, with padding, except that it also takes the DEL character for padding.
+    return F.when(~field.contains("\x7f"), field).try_cast("bigint")
 
 
 def integer(field: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, floor_time, shift
-from eventlens.operators.periods import rolling_period_starts, with_period_start
+from eventlens.operators.periods import with_period_start
 from eventlens.operators.ranking import top
 from eventlens.scratch import materialize
 
@@ -49,7 +49,7 @@ class Cap:
             placed = materialize(placed)
         period = [*self.keys, "period_start"]
         position = F.struct("ts", "seq")
-        crossings = (
+        crossings = materialize(
             top(placed, period, ["ts", "seq"], self.limit + 1)
             .where(F.col("rank") + F.col("_used") == self.limit + 1)
             .select(*period, position.alias("_crossing"))
@@ -89,8 +89,7 @@ class Cap:
 
     def _in_new_periods(self, rows: DataFrame, openers: DataFrame) -> DataFrame:
         if self.reset == Reset.ROLLING:
-            starts = rolling_period_starts(openers, self.keys, self.period)
-            return with_period_start(rows, starts, self.keys, self.period)
+            return with_period_start(rows, openers, self.keys, self.period)
         if self.reset == Reset.CALENDAR_DAY:
             return rows.withColumn("period_start", floor_time("ts", self.period))
         return rows.withColumn("period_start", F.timestamp_seconds(F.lit(0)))

@@ -9,6 +9,7 @@ from eventlens.scratch import materialize
 
 _PASSES_PER_TABLE = 5
 _MOST_TABLES_IN_UNION = 16
+_POOL = -1
 
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
@@ -73,30 +74,31 @@ def dense_core(edges: DataFrame, **least_degree: int) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node, score`` for edges of ``source, target, weight``. Scores sum to 1.
 
-    A dead end spreads its score over all nodes. One extra node, named null, tracks the total score of
-    the dead ends and links to every node. That makes a pass a single join and sum, with no total to
-    fetch in between.
+    A dead end spreads its score over all nodes. One extra node, the *pool*, tracks the total score of the
+    dead ends and links to every node. That makes a pass a single join and sum on integer ids, with no
+    total to fetch in between.
     """
     edges = materialize(edges)
     ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(0)))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    is_dead_end = F.col("outflow") == 0
-    total, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
-    even_share = F.when(F.col("node").isNull(), dead_ends).otherwise(1) / max(total, 1)
-    everyone = nodes.select("node").union(nodes.sparkSession.range(1).select(F.lit(None)))
-
-    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", F.col("target").alias("node"), (F.col("weight") / F.col("outflow")).alias("share")
+    outflows = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    nodes = materialize(outflows.withColumn("id", F.monotonically_increasing_id()))
+    total, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
+    everyone = nodes.select("id").union(nodes.limit(1).select(F.lit(_POOL)))
+    even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(total, 1)
+
+    receivers = F.array_compact(F.array("id", F.when(F.col("onward") == 0, _POOL)))
+    links = (
+        edges.join(nodes.toDF("source", "outflow", "sender"), "source")
+        .join(nodes.toDF("target", "onward", "id"), "target")
+        .select("sender", F.explode(receivers).alias("id"), (F.col("weight") / F.col("outflow")).alias("share"))
     )
-    into_dead_ends = shares.join(nodes.where(is_dead_end), "node", "left_semi").withColumn("node", F.lit(None))
-    out_of_dead_ends = everyone.select(F.lit(None).alias("source"), "node", even_share.alias("share"))
-    flows = materialize(union_all([shares, into_dead_ends, out_of_dead_ends]))
+    flows = materialize(links.union(everyone.select(F.lit(_POOL), "id", even_share)))
 
-    scores = everyone.select("node", even_share.alias("score"))
+    scores = everyone.select("id", even_share.alias("score"))
+    new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
-        sent = flows.join(scores.toDF("sender", "score"), F.col("source").eqNullSafe(F.col("sender")))
-        score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
-        scores = sent.groupBy("node").agg(score.alias("score"))
+        sent = flows.join(scores.toDF("sender", "score").hint("shuffle_hash"), "sender")
+        scores = sent.groupBy("id").agg(new_score.alias("score"))
         if done % _PASSES_PER_TABLE == 0:
             scores = materialize(scores)
-    return scores.where(F.col("node").isNotNull())
+    return nodes.join(scores, "id").select("node", "score")

@@ -1,7 +1,7 @@
 """Rolling periods: a key's first row opens one, and its first row at or after the end opens the next."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import floor_div, micros, period_number
+from eventlens.functions.times import floor_div, micros
 
 # The scan travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,74 +20,90 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PHASES = 240
 
 
-def rolling_period_starts(df: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
-    """``*keys, period_start`` for every period that the rows' ``ts`` open.
+def with_period_start(df: DataFrame, openers: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
+    """Add ``period_start`` to ``df``. Periods are opened by ``openers``: its rows, or some of them.
 
-    Each start depends on the one before, yet a hot key can be split, by *phase*: the time of day, if a
-    period lasts a day. The next start either has the phase of this one, a lap later, or is the very
-    first row of its own phase and lap. So each phase lists its few possible starts on its own, and
-    only those are walked per key.
+    Each start depends on the one before, yet a hot key can be split. Time is cut into *cells*, a fixed
+    number to each period's length, and cells a whole period apart have the same *phase*. The next start
+    either has the phase of this one or is the very first row of its cell. So each phase lists its few
+    possible starts on its own, and only those are walked per key. The walk also tells which one or two
+    periods each cell lies in, so the rows are joined to them cell by cell.
     """
     span = micros(length)
-    instants = df.select(*keys, F.unix_micros("ts").alias("at")).distinct()
-    phased = instants.withColumn("phase", floor_div(F.pmod("at", F.lit(span)), span // _PHASES + 1))
-    possible = _openers(phased, [*keys, "phase"], span, from_each_lap=True).drop("phase")
-    return _openers(possible, keys, span).select(*keys, F.timestamp_micros("at").alias("period_start"))
+    instants = openers.select(*keys, F.unix_micros("ts").alias("at")).distinct()
+    cells = instants.withColumn("_cell", _cell(F.col("at"), span))
+    by_phase = _scan(cells.withColumn("phase", F.pmod("_cell", F.lit(_PHASES))), [*keys, "phase"], _possible, span)
+    periods = _scan(by_phase.drop("phase"), keys, _periods_of_cells, span)
 
-
-def with_period_start(df: DataFrame, starts: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
-    """Add the ``period_start`` of the period that holds each row, or null.
-
-    A period touches two laps at most, so joining on the lap offers a row no more than two periods.
-    """
-    lap = period_number("period_start", length)
-    offered = starts.select(F.struct(*keys).alias("_key"), "period_start", F.explode(F.array(lap, lap + 1)).alias("_lap"))
-    age = F.unix_micros("ts") - F.unix_micros("period_start")
+    offered = periods.toDF(*(f"_{key}" for key in keys), "_start", "_cell")
+    at = F.unix_micros("ts")
     holds = [
-        *(F.col(key) == F.col("_key")[key] for key in keys),
-        period_number("ts", length) == F.col("_lap"),
-        age.between(0, micros(length) - 1),
+        *(F.col(key) == F.col(f"_{key}") for key in keys),
+        _cell(at, span) == F.col("_cell"),
+        (at - F.col("_start")).between(0, span - 1),
     ]
-    return df.join(offered, holds, "left").drop("_key", "_lap")
+    return df.join(offered, holds, "left").select(*df.columns, F.timestamp_micros("_start").alias("period_start"))
+
+
+def _cell(at: Column, span: int) -> Column:
+    return floor_div(at, span) * _PHASES + floor_div(F.pmod(at, F.lit(span)), span // _PHASES + 1)
+
 
+def _scan(cells: DataFrame, groups: Sequence[str], scan: Callable, span: int) -> DataFrame:
+    ordered = cells.repartition(*groups).sortWithinPartitions(*groups, "at")
+    return ordered.mapInArrow(partial(scan, groups=list(groups), span=span), cells.schema)
 
-def _openers(times: DataFrame, groups: Sequence[str], span: int, from_each_lap: bool = False) -> DataFrame:
-    scan = partial(_keep_openers, groups=list(groups), span=span, from_each_lap=from_each_lap)
-    return times.repartition(*groups).sortWithinPartitions(*groups, "at").mapInArrow(scan, times.schema)
 
+def _possible(batches: Iterator[pa.RecordBatch], groups: list[str], span: int) -> Iterator[pa.RecordBatch]:
+    """The rows that open a period if the first row of any cell does."""
+    for rows, opens, known in _walk(batches, groups, span, also_from=["_cell"]):
+        yield rows[known:].filter(opens[known:])
 
-def _keep_openers(
-    batches: Iterator[pa.RecordBatch], groups: list[str], span: int, from_each_lap: bool
-) -> Iterator[pa.RecordBatch]:
-    """Keep each group's first row and, for each kept row, the first one at least ``span`` later.
 
-    Holds one batch in memory, plus the kept rows whose successor has not come yet.
+def _periods_of_cells(batches: Iterator[pa.RecordBatch], groups: list[str], span: int) -> Iterator[pa.RecordBatch]:
+    """One row for each cell and period that it has rows in, with the period's start as ``at``."""
+    for rows, opens, known in _walk(batches, groups, span, also_from=[]):
+        opener = np.maximum.accumulate(np.where(opens, np.arange(len(opens)), 0))
+        dated = rows.set_column(rows.schema.get_field_index("at"), "at", rows["at"].take(opener))
+        yield dated[known:].filter((opens | _changes(rows, ["_cell"]))[known:])
+
+
+def _walk(
+    batches: Iterator[pa.RecordBatch], groups: list[str], span: int, also_from: list[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, int]]:
+    """Flag each group's first row and, for each flagged row, the first one at least ``span`` later.
+
+    Yields each batch behind a number of rows known from earlier ones: the last row, and the flagged rows
+    whose successor has not come yet. Nothing else stays in memory.
     """
-    waiting = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = batch if waiting is None else pa.concat_batches([waiting, batch])
-        known = rows.num_rows - batch.num_rows
-        at = rows["at"].to_numpy()
+    held, held_opens = [], np.zeros(0, bool)
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
 
         # Lay all groups on one line, a full span apart, so that one search serves them all.
-        gaps = np.minimum(np.diff(at), span)
-        for name in groups:
-            gaps[pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False)] = span
-        line = np.concatenate([[0], np.cumsum(gaps)])
+        at = rows["at"].to_numpy()
+        gaps = np.where(_changes(rows, groups), span, np.minimum(np.diff(at, prepend=at[0]), span))
+        line = np.cumsum(gaps)
         successor = np.searchsorted(line, line + span)
 
-        keep = np.concatenate([[True], gaps == span])
-        keep[:known] = True
-        if from_each_lap:
-            keep[1:] |= np.diff(at // span) != 0
-        reached = np.flatnonzero(keep)
+        opens = (gaps == span) | _changes(rows, also_from)
+        opens[: len(held_opens)] = held_opens
+        reached = np.flatnonzero(opens)
         while reached.size:
             reached = successor[reached]
-            reached = reached[reached < len(keep)]
-            reached = reached[~keep[reached]]
-            keep[reached] = True
-
-        yield batch.filter(keep[known:])
-        waiting = rows.filter(keep & (successor == len(keep)))
+            reached = reached[reached < len(rows)]
+            reached = reached[~opens[reached]]
+            opens[reached] = True
+        yield rows, opens, len(held_opens)
+
+        needed = opens & (successor == len(rows))
+        needed[-1] = True
+        held, held_opens = [rows.filter(needed)], opens[needed]
+
+
+def _changes(rows: pa.RecordBatch, columns: list[str]) -> np.ndarray:
+    """True for the first row and wherever one of the columns differs from the row before."""
+    changed = np.arange(len(rows)) == 0
+    for name in columns:
+        changed[1:] |= pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False)
+    return changed

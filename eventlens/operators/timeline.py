@@ -11,7 +11,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.nulls import complete
 from eventlens.functions.times import MINUTE, ZERO, floor_div, micros, micros_between
 
 _SHORTEST_SLICE = 10 * MINUTE
@@ -115,7 +114,7 @@ def _as_of(
     details = [name for name in marks.columns if name not in (*keys, "ts")]
     # Without details a flag marks the instant, which keeps the aggregation in a hash table.
     mark = F.struct(*details) if details else F.lit(True)
-    tagged = complete(probes, *keys, "ts").select(*keys, "ts", F.lit(True).alias("_probe")).unionByName(
+    tagged = probes.select(*keys, "ts", F.lit(True).alias("_probe")).unionByName(
         marks.select(*keys, "ts", mark.alias("_mark")), allowMissingColumns=True
     )
     instants = tagged.groupBy(*keys, "ts").agg(F.max("_probe").alias("_probe"), best("_mark").alias("_mark"))

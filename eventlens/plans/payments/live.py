@@ -30,8 +30,8 @@ def reconciliation(
             batch.emit(status, settled.where(F.col("status") == status))
         batch.carry("waiting", paired.where(may_yet_match).select(*batch.rows.columns))
 
-    pays = ticking(job, job.read(orders, ORDER_LINES), wait, keep=is_filled("tx_id"))
-    received = ticking(job, job.read(receipts, RECEIPT_LINES), wait)
+    pays = ticking(job, job.read(orders, ORDER_LINES), wait, keep=is_filled("tx_id"), input_name="orders")
+    received = ticking(job, job.read(receipts, RECEIPT_LINES), wait, input_name="receipts")
     job.run(released(reports.both_sides(pays, received)), reconcile)
 
 
@@ -45,6 +45,6 @@ def interval_match(
     after: timedelta = PAIR_WITHIN,
 ) -> None:
     """Append to ``pairs`` every payment and receipt of one transaction that lie close in time."""
-    pays = ticking(job, job.read(orders, ORDER_LINES), wait, is_filled("tx_id"), "pay_tick")
-    received = ticking(job, job.read(receipts, RECEIPT_LINES), wait, is_filled("tx_id"), "receipt_tick")
+    pays = ticking(job, job.read(orders, ORDER_LINES), wait, is_filled("tx_id"), "pay_tick", "orders")
+    received = ticking(job, job.read(receipts, RECEIPT_LINES), wait, is_filled("tx_id"), "receipt_tick", "receipts")
     job.write("pairs", reports.pairs_within(pays, received, before, after, ("pay_tick", "receipt_tick")))

@@ -145,7 +145,8 @@ def settlement_status(
     orders: DataFrame, receipts: DataFrame, within: timedelta = PAIR_WITHIN, deadline: timedelta = PAYMENT_DEADLINE
 ) -> DataFrame:
     """Each order with its first payment and that payment's first receipt, and how far it got."""
-    looking = first_payments(orders).withColumn("ts", shift("pay_ts", -within))
+    started = materialize(first_payments(orders))
+    charged = started.where(is_filled("tx_id")).withColumn("ts", shift("pay_ts", -within))
     offered = complete(receipts.where(is_filled("tx_id")), "ts").select("tx_id", "ts", "seq", "pay_channel")
     status = (
         F.when(F.col("pay_ts").isNull(), "unpaid")
@@ -153,7 +154,8 @@ def settlement_status(
         .when(F.col("pay_ts") >= shift("create_ts", deadline), "settled_late")
         .otherwise("settled")
     )
-    return with_next_match(materialize(looking), offered, ["tx_id"], 2 * within).select(
+    matched = with_next_match(charged, offered, ["tx_id"], 2 * within)
+    return matched.unionByName(started.where(~is_filled("tx_id")), allowMissingColumns=True).select(
         "order_id",
         "create_ts",
         "pay_ts",

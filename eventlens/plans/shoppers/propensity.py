@@ -6,8 +6,8 @@ and who bought on it. Nothing from the cutoff on is used.
 
 from datetime import datetime
 
-from pyspark.ml import functions as vectors
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,16 +41,17 @@ def fit(activity: DataFrame, model_dir: str) -> None:
     examples, width = _examples(activity, list(range(1, _REPLAYED_DAYS + 1)))
     # One buyer and one non-buyer without any activity: a weak prior that keeps the fit defined on any data.
     prior = activity.sparkSession.range(2, numPartitions=1).select(
-        vectors.array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"), F.col("id").alias("label")
+        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"), F.col("id").alias("label")
     )
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples.select("features", "label").union(prior))
-    model.save(f"{model_dir}/model")
+    # With a dozen features, reweighted least squares takes a tenth of the passes of gradient descent.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
+    regression.fit(materialize(examples.select("features", "label").union(prior))).save(f"{model_dir}/model")
 
 
 def score(activity: DataFrame, model_dir: str) -> DataFrame:
     """``user_id, probability`` for the 24 hours from the cutoff, from the saved model."""
-    scored = LogisticRegressionModel.load(f"{model_dir}/model").transform(_examples(activity, [0])[0])
-    return scored.select("user_id", vectors.vector_to_array("probability")[1].alias("probability"))
+    scored = GeneralizedLinearRegressionModel.load(f"{model_dir}/model").transform(_examples(activity, [0])[0])
+    return scored.select("user_id", F.col("prediction").alias("probability"))
 
 
 def quality(scores: DataFrame, behavior: DataFrame, cutoff: datetime) -> DataFrame:
@@ -97,4 +98,4 @@ def _examples(activity: DataFrame, days_back: list[int]) -> tuple[DataFrame, int
         )
         .where("is_known")
     )
-    return examples.withColumn("features", vectors.array_to_vector("features")), len(features)
+    return examples.withColumn("features", array_to_vector("features")), len(features)

@@ -13,7 +13,7 @@ from eventlens.plans.traffic.summaries import visitor_sketch
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from eventlens.sources.locations import Source
-from eventlens.streaming.arrival import arrivals
+from eventlens.streaming.arrival import Arrivals, run_by_arrival
 from eventlens.streaming.event_time import not_before_epoch, touched_windows, watermarked
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
@@ -103,8 +103,7 @@ def page_views_on_time(job: Job, source: Source, *, size: timedelta = HOUR) -> N
     That count is never revised. Views that come afterwards are kept in the table ``late_views``.
     """
 
-    def publish(batch: MicroBatch) -> None:
-        arrived = arrivals(batch)
+    def publish(batch: MicroBatch, arrived: Arrivals) -> None:
         start = floor_time("ts", size)
         is_late = F.coalesce(F.col("clock") >= shift(start, size), F.lit(False))
         judged = materialize(arrived.rows.select("seq", "user_id", "item_id", "ts", is_late.alias("is_late")))
@@ -120,4 +119,4 @@ def page_views_on_time(job: Job, source: Source, *, size: timedelta = HOUR) -> N
         batch.carry("open_window", counts.where(~is_over))
 
     viewed = job.read(source, BEHAVIOR_LINES).where(did(VIEW)).select("seq", "user_id", "item_id", "ts")
-    job.run(job.with_end_of_input(viewed, "ts"), publish)
+    run_by_arrival(job, viewed, publish)

@@ -12,7 +12,7 @@ from eventlens.plans.web.reports import HOT_URL_COUNT, HOT_URL_WINDOWS
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import ACCESS_LINES
 from eventlens.sources.locations import Source
-from eventlens.streaming.arrival import arrivals
+from eventlens.streaming.arrival import Arrivals, run_by_arrival
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -42,8 +42,7 @@ def hot_urls(
     def first_open(clock: Column) -> Column:
         return windows.first_ending_after(shift(clock, -wait - lateness))
 
-    def rank(batch: MicroBatch) -> None:
-        arrived = arrivals(batch)
+    def rank(batch: MicroBatch, arrived: Arrivals) -> None:
         counted = clip(windows.with_span(arrived.rows), first=first_open(F.col("clock")))
         new_spans = materialize(counted.groupBy("url", "first", "last").agg(F.count("*").alias("cnt")))
         spans = batch.with_carried("open_spans", new_spans)
@@ -53,7 +52,7 @@ def hot_urls(
         due = clip(spans, F.least(first_touched, first_unpublished(arrived.before)), first_unpublished(arrived.after) - 1)
         batch.emit("ranking", windows.ranking(due, "url", n))
 
-    job.run(job.with_end_of_input(_requests(job, source), "ts"), rank)
+    run_by_arrival(job, _requests(job, source), rank)
 
 
 def late_requests(
@@ -66,9 +65,9 @@ def late_requests(
 ) -> None:
     """Append to the table ``late_requests`` the lines that ``hot_urls`` leaves out of some window."""
 
-    def divert(batch: MicroBatch) -> None:
+    def divert(batch: MicroBatch, arrived: Arrivals) -> None:
         last_closed = windows.first_ending_after(shift("clock", -wait - lateness)) - 1
-        behind = windows.with_span(arrivals(batch).rows.where(F.col("clock") > F.col("ts")))
+        behind = windows.with_span(arrived.rows.where(F.col("clock") > F.col("ts")))
         late = clip(behind, last=last_closed).select(
             "seq",
             "url",
@@ -78,7 +77,7 @@ def late_requests(
         )
         batch.emit("late_requests", late)
 
-    job.run(_requests(job, source), divert)
+    run_by_arrival(job, _requests(job, source), divert)
 
 
 def _requests(job: Job, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Spark settings that the jobs count on. A value that the cluster or the user has set always wins."""
+"""Spark settings that the jobs count on."""
 
 import re
 from collections.abc import Iterator, Mapping
@@ -6,9 +6,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SKEW = {
+_MANY_SMALL_PLANS = {
+    # A micro-batch runs the same few plans again and again. These keep their compiled code and Python
+    # workers from one to the next, and skip recording a Python call site for every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_TABLES = {
     # Split the hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet's standard timestamps. Spark's default kind is slower and has no statistics to skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 _STREAMING = {
@@ -24,22 +34,29 @@ _STATE_ON_DISK = {
 }
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that must be made at start-up. Any other session works too, a little slower."""
+    return SparkSession.builder.config(map=_MANY_SMALL_PLANS)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.conf.get("spark.master", "")) is not None
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split hot join keys everywhere, for the rest of the session."""
-    _set_missing(spark, _SKEW)
+def prepare_session(spark: SparkSession) -> None:
+    """Settings for joining and writing event tables. They stay, as results are computed lazily."""
+    _set_missing(spark, _TABLES)
 
 
 @contextmanager
 def streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for streaming queries started inside the block.
 
-    On a cluster, state goes to RocksDB so that it can outgrow the heap.
+    On a cluster, state goes to RocksDB so that it can outgrow the heap. On a single machine it stays in
+    memory, in one partition per core instead of Spark's 200.
     """
-    added = _set_missing(spark, _STREAMING if is_single_machine(spark) else _STREAMING | _STATE_ON_DISK)
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    added = _set_missing(spark, _STREAMING | (one_per_core if is_single_machine(spark) else _STATE_ON_DISK))
     try:
         yield
     finally:
@@ -48,6 +65,7 @@ def streaming_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """A value that the cluster or the user has set wins."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])

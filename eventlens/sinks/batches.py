@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.files import SharedPath
 
@@ -50,8 +51,8 @@ class BatchTable:
     def folder(self, batch_id: int | str) -> SharedPath:
         return self.path / f"{_PREFIX}{batch_id}"
 
-    def batch(self, batch_id: int) -> DataFrame:
-        return self._spark.read.parquet(str(self.folder(batch_id)))
+    def batch(self, batch_id: int, schema: StructType | None = None) -> DataFrame:
+        return self._spark.read.load(str(self.folder(batch_id)), "parquet", schema)
 
     def rows(self) -> DataFrame:
         """The rows of all batches."""

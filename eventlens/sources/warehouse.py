@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.session import split_skewed_joins
+from eventlens.session import prepare_session
 from eventlens.sources.feeds import Feed, Table
 from eventlens.sources.locations import ParquetFolder
 
@@ -12,8 +12,8 @@ def location(data_dir: str, table: Table) -> ParquetFolder:
 
 
 def stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The rows of a table as stored. Readies the session for the hot keys that these tables have."""
-    split_skewed_joins(spark)
+    """The rows of a table as stored. Also applies ``prepare_session``."""
+    prepare_session(spark)
     return location(data_dir, table).read(spark, table.schema)
 
 

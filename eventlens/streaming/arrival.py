@@ -5,13 +5,14 @@ on where batches happen to end. Here a row's clock is the greatest time among th
 it, which gives the same answer however the feed is cut, provided that batches come in ``seq`` order.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.running import with_arrival_clock
-from eventlens.streaming.job import end_of_time
+from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
 
@@ -24,14 +25,19 @@ class Arrivals:
     after: Column
 
 
-def arrivals(batch: MicroBatch) -> Arrivals:
+def run_by_arrival(job: Job, events: DataFrame, step: Callable[[MicroBatch, Arrivals], None]) -> None:
+    """Call ``step`` for each micro-batch of the events, until the run ends. Draining ends the clock."""
+    job.run(job.signals.mixed_into(events, "ts"), lambda batch: step(batch, _arrivals(batch)))
+
+
+def _arrivals(batch: MicroBatch) -> Arrivals:
     """Stamp the rows of a micro-batch and carry the clock on. A clock is null until a row has arrived."""
     earlier = batch.carried("clock")
     before = None if earlier is None else earlier.first().micros
     latest = F.greatest(F.max(F.unix_micros("ts")), F.lit(before).cast("bigint"))
     after = batch.carry("clock", batch.rows.agg(latest.alias("micros"))).first().micros
 
-    stamped = with_arrival_clock(batch.rows.where(F.col("ts") < end_of_time()))
+    stamped = with_arrival_clock(batch.rows.where(~F.col("is_signal")).drop("is_signal"))
     return Arrivals(stamped.withColumn("clock", F.greatest("clock", _time(before))), _time(before), _time(after))
 
 

@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import MILLISECOND, floor_time, interval, shift
 from eventlens.operators.sliding import Sliding, clip
-from eventlens.streaming.job import Job, Step, end_of_time
+from eventlens.streaming.job import Job, Step
 from eventlens.streaming.micro_batch import MicroBatch
+from eventlens.streaming.signals import end_of_time
 
 
 def watermarked(
-    job: Job, events: DataFrame, wait: timedelta, keep: Column | None = None, column: str = "ts"
+    job: Job,
+    events: DataFrame,
+    wait: timedelta,
+    keep: Column | None = None,
+    column: str = "ts",
+    input_name: str | None = None,
 ) -> DataFrame:
     """The events that meet ``keep``, under a watermark ``wait`` behind the latest of *all* events.
 
-    The filter names the time column, which stops Spark from moving it in front of the watermark.
+    A job with several inputs gives each an ``input_name``.
     """
-    timed = job.with_end_of_input(events, column).withWatermark(column, interval(wait))
-    if keep is not None:
-        timed = timed.where(keep | (F.col(column) == end_of_time()))
-    return timed.where(F.col(column) < end_of_time())
+    timed = job.signals.mixed_into(events, column, input_name).withWatermark(column, interval(wait))
+    wanted = ~F.col("is_signal") if keep is None else ~F.col("is_signal") & keep
+    # Both filters name the time column, which stops Spark from moving them in front of the watermark.
+    is_end = F.col(column) == end_of_time()
+    return timed.where(wanted | is_end).where(F.col(column) < end_of_time()).drop("is_signal")
 
 
 def not_before_epoch(ts: str) -> Column:
@@ -36,7 +43,12 @@ def not_before_epoch(ts: str) -> Column:
 
 
 def ticking(
-    job: Job, events: DataFrame, wait: timedelta, keep: Column | None = None, column: str = "tick"
+    job: Job,
+    events: DataFrame,
+    wait: timedelta,
+    keep: Column | None = None,
+    column: str = "tick",
+    input_name: str | None = None,
 ) -> DataFrame:
     """``watermarked`` for operators on single rows, on an added column: the end of the row's millisecond.
 
@@ -44,7 +56,7 @@ def ticking(
     latest time. On ticks, a row is late only if it lies before the watermark.
     """
     tick = shift(floor_time(not_before_epoch("ts"), MILLISECOND), MILLISECOND)
-    return watermarked(job, events.withColumn(column, tick), wait + MILLISECOND, keep, column)
+    return watermarked(job, events.withColumn(column, tick), wait + MILLISECOND, keep, column, input_name)
 
 
 def released(ticking_events: DataFrame) -> DataFrame:

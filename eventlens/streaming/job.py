@@ -2,39 +2,31 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens import scratch
 from eventlens.files import SharedPath
 from eventlens.functions.times import interval
 from eventlens.operators.unions import union_all
-from eventlens.session import split_skewed_joins, streaming_defaults
+from eventlens.session import prepare_session, streaming_defaults
 from eventlens.sinks.batches import BatchTable
 from eventlens.sources.feeds import LINE_SCHEMA, Feed, Table
 from eventlens.sources.locations import ParquetFolder, Source, TextFolder, number_lines, with_row_ids
 from eventlens.streaming.micro_batch import CarriedTable, MicroBatch
+from eventlens.streaming.signals import Signals
 
 CONSOLE = "console"
 QUARANTINE = "quarantine"
 
-# Epoch microseconds far beyond any event: in the year 33658.
-END_OF_TIME = 10**18
-
 _CONSOLE_ROWS = 1000
 
 Step = Callable[[MicroBatch], None]
 
 
-def end_of_time() -> Column:
-    return F.timestamp_micros(F.lit(END_OF_TIME))
-
-
-@dataclass
 class Job:
     """One run of a streaming job.
 
@@ -46,22 +38,29 @@ class Job:
     drain: the input is complete, so close every window and let every deadline fall. This is final.
     """
 
-    spark: SparkSession
-    output: str
-    checkpoint: str
-    strict: bool = False
-    every: timedelta | None = None
-    drain: bool = False
-
-    _feeders: list[DataStreamWriter] = field(default_factory=list, init=False, repr=False)
-    _companions: list[DataStreamWriter] = field(default_factory=list, init=False, repr=False)
-    _carried: dict[str, CarriedTable] = field(default_factory=dict, init=False, repr=False)
-    _rate_limited: bool = field(default=False, init=False, repr=False)
-
-    def __post_init__(self):
-        if self.drain and self.every is not None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        strict: bool = False,
+        every: timedelta | None = None,
+        drain: bool = False,
+    ):
+        if drain and every is not None:
             raise ValueError("a job cannot both keep running and drain")
-        split_skewed_joins(self.spark)
+        prepare_session(spark)
+        self.spark = spark
+        self.output = output
+        self.checkpoint = checkpoint
+        self.strict = strict
+        self.every = every
+        self.drain = drain
+        self.signals = Signals(spark, f"{checkpoint}/signals")
+        self._feeders: list[DataStreamWriter] = []
+        self._companions: list[DataStreamWriter] = []
+        self._carried: dict[str, CarriedTable] = {}
+        self._rate_limited = False
 
     def read(self, source: Source, table: Table) -> DataFrame:
         """The stream of a table's rows; for a raw feed, of its valid records as typed rows."""
@@ -77,22 +76,13 @@ class Job:
             self._companions.append(self._appender(f"{QUARANTINE}/{table.name}", table.rejects(records)))
         return table.events(records, self.strict)
 
-    def with_end_of_input(self, stream: DataFrame, time_column: str) -> DataFrame:
-        """The stream, followed on draining by one row whose time is ``END_OF_TIME``.
-
-        Spark moves a watermark only when a later row arrives; this is that row.
-        """
-        self._end_folder.make_folder()
-        signal = self.spark.readStream.text(str(self._end_folder))
-        return stream.unionByName(signal.select(end_of_time().alias(time_column)), allowMissingColumns=True)
-
     def run(self, stream: DataFrame, step: Step, mode: str = "append") -> None:
         """Call ``step`` for each micro-batch of the stream, until the run ends."""
         self._run(self._stepper("main", stream, step).outputMode(mode))
 
     def write(self, output: str, stream: DataFrame, mode: str = "append") -> None:
         """Write the stream to one output, until the run ends."""
-        self.run(stream, lambda batch: batch.emit(output, batch.take()), mode)
+        self.run(stream, lambda batch: batch.pass_on(output), mode)
 
     def write_partitioned(self, output: str, stream: DataFrame, *partition_by: str) -> None:
         """Append the stream to a table divided by the given columns, until the run ends."""
@@ -105,12 +95,15 @@ class Job:
         """Everything appended to the given outputs so far."""
         return union_all(self.table(output).rows() for output in outputs)
 
-    def emit(self, output: str, batch_id: int, rows: DataFrame) -> None:
-        if self.output == CONSOLE:
+    def emit(self, output: str, batch_id: int, rows: DataFrame) -> bool:
+        """Write a batch of an output, unless an earlier attempt did. Says whether this one did."""
+        if self.output != CONSOLE:
+            return self.table(output).add(batch_id, rows)
+        ordered = scratch.materialize(rows).orderBy(*rows.columns)
+        if not ordered.isEmpty():
             print(f"{output}, batch {batch_id}")
-            scratch.materialize(rows).orderBy(*rows.columns).show(_CONSOLE_ROWS, truncate=False)
-        else:
-            self.table(output).add(batch_id, rows)
+            ordered.show(_CONSOLE_ROWS, truncate=False)
+        return True
 
     def carried_table(self, name: str) -> CarriedTable:
         if name not in self._carried:
@@ -123,10 +116,6 @@ class Job:
         if table.is_empty() and not self._query_folder("main").exists():
             table.save(-1, rows())
 
-    @property
-    def _end_folder(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.checkpoint}/end-of-input")
-
     def _query_folder(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.checkpoint}/queries/{name}")
 
@@ -143,7 +132,7 @@ class Job:
 
     def _appender(self, output: str, stream: DataFrame, *partition_by: str) -> DataStreamWriter:
         if self.output == CONSOLE:
-            return self._stepper(output, stream, lambda batch: batch.emit(output, batch.take()))
+            return self._stepper(output, stream, lambda batch: batch.pass_on(output))
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
         return writer.options(path=str(self.table(output).path), checkpointLocation=str(self._query_folder(output)))
 
@@ -154,7 +143,7 @@ class Job:
         counter = f"{feed}_count"
 
         def number(batch: MicroBatch) -> None:
-            lines = scratch.materialize(with_row_ids(batch.take()), reader=self.spark)
+            lines = batch.stored(with_row_ids)
             earlier = batch.carried(counter)
             start = 0 if earlier is None else earlier.first().lines
             numbered.add(batch.id, number_lines(lines, start))
@@ -166,28 +155,32 @@ class Job:
     def _run(self, main: DataStreamWriter) -> None:
         feeders, writers = self._feeders, [main, *self._companions]
         self._feeders, self._companions = [], []
-        end_signal = self._end_folder / "reached"
-        if end_signal.exists() and not self.drain:
+        was_drained = self.signals.input_has_ended()
+        if was_drained and not self.drain:
             raise RuntimeError(f"the job at {self.checkpoint} was drained; all further rows would be late")
         if self.every is not None:
             self._await(feeders + writers)
             return
         self._await(feeders)
-        if self.drain and not end_signal.exists():
-            if self._rate_limited:
-                # The signal must not overtake records that are queued for later batches.
-                self._await(writers)
-            end_signal.write_text("end of input\n")
+        if not self.drain:
+            self.signals.remember_clocks(self._await(writers)[0])
+            return
+        if self._rate_limited and not was_drained:
+            # The signal must not overtake records that are queued for later batches.
+            self._await(writers)
+        self.signals.end_input()
         self._await(writers)
 
-    def _await(self, writers: list[DataStreamWriter]) -> None:
+    def _await(self, writers: list[DataStreamWriter]) -> list[StreamingQuery]:
         """Run queries side by side until all have ended. If one fails, the others are stopped."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        with ExitStack() as running:
+        with ExitStack() as started:
             queries = []
             with streaming_defaults(self.spark):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
-                    running.callback(queries[-1].stop)
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(1)]
+                    started.callback(queries[-1].stop)
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        return queries

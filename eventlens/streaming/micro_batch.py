@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 from typing import TYPE_CHECKING
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.files import SharedPath
 from eventlens.scratch import materialize
 from eventlens.sinks.batches import BatchTable
+from eventlens.streaming.signals import END_OF_TIME
 
 if TYPE_CHECKING:
     from eventlens.streaming.job import Job
@@ -40,7 +42,7 @@ class CarriedTable:
             self._written.append(batch_id)
         while len(self._written) > 2:
             self._versions.folder(self._written.pop(0)).remove()
-        return self._versions.batch(batch_id)
+        return self._versions.batch(batch_id, rows.schema)
 
 
 class MicroBatch:
@@ -49,25 +51,28 @@ class MicroBatch:
     def __init__(self, job: Job, rows: DataFrame, batch_id: int, offsets: SharedPath):
         self.id = batch_id
         self._job = job
-        self._unread: DataFrame | None = rows
+        self._input = rows
+        self._computed = False
         self._offsets = offsets
 
-    def take(self) -> DataFrame:
-        """The batch's rows, for exactly one pass. Use ``rows`` for anything else."""
-        rows, self._unread = self._unread, None
-        if rows is None:
-            raise RuntimeError("the rows of this micro-batch were already taken")
-        return rows
-
     @cached_property
     def rows(self) -> DataFrame:
-        """The batch's rows, stored and read through the job's session, where adaptive execution is on."""
-        return materialize(self.take(), reader=self._job.spark)
+        """The batch's rows, for any number of passes."""
+        return self.stored(lambda rows: rows)
+
+    def stored(self, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Compute the batch once, and read it back in the job's session, where adaptive execution is on."""
+        self._computed = True
+        return materialize(prepare(self._input), reader=self._job.spark)
+
+    def pass_on(self, output: str) -> None:
+        """Write the batch's rows straight to an output."""
+        self._computed = self._job.emit(output, self.id, self._input)
 
     def finish(self) -> None:
-        """Run a batch that the step left unread: Spark saves its state only as the rows are computed."""
-        if self._unread is not None:
-            self.take().write.format("noop").mode("append").save()
+        """Compute a batch that the step had no use for, because only that saves Spark's own state."""
+        if not self._computed:
+            self._input.write.format("noop").mode("append").save()
 
     @cached_property
     def watermark_micros(self) -> int:
@@ -95,7 +100,8 @@ class MicroBatch:
 
     def carry(self, name: str, rows: DataFrame) -> DataFrame:
         """Leave ``rows`` for later batches in place of what was carried, and return the stored copy."""
-        return self._job.carried_table(name).save(self.id, rows)
+        is_last = self.watermark_micros > END_OF_TIME // 2
+        return self._job.carried_table(name).save(self.id, rows.limit(0) if is_last else rows)
 
     def _planned_watermark(self, batch_id: int) -> int:
         """``foreachBatch`` is not told the watermark, but the checkpoint records it before the batch runs."""
