@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, floor_time, shift
+from eventlens.operators.combine import lookup
 from eventlens.operators.periods import with_period_start
 from eventlens.operators.ranking import top
 from eventlens.scratch import materialize
@@ -59,28 +60,36 @@ class Cap:
             .when(position == F.col("_crossing"), WARNED)
             .otherwise(ACCEPTED)
         )
-        return placed.join(crossings, period, "left").select(*rows.columns, "period_start", status.alias("status"))
-
-    def usage(self, rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """``*keys, period_start, used`` for each key's latest period. The rows may already be marked."""
-        if "period_start" not in rows.columns:
-            rows = self._in_periods(rows, earlier)
-        counted = rows.select(*self.keys, "period_start", F.lit(1).cast("bigint").alias("used"))
-        if earlier is not None:
-            counted = counted.unionByName(earlier)
-        periods = counted.groupBy(*self.keys, "period_start").agg(F.sum("used").alias("used"))
-        return top(periods, self.keys, [F.desc("period_start")], 1).drop("rank")
+        return lookup(placed, crossings, period, "left").select(*rows.columns, "period_start", status.alias("status"))
+
+    def usage(self, rows: DataFrame) -> DataFrame:
+        """``*keys, period_start, used`` for each key's latest period."""
+        return self._latest(self._in_new_periods(rows, rows).withColumn("used", F.lit(1)))
+
+    def usage_after(self, marked: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The ``earlier`` usage with marked rows added. Keys without new rows are passed on, not regrouped."""
+        added = marked.select(*self.keys, "period_start", F.lit(1).alias("used"))
+        if earlier is None:
+            return self._latest(added)
+        touched, others = (
+            earlier.join(added.select(*self.keys).distinct(), list(self.keys), how) for how in ("semi", "anti")
+        )
+        return self._latest(added.unionByName(touched)).unionByName(others)
 
     def is_open_at(self, ts: Column) -> Column:
         """Whether the period in ``period_start`` has yet to end at ``ts``."""
         return F.lit(True) if self.reset == Reset.NEVER else ts < shift("period_start", self.period)
 
+    def _latest(self, counted: DataFrame) -> DataFrame:
+        periods = counted.groupBy(*self.keys, "period_start").agg(F.sum("used").alias("used"))
+        return top(periods, self.keys, [F.desc("period_start")], 1).drop("rank")
+
     def _in_periods(self, rows: DataFrame, usage: DataFrame | None) -> DataFrame:
         """Add ``period_start``, and in ``_used`` how much of that period's allowance was gone before."""
         if usage is None:
             return self._in_new_periods(rows, rows).withColumn("_used", F.lit(0))
         continued = F.when(self.is_open_at(F.col("ts")), F.struct("period_start", "used"))
-        known = rows.join(usage, list(self.keys), "left").select(*rows.columns, continued.alias("_open"))
+        known = lookup(rows, usage, self.keys, "left").select(*rows.columns, continued.alias("_open"))
         return self._in_new_periods(known, known.where(F.col("_open").isNull())).select(
             *rows.columns,
             F.coalesce("_open.period_start", "period_start").alias("period_start"),

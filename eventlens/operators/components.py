@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.combine import lookup
 from eventlens.scratch import materialize
 
 # The merge travels with its tasks, so executors need not have this package installed.
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labelled = _final_names(renamings)
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labelled.join(components, "label").drop("label")
+    return lookup(labelled, components, ["label"]).drop("label")
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def _final_names(renamings: list[DataFrame]) -> DataFrame:
         if labels is None:
             labels = names.select("node", own.alias("label"))
         else:
-            later = names.join(labels.toDF("name", "label"), "name", "left")
+            later = lookup(names, labels.toDF("name", "label"), ["name"], "left")
             labels = later.select("node", F.coalesce("label", own).alias("label"))
     return labels
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.combine import lookup, union_all
 from eventlens.operators.components import connected_components
-from eventlens.operators.unions import union_all
 from eventlens.scratch import materialize
 
 _PASSES_PER_TABLE = 5
@@ -16,7 +16,7 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     """The distinct ``member, group`` rows of groups with several members, and each group's ``least``."""
     distinct = memberships.select("member", "group").distinct()
     extremes = distinct.groupBy("group").agg(F.min("member").alias("least"), F.max("member").alias("greatest"))
-    return distinct.join(extremes.where("least < greatest").drop("greatest"), "group")
+    return lookup(distinct, extremes.where("least < greatest").drop("greatest"), ["group"])
 
 
 def clusters(memberships: DataFrame) -> DataFrame:
@@ -60,15 +60,17 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 def dense_core(edges: DataFrame, **least_degree: int) -> DataFrame:
     """The largest set of edges in which each value of each named column is on at least so many edges."""
-    edges = materialize(edges)
-    size, previous_size = edges.count(), None
-    while size and size != previous_size:
-        for column, degree in least_degree.items():
-            strong = edges.groupBy(column).count().where(F.col("count") >= degree)
-            edges = edges.join(strong, column, "left_semi").select(*edges.columns)
+    ends = F.explode(F.create_map(*(part for side in least_degree for part in (F.lit(side), side))))
+    needed = F.coalesce(*(F.when(F.col("side") == side, degree) for side, degree in least_degree.items()))
+    while True:
         edges = materialize(edges)
-        size, previous_size = edges.count(), size
-    return edges
+        degrees = edges.select(ends.alias("side", "node")).groupBy("side", "node").count()
+        weak = materialize(degrees.where(F.col("count") < needed))
+        if weak.isEmpty():
+            return edges
+        for side in least_degree:
+            dropped = weak.where(F.col("side") == side).select(F.col("node").alias(side))
+            edges = edges.join(dropped, side, "left_anti").select(*edges.columns)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -97,7 +99,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = everyone.select("id", even_share.alias("score"))
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
-        sent = flows.join(scores.toDF("sender", "score").hint("shuffle_hash"), "sender")
+        sent = lookup(flows, scores.toDF("sender", "score").hint("shuffle_hash"), ["sender"])
         scores = sent.groupBy("id").agg(new_score.alias("score"))
         if done % _PASSES_PER_TABLE == 0:
             scores = materialize(scores)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import MICROSECOND, ZERO, floor_div, micros
+from eventlens.operators.combine import lookup
 from eventlens.operators.ranking import top
 
 
@@ -111,7 +112,7 @@ def _contenders(spans: DataFrame, key: str, n: int, block: int) -> DataFrame:
     sure = throughout.groupBy("block", key).agg(F.sum("cnt").alias("_bar"))
     bars = top(sure, ["block"], [F.desc("_bar")], n).where(F.col("rank") == n).select("block", "_bar")
     at_best = F.sum("cnt").over(Window.partitionBy(key, "block"))
-    rated = pieces.join(bars, "block", "left").withColumn("_at_best", at_best)
+    rated = lookup(pieces, bars, ["block"], "left").withColumn("_at_best", at_best)
     return rated.where(F.col("_at_best") >= F.coalesce("_bar", F.lit(0))).select(*pieces.columns)
 
 

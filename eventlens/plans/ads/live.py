@@ -77,6 +77,6 @@ def _run_cap(
         earlier = batch.carried(_OPEN_PERIODS)
         marked = materialize(cap.mark(batch.rows, earlier))
         publish(batch, marked)
-        batch.carry(_OPEN_PERIODS, cap.usage(marked, earlier).where(cap.is_open_at(batch.watermark)))
+        batch.carry(_OPEN_PERIODS, cap.usage_after(marked, earlier).where(cap.is_open_at(batch.watermark)))
 
     job.run(released(ticking(job, job.read(source, AD_CLICK_LINES), wait)), mark)

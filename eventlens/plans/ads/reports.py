@@ -9,6 +9,7 @@ from eventlens.functions.nulls import complete
 from eventlens.functions.text import is_filled, or_unknown
 from eventlens.functions.times import HOUR, SECOND, period_number, utc_date
 from eventlens.operators.caps import ACCEPTED, WARNED, Cap, Reset
+from eventlens.operators.combine import lookup
 from eventlens.operators.ranking import top
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import with_last_match
@@ -52,7 +53,7 @@ def lifetime_blacklist(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame
     totals = clicks.groupBy(*PAIR).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("total_clicks")
     )
-    suspects = clicks.join(materialize(totals.where(F.col("total_clicks") > limit)), list(PAIR))
+    suspects = lookup(clicks, materialize(totals.where(F.col("total_clicks") > limit)), PAIR)
     crossings = top(suspects, PAIR, ["ts", "seq"], limit + 1).where(F.col("rank") > limit)
     return crossings.select(
         *PAIR,
@@ -114,7 +115,8 @@ def geo_rollup(clicks: DataFrame) -> DataFrame:
     rolled = users.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
         grain.alias("grain"), F.sum("count").alias("click_count"), F.count_distinct("user_id").alias("reach")
     )
-    return rolled.fillna(ALL, ["province", "city"]).select("event_date", "grain", "province", "city", "click_count", "reach")
+    labelled = rolled.fillna(ALL, ["province", "city"])
+    return labelled.select("event_date", "grain", "province", "city", "click_count", "reach")
 
 
 def purchase_attribution(clicks: DataFrame, behavior: DataFrame, within: timedelta = HOUR) -> DataFrame:

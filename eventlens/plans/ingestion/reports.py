@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import complete
 from eventlens.functions.times import SECOND, ZERO, seconds_between
+from eventlens.operators.combine import union_all
 from eventlens.operators.ranking import summarize_histogram
 from eventlens.operators.running import with_arrival_clock
-from eventlens.operators.unions import union_all
 from eventlens.sources.feeds import ORDER_EVENTS, Feed
 
 # Only pays and refunds have a transaction.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import complete
 from eventlens.functions.times import floor_div
+from eventlens.operators.combine import lookup
 from eventlens.operators.ranking import top
 from eventlens.operators.running import running, sum_before
 from eventlens.scratch import materialize
@@ -65,7 +66,7 @@ def _arrange(items: DataFrame) -> DataFrame:
     slices = [-F.col("users"), F.shiftright("lot", 56)]
     placed = running(shuffled, ["shelf"], ["lot", "item_id"], slices, place=sum_before(F.lit(1)))
     totals = items.groupBy("shelf").agg(F.sum("users").alias("total"))
-    return placed.join(totals, "shelf").select(
+    return lookup(placed, totals, ["shelf"]).select(
         "shelf",
         floor_div(F.col("place"), _ITEMS_PER_PAGE).alias("page"),
         "place",

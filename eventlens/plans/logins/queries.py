@@ -18,6 +18,13 @@ def login_failure_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.rows("alerts")
 
 
+def login_failure_repeat_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the login lines into alerts for repeated failures, however far apart, with no success."""
+    job = replay(spark, "repeat-alerts")
+    live.failure_bursts(job, location(data_dir, LOGIN_LINES), wait=LOSSLESS_WAIT, arm=Arm.REPEAT)
+    return job.rows("alerts")
+
+
 def login_failure_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the login lines into alerts for two successive failures under two seconds apart."""
     job = replay(spark, "failure-pairs")

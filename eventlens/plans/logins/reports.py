@@ -9,6 +9,7 @@ from eventlens.functions.nulls import complete
 from eventlens.functions.text import if_filled, is_filled
 from eventlens.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, ZERO
 from eventlens.operators.bursts import Arm, Bursts
+from eventlens.operators.combine import lookup
 from eventlens.operators.ranking import top
 from eventlens.operators.sequences import adjacent_pairs, chains
 from eventlens.operators.sliding import Sliding
@@ -90,11 +91,11 @@ def account_takeovers(
     suspects = materialize(suspects.select("seq", "user_id", "ip", "ts"))
 
     address = ["user_id", "ip"]
-    successes = tried.where(~F.col("failed")).join(suspects.select(*address).distinct(), address, "left_semi")
+    successes = lookup(tried.where(~F.col("failed")), suspects.select(*address).distinct(), address, "left_semi")
     firsts = top(successes, address, ["ts", "seq"], 1).select(*address, F.col("seq").alias("first_seq"))
     purchases = complete(behavior.where(did(BUY)), "user_id", "ts")
     counted = totals_in_range(suspects, purchases, ["user_id"], ZERO, watch - MICROSECOND)
-    return counted.join(firsts, address, "left").select(
+    return lookup(counted, firsts, address, "left").select(
         *suspects.columns,
         (F.coalesce("first_seq", "seq") == F.col("seq")).alias("new_address"),
         F.col("in_range").alias("purchases"),

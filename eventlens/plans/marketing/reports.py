@@ -10,6 +10,7 @@ from eventlens.functions.fields import epoch_millis
 from eventlens.functions.nulls import complete
 from eventlens.functions.text import is_filled
 from eventlens.functions.times import HOUR, SECOND, micros, micros_between, period_number, utc_date
+from eventlens.operators.combine import lookup
 from eventlens.operators.markov import removal_effects
 from eventlens.operators.ranking import top
 from eventlens.operators.running import max_before, min_after, running
@@ -54,7 +55,8 @@ def install_attribution(promotions: DataFrame, within: timedelta = HOUR) -> Data
     """Each user's first install, the channel of their last click before it, and whether they uninstalled."""
     events = _user_events(promotions)
     installs = _first_installs(events)
-    recent = _clicks(events).join(installs, "user_id").where(micros_between("ts", "install_ts").between(0, micros(within)))
+    clicks = lookup(_clicks(events), installs, ["user_id"])
+    recent = clicks.where(micros_between("ts", "install_ts").between(0, micros(within)))
     last_clicks = top(recent, ["user_id"], [F.desc("ts"), "channel"], 1)
     credited = installs.join(last_clicks.select("user_id", "channel", "ts"), "user_id", "left")
     return credited.select("user_id", "install_ts", "channel", F.col("ts").alias("click_ts"), "uninstalled")
@@ -76,8 +78,7 @@ def journey_steps(promotions: DataFrame) -> DataFrame:
     events = _user_events(promotions)
     installed = F.col("install_ts").isNotNull()
     stops = (
-        _clicks(events)
-        .join(_first_installs(events), "user_id", "left")
+        lookup(_clicks(events), _first_installs(events), ["user_id"], "left")
         .where(~installed | (F.col("ts") <= F.col("install_ts")))
         .groupBy("user_id", "ts", "channel", installed.alias("installed"))
         .count()

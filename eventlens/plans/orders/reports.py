@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.nulls import complete
 from eventlens.functions.text import if_filled, is_filled
 from eventlens.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds_between, shift, utc_date
+from eventlens.operators.combine import lookup
 from eventlens.operators.graphs import shared_groups
 from eventlens.operators.ranking import summarize_histogram
 from eventlens.operators.running import running, sum_before
@@ -47,7 +48,7 @@ def first_payments(orders: DataFrame) -> DataFrame:
     starts = log.where(is_type(CREATE)).groupBy("order_id").agg(F.min("ts").alias("create_ts"))
     counts = is_type(PAY) & (F.col("ts") >= F.col("create_ts"))
     return (
-        log.join(starts, "order_id")
+        lookup(log, starts, ["order_id"])
         .groupBy("order_id", "create_ts")
         .agg(
             F.min(F.when(counts, F.col("ts"))).alias("pay_ts"),

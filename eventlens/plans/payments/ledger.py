@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from eventlens.files import SharedPath
 from eventlens.functions.nulls import complete
-from eventlens.operators.unions import union_all
 from eventlens.plans.payments.reports import PAY_SIDE, RECEIPT_SIDE, STATUSES, reconcile, records
 from eventlens.scratch import materialize
-from eventlens.sinks.batches import BatchTable
+from eventlens.sinks.batches import publish_once
 
-_CHECKED = "checked"
+_EDITION = "edition-"
 
 
 class Unbalanced(RuntimeError):
@@ -18,35 +17,36 @@ class Unbalanced(RuntimeError):
 
 
 def write_ledger(orders: DataFrame, receipts: DataFrame, output: str) -> DataFrame:
-    """Reconcile both logs into one table per status under ``output``, and return the checked rows.
+    """Reconcile both logs into the tables ``<output>/edition-<n>/<status>``, and return their rows.
 
-    A late receipt moves a payment from one table to another, so a run does not patch the tables: it adds
-    a complete new edition to each, as the next ``batch``. The edition counts once it has been checked.
+    A late receipt moves a payment from one table to another, so the three must change together. Each run
+    therefore writes a complete new edition, which appears all at once and only if it balances.
     """
     spark = orders.sparkSession
-    tables = {status: BatchTable(spark, f"{output}/{status}") for status in STATUSES}
-    edition = 1 + max((batch for table in tables.values() for batch in table.batch_ids()), default=-1)
     reconciled = materialize(reconcile(orders, receipts))
-    for status, table in tables.items():
-        table.add(edition, reconciled.where(F.col("status") == status))
 
-    ledger = union_all(table.batch(edition) for table in tables.values())
-    check_balance(ledger, orders, receipts)
-    (SharedPath(spark, output) / _CHECKED / str(edition)).make_folder()
-    return ledger
+    def write(draft: SharedPath) -> None:
+        for status in STATUSES:
+            reconciled.where(F.col("status") == status).write.parquet(str(draft / status))
+        check_balance(_tables(spark, draft), orders, receipts)
+
+    folder = SharedPath(spark, output)
+    publish_once(folder, f"{_EDITION}{_latest_edition(folder) + 1}", write)
+    return read_ledger(spark, output)
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the latest checked edition."""
-    edition = max(map(int, (SharedPath(spark, output) / _CHECKED).names()))
-    return union_all(BatchTable(spark, f"{output}/{status}").batch(edition) for status in STATUSES)
+    """The rows of the latest edition."""
+    folder = SharedPath(spark, output)
+    return _tables(spark, folder / f"{_EDITION}{_latest_edition(folder)}")
 
 
 def check_balance(ledger: DataFrame, orders: DataFrame, receipts: DataFrame) -> None:
     """Compare, per side, the number of records and a checksum of their ``seq``. No record is shuffled."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select("side", F.lit(sign).alias("sign"), F.xxhash64("seq").cast("decimal(19, 0)").alias("checksum"))
+        checksum = F.xxhash64("seq").cast("decimal(19, 0)")
+        return rows.select("side", F.lit(sign).alias("sign"), checksum.alias("checksum"))
 
     sides = F.stack(F.lit(2), F.lit(PAY_SIDE), "pay_seq", F.lit(RECEIPT_SIDE), "receipt_seq").alias("side", "seq")
     entries = signed(complete(ledger.select(sides), "seq"), 1).union(signed(records(orders, receipts), -1))
@@ -56,3 +56,11 @@ def check_balance(ledger: DataFrame, orders: DataFrame, receipts: DataFrame) ->
     if off := balance.where("surplus != 0 or drift != 0").first():
         kind = "payments" if off.side == PAY_SIDE else "receipts"
         raise Unbalanced(f"the ledger's {kind} differ from the log's ({off.surplus:+d} rows)")
+
+
+def _latest_edition(folder: SharedPath) -> int:
+    return max((int(name.removeprefix(_EDITION)) for name in folder.names() if name.startswith(_EDITION)), default=0)
+
+
+def _tables(spark: SparkSession, edition: SharedPath) -> DataFrame:
+    return spark.read.parquet(*(str(edition / status) for status in STATUSES))

@@ -8,7 +8,8 @@ WITH RECURSIVE records AS MATERIALIZED (
         SELECT 'receipt' AS side, seq, tx_id, ts, pay_channel FROM received
     )
 ), offers AS MATERIALIZED (
-    SELECT wait_s, this.tx_id, this.n, this, CASE WHEN later.ts <= this.ts + to_seconds(wait_s) THEN later END AS partner
+    SELECT wait_s, this.tx_id, this.n, this,
+        CASE WHEN later.ts <= this.ts + to_seconds(wait_s) THEN later END AS partner
     FROM records AS this
     LEFT JOIN records AS later
         ON later.tx_id = nullif(this.tx_id, '') AND later.n = this.n + 1 AND later.side <> this.side,

@@ -15,7 +15,8 @@ def ad_click_province_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each flagged user's login alerts, capped ad clicks and shopping side by side."""
-    return reports.risk_profile(*(stored(spark, data_dir, table) for table in (LOGIN_EVENTS, AD_CLICKS, BEHAVIOR_EVENTS)))
+    logs = (stored(spark, data_dir, table) for table in (LOGIN_EVENTS, AD_CLICKS, BEHAVIOR_EVENTS))
+    return reports.risk_profile(*logs)
 
 
 def shared_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,13 +56,16 @@ def blacklist_proximity(clicks: DataFrame, logins: DataFrame, limit: int = CLICK
     return graphs.distances(_addresses_used(logins), blacklisted).toDF("user_id", "hops", "source_user_id")
 
 
-def click_farm_core(clicks: DataFrame, clicks_per_tie: int = 2, ads_per_user: int = 3, users_per_ad: int = 3) -> DataFrame:
+def click_farm_core(
+    clicks: DataFrame, clicks_per_tie: int = 2, ads_per_user: int = 3, users_per_ad: int = 3
+) -> DataFrame:
     """``user_id, ad_id, click_times``: the dense core of users who keep clicking the same ads.
 
     Clicks are counted by distinct times, so a resent row makes no tie.
     """
     pairs = usable(clicks).groupBy(*PAIR).agg(F.count_distinct("ts").alias("click_times"))
-    return graphs.dense_core(pairs.where(F.col("click_times") >= clicks_per_tie), user_id=ads_per_user, ad_id=users_per_ad)
+    ties = pairs.where(F.col("click_times") >= clicks_per_tie)
+    return graphs.dense_core(ties, user_id=ads_per_user, ad_id=users_per_ad)
 
 
 def _days_over_limit(clicks: DataFrame, limit: int) -> DataFrame:

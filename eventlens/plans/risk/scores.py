@@ -87,9 +87,14 @@ def score(users: DataFrame, model_dir: str) -> DataFrame:
     for name, level, surprise in users.sparkSession.read.parquet(f"{model_dir}/model").collect():
         table[name][level] = surprise
     surprises = {name: F.get(F.lit(np.array(table[name])), _level(name)) for name in SIGNALS}
-    strongest = F.greatest(*(F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    labelled = (F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items())
     return users.select(
-        "user_id", sum(surprises.values()).alias("fraud_score"), strongest["name"].alias("main_signal"), "clicks", "over_cap", *SIGNALS
+        "user_id",
+        sum(surprises.values()).alias("fraud_score"),
+        F.greatest(*labelled)["name"].alias("main_signal"),
+        "clicks",
+        "over_cap",
+        *SIGNALS,
     )
 
 
@@ -100,7 +105,9 @@ def _level(signal: str) -> Column:
 def _spread(clicks: DataFrame, limit: int) -> DataFrame:
     days = clicks.groupBy(*PAIR, utc_date("ts")).count()
     return days.groupBy("user_id").agg(
-        F.sum("count").alias("clicks"), F.count_distinct("ad_id").alias("ads"), (F.max("count") > limit).alias("over_cap")
+        F.sum("count").alias("clicks"),
+        F.count_distinct("ad_id").alias("ads"),
+        (F.max("count") > limit).alias("over_cap"),
     )
 
 

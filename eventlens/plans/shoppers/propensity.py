@@ -64,9 +64,10 @@ def quality(scores: DataFrame, behavior: DataFrame, cutoff: datetime) -> DataFra
     )
     others = F.col("users") - F.col("buyers")
     outranked = F.sum(others).over(Window.orderBy("band")) - others / 2
+    comparisons = F.sum("buyers").cast("double") * F.sum(others)
     return bands.withColumn("outranked", outranked).agg(
         F.sum("users").alias("users"),
-        F.try_divide(F.sum(F.col("buyers") * F.col("outranked")), F.sum("buyers").cast("double") * F.sum(others)).alias("roc_area"),
+        F.try_divide(F.sum(F.col("buyers") * F.col("outranked")), comparisons).alias("roc_area"),
         (F.sum(F.col("band") * F.col("users")) / F.sum("users")).alias("predicted_share"),
         (F.sum("buyers") / F.sum("users")).alias("true_share"),
     )

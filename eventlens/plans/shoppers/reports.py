@@ -5,37 +5,35 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import complete
 from eventlens.functions.times import utc_date
+from eventlens.operators.combine import lookup
 from eventlens.plans.behavior import BUY, CART, FAVOURITE, VIEW, did, views
+from eventlens.scratch import materialize
 
 
 def purchase_funnel(behavior: DataFrame) -> DataFrame:
     """Per category, the pairs of user and item that were viewed, then saved (cart or favourite), then bought."""
     journey = ["user_id", "item_id", "category_id"]
     events = complete(behavior, *journey, "ts")
-    journeys = (
+    journeys = materialize(
         events.where(did(VIEW, BUY))
         .groupBy(*journey)
         .agg(
             F.min(F.when(did(VIEW), F.col("ts"))).alias("first_view"),
             F.max(F.when(did(BUY), F.col("ts"))).alias("last_buy"),
         )
+        .where(F.col("first_view").isNotNull())
     )
-    # One row per distinct time, so that resent rows cannot swell a journey in the join.
-    saves = events.where(did(CART, FAVOURITE)).select(*journey, "ts").distinct()
-    stages = (
-        complete(journeys, "first_view")
-        .join(saves, journey, "left")
+    saved = (
+        lookup(events.where(did(CART, FAVOURITE)), journeys, journey)
+        .where(F.col("ts") >= F.col("first_view"))
         .groupBy(*journey)
-        .agg(
-            F.bool_or(F.col("ts") >= F.col("first_view")).alias("saved"),
-            F.bool_or(F.col("ts").between(F.col("first_view"), F.col("last_buy"))).alias("bought"),
-        )
-    )
-    return (
-        stages.groupBy("category_id")
-        .agg(F.count("*").alias("viewed"), F.count_if("saved").alias("saved"), F.count_if("bought").alias("bought"))
-        .withColumn("conversion", F.col("bought") / F.col("viewed"))
+        .agg(F.bool_or(F.col("ts") <= F.col("last_buy")).alias("was_bought"))
+        .groupBy("category_id")
+        .agg(F.count("*").alias("saved"), F.count_if("was_bought").alias("bought"))
     )
+    viewed = journeys.groupBy("category_id").agg(F.count("*").alias("viewed"))
+    funnel = viewed.join(saved, "category_id", "left").fillna(0, ["saved", "bought"])
+    return funnel.withColumn("conversion", F.col("bought") / F.col("viewed"))
 
 
 def retention(behavior: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def quality(forecast: DataFrame, hourly: DataFrame) -> DataFrame:
     """One row of summed absolute errors on the held-out day: the forecast's, and those of two baselines."""
     cell = ["category_id", "hour"]
     last_days = hourly.where(F.col("age").isin(0, 1)).groupBy(*cell).agg(
-        *(F.sum(F.when(F.col("age") == age, F.col("pv"))).alias(name) for age, name in enumerate(["actual", "day_before"]))
+        F.sum(F.when(F.col("age") == 0, F.col("pv"))).alias("actual"),
+        F.sum(F.when(F.col("age") == 1, F.col("pv"))).alias("day_before"),
     )
     means = hourly.where(F.col("age").between(1, _BASELINE_DAYS)).groupBy("category_id").agg(
         (F.sum("pv") / (24 * _BASELINE_DAYS)).alias("hourly_mean")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.files import SharedPath
+from eventlens.operators.combine import lookup
 from eventlens.plans.traffic.reports import hourly_visitors, traffic_totals
 from eventlens.sinks.batches import publish_once
 
@@ -49,7 +50,7 @@ class HourlyTraffic:
         first, last = (F.timestamp_seconds(F.lit(bound)) for bound in new.agg(F.min(hour), F.max(hour)).first())
         # The range lets the scan skip row groups of other hours; the join then picks the exact ones.
         earlier = self._all("visitors", _VISITORS).where(F.col("window_start").between(first, last))
-        return new.unionByName(earlier.join(new.select("window_start").distinct(), "window_start", "left_semi"))
+        return new.unionByName(lookup(earlier, new.select("window_start").distinct(), ["window_start"], "left_semi"))
 
     def _deliveries(self) -> list[str]:
         return [name for name in self._path.names() if name.startswith("delivery-")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.slots import BITMAP_BITS, SLOT_SEED, bitmap_slot
 from eventlens.functions.times import HOUR, MINUTE, ZERO, floor_time, interval, shift
+from eventlens.operators.sliding import Sliding
 from eventlens.plans.behavior import VIEW, did
 from eventlens.plans.traffic import reports
 from eventlens.plans.traffic.summaries import visitor_sketch
@@ -14,7 +15,14 @@ from eventlens.scratch import materialize
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from eventlens.sources.locations import Source
 from eventlens.streaming.arrival import Arrivals, run_by_arrival
-from eventlens.streaming.event_time import not_before_epoch, touched_windows, watermarked
+from eventlens.streaming.event_time import (
+    closed_spans,
+    not_before_epoch,
+    spans_due,
+    touched_windows,
+    watermarked,
+    when_time_advances,
+)
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -25,6 +33,20 @@ def page_views(job: Job, source: Source, *, wait: timedelta = ZERO, size: timede
     job.write("page_views", reports.count_rows(viewed, size))
 
 
+def sliding_page_views(
+    job: Job, source: Source, *, wait: timedelta = ZERO, windows: Sliding = reports.PAGE_VIEW_WINDOWS
+) -> None:
+    """From behaviour lines, append each closed sliding window's page views to the table ``page_views``."""
+    viewed = watermarked(job, job.read(source, BEHAVIOR_LINES), wait, keep=did(VIEW))
+
+    @when_time_advances
+    def count(batch: MicroBatch) -> None:
+        totals = windows.totals(spans_due(batch, windows, batch.rows), [])
+        batch.emit("page_views", totals.withColumnRenamed("cnt", "pv"))
+
+    job.run(closed_spans(viewed, windows, []), count)
+
+
 def unique_visitors(job: Job, source: Source, *, wait: timedelta = ZERO, size: timedelta = HOUR) -> None:
     """From behaviour lines, append each closed window's exact number of viewers to the table ``visitors``."""
     viewed = watermarked(job, job.read(source, BEHAVIOR_LINES), wait, keep=did(VIEW))

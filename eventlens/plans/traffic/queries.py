@@ -21,6 +21,13 @@ def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.rows("page_views")
 
 
+def page_views_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the behaviour lines into the page views of the last ten minutes, every five seconds."""
+    job = replay(spark, "sliding-page-views")
+    live.sliding_page_views(job, location(data_dir, BEHAVIOR_LINES), wait=LOSSLESS_WAIT)
+    return job.rows("page_views")
+
+
 def unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into exact unique visitors per hour."""
     job = replay(spark, "unique-visitors")

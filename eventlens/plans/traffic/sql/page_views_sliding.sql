@@ -1,6 +1,2 @@
-SELECT window_end - INTERVAL 10 MINUTE AS window_start, window_end, count(*) AS pv
-FROM (
-    SELECT time_bucket(INTERVAL 5 SECOND, ts) + to_seconds(5 * step) AS window_end
-    FROM ${stored_views}, generate_series(1, 120) AS steps (step)
-)
-GROUP BY window_end
+WITH views AS ${stored_views}
+SELECT * FROM ${sliding_view_counts}

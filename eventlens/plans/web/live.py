@@ -49,7 +49,8 @@ def hot_urls(
         batch.carry("open_spans", clip(spans, first=first_open(arrived.after)))
 
         first_touched = F.lit(new_spans.agg(F.min("first")).first()[0])
-        due = clip(spans, F.least(first_touched, first_unpublished(arrived.before)), first_unpublished(arrived.after) - 1)
+        first_changed = F.least(first_touched, first_unpublished(arrived.before))
+        due = clip(spans, first_changed, first_unpublished(arrived.after) - 1)
         batch.emit("ranking", windows.ranking(due, "url", n))
 
     run_by_arrival(job, _requests(job, source), rank)

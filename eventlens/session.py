@@ -15,8 +15,6 @@ _MANY_SMALL_PLANS = {
 }
 
 _TABLES = {
-    # Split the hot key of a join even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet's standard timestamps. Spark's default kind is slower and has no statistics to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -44,7 +42,7 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Settings for joining and writing event tables. They stay, as results are computed lazily."""
+    """Settings for writing event tables, for the rest of the session."""
     _set_missing(spark, _TABLES)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import MILLISECOND, floor_time, interval, shift
+from eventlens.operators.combine import lookup
 from eventlens.operators.sliding import Sliding, clip
 from eventlens.streaming.job import Job, Step
 from eventlens.streaming.micro_batch import MicroBatch
@@ -95,7 +96,7 @@ def touched_windows(batch: MicroBatch, keys: Sequence[str], **latest: Callable[[
     versions = batch.rows.unionByName(earlier).groupBy("window", *keys)
     groups = versions.agg(*(pick(name).alias(name) for name, pick in latest.items()))
     batch.carry("open_groups", groups.where(is_open))
-    return groups.join(batch.rows.select("window").distinct(), "window", "left_semi")
+    return lookup(groups, batch.rows.select("window").distinct(), ["window"], "left_semi")
 
 
 def when_time_advances(step: Step) -> Step:

@@ -1,5 +1,7 @@
 """What all streaming jobs share: decoding with a quarantine, named outputs, restart and end of input."""
 
+import logging
+import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import timedelta
@@ -11,18 +13,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventlens import scratch
 from eventlens.files import SharedPath
 from eventlens.functions.times import interval
-from eventlens.operators.unions import union_all
+from eventlens.operators.combine import union_all
 from eventlens.session import prepare_session, streaming_defaults
-from eventlens.sinks.batches import BatchTable
+from eventlens.sinks.batches import BatchTable, publish_once
 from eventlens.sources.feeds import LINE_SCHEMA, Feed, Table
 from eventlens.sources.locations import ParquetFolder, Source, TextFolder, number_lines, with_row_ids
 from eventlens.streaming.micro_batch import CarriedTable, MicroBatch
 from eventlens.streaming.signals import Signals
 
+_log = logging.getLogger(__name__)
+
 CONSOLE = "console"
 QUARANTINE = "quarantine"
 
 _CONSOLE_ROWS = 1000
+_JOB_ID = "_job-id"
 
 Step = Callable[[MicroBatch], None]
 
@@ -152,9 +157,20 @@ class Job:
         self._feeders.append(self._stepper(f"numbering/{feed}", source.unnumbered_stream(self.spark), number))
         return ParquetFolder(str(numbered.folder("*")))
 
+    def _claim_output(self) -> None:
+        """Tie the output to the restart location. Under another, its batches would pass for already written."""
+        checkpoint, output = SharedPath(self.spark, self.checkpoint), SharedPath(self.spark, self.output)
+        publish_once(checkpoint, _JOB_ID, lambda draft: draft.write_text(uuid.uuid4().hex))
+        job_id = (checkpoint / _JOB_ID).read_text()
+        publish_once(output, _JOB_ID, lambda draft: draft.write_text(job_id))
+        if (output / _JOB_ID).read_text() != job_id:
+            raise RuntimeError(f"{output} was written under another restart location; a fresh run needs a new output")
+
     def _run(self, main: DataStreamWriter) -> None:
         feeders, writers = self._feeders, [main, *self._companions]
         self._feeders, self._companions = [], []
+        if self.output != CONSOLE:
+            self._claim_output()
         was_drained = self.signals.input_has_ended()
         if was_drained and not self.drain:
             raise RuntimeError(f"the job at {self.checkpoint} was drained; all further rows would be late")
@@ -183,4 +199,7 @@ class Job:
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+        operators = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
+        if late := sum(state.numRowsDroppedByWatermark for state in operators):
+            _log.warning("at least %d rows came too late and were dropped; a longer wait would keep them", late)
         return queries

@@ -71,7 +71,7 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: Path) -> i
     with database(data_dir) as connection:
         expected = _in_utc(pa.table(connection.sql(definition(name))))
     actual = _in_utc(result.toArrow())
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted(actual), _sorted(expected)):
         assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)

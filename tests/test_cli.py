@@ -20,7 +20,8 @@ def landing(tmp_path) -> str:
 
 
 def test_stream_with_settings_and_show(spark, landing, tmp_path):
-    run(f"stream hot_items --source {landing} --output {tmp_path}/out --checkpoint {tmp_path}/state --windows 2m/1m --n 1 --drain")
+    places = f"--source {landing} --output {tmp_path}/out --checkpoint {tmp_path}/state"
+    run(f"stream hot_items {places} --windows 2m/1m --n 1 --drain")
     run(f"show {tmp_path}/out/ranking --key window_end,rank --save {tmp_path}/export")
     assert rows(spark.read.parquet(f"{tmp_path}/export")) == [(at(60), 1, 6, 2), (at(120), 1, 6, 2)]
 

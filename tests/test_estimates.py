@@ -26,7 +26,8 @@ def many_views(spark, count: int, **columns):
 def test_hourly_visitor_estimates(spark, any_dir):
     exact = sql_rows(
         any_dir,
-        f"SELECT date_trunc('hour', ts), count(*), count(DISTINCT user_id) FROM {VIEWS} WHERE user_id IS NOT NULL GROUP BY 1",
+        f"""SELECT date_trunc('hour', ts), count(*), count(DISTINCT user_id)
+            FROM {VIEWS} WHERE user_id IS NOT NULL GROUP BY 1""",
     )
     for got, wanted in zip(rows(queries.unique_visitors_approx_stream(spark, any_dir)), exact, strict=True):
         assert got[:2] == wanted[:2] and is_close(got[2], wanted[2])
@@ -76,7 +77,8 @@ def test_heavy_hitters_among_far_more_items_than_counters(spark):
 def test_new_visitors(spark, data_root):
     data_dir = data_root / "sf0.01"
     lines = definition("valid_behavior")
-    exact = sql_rows(data_dir, f"SELECT user_id, min(ts) FROM ({lines}) ANTI JOIN behavior_events USING (user_id) GROUP BY 1")
+    newcomers = f"SELECT user_id, min(ts) FROM ({lines}) ANTI JOIN behavior_events USING (user_id) GROUP BY 1"
+    exact = sql_rows(data_dir, newcomers)
     found = rows(queries.new_visitors_filter(spark, data_dir))
     assert set(found) <= set(exact) and len(exact) - 3 <= len(found) == len(set(found))
 

@@ -22,7 +22,8 @@ def test_shared_address_clusters(spark, any_dir):
 
 
 def test_blacklist_proximity(spark, any_dir):
-    blacklisted = sql_rows(any_dir, f"SELECT user_id FROM {CLICKS} GROUP BY user_id, ad_id, ts::DATE HAVING count(*) > 100")
+    over_limit = f"SELECT user_id FROM {CLICKS} GROUP BY user_id, ad_id, ts::DATE HAVING count(*) > 100"
+    blacklisted = sql_rows(any_dir, over_limit)
     expected = brute_force.distances(sql_rows(any_dir, ADDRESSES), [user for (user,) in blacklisted])
     assert expected and rows(queries.blacklist_proximity(spark, any_dir)) == expected
 
@@ -93,6 +94,10 @@ def test_both_ways_of_solving_a_walk_agree_with_brute_force(spark, invert_up_to)
         for path in paths
         for source, target in zip(path, path[1:])
     ]
-    effects = removal_effects(frame(spark, "source string, target string, won boolean, weight bigint", steps), invert_up_to)
+    counted = frame(spark, "source string, target string, won boolean, weight bigint", steps)
     base = pytest.approx(brute_force.win_chance(paths))
-    assert rows(effects) == [("a", base, 0.0), ("b", base, pytest.approx(brute_force.win_chance(paths, "b"))), ("dud", base, base)]
+    assert rows(removal_effects(counted, invert_up_to)) == [
+        ("a", base, 0.0),
+        ("b", base, pytest.approx(brute_force.win_chance(paths, "b"))),
+        ("dud", base, base),
+    ]

@@ -44,7 +44,7 @@ def request(seconds: int, url: str) -> str:
     return f"192.0.2.1 - - {at(seconds):%d/%m/%Y:%H:%M:%S} +0000 GET {url}"
 
 
-def test_any_behavior_closes_a_window_and_a_view_for_a_closed_one_is_dropped(job, feed):
+def test_any_behavior_closes_a_window_and_a_view_for_a_closed_one_is_dropped(job, feed, caplog):
     feed.add(view(0), view(3600, behavior="cart"), "broken")
     traffic.page_views(job(), feed.source)
     assert rows(job().rows("page_views")) == [(at(0), at(3600), 1)]
@@ -53,11 +53,19 @@ def test_any_behavior_closes_a_window_and_a_view_for_a_closed_one_is_dropped(job
     traffic.page_views(job(drain=True), feed.source)
     assert rows(job().rows("page_views"), "window_end", "pv") == [(at(3600), 1), (at(7200), 1)]
     assert rows(job().rows("quarantine/behavior_lines")) == [(2, "broken", "missing_field")]
+    assert "at least 1 rows came too late" in caplog.text
 
     with pytest.raises(RuntimeError, match="was drained"):
         traffic.page_views(job(), feed.source)
 
 
+def test_a_fresh_run_does_not_inherit_the_output_of_another(spark, job, feed, tmp_path):
+    feed.add(view(0))
+    traffic.unique_visitors_bitmap(job(), feed.source)
+    with pytest.raises(RuntimeError, match="another restart location"):
+        traffic.unique_visitors_bitmap(Job(spark, job().output, f"{tmp_path}/fresh"), feed.source)
+
+
 def test_a_strict_job_fails_on_a_bad_line_before_writing(job, feed):
     feed.add(view(0), "1,10,1,cart,soon")
     with pytest.raises(StreamingQueryException, match="invalid record in behavior_lines"):
@@ -119,7 +127,9 @@ def test_the_interval_match_forgets_records_that_can_no_longer_pair(spark, job,
         assert rows(state.select("key.field0").distinct()) == [(kept,)]
 
 
-@pytest.mark.parametrize(("reset", "warned_at"), [(Reset.ROLLING, [10]), (Reset.CALENDAR_DAY, [10, 86411]), (Reset.NEVER, [10])])
+@pytest.mark.parametrize(
+    ("reset", "warned_at"), [(Reset.ROLLING, [10]), (Reset.CALENDAR_DAY, [10, 86411]), (Reset.NEVER, [10])]
+)
 def test_a_warning_comes_at_once_and_only_once_per_period(job, feed, reset, warned_at):
     def click_at(*times):
         feed.add(*(f"1,7,north,port,{epoch(seconds)}" for seconds in times), f"2,7,north,port,{epoch(times[-1] + 1)}")

@@ -90,7 +90,8 @@ def test_purchase_propensity_ranks_and_is_calibrated(spark, data_dir, tmp_path):
 
 def test_forecast_beats_both_baselines(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.1"
-    hourly = "SELECT category_id, date_trunc('hour', ts), count(*) FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL"
+    hourly = """SELECT category_id, date_trunc('hour', ts), count(*)
+                FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL"""
     actual = {row[:2]: row[2] for row in sql_rows(data_dir, hourly)}
     forecast = rows(category_traffic_forecast(spark, data_dir, str(tmp_path)))
     quality = recorded_quality(tmp_path)
@@ -127,7 +128,8 @@ def test_segments_report_each_users_counts(spark, any_dir):
 
 def test_every_clicker_gets_a_fraud_score(spark, awkward_dir):
     scored = rows(click_fraud_scores(spark, awkward_dir), "user_id", "fraud_score")
-    assert [row[:1] for row in scored] == sql_rows(awkward_dir, "SELECT DISTINCT user_id FROM ad_clicks WHERE user_id IS NOT NULL")
+    clickers = sql_rows(awkward_dir, "SELECT DISTINCT user_id FROM ad_clicks WHERE user_id IS NOT NULL")
+    assert [row[:1] for row in scored] == clickers
     assert all(0 <= score < np.inf for _, score in scored)
 
 

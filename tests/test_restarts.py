@@ -43,6 +43,7 @@ CASES = {
     "hot_urls_job": Case("hot_urls", ["access_lines"], upserted("ranking", "window_end", "rank"), {}),
     "late_requests_stream": Case("late_requests", ["access_lines"], appended("late_requests"), {}),
     "page_views_job": Case("page_views", ["behavior_lines"], appended("page_views")),
+    "page_views_sliding_stream": Case("sliding_page_views", ["behavior_lines"], appended("page_views")),
     "page_views_on_time_stream": Case(
         "page_views_on_time",
         ["behavior_lines"],
@@ -50,12 +51,18 @@ CASES = {
         {},
     ),
     "unique_visitors_job": Case("unique_visitors", ["behavior_lines"], appended("visitors")),
-    "unique_visitors_bitmap_job": Case("unique_visitors_bitmap", ["behavior_lines"], upserted("visitors", "window_end")),
-    "unique_visitors_running_stream": Case("running_visitors", ["behavior_lines"], upserted("visitors", "minute_start")),
+    "unique_visitors_bitmap_job": Case(
+        "unique_visitors_bitmap", ["behavior_lines"], upserted("visitors", "window_end")
+    ),
+    "unique_visitors_running_stream": Case(
+        "running_visitors", ["behavior_lines"], upserted("visitors", "minute_start")
+    ),
     "channel_counts_job": Case("channel_counts", ["marketing_events"], appended("counts")),
     "ad_province_ranking_job": Case("province_ranking", ["ad_click_lines"], appended("ranking")),
     "ad_blacklist_warnings_stream": Case("blacklist_warnings", ["ad_click_lines"], appended("warnings")),
-    "ad_click_cap_handover_stream": Case("click_cap", ["ad_click_lines"], lambda job: job.rows("clicks").drop("province", "city")),
+    "ad_click_cap_handover_stream": Case(
+        "click_cap", ["ad_click_lines"], lambda job: job.rows("clicks").drop("province", "city")
+    ),
     "login_failure_bursts_job": Case("failure_bursts", ["login_lines"], appended("alerts")),
     "login_failure_pairs_job": Case("failure_pairs", ["login_lines"], appended("alerts")),
     "order_timeout_job": Case("order_timeouts", ["order_lines"], appended("paid", "timed_out")),

@@ -7,9 +7,10 @@ from eventlens.functions.slots import bitmap_slot
 from eventlens.operators.bursts import Arm
 from eventlens.operators.caps import Reset
 from eventlens.plans.ads import reports as ads
+from eventlens.plans.definitions import definition
 from eventlens.plans.items import reports as items
 from eventlens.plans.logins import reports as logins
-from eventlens.plans.logins.queries import login_failure_repeat_alerts
+from eventlens.plans.logins.queries import login_failure_repeat_alerts, login_failure_repeat_alerts_stream
 from eventlens.plans.marketing import reports as marketing
 from eventlens.plans.orders import reports as orders
 from eventlens.plans.payments import reports as payments
@@ -61,13 +62,15 @@ def test_bitmap_slots_of_extreme_ids(spark):
     ids = [-(2**63), -1, 0, 7, 543462, 2**63 - 1]
     slots = frame(spark, "id bigint", zip(ids)).withColumn("slot", bitmap_slot(F.col("id")))
     assert rows(slots) == [
-        (number, sum(ord(char) * 61**place for place, char in enumerate(reversed(str(number)))) % 2**29) for number in ids
+        (number, sum(ord(char) * 61**place for place, char in enumerate(reversed(str(number)))) % 2**29)
+        for number in ids
     ]
 
 
 def test_channel_counts_leave_out_uninstalls(spark):
     events = [("click", 0), ("click", 9999), ("install", 10_000), ("uninstall", 11_000)]
-    promotions = frame(spark, feeds.MARKETING_EVENTS.schema, [("u", kind, "store", epoch(0) * 1000 + ms) for kind, ms in events])
+    records = [("u", behavior, "store", epoch(0) * 1000 + millis) for behavior, millis in events]
+    promotions = frame(spark, feeds.MARKETING_EVENTS.schema, records)
     assert rows(marketing.channel_counts(promotions), "behavior", "window_end", "cnt") == [
         *(("click", at(end), 2) for end in range(10, 3601, 10)),
         *(("install", at(end), 1) for end in range(20, 3611, 10)),
@@ -82,8 +85,10 @@ def test_click_cap_resets(spark, reset, next_day):
     clicks = [(1, 7, "north", "n1", seconds) for seconds in (100, 110, 120, 130, 86400, 86500)]
     others = [(1, 8, "north", "n1", 140), (2, 7, "south", "s1", 150)]
     marked = ads.cap_clicks(typed(spark, feeds.AD_CLICKS, *others, *clicks), limit=2, reset=reset)
-    assert [status for _, status in rows(marked, "seq", "status")] == ["accepted"] * 4 + ["warned", "dropped", *next_day]
-    assert [row[1:] for row in rows(ads.province_ranking(marked)) if row[0] == at(155)] == [(1, "north", 3), (2, "south", 1)]
+    statuses = [status for _, status in rows(marked, "seq", "status")]
+    assert statuses == ["accepted"] * 4 + ["warned", "dropped", *next_day]
+    ranking = rows(ads.province_ranking(marked))
+    assert [row[1:] for row in ranking if row[0] == at(155)] == [(1, "north", 3), (2, "south", 1)]
 
 
 def test_the_three_login_alerts_differ(spark):
@@ -101,14 +106,18 @@ def test_the_three_login_alerts_differ(spark):
     assert rows(logins.failure_pairs(log), "user_id", "first_ts") == [(1, at(0)), (1, at(1)), (5, at(0))]
 
 
-def test_repeat_alerts_on_whole_tables(spark, any_dir):
+@pytest.mark.parametrize(
+    ("query", "log"),
+    [(login_failure_repeat_alerts, "stored_logins"), (login_failure_repeat_alerts_stream, "valid_logins")],
+)
+def test_repeat_alerts_on_whole_tables(spark, any_dir, query, log):
     attempts = sql_rows(
         any_dir,
-        """SELECT seq, user_id, ts, event_type = 'fail' FROM login_events
-           WHERE event_type IN ('fail', 'success') AND user_id IS NOT NULL AND ts IS NOT NULL""",
+        f"""SELECT seq, user_id, ts, event_type = 'fail' FROM ({definition(log)})
+            WHERE event_type IN ('fail', 'success')""",
     )
     expected = brute_force.bursts(attempts, logins.BURST_LENGTH, 2, on_repeat=True)
-    assert expected and rows(login_failure_repeat_alerts(spark, any_dir)) == expected
+    assert expected and rows(query(spark, any_dir)) == expected
 
 
 def test_an_order_must_be_paid_in_under_fifteen_minutes(spark):
@@ -120,7 +129,8 @@ def test_an_order_must_be_paid_in_under_fifteen_minutes(spark):
         5: [("pay", 20), ("create", 20)],
         6: [("create", 0), ("modify", 5), ("pay", 30), ("pay", 40)],
     }
-    log = typed(spark, feeds.ORDER_EVENTS, *((order, kind, None, t) for order in timelines for kind, t in timelines[order]))
+    records = ((order, kind, None, seconds) for order in timelines for kind, seconds in timelines[order])
+    log = typed(spark, feeds.ORDER_EVENTS, *records)
     assert rows(orders.payment_status(log), "order_id", "pay_ts", "status") == [
         (1, at(899), "success"),
         (2, None, "timeout"),
@@ -137,7 +147,11 @@ def test_reconciliation_is_one_to_one_and_the_interval_match_many_to_many(spark)
     receipts = typed(spark, feeds.RECEIPTS, *((tx, "card", t) for tx, t in received))
 
     reconciled = rows(payments.reconcile(log, receipts), "status", "tx_id", "pay_ts", "receipt_ts")
-    assert [row[1:] for row in reconciled[:3]] == [("a", at(100), at(105)), ("g", at(200), at(201)), ("h", at(301), at(302))]
+    assert reconciled[:3] == [
+        ("matched", "a", at(100), at(105)),
+        ("matched", "g", at(200), at(201)),
+        ("matched", "h", at(301), at(302)),
+    ]
     assert [row[:2] for row in reconciled[3:]] == [
         *(("unmatched_pay", tx) for tx in "bcdh"),
         *(("unmatched_receipt", tx) for tx in "bcdg"),

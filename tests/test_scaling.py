@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR, MINUTE
+from eventlens.operators.combine import lookup
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import with_neighbours
 from eventlens.plans import catalog
@@ -58,6 +59,18 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, seconds_apart):
     assert sum(loads) == 199_999 and max(loads) < 50_000
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    events = session.range(200_000, numPartitions=8).withColumn("key", F.greatest(F.col("id") % 1000, F.lit(800)))
+    joined = lookup(events, events.groupBy("key").agg(F.min("id").alias("first")), ["key"])
+    result = joined.groupBy("key").agg(F.max(F.col("id") - F.col("first")))
+    assert len(result.collect()) == 200
+    assert "skew=true" in plan_of(result, capsys)
+
+
 def test_sliding_counts_do_not_copy_rows_into_their_windows(spark, capsys):
     windows = Sliding(HOUR, MINUTE)
     events = spark.range(10).select(F.timestamp_seconds("id").alias("ts"))

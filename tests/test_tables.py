@@ -33,7 +33,7 @@ def test_a_rerun_replaces_its_dates_and_no_others(spark, tmp_path):
     replace_dates(frame(spark, schema, [(at(86399), 1), (at(86400), 1)]), str(tmp_path), "ts")
     table = replace_dates(frame(spark, schema, [(at(90000), 2)]), str(tmp_path), "ts")
     assert rows(table) == [(at(86399), 1), (at(90000), 2)]
-    assert sorted(path.name for path in tmp_path.glob("event_date=*")) == ["event_date=2024-01-01", "event_date=2024-01-02"]
+    assert {path.name for path in tmp_path.glob("event_date=*")} == {"event_date=2024-01-01", "event_date=2024-01-02"}
 
 
 def test_a_batch_is_added_once_and_the_latest_row_of_a_key_is_current(spark, tmp_path):
@@ -77,7 +77,10 @@ def test_a_delivery_can_be_loaded_again_and_a_later_one_adds_to_its_date(spark,
 
 
 def test_a_strict_load_publishes_nothing_if_any_feed_has_a_bad_line(spark, tmp_path):
-    delivery = {feeds.LOGIN_LINES: lines(spark, f"1,a,fail,{epoch(0)}"), feeds.RECEIPT_LINES: lines(spark, "t,card,soon")}
+    delivery = {
+        feeds.LOGIN_LINES: lines(spark, f"1,a,fail,{epoch(0)}"),
+        feeds.RECEIPT_LINES: lines(spark, "t,card,soon"),
+    }
     with pytest.raises(loading.InvalidLine, match="receipt_lines line 0"):
         loading.load(delivery, str(tmp_path), "monday", strict=True)
     assert not list(tmp_path.iterdir())
@@ -90,7 +93,8 @@ def test_published_records_decode_to_the_rows_they_came_from(spark, tmp_path):
     behavior = frame(spark, feeds.BEHAVIOR_EVENTS.schema, numbered(sendable + unsendable))
     assert loading.publish_behavior(behavior, topic, f"{tmp_path}/held") == (3, 4)
     assert rows(feeds.BEHAVIOR_LINES.events(topic.read(spark, feeds.LINE_SCHEMA), strict=True).drop("seq")) == sendable
-    assert rows(spark.read.parquet(f"{tmp_path}/held"), "reason") == [("missing_value",)] * 2 + [("separator_in_text",)] * 2
+    reasons = [reason for (reason,) in rows(spark.read.parquet(f"{tmp_path}/held"), "reason")]
+    assert reasons == ["missing_value"] * 2 + ["separator_in_text"] * 2
 
 
 def test_hourly_traffic_survives_repeated_and_broken_merges(spark, tmp_path):
@@ -124,4 +128,5 @@ def test_a_late_receipt_moves_its_payment_out_of_the_unmatched_table(spark, tmp_
 def test_the_cap_writes_accepted_clicks_and_warnings_apart(spark, awkward_dir, tmp_path):
     marked = ad_click_cap_rolling(spark, awkward_dir, str(tmp_path))
     for table, status in [("accepted", "accepted"), ("warnings", "warned")]:
-        assert rows(spark.read.parquet(f"{tmp_path}/{table}"), "seq") == rows(marked.where(F.col("status") == status), "seq")
+        written = spark.read.parquet(f"{tmp_path}/{table}")
+        assert rows(written, "seq") == rows(marked.where(F.col("status") == status), "seq")
