@@ -25,6 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 

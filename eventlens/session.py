@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from eventlens.files import SharedPath
+
 _MANY_SMALL_PLANS = {
     # A micro-batch runs the same few plans again and again. These keep their compiled code and Python
     # workers from one to the next, and skip recording a Python call site for every column expression.
@@ -31,6 +33,13 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LOCAL_FILES = {
+    # Without Hadoop's native library, the default manager starts several processes for every rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that must be made at start-up. Any other session works too, a little slower."""
@@ -47,14 +56,17 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 @contextmanager
-def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def streaming_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Settings for streaming queries started inside the block.
 
     On a cluster, state goes to RocksDB so that it can outgrow the heap. On a single machine it stays in
     memory, in one partition per core instead of Spark's 200.
     """
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    added = _set_missing(spark, _STREAMING | (one_per_core if is_single_machine(spark) else _STATE_ON_DISK))
+    settings = _STREAMING | (one_per_core if is_single_machine(spark) else _STATE_ON_DISK)
+    if SharedPath(spark, checkpoint).is_local():
+        settings |= _LOCAL_FILES
+    added = _set_missing(spark, settings)
     try:
         yield
     finally:

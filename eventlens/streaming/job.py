@@ -192,7 +192,7 @@ class Job:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
         with ExitStack() as started:
             queries = []
-            with streaming_defaults(self.spark):
+            with streaming_defaults(self.spark, self.checkpoint):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
                     started.callback(queries[-1].stop)
