@@ -31,6 +31,11 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path, which may be a pattern."""
+        matches = self._fs.globStatus(self._path) or []
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():

@@ -3,7 +3,8 @@
 Where a burst ends decides where the next can begin, so this rule needs a scan in time order. Spark
 shrinks that scan twice. The rows of an instant become one *step*. Then each hour of a key is settled on
 its own, from the first pause long enough to make the past irrelevant. Only the unsettled steps at the
-edges of the hours are scanned per key, as a stream and in constant memory.
+edges of the hours are scanned per key, as a stream and in constant memory. At worst, for a key that never
+pauses, that is a step for every instant: 86,400 a day in a feed of whole seconds, whatever its volume.
 """
 
 import sys
@@ -80,7 +81,8 @@ class Bursts:
         if pending is not None:
             steps = steps.unionByName(pending)
         groups = [*self.keys, "hour"]
-        hourly = _scan(steps.withColumn("hour", floor_div(F.col("at"), _HOUR)), groups, rule.settle_hour)
+        steps = steps.withColumn("hour", floor_div(F.col("at"), _HOUR))
+        hourly = _scan(steps if rule.on_repeat else _without_loners(steps, groups, rule), groups, rule.settle_hour)
         regrouped = hourly.withColumn("hour", F.when(F.col("closed"), F.col("hour")).otherwise(_END_OF_TIME))
         return _scan(regrouped, groups, rule.settle_rest).drop("hour")
 
@@ -157,6 +159,15 @@ class _Rule(NamedTuple):
             yield from (_Step(due - self.within, 0, 0, 0, has_repeat=True) for due in deadlines)
 
 
+def _without_loners(steps: DataFrame, groups: Sequence[str], rule: _Rule) -> DataFrame:
+    """Spare the scan the many steps that are no burst by themselves and have no other step in reach."""
+    hour, at = Window.partitionBy(*groups).orderBy("at", "block"), F.col("at")
+    previous = F.coalesce(F.lag(at).over(hour), F.col("hour") * _HOUR - 1)
+    following = F.coalesce(F.lead(at).over(hour), F.least((F.col("hour") + 1) * _HOUR, F.lit(rule.until)))
+    matters = (F.least(at - previous, following - at) <= rule.within) | (F.col("failures") >= rule.at_least)
+    return steps.withColumn("matters", matters).where("matters")
+
+
 def _scan(
     steps: DataFrame, groups: Sequence[str], settle: Callable[[int, Iterator[_Step]], Iterator[_Step]]
 ) -> DataFrame:

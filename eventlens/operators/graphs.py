@@ -37,7 +37,8 @@ def clusters(memberships: DataFrame) -> DataFrame:
 def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``member, hops, source``: the fewest shared groups to any source, and the least source that near.
 
-    The search goes from members to groups and back, so the members of a group are never paired.
+    The search goes from members to groups and back, so the members of a group are never paired. Both
+    halves of a step are stored: once they are small, the links are only scanned and no longer shuffled.
     """
     links = materialize(shared_groups(memberships).drop("least"))
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
@@ -46,7 +47,7 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         groups = links.join(frontier, "member").groupBy("group", "hops").agg(F.min("source").alias("source"))
         reached = (
-            links.join(groups, "group")
+            links.join(materialize(groups), "group")
             .groupBy("member")
             .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         )

@@ -1,13 +1,16 @@
 """Spark settings that the jobs count on."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from eventlens.files import SharedPath
 
+# A row of streaming state takes some 25 times its size in Parquet, and gets a quarter of the heap at most.
+_HEAP_PER_STORED_BYTE = 100
+
 _MANY_SMALL_PLANS = {
     # A micro-batch runs the same few plans again and again. These keep their compiled code and Python
     # workers from one to the next, and skip recording a Python call site for every column expression.
@@ -50,20 +53,25 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.conf.get("spark.master", "")) is not None
 
 
+def fits_in_memory(spark: SparkSession, paths: Iterable[str]) -> bool:
+    """Whether this is a single machine whose heap holds every row of these Parquet files with room to spare."""
+    if not is_single_machine(spark):
+        return False
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return sum(SharedPath(spark, path).size() for path in paths) * _HEAP_PER_STORED_BYTE < heap
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Settings for writing event tables, for the rest of the session."""
     _set_missing(spark, _TABLES)
 
 
 @contextmanager
-def streaming_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Settings for streaming queries started inside the block.
-
-    On a cluster, state goes to RocksDB so that it can outgrow the heap. On a single machine it stays in
-    memory, in one partition per core instead of Spark's 200.
-    """
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    settings = _STREAMING | (one_per_core if is_single_machine(spark) else _STATE_ON_DISK)
+def streaming_defaults(spark: SparkSession, checkpoint: str, small_state: bool) -> Iterator[None]:
+    """Settings for streaming queries started inside the block. Unless it is small, state goes to RocksDB."""
+    settings = _STREAMING | ({} if small_state else _STATE_ON_DISK)
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if SharedPath(spark, checkpoint).is_local():
         settings |= _LOCAL_FILES
     added = _set_missing(spark, settings)

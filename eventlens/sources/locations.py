@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from eventlens.files import SharedPath
 from eventlens.operators.running import running, sum_before
 from eventlens.scratch import materialize
+from eventlens.sources.feeds import LINE_SCHEMA
 
 _MOST_TOPIC_PARTITIONS = 1 << 14
 
@@ -38,10 +39,12 @@ class TextFolder:
     batch_limit: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        _require_lines(schema)
         return number_lines(materialize(with_row_ids(_with_origin(spark.read.text(self.path)))))
 
-    def unnumbered_stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Lines with the file split that they come from, to be numbered batch by batch."""
+        _require_lines(schema)
         return _with_origin(_file_reader(spark, self.batch_limit).text(_watchable(spark, self.path)))
 
     def values(self, spark: SparkSession) -> DataFrame:
@@ -64,14 +67,15 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        _require_lines(schema)
         return topic_lines(spark.read.format("kafka").options(**self.consumer_options()).load())
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        _require_lines(schema)
         return topic_lines(spark.readStream.format("kafka").options(**self.consumer_options()).load())
 
     def values(self, spark: SparkSession) -> DataFrame:
-        records = spark.read.format("kafka").options(**self.consumer_options()).load()
-        return records.select(F.col("value").cast("string"))
+        return self.read(spark, LINE_SCHEMA).select(F.col("line").alias("value"))
 
     def publish(self, values: DataFrame) -> None:
         """Send the ``value`` column. A record that the brokers do not acknowledge fails the write."""
@@ -126,6 +130,11 @@ def number_lines(lines: DataFrame, start: int = 0) -> DataFrame:
     return lines.join(materialize(placed), "origin").select(seq.alias("seq"), "line")
 
 
+def _require_lines(schema: str) -> None:
+    if schema != LINE_SCHEMA:
+        raise ValueError(f"typed rows ({schema}) can only be read from Parquet files")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     origin = F.struct(
         F.col("_metadata.file_modification_time").alias("landed"),

@@ -14,9 +14,9 @@ from eventlens import scratch
 from eventlens.files import SharedPath
 from eventlens.functions.times import interval
 from eventlens.operators.combine import union_all
-from eventlens.session import prepare_session, streaming_defaults
+from eventlens.session import fits_in_memory, prepare_session, streaming_defaults
 from eventlens.sinks.batches import BatchTable, publish_once
-from eventlens.sources.feeds import LINE_SCHEMA, Feed, Table
+from eventlens.sources.feeds import Feed, Table
 from eventlens.sources.locations import ParquetFolder, Source, TextFolder, number_lines, with_row_ids
 from eventlens.streaming.micro_batch import CarriedTable, MicroBatch
 from eventlens.streaming.signals import Signals
@@ -65,15 +65,13 @@ class Job:
         self._feeders: list[DataStreamWriter] = []
         self._companions: list[DataStreamWriter] = []
         self._carried: dict[str, CarriedTable] = {}
-        self._rate_limited = False
+        self._sources: list[Source] = []
 
     def read(self, source: Source, table: Table) -> DataFrame:
         """The stream of a table's rows; for a raw feed, of its valid records as typed rows."""
-        if table.schema != LINE_SCHEMA and not isinstance(source, ParquetFolder):
-            raise ValueError(f"{table.name} is typed and must be read from Parquet files")
         if isinstance(source, TextFolder):
-            source = self._numbered(source, table.name)
-        self._rate_limited |= source.batch_limit is not None
+            source = self._numbered(source.stream(self.spark, table.schema), table.name)
+        self._sources.append(source)
         records = source.stream(self.spark, table.schema)
         if not isinstance(table, Feed):
             return records
@@ -141,7 +139,7 @@ class Job:
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
         return writer.options(path=str(self.table(output).path), checkpointLocation=str(self._query_folder(output)))
 
-    def _numbered(self, source: TextFolder, feed: str) -> ParquetFolder:
+    def _numbered(self, text: DataFrame, feed: str) -> ParquetFolder:
         """Put a query in front of the job that gives each line of text its ``seq``."""
         numbered = BatchTable(self.spark, f"{self.checkpoint}/numbered/{feed}")
         numbered.path.make_folder()
@@ -154,7 +152,7 @@ class Job:
             numbered.add(batch.id, number_lines(lines, start))
             batch.carry(counter, lines.agg((F.count("*") + start).alias("lines")))
 
-        self._feeders.append(self._stepper(f"numbering/{feed}", source.unnumbered_stream(self.spark), number))
+        self._feeders.append(self._stepper(f"numbering/{feed}", text, number))
         return ParquetFolder(str(numbered.folder("*")))
 
     def _claim_output(self) -> None:
@@ -181,18 +179,23 @@ class Job:
         if not self.drain:
             self.signals.remember_clocks(self._await(writers)[0])
             return
-        if self._rate_limited and not was_drained:
+        if any(source.batch_limit for source in self._sources) and not was_drained:
             # The signal must not overtake records that are queued for later batches.
             self._await(writers)
         self.signals.end_input()
         self._await(writers)
 
+    def _has_small_state(self) -> bool:
+        """Whether the run ends by itself on a small input. Restarts keep the state store of the first run."""
+        folders = [source.path for source in self._sources if isinstance(source, ParquetFolder)]
+        return self.every is None and len(folders) == len(self._sources) and fits_in_memory(self.spark, folders)
+
     def _await(self, writers: list[DataStreamWriter]) -> list[StreamingQuery]:
         """Run queries side by side until all have ended. If one fails, the others are stopped."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
         with ExitStack() as started:
             queries = []
-            with streaming_defaults(self.spark, self.checkpoint):
+            with streaming_defaults(self.spark, self.checkpoint, self._has_small_state()):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
                     started.callback(queries[-1].stop)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventlens import session
+from eventlens.files import SharedPath
 from eventlens.functions.times import HOUR, MILLISECOND, MINUTE
 from eventlens.operators.caps import Reset
 from eventlens.plans.ads import live as ads
@@ -205,8 +206,11 @@ def test_a_job_that_keeps_running_picks_up_new_files(spark, job, feed):
     assert rows(job().table("visitors").current(["window_end"]), "uv") == [(2,)]
 
 
-def test_on_a_cluster_state_is_kept_in_rocksdb(job, feed, tmp_path, monkeypatch):
-    monkeypatch.setattr(session, "is_single_machine", lambda spark: False)
+@pytest.mark.parametrize(
+    ("owner", "name", "answer"), [(session, "is_single_machine", False), (SharedPath, "size", 2**40)]
+)
+def test_on_a_cluster_or_a_large_input_state_is_in_rocksdb(job, feed, tmp_path, monkeypatch, owner, name, answer):
+    monkeypatch.setattr(owner, name, lambda _: answer)
     feed.add(view(0, user=1), view(1, user=2))
     traffic.unique_visitors(job(), feed.source)
     feed.add(view(2, user=2), view(3, user=3))
