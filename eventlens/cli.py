@@ -7,8 +7,11 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+import signal
+from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import UTC, datetime, timedelta
+from enum import EnumType
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,13 +82,18 @@ _READERS: dict[object, Callable[[str], object]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main() -> None:
+    options = build_parser().parse_args()
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
+    with session_builder().config("spark.sql.session.timeZone", "UTC").getOrCreate() as spark:
+        execute(spark, options)
+
+
+def execute(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = dict(vars(options))
     with scratch.scope():
-        options.pop("command")(spark, **options)
+        settings.pop("command")(spark, **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -155,11 +163,34 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable, skip:
         elif read is source_at:
             command.add_argument(flag, type=read, required=parameter.default is not None, help=_SOURCE_HELP)
         else:
-            command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
+            choices = list(read) if isinstance(read, EnumType) else None
+            described = f"default: {_as_typed(parameter.default)}"
+            command.add_argument(flag, type=read, choices=choices, default=parameter.default, help=described)
+
+
+def _as_typed(value: object) -> str:
+    """A setting in the form in which the command line takes it."""
+    match value:
+        case timedelta():
+            unit = next(unit for unit in reversed(_UNITS) if not value % _UNITS[unit]) if value else "s"
+            return f"{value // _UNITS[unit]}{unit}"
+        case Sliding(size, slide):
+            return f"{_as_typed(size)}/{_as_typed(slide)}"
+        case datetime():
+            return value.isoformat()
+        case LineFeed():
+            return value.name
+        case tuple():
+            return ",".join(value)
+    return str(value)
 
 
 def _stream(function: Callable, spark: SparkSession, output, checkpoint, strict, every, drain, **settings) -> None:
-    function(Job(spark, output, checkpoint, strict, every, drain), **settings)
+    job = Job(spark, output, checkpoint, strict, every, drain)
+    with ExitStack() as handlers:
+        for request in (signal.SIGINT, signal.SIGTERM):
+            handlers.callback(signal.signal, request, signal.signal(request, lambda *_: job.stop()))
+        function(job, **settings)
 
 
 def _query(function: Callable, spark: SparkSession, data: str, save: str | None, rows: int, **settings) -> None:

@@ -23,7 +23,9 @@ def text(field: Column) -> Column:
 def bigint(field: Column) -> Column:
     """An optional sign and ASCII digits that fit 64 bits."""
     # The cast accepts just that, with padding, except that it also takes the DEL character for padding.
-    return F.when(~field.contains("\x7f"), field).try_cast("bigint")
+    # It is slow to fail, so it is also spared empty fields and words, which sort outside the digits.
+    plausible = (field > "") & (field < ":") & ~field.contains("\x7f")
+    return F.when(plausible, field).try_cast("bigint")
 
 
 def integer(field: Column) -> Column:

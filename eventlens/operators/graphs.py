@@ -86,7 +86,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     outflows = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
     nodes = materialize(outflows.withColumn("id", F.monotonically_increasing_id()))
     total, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
-    everyone = nodes.select("id").union(nodes.limit(1).select(F.lit(_POOL)))
+    everyone = nodes.select("id").union(nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1))
     even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(total, 1)
 
     receivers = F.array_compact(F.array("id", F.when(F.col("onward") == 0, _POOL)))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import MICROSECOND, ZERO, floor_div, micros
 from eventlens.operators.combine import lookup
 from eventlens.operators.ranking import top
+from eventlens.scratch import materialize
+
+_BLOCKS_PER_STRETCH = 16
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,10 @@ class Sliding:
         return per_window.select(*self._bounds(), *keys, *measures)
 
     def ranking(self, spans: DataFrame, key: str, n: int | None) -> DataFrame:
-        """``window_end, rank, key, cnt`` for each window's top ``n`` keys, or all. Ties go by key."""
+        """``window_end, rank, key, cnt`` for each window's top ``n`` keys, or all. Ties go by key.
+
+        A top ``n`` takes two passes over the spans, so store them first if they are costly to compute.
+        """
         if n is None:
             pieces = _cut(spans, 4 * self.overlap)
         else:
@@ -107,13 +113,16 @@ def _contenders(spans: DataFrame, key: str, n: int, block: int) -> DataFrame:
     Spans that cover a whole block give a count that the key has in each of its windows. Once ``n`` keys
     are sure of some count, a key whose spans add up to less cannot rank. That removes the long tail.
     """
-    pieces = _cut(spans, block)
-    throughout = pieces.where(F.col("last") - F.col("first") == block - 1)
+    throughout = _cut(spans, block).where(F.col("last") - F.col("first") == block - 1)
     sure = throughout.groupBy("block", key).agg(F.sum("cnt").alias("_bar"))
-    bars = top(sure, ["block"], [F.desc("_bar")], n).where(F.col("rank") == n).select("block", "_bar")
-    at_best = F.sum("cnt").over(Window.partitionBy(key, "block"))
-    rated = lookup(pieces, bars, ["block"], "left").withColumn("_at_best", at_best)
-    return rated.where(F.col("_at_best") >= F.coalesce("_bar", F.lit(0))).select(*pieces.columns)
+    bars = materialize(top(sure, ["block"], [F.desc("_bar")], n).where(F.col("rank") == n).select("block", "_bar"))
+
+    # A span touches three blocks but hardly ever two long stretches, so it is shuffled before it is cut up.
+    stretches = _cut(spans, _BLOCKS_PER_STRETCH * block).withColumnRenamed("block", "_stretch")
+    pieces = _cut(stretches.repartition(key, "_stretch"), block)
+    rated = pieces.withColumn("_at_best", F.sum("cnt").over(Window.partitionBy(key, "_stretch", "block")))
+    contending = lookup(rated, bars, ["block"], "left").where(F.col("_at_best") >= F.coalesce("_bar", F.lit(0)))
+    return contending.select(*spans.columns, "block")
 
 
 def _sum_per_window(pieces: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from eventlens.operators.ranking import top
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import with_neighbours
 from eventlens.plans.behavior import VISIT_GAP, views
+from eventlens.scratch import materialize
 
 HOT_ITEM_WINDOWS = Sliding(size=HOUR, slide=5 * MINUTE)
 HOT_ITEM_COUNT = 3
@@ -18,7 +19,8 @@ HOT_ITEM_COUNT = 3
 
 def hot_items(behavior: DataFrame, windows: Sliding = HOT_ITEM_WINDOWS, n: int = HOT_ITEM_COUNT) -> DataFrame:
     """``window_end, rank, item_id, cnt``: the most-viewed items of each sliding window."""
-    return windows.ranking(windows.spans(views(behavior, "item_id"), ["item_id"]), "item_id", n)
+    spans = windows.spans(views(behavior, "item_id"), ["item_id"])
+    return windows.ranking(materialize(spans), "item_id", n)
 
 
 def hot_items_by_viewers(
@@ -26,7 +28,7 @@ def hot_items_by_viewers(
 ) -> DataFrame:
     """Like ``hot_items``, by distinct ``viewers``, so that reloading a page cannot push an item up."""
     spans = windows.distinct_spans(views(behavior, "user_id", "item_id"), ["item_id"], "user_id")
-    return windows.ranking(spans, "item_id", n).withColumnRenamed("cnt", "viewers")
+    return windows.ranking(materialize(spans), "item_id", n).withColumnRenamed("cnt", "viewers")
 
 
 def hot_items_by_category(behavior: DataFrame, n: int = HOT_ITEM_COUNT) -> DataFrame:

@@ -54,7 +54,7 @@ def visitor_segments(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Sort shoppers into four segments by their activity, and save the centres for later users."""
     model_dir = model_dir or new_folder(spark, "segments")
     counts = materialize(segments.activity_counts(stored(spark, data_dir, BEHAVIOR_EVENTS)))
-    if counts.isEmpty():
+    if not segments.differ(counts):
         return counts.withColumn("segment", F.lit(0))
     segments.fit(counts, model_dir)
     return segments.assign(counts, model_dir)

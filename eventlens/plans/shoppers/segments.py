@@ -17,8 +17,13 @@ def activity_counts(behavior: DataFrame) -> DataFrame:
     return complete(behavior, "user_id").groupBy("user_id").agg(*counts)
 
 
+def differ(counts: DataFrame) -> bool:
+    """Whether any two users have different counts. Otherwise there is nothing to fit."""
+    return bool(counts.agg(F.greatest(*(F.min(name) < F.max(name) for name in _COUNTS))).first()[0])
+
+
 def fit(counts: DataFrame, model_dir: str, segments: int = 4, seed: int = 0) -> None:
-    """Find the centres for at least one user's ``activity_counts`` and save them.
+    """Find the centres for ``activity_counts`` that ``differ``, and save them.
 
     Users with equal counts are one weighted point, so the iterations run on far fewer rows than users.
     """

@@ -12,6 +12,7 @@ from eventlens.operators.ranking import top
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import moving_sums, with_neighbours
 from eventlens.plans.behavior import VISIT_GAP
+from eventlens.scratch import materialize
 
 HOT_URL_WINDOWS = Sliding(size=10 * MINUTE, slide=5 * SECOND)
 HOT_URL_COUNT = 5
@@ -19,7 +20,7 @@ HOT_URL_COUNT = 5
 
 def hot_urls(requests: DataFrame, windows: Sliding = HOT_URL_WINDOWS, n: int = HOT_URL_COUNT) -> DataFrame:
     """``window_end, rank, url, cnt``: the most-requested URLs of each window, compared exactly."""
-    return windows.ranking(windows.spans(requests, ["url"]), "url", n)
+    return windows.ranking(materialize(windows.spans(requests, ["url"])), "url", n)
 
 
 def hot_pages(requests: DataFrame, n: int = HOT_URL_COUNT) -> DataFrame:

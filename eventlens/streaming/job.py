@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ class Job:
         self._companions: list[DataStreamWriter] = []
         self._carried: dict[str, CarriedTable] = {}
         self._sources: list[Source] = []
+        self._stopping = Event()
 
     def read(self, source: Source, table: Table) -> DataFrame:
         """The stream of a table's rows; for a raw feed, of its valid records as typed rows."""
@@ -91,6 +93,10 @@ class Job:
         """Append the stream to a table divided by the given columns, until the run ends."""
         self._run(self._appender(output, stream, *partition_by))
 
+    def stop(self) -> None:
+        """End the run soon, from another thread or a signal handler. The next run redoes an unfinished batch."""
+        self._stopping.set()
+
     def table(self, output: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{output}")
 
@@ -182,8 +188,9 @@ class Job:
         if any(source.batch_limit for source in self._sources) and not was_drained:
             # The signal must not overtake records that are queued for later batches.
             self._await(writers)
-        self.signals.end_input()
-        self._await(writers)
+        if not self._stopping.is_set():
+            self.signals.end_input()
+            self._await(writers)
 
     def _has_small_state(self) -> bool:
         """Whether the run ends by itself on a small input. Restarts keep the state store of the first run."""
@@ -200,7 +207,7 @@ class Job:
                     queries.append(writer.trigger(**trigger).start())
                     started.callback(queries[-1].stop)
             running = queries
-            while running:
+            while running and not self._stopping.is_set():
                 running = [query for query in running if not query.awaitTermination(1)]
         operators = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
         if late := sum(state.numRowsDroppedByWatermark for state in operators):

@@ -2,14 +2,15 @@
 
 import pytest
 
-from eventlens.cli import build_parser, main
+from eventlens.cli import build_parser, execute
 from eventlens.plans import catalog
 from eventlens.plans.traffic.hourly_table import HourlyTraffic
 from tests.support import assert_matches_definition, at, epoch, rows
 
 
-def run(command: str) -> None:
-    main(command.split())
+@pytest.fixture
+def run(spark):
+    return lambda command: execute(spark, build_parser().parse_args(command.split()))
 
 
 @pytest.fixture
@@ -19,20 +20,20 @@ def landing(tmp_path) -> str:
     return f"text:{tmp_path}/in"
 
 
-def test_stream_with_settings_and_show(spark, landing, tmp_path):
+def test_stream_with_settings_and_show(spark, run, landing, tmp_path):
     places = f"--source {landing} --output {tmp_path}/out --checkpoint {tmp_path}/state"
     run(f"stream hot_items {places} --windows 2m/1m --n 1 --drain")
     run(f"show {tmp_path}/out/ranking --key window_end,rank --save {tmp_path}/export")
     assert rows(spark.read.parquet(f"{tmp_path}/export")) == [(at(60), 1, 6, 2), (at(120), 1, 6, 2)]
 
 
-def test_query(spark, awkward_dir, tmp_path):
+def test_query(spark, run, awkward_dir, tmp_path):
     run(f"query order_timeout_backfill --data {awkward_dir} --output {tmp_path}/table --save {tmp_path}/result")
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/result"), "order_timeout_backfill", awkward_dir)
     assert list(tmp_path.glob("table/event_date=*"))
 
 
-def test_load_publish_and_merge(spark, landing, tmp_path, capsys):
+def test_load_publish_and_merge(spark, run, landing, tmp_path, capsys):
     run(f"load --feed behavior_lines {landing} --output {tmp_path}/typed --delivery first --strict")
     run(f"publish --source {tmp_path}/typed/behavior_lines --topic {tmp_path}/topic --held-back {tmp_path}/held")
     run(f"merge-traffic --source text:{tmp_path}/topic --table {tmp_path}/traffic --delivery first")
@@ -49,7 +50,14 @@ def test_everything_has_help(command, names, capsys):
         assert " ".join(arguments) in capsys.readouterr().out
 
 
-def test_a_duration_needs_a_unit(capsys):
+def test_help_shows_defaults_as_they_are_typed(run, capsys):
+    with pytest.raises(SystemExit):
+        run("stream province_ranking --help")
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("default: 1h/5s", "default: 0s", "{rolling,calendar_day,never}"))
+
+
+def test_a_duration_needs_a_unit(run, capsys):
     with pytest.raises(SystemExit):
         run("stream page_views --source in --output out --checkpoint state --wait 5")
     assert "invalid duration value" in capsys.readouterr().err

@@ -193,16 +193,16 @@ def test_console_output(spark, feed, tmp_path, capsys):
 
 
 def test_a_job_that_keeps_running_picks_up_new_files(spark, job, feed):
+    endless = job(every=200 * MILLISECOND)
     with ThreadPoolExecutor(1) as background:
-        running = background.submit(traffic.unique_visitors_bitmap, job(every=200 * MILLISECOND), feed.source)
+        running = background.submit(traffic.unique_visitors_bitmap, endless, feed.source)
         feed.add(view(0, user=1), view(1, user=2))
         give_up = time.monotonic() + 120
         while not (job().table("visitors").batch_ids() or running.done() or time.monotonic() > give_up):
             time.sleep(0.2)
-        for query in spark.streams.active:
-            query.processAllAvailable()
-            query.stop()
+        endless.stop()
         running.result()
+    assert not spark.streams.active
     assert rows(job().table("visitors").current(["window_end"]), "uv") == [(2,)]
 
 

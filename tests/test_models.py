@@ -126,6 +126,12 @@ def test_segments_report_each_users_counts(spark, any_dir):
     assert rows(visitor_segments(spark, any_dir).drop("segment")) == expected
 
 
+def test_users_who_are_all_alike_form_one_segment(spark, tmp_path):
+    alike = frame(spark, BEHAVIOR_EVENTS.schema, numbered((user, 1, 1, "pv", None) for user in (1, 2)))
+    alike.write.parquet(f"{tmp_path}/behavior_events.parquet")
+    assert rows(visitor_segments(spark, tmp_path)) == [(1, 1, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
+
+
 def test_every_clicker_gets_a_fraud_score(spark, awkward_dir):
     scored = rows(click_fraud_scores(spark, awkward_dir), "user_id", "fraud_score")
     clickers = sql_rows(awkward_dir, "SELECT DISTINCT user_id FROM ad_clicks WHERE user_id IS NOT NULL")
