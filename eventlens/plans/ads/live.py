@@ -13,7 +13,7 @@ from eventlens.plans.ads.reports import CLICK_LIMIT, PROVINCE_WINDOWS
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import AD_CLICK_LINES, AD_CLICKS
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import released, spans_due, ticking, when_time_advances
+from eventlens.streaming.event_time import run_in_time_order, spans_due, ticking
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -72,11 +72,10 @@ def click_cap(
 def _run_cap(
     job: Job, source: Source, wait: timedelta, cap: Cap, publish: Callable[[MicroBatch, DataFrame], None]
 ) -> None:
-    @when_time_advances
     def mark(batch: MicroBatch) -> None:
         earlier = batch.carried(_OPEN_PERIODS)
         marked = materialize(cap.mark(batch.rows, earlier))
         publish(batch, marked)
         batch.carry(_OPEN_PERIODS, cap.usage_after(marked, earlier).where(cap.is_open_at(batch.watermark)))
 
-    job.run(released(ticking(job, job.read(source, AD_CLICK_LINES), wait)), mark)
+    run_in_time_order(job, ticking(job, job.read(source, AD_CLICK_LINES), wait), mark)

@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from eventlens.operators.sliding import Sliding
 from eventlens.plans.behavior import VIEW, did
 from eventlens.plans.items.reports import HOT_ITEM_COUNT, HOT_ITEM_WINDOWS
 from eventlens.plans.waits import HOT_ITEMS_WAIT
 from eventlens.sources.feeds import BEHAVIOR_LINES
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import closed_spans, spans_due, watermarked, when_time_advances
+from eventlens.streaming.event_time import run_on_closed_windows, watermarked
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -24,8 +26,7 @@ def hot_items(
     """From behaviour lines, append each closed window's most-viewed items to the table ``ranking``."""
     viewed = watermarked(job, job.read(source, BEHAVIOR_LINES), wait, keep=did(VIEW))
 
-    @when_time_advances
-    def rank(batch: MicroBatch) -> None:
-        batch.emit("ranking", windows.ranking(spans_due(batch, windows, batch.rows), "item_id", n))
+    def rank(batch: MicroBatch, spans: DataFrame) -> None:
+        batch.emit("ranking", windows.ranking(spans, "item_id", n))
 
-    job.run(closed_spans(viewed, windows, ["item_id"]), rank)
+    run_on_closed_windows(job, viewed, windows, ["item_id"], rank)

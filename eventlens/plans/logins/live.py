@@ -13,7 +13,7 @@ from eventlens.plans.waits import LOGIN_WAIT
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import LOGIN_LINES
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import released, ticking, when_time_advances
+from eventlens.streaming.event_time import run_in_time_order, ticking
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -30,7 +30,6 @@ def failure_bursts(
     """From login lines, append each burst of failures to ``alerts`` once its deadline has passed."""
     bursts = Bursts(("user_id",), within, at_least, arm)
 
-    @when_time_advances
     def alert(batch: MicroBatch) -> None:
         attempts, pending = reports.attempts(batch.rows), batch.carried("open_bursts")
         advanced = materialize(bursts.advance(attempts, pending, until=batch.watermark_micros))
@@ -38,17 +37,16 @@ def failure_bursts(
         batch.carry("open_bursts", bursts.pending(advanced))
 
     logins = job.read(source, LOGIN_LINES).drop("ip")
-    job.run(released(ticking(job, logins, wait, keep=is_type(FAIL, SUCCESS))), alert)
+    run_in_time_order(job, ticking(job, logins, wait, keep=is_type(FAIL, SUCCESS)), alert)
 
 
 def failure_pairs(job: Job, source: Source, *, wait: timedelta = LOGIN_WAIT, under: timedelta = BURST_LENGTH) -> None:
     """From login lines, append each pair of quick, directly successive failures to ``alerts``."""
 
-    @when_time_advances
     def alert(batch: MicroBatch) -> None:
         logins = batch.with_carried("last_events", batch.rows)
         batch.emit("alerts", reports.failure_pairs(logins, under))
         recent = logins.where(shift("ts", under) > batch.watermark)
         batch.carry("last_events", top(recent, ["user_id"], [F.desc("ts"), F.desc("seq")], 1).drop("rank"))
 
-    job.run(released(ticking(job, job.read(source, LOGIN_LINES).drop("ip"), wait)), alert)
+    run_in_time_order(job, ticking(job, job.read(source, LOGIN_LINES).drop("ip"), wait), alert)

@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from eventlens.functions.times import ZERO
 from eventlens.operators.sliding import Sliding
 from eventlens.plans.behavior import did
 from eventlens.plans.marketing.reports import CHANNEL_KEYS, CHANNEL_WINDOWS, UNINSTALL
 from eventlens.sources.feeds import MARKETING_EVENTS
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import closed_spans, spans_due, watermarked, when_time_advances
+from eventlens.streaming.event_time import run_on_closed_windows, watermarked
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -24,8 +26,7 @@ def channel_counts(
     """From promotion events, append each closed window's counts by behaviour and channel to ``counts``."""
     events = watermarked(job, job.read(source, MARKETING_EVENTS), wait, keep=~did(*exclude))
 
-    @when_time_advances
-    def count(batch: MicroBatch) -> None:
-        batch.emit("counts", windows.totals(spans_due(batch, windows, batch.rows), CHANNEL_KEYS))
+    def count(batch: MicroBatch, spans: DataFrame) -> None:
+        batch.emit("counts", windows.totals(spans, CHANNEL_KEYS))
 
-    job.run(closed_spans(events, windows, CHANNEL_KEYS), count)
+    run_on_closed_windows(job, events, windows, CHANNEL_KEYS, count)

@@ -11,7 +11,7 @@ from eventlens.plans.waits import ORDER_WAIT
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import ORDER_EVENTS, ORDER_LINES
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import released, ticking, when_time_advances
+from eventlens.streaming.event_time import run_in_time_order, ticking
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -21,7 +21,6 @@ def order_timeouts(
 ) -> None:
     """From order lines, append each create to ``paid`` when its pay comes, or to ``timed_out`` at its deadline."""
 
-    @when_time_advances
     def decide(batch: MicroBatch) -> None:
         outcomes = materialize(reports.payment_status(batch.with_carried("open_orders", batch.rows), deadline))
         unpaid = outcomes.where(F.col("status") == TIMEOUT)
@@ -32,9 +31,9 @@ def order_timeouts(
         batch.carry("open_orders", still_open.toDF("seq", "order_id", "event_type", "ts"))
 
     log = job.read(source, ORDER_LINES).drop("tx_id")
-    job.run(released(ticking(job, log, wait, keep=is_type(CREATE, PAY))), decide)
+    run_in_time_order(job, ticking(job, log, wait, keep=is_type(CREATE, PAY)), decide)
 
 
 def order_states(job: Job, source: Source) -> None:
     """From typed order events in any order, upsert each order's current state into ``orders``, by ``order_id``."""
-    job.write("orders", reports.order_states(job.read(source, ORDER_EVENTS)), mode="update")
+    job.upsert("orders", reports.order_states(job.read(source, ORDER_EVENTS)), key=["order_id"])

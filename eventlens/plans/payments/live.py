@@ -11,7 +11,7 @@ from eventlens.plans.payments.reports import MATCH_WITHIN, PAIR_WITHIN, STATUSES
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import ORDER_LINES, RECEIPT_LINES
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import released, ticking, when_time_advances
+from eventlens.streaming.event_time import run_in_time_order, ticking
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -21,7 +21,6 @@ def reconciliation(
 ) -> None:
     """Match order and receipt lines one to one, into ``matched``, ``unmatched_pay`` and ``unmatched_receipt``."""
 
-    @when_time_advances
     def reconcile(batch: MicroBatch) -> None:
         paired = materialize(reports.pair_off(batch.with_carried("waiting", batch.rows), [within]))
         may_yet_match = F.col("is_last") & is_filled("tx_id") & (shift("ts", within) >= batch.watermark)
@@ -32,7 +31,7 @@ def reconciliation(
 
     pays = ticking(job, job.read(orders, ORDER_LINES), wait, keep=is_filled("tx_id"), input_name="orders")
     received = ticking(job, job.read(receipts, RECEIPT_LINES), wait, input_name="receipts")
-    job.run(released(reports.both_sides(pays, received)), reconcile)
+    run_in_time_order(job, reports.both_sides(pays, received), reconcile)
 
 
 def interval_match(

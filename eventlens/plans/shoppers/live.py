@@ -10,7 +10,7 @@ from eventlens.plans.behavior import BUY, CART, VIEW, VISIT_GAP, did
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import BEHAVIOR_EVENTS
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import released, ticking, watermarked, when_time_advances
+from eventlens.streaming.event_time import run_in_time_order, ticking, watermarked
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -23,7 +23,6 @@ def cart_abandonment(job: Job, source: Source, *, wait: timedelta = ZERO, deadli
     """Append to ``abandoned`` each item put in a cart and not bought by the deadline, once that has passed."""
     keys = ["user_id", "item_id"]
 
-    @when_time_advances
     def report(batch: MicroBatch) -> None:
         carts = batch.with_carried("open_carts", batch.rows.where(did(CART)))
         followed = followed_by(carts, batch.rows.where(did(BUY)), keys, deadline)
@@ -35,7 +34,7 @@ def cart_abandonment(job: Job, source: Source, *, wait: timedelta = ZERO, deadli
 
     relevant = did(CART, BUY) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     events = job.read(source, BEHAVIOR_EVENTS).drop("category_id")
-    job.run(released(ticking(job, events, wait, keep=relevant)), report)
+    run_in_time_order(job, ticking(job, events, wait, keep=relevant), report)
 
 
 def sessions(job: Job, source: Source, *, wait: timedelta = ZERO, gap: timedelta = VISIT_GAP) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.slots import BITMAP_BITS, SLOT_SEED, bitmap_slot
@@ -15,14 +15,7 @@ from eventlens.scratch import materialize
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from eventlens.sources.locations import Source
 from eventlens.streaming.arrival import Arrivals, run_by_arrival
-from eventlens.streaming.event_time import (
-    closed_spans,
-    not_before_epoch,
-    spans_due,
-    touched_windows,
-    watermarked,
-    when_time_advances,
-)
+from eventlens.streaming.event_time import not_before_epoch, run_on_closed_windows, touched_windows, watermarked
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -39,12 +32,10 @@ def sliding_page_views(
     """From behaviour lines, append each closed sliding window's page views to the table ``page_views``."""
     viewed = watermarked(job, job.read(source, BEHAVIOR_LINES), wait, keep=did(VIEW))
 
-    @when_time_advances
-    def count(batch: MicroBatch) -> None:
-        totals = windows.totals(spans_due(batch, windows, batch.rows), [])
-        batch.emit("page_views", totals.withColumnRenamed("cnt", "pv"))
+    def count(batch: MicroBatch, spans: DataFrame) -> None:
+        batch.emit("page_views", windows.totals(spans, []).withColumnRenamed("cnt", "pv"))
 
-    job.run(closed_spans(viewed, windows, []), count)
+    run_on_closed_windows(job, viewed, windows, [], count)
 
 
 def unique_visitors(job: Job, source: Source, *, wait: timedelta = ZERO, size: timedelta = HOUR) -> None:
@@ -71,7 +62,7 @@ def unique_visitors_bitmap(
 
     def upsert(batch: MicroBatch) -> None:
         pieces = touched_windows(batch, ["piece"], bits_set=F.max)
-        batch.emit("visitors", reports.add_up_pieces(pieces))
+        batch.emit("visitors", reports.add_up_pieces(pieces), key=["window_end"])
 
     job.run(reports.bitmap_pieces(events, size, bits, seed), upsert, mode="update")
 
@@ -101,7 +92,7 @@ def running_visitors(
             F.count_if("is_slot").alias("new_slots")
         )
         so_far = F.sum("new_slots").over(Window.partitionBy("window_end").orderBy("minute_start"))
-        batch.emit("visitors", minutes.select("window_end", "minute_start", so_far.alias("uv")))
+        batch.emit("visitors", minutes.select("window_end", "minute_start", so_far.alias("uv")), key=["minute_start"])
 
     job.run(first_seen, upsert, mode="update")
 
@@ -116,7 +107,7 @@ def estimated_visitors(job: Job, source: Source, *, wait: timedelta = ZERO, size
     hours = viewed.groupBy(F.window("clock", interval(size)), floor_time("ts", size).alias("window_start")).agg(
         F.count("*").alias("pv"), F.hll_sketch_estimate(visitor_sketch()).alias("uv_estimate")
     )
-    job.write("visitors", hours.drop("window"), mode="update")
+    job.upsert("visitors", hours.drop("window"), key=["window_start"])
 
 
 def page_views_on_time(job: Job, source: Source, *, size: timedelta = HOUR) -> None:
@@ -128,11 +119,11 @@ def page_views_on_time(job: Job, source: Source, *, size: timedelta = HOUR) -> N
     def publish(batch: MicroBatch, arrived: Arrivals) -> None:
         start = floor_time("ts", size)
         is_late = F.coalesce(F.col("clock") >= shift(start, size), F.lit(False))
-        judged = materialize(arrived.rows.select("seq", "user_id", "item_id", "ts", is_late.alias("is_late")))
-        batch.emit("late_views", judged.where("is_late").drop("is_late"))
+        flagged = materialize(arrived.rows.select("seq", "user_id", "item_id", "ts", is_late.alias("is_late")))
+        batch.emit("late_views", flagged.where("is_late").drop("is_late"))
 
         counts = (
-            batch.with_carried("open_window", reports.count_rows(judged.where(~F.col("is_late")), size))
+            batch.with_carried("open_window", reports.count_rows(flagged.where(~F.col("is_late")), size))
             .groupBy("window_start", "window_end")
             .agg(F.sum("pv").alias("pv"))
         )

@@ -51,7 +51,7 @@ def hot_urls(
         first_touched = F.lit(new_spans.agg(F.min("first")).first()[0])
         first_changed = F.least(first_touched, first_unpublished(arrived.before))
         due = clip(spans, first_changed, first_unpublished(arrived.after) - 1)
-        batch.emit("ranking", windows.ranking(due, "url", n))
+        batch.emit("ranking", windows.ranking(due, "url", n), key=RANKING_KEY)
 
     run_by_arrival(job, _requests(job, source), rank)
 

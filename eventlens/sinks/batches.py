@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.files import SharedPath
+from eventlens.operators.combine import union_all
+
+BATCHES_PER_SNAPSHOT = 100
 
 _PREFIX = "batch="
+_SNAPSHOT = "_snapshot-"
 
 
 def publish_once(parent: SharedPath, name: str, write: Callable[[SharedPath], None]) -> bool:
@@ -45,8 +49,7 @@ class BatchTable:
         return publish_once(self.path, f"{_PREFIX}{batch_id}", lambda draft: df.write.parquet(str(draft)))
 
     def batch_ids(self) -> list[int]:
-        names = self.path.names()
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return self._numbers(_PREFIX)
 
     def folder(self, batch_id: int | str) -> SharedPath:
         return self.path / f"{_PREFIX}{batch_id}"
@@ -60,6 +63,28 @@ class BatchTable:
 
     def current(self, key: Sequence[str]) -> DataFrame:
         """For each key, its row from the latest batch that has one."""
+        return self._latest(key, self.batch_ids()).drop("batch")
+
+    def snapshot(self, key: Sequence[str], every: int = BATCHES_PER_SNAPSHOT) -> None:
+        """Store the current rows if ``every`` batches have come since last time, so that reading stays cheap."""
+        batch_ids = self.batch_ids()
+        if len(self._since_snapshot(batch_ids)[1]) >= every:
+            current = self._latest(key, batch_ids)
+            publish_once(self.path, f"{_SNAPSHOT}{batch_ids[-1]}", lambda draft: current.write.parquet(f"{draft}/rows"))
+
+    def _latest(self, key: Sequence[str], batch_ids: list[int]) -> DataFrame:
+        snapshot, later = self._since_snapshot(batch_ids)
+        parts = [] if snapshot is None else [self._spark.read.parquet(f"{self.path}/{_SNAPSHOT}{snapshot}/rows")]
+        if later or not parts:
+            folders = (str(self.folder(batch_id)) for batch_id in later)
+            parts.append(self._spark.read.option("basePath", str(self.path)).parquet(*folders))
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
-        changes = self._spark.read.parquet(str(self.path)).withColumn("_age", age)
-        return changes.where(F.col("_age") == 1).drop("batch", "_age")
+        return union_all(parts).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _since_snapshot(self, batch_ids: list[int]) -> tuple[int | None, list[int]]:
+        """The last batch that has a snapshot, if any, and the batches after it."""
+        snapshot = max(self._numbers(_SNAPSHOT), default=None)
+        return snapshot, [batch_id for batch_id in batch_ids if snapshot is None or batch_id > snapshot]
+
+    def _numbers(self, prefix: str) -> list[int]:
+        return sorted(int(name.removeprefix(prefix)) for name in self.path.names() if name.startswith(prefix))

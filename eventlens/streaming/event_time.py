@@ -60,18 +60,23 @@ def ticking(
     return watermarked(job, events.withColumn(column, tick), wait + MILLISECOND, keep, column, input_name)
 
 
-def released(ticking_events: DataFrame) -> DataFrame:
-    """Hold each row until the watermark has passed it. State is keyed by the row, so no key is hot.
+def run_in_time_order(job: Job, ticking_events: DataFrame, step: Step) -> None:
+    """Hold each row until the watermark has passed it, and call ``step`` whenever the watermark has moved.
 
-    Rows must be distinct, as they are with a ``seq``. In a union, the slowest input sets the pace.
+    State is keyed by the row, so no key is hot. Rows must be distinct, as they are with a ``seq``. In a union,
+    the slowest input sets the pace.
     """
-    return ticking_events.groupBy(*ticking_events.columns).count().drop("count", "tick")
+    released = ticking_events.groupBy(*ticking_events.columns).count().drop("count", "tick")
+    job.run(released, _only_at_end_of(MILLISECOND, step))
 
 
-def closed_spans(events: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
-    """Spans of a watermarked stream, one for each key and pane as the pane closes."""
+def run_on_closed_windows(
+    job: Job, events: DataFrame, windows: Sliding, keys: Sequence[str], step: Callable[[MicroBatch, DataFrame], None]
+) -> None:
+    """Count a watermarked stream per key and pane, and call ``step`` with the spans of the windows that close."""
     panes = events.groupBy(F.window("ts", interval(windows.pane)), *keys).agg(F.count("*").alias("cnt"))
-    return windows.with_span(panes.withColumn("ts", F.col("window.start"))).select(*keys, "first", "last", "cnt")
+    spans = windows.with_span(panes.withColumn("ts", F.col("window.start"))).select(*keys, "first", "last", "cnt")
+    job.run(spans, _only_at_end_of(windows.pane, lambda batch: step(batch, spans_due(batch, windows, batch.rows))))
 
 
 def spans_due(batch: MicroBatch, windows: Sliding, new_spans: DataFrame) -> DataFrame:
@@ -99,11 +104,11 @@ def touched_windows(batch: MicroBatch, keys: Sequence[str], **latest: Callable[[
     return lookup(groups, batch.rows.select("window").distinct(), ["window"], "left_semi")
 
 
-def when_time_advances(step: Step) -> Step:
-    """Skip batches in which the watermark stood still: they release no row and pass no deadline."""
+def _only_at_end_of(period: timedelta, step: Step) -> Step:
+    """Skip the batches in which no such period ends: they release no row and pass no deadline."""
 
     def guarded(batch: MicroBatch) -> None:
-        if batch.time_advanced:
+        if batch.ends_a_period(period):
             step(batch)
 
     return guarded

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
 from threading import Event
@@ -85,9 +85,13 @@ class Job:
         """Call ``step`` for each micro-batch of the stream, until the run ends."""
         self._run(self._stepper("main", stream, step).outputMode(mode))
 
-    def write(self, output: str, stream: DataFrame, mode: str = "append") -> None:
-        """Write the stream to one output, until the run ends."""
-        self.run(stream, lambda batch: batch.pass_on(output), mode)
+    def write(self, output: str, stream: DataFrame) -> None:
+        """Append the stream to one output, until the run ends."""
+        self.run(stream, lambda batch: batch.pass_on(output))
+
+    def upsert(self, output: str, aggregation: DataFrame, key: Sequence[str]) -> None:
+        """Upsert the changing rows of a streaming aggregation into one output, until the run ends."""
+        self.run(aggregation, lambda batch: batch.pass_on(output, key), mode="update")
 
     def write_partitioned(self, output: str, stream: DataFrame, *partition_by: str) -> None:
         """Append the stream to a table divided by the given columns, until the run ends."""
@@ -104,10 +108,13 @@ class Job:
         """Everything appended to the given outputs so far."""
         return union_all(self.table(output).rows() for output in outputs)
 
-    def emit(self, output: str, batch_id: int, rows: DataFrame) -> bool:
+    def emit(self, output: str, batch_id: int, rows: DataFrame, key: Sequence[str] = ()) -> bool:
         """Write a batch of an output, unless an earlier attempt did. Says whether this one did."""
         if self.output != CONSOLE:
-            return self.table(output).add(batch_id, rows)
+            added = self.table(output).add(batch_id, rows)
+            if key:
+                self.table(output).snapshot(key)
+            return added
         ordered = scratch.materialize(rows).orderBy(*rows.columns)
         if not ordered.isEmpty():
             print(f"{output}, batch {batch_id}")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import cached_property
 from typing import TYPE_CHECKING
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.files import SharedPath
+from eventlens.functions.times import micros
 from eventlens.scratch import materialize
 from eventlens.sinks.batches import BatchTable
 from eventlens.streaming.signals import END_OF_TIME
@@ -65,9 +67,9 @@ class MicroBatch:
         self._computed = True
         return materialize(prepare(self._input), reader=self._job.spark)
 
-    def pass_on(self, output: str) -> None:
-        """Write the batch's rows straight to an output."""
-        self._computed = self._job.emit(output, self.id, self._input)
+    def pass_on(self, output: str, key: Sequence[str] = ()) -> None:
+        """``emit`` the batch's own rows, without storing them first."""
+        self._computed = self._job.emit(output, self.id, self._input, key)
 
     def finish(self) -> None:
         """Compute a batch that the step had no use for, because only that saves Spark's own state."""
@@ -83,12 +85,14 @@ class MicroBatch:
     def watermark(self) -> Column:
         return F.timestamp_micros(F.lit(self.watermark_micros))
 
-    @property
-    def time_advanced(self) -> bool:
-        return self.id > 0 and self.watermark_micros > self._planned_watermark(self.id - 1)
+    def ends_a_period(self, length: timedelta) -> bool:
+        """Whether this batch's watermark has reached a multiple of ``length`` that the last one's had not."""
+        previous = self._planned_watermark(self.id - 1) if self.id else 0
+        return self.watermark_micros // micros(length) > previous // micros(length)
 
-    def emit(self, output: str, rows: DataFrame) -> None:
-        self._job.emit(output, self.id, rows)
+    def emit(self, output: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        """Append rows to an output, or upsert them by ``key``."""
+        self._job.emit(output, self.id, rows, key)
 
     def carried(self, name: str) -> DataFrame | None:
         """What earlier batches left under ``name``, if anything."""

@@ -45,6 +45,16 @@ def test_a_batch_is_added_once_and_the_latest_row_of_a_key_is_current(spark, tmp
     assert rows(table.current(["key"])) == [("a", 2), ("b", 1)]
 
 
+def test_a_snapshot_stands_in_for_the_batches_before_it(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    for batch_id, key in enumerate("abab"):
+        table.add(batch_id, frame(spark, "key string, version int", [(key, batch_id)]))
+        table.snapshot(["key"], every=3)
+        assert dict(rows(table.current(["key"]))) == dict(zip("abab", range(batch_id + 1)))
+    assert {Path(file).parent.name for file in table.current(["key"]).inputFiles()} == {"rows", "batch=3"}
+    assert table.rows().count() == 4
+
+
 def test_a_run_removes_only_carried_versions_of_its_own(spark, tmp_path):
     versions = BatchTable(spark, str(tmp_path))
     CarriedTable(versions).save(0, spark.range(1))
