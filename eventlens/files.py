@@ -11,7 +11,7 @@ class SharedPath:
     """A path on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self.spark = spark
         self._location = str(location).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,7 +20,7 @@ class SharedPath:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return SharedPath(self.spark, f"{self}/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

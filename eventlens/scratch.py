@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.files import SharedPath
-from eventlens.session import is_single_machine
+from eventlens.session import is_single_machine, table_defaults
 
 _written: ContextVar[list[SharedPath] | None] = ContextVar("scratch_tables", default=None)
 
@@ -29,7 +29,8 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     folder = new_folder(spark, "scratch")
     if (written := _written.get()) is not None:
         written.append(SharedPath(spark, folder))
-    df.write.parquet(folder)
+    with table_defaults(df.sparkSession):
+        df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,30 +61,29 @@ def fits_in_memory(spark: SparkSession, paths: Iterable[str]) -> bool:
     return sum(SharedPath(spark, path).size() for path in paths) * _HEAP_PER_STORED_BYTE < heap
 
 
-def prepare_session(spark: SparkSession) -> None:
-    """Settings for writing event tables, for the rest of the session."""
-    _set_missing(spark, _TABLES)
+def table_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for tables written inside the block."""
+    return _defaults(spark, _TABLES)
 
 
-@contextmanager
-def streaming_defaults(spark: SparkSession, checkpoint: str, small_state: bool) -> Iterator[None]:
+def streaming_defaults(spark: SparkSession, checkpoint: str, small_state: bool) -> AbstractContextManager[None]:
     """Settings for streaming queries started inside the block. Unless it is small, state goes to RocksDB."""
-    settings = _STREAMING | ({} if small_state else _STATE_ON_DISK)
+    settings = _TABLES | _STREAMING | ({} if small_state else _STATE_ON_DISK)
     if is_single_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if SharedPath(spark, checkpoint).is_local():
         settings |= _LOCAL_FILES
-    added = _set_missing(spark, settings)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    return _defaults(spark, settings)
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """A value that the cluster or the user has set wins."""
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A value that the cluster or the user has set wins."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
-    return missing
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from eventlens.files import SharedPath
 from eventlens.operators.combine import union_all
+from eventlens.session import table_defaults
 
 BATCHES_PER_SNAPSHOT = 100
 
@@ -26,7 +27,8 @@ def publish_once(parent: SharedPath, name: str, write: Callable[[SharedPath], No
         return False
     draft = parent / f"_draft-{uuid.uuid4().hex}"
     try:
-        write(draft)
+        with table_defaults(parent.spark):
+            write(draft)
         draft.rename(target)
     except BaseException:
         draft.remove()

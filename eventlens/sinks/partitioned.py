@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from eventlens.functions.times import utc_date
+from eventlens.session import table_defaults
 
 
 def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``df`` over the partitions that it has rows for, and return the whole table."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    with table_defaults(df.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

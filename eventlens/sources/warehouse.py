@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.session import prepare_session
 from eventlens.sources.feeds import Feed, Table
 from eventlens.sources.locations import ParquetFolder
 
@@ -12,8 +11,7 @@ def location(data_dir: str, table: Table) -> ParquetFolder:
 
 
 def stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The rows of a table as stored. Also applies ``prepare_session``."""
-    prepare_session(spark)
+    """The rows of a table as stored."""
     return location(data_dir, table).read(spark, table.schema)
 
 

@@ -15,7 +15,7 @@ from eventlens import scratch
 from eventlens.files import SharedPath
 from eventlens.functions.times import interval
 from eventlens.operators.combine import union_all
-from eventlens.session import fits_in_memory, prepare_session, streaming_defaults
+from eventlens.session import fits_in_memory, streaming_defaults
 from eventlens.sinks.batches import BatchTable, publish_once
 from eventlens.sources.feeds import Feed, Table
 from eventlens.sources.locations import ParquetFolder, Source, TextFolder, number_lines, with_row_ids
@@ -55,7 +55,6 @@ class Job:
     ):
         if drain and every is not None:
             raise ValueError("a job cannot both keep running and drain")
-        prepare_session(spark)
         self.spark = spark
         self.output = output
         self.checkpoint = checkpoint

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from eventlens import scratch
-from eventlens.plans.ads.queries import ad_click_cap_rolling
+from eventlens.plans.ads.queries import ad_blacklist_warnings_stream, ad_click_cap_rolling
 from eventlens.plans.ingestion import loading
 from eventlens.plans.payments import ledger
 from eventlens.plans.traffic.hourly_table import HourlyTraffic
@@ -77,6 +77,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spa
     assert kept.exists() and not dropped.exists()
 
 
+def test_a_job_leaves_the_callers_settings_as_they_were(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    ad_blacklist_warnings_stream(session, awkward_dir)
+    assert session.conf.getAll == before
+
+
 def test_a_delivery_can_be_loaded_again_and_a_later_one_adds_to_its_date(spark, tmp_path):
     first = {feeds.LOGIN_LINES: lines(spark, f"1,a,fail,{epoch(0)}", "broken")}
     loading.load(first, str(tmp_path), "monday")
