@@ -49,13 +49,13 @@ def next_day(hourly: DataFrame, cutoff: datetime) -> DataFrame:
 def quality(forecast: DataFrame, hourly: DataFrame) -> DataFrame:
     """One row of summed absolute errors on the held-out day: the forecast's, and those of two baselines."""
     cell = ["category_id", "hour"]
-    last_days = hourly.where(F.col("age").isin(0, 1)).groupBy(*cell).agg(
+    recent = hourly.where(F.col("age") <= _BASELINE_DAYS)
+    last_days = recent.groupBy(*cell).agg(
         F.sum(F.when(F.col("age") == 0, F.col("pv"))).alias("actual"),
         F.sum(F.when(F.col("age") == 1, F.col("pv"))).alias("day_before"),
     )
-    means = hourly.where(F.col("age").between(1, _BASELINE_DAYS)).groupBy("category_id").agg(
-        (F.sum("pv") / (24 * _BASELINE_DAYS)).alias("hourly_mean")
-    )
+    hourly_mean = F.sum("pv") / (24 * _BASELINE_DAYS)
+    means = recent.where(F.col("age") > 0).groupBy("category_id").agg(hourly_mean.alias("hourly_mean"))
     compared = forecast.join(last_days, cell, "left").join(means, "category_id", "left").fillna(0)
     guesses = {"forecast_error": "forecast_pv", "day_before_error": "day_before", "hourly_mean_error": "hourly_mean"}
     errors = (F.sum(F.abs(F.col(guess) - F.col("actual"))).alias(name) for name, guess in guesses.items())

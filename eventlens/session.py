@@ -54,8 +54,8 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def fits_in_memory(spark: SparkSession, paths: Iterable[str]) -> bool:
-    """Whether this is a single machine whose heap holds every row of these Parquet files with room to spare."""
-    if not is_single_machine(spark):
+    """Whether Spark is one process whose heap holds every row of these Parquet files with room to spare."""
+    if not is_single_machine(spark) or spark.sparkContext.master.startswith("local-cluster"):
         return False
     heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
     return sum(SharedPath(spark, path).size() for path in paths) * _HEAP_PER_STORED_BYTE < heap

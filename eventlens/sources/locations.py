@@ -1,6 +1,7 @@
 """Where records come from: a folder of Parquet or text files, or a Kafka topic."""
 
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,8 @@ class KafkaTopic:
     Needs Spark's ``spark-sql-kafka-0-10`` package; ``options`` are passed on to it.
     """
 
+    connector: ClassVar[str] = "kafka"
+
     servers: str
     topic: str
     batch_limit: int | None = None
@@ -68,18 +71,18 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         _require_lines(schema)
-        return topic_lines(spark.read.format("kafka").options(**self.consumer_options()).load())
+        return topic_lines(spark.read.format(self.connector).options(**self.consumer_options()).load())
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         _require_lines(schema)
-        return topic_lines(spark.readStream.format("kafka").options(**self.consumer_options()).load())
+        return topic_lines(spark.readStream.format(self.connector).options(**self.consumer_options()).load())
 
     def values(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, LINE_SCHEMA).select(F.col("line").alias("value"))
 
     def publish(self, values: DataFrame) -> None:
         """Send the ``value`` column. A record that the brokers do not acknowledge fails the write."""
-        values.select("value").write.format("kafka").options(**self.producer_options()).save()
+        values.select("value").write.format(self.connector).options(**self.producer_options()).save(mode="append")
 
     def consumer_options(self) -> dict[str, str]:
         limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}

@@ -181,20 +181,28 @@ class Job:
         self._feeders, self._companions = [], []
         if self.output != CONSOLE:
             self._claim_output()
-        was_drained = self.signals.input_has_ended()
-        if was_drained and not self.drain:
+        if self.signals.input_has_ended() and not self.drain:
             raise RuntimeError(f"the job at {self.checkpoint} was drained; all further rows would be late")
         if self.every is not None:
             self._await(feeders + writers)
             return
         self._await(feeders)
-        if not self.drain:
+        if self.drain:
+            self._drain(writers)
+        else:
             self.signals.remember_clocks(self._await(writers)[0])
-            return
-        if any(source.batch_limit for source in self._sources) and not was_drained:
+
+    def _drain(self, writers: list[DataStreamWriter]) -> None:
+        if any(source.batch_limit for source in self._sources):
             # The signal must not overtake records that are queued for later batches.
             self._await(writers)
-        if not self._stopping.is_set():
+        if self._stopping.is_set():
+            return
+        self.signals.end_input()
+        last_batch = self._await(writers)[0].lastProgress
+        # A watermark acts in the batch after the one that moved it. Spark usually adds an empty batch for
+        # that, but not with every source or setting.
+        if last_batch and last_batch.numInputRows and "watermark" in last_batch.eventTime:
             self.signals.end_input()
             self._await(writers)
 

@@ -22,7 +22,7 @@ from eventlens.sinks.batches import publish_once
 # In epoch microseconds. Even half of it is past the year 17000.
 END_OF_TIME = 10**18
 
-_END_FILE = "end-of-input.json"
+_END_OF_INPUT = "end-of-input"
 
 
 def end_of_time() -> Column:
@@ -48,17 +48,18 @@ class Signals:
         return mixed.observe(input_name, F.max(F.unix_micros(time_column)).alias("micros"))
 
     def input_has_ended(self) -> bool:
-        return (self._folder / _END_FILE).exists()
+        return any(name.startswith(_END_OF_INPUT) for name in self._folder.names())
 
     def end_input(self) -> None:
-        self._write(_END_FILE, [(None, END_OF_TIME)])
+        """Signal the end of time. Sending it again makes Spark run one more micro-batch."""
+        self._write(_END_OF_INPUT, [(None, END_OF_TIME)])
 
     def remember_clocks(self, query: StreamingQuery) -> None:
         """Leave the latest time of each named input of a finished query for the next run."""
         observed = (entry for progress in query.recentProgress for entry in progress.observedMetrics.items())
         if latest := dict(sorted((name, row.micros) for name, row in observed if row.micros is not None)):
-            self._write(f"clocks-{uuid.uuid4().hex}.json", latest.items())
+            self._write("clocks", latest.items())
 
-    def _write(self, file_name: str, signals: Iterable[tuple[str | None, int]]) -> None:
+    def _write(self, kind: str, signals: Iterable[tuple[str | None, int]]) -> None:
         content = "".join(json.dumps({"input": name, "micros": micros}) + "\n" for name, micros in signals)
-        publish_once(self._folder, file_name, lambda draft: draft.write_text(content))
+        publish_once(self._folder, f"{kind}-{uuid.uuid4().hex}.json", lambda draft: draft.write_text(content))

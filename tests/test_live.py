@@ -185,6 +185,16 @@ def test_draining_does_not_overtake_a_rate_limited_source(job, feed):
     assert rows(job().rows("page_views"), "pv") == [(1,)] * 3
 
 
+def test_draining_works_where_spark_runs_no_empty_batches_and_can_be_repeated(spark, feed, tmp_path):
+    frugal = spark.newSession()
+    frugal.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    feed.add(f"1,create,,{epoch(0)}")
+    for _ in range(2):
+        job = Job(frugal, f"{tmp_path}/output", f"{tmp_path}/checkpoint", drain=True)
+        orders.order_timeouts(job, feed.source)
+        assert rows(job.rows("timed_out"), "order_id") == [(1,)]
+
+
 def test_console_output(spark, feed, tmp_path, capsys):
     feed.add(view(0), "broken")
     traffic.page_views(Job(spark, CONSOLE, str(tmp_path / "checkpoint"), drain=True), feed.source)
