@@ -63,7 +63,7 @@ def fits_in_memory(spark: SparkSession, paths: Iterable[str]) -> bool:
 
 def table_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for tables written inside the block."""
-    return _defaults(spark, _TABLES)
+    return defaults(spark, _TABLES)
 
 
 def streaming_defaults(spark: SparkSession, checkpoint: str, small_state: bool) -> AbstractContextManager[None]:
@@ -73,11 +73,11 @@ def streaming_defaults(spark: SparkSession, checkpoint: str, small_state: bool)
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if SharedPath(spark, checkpoint).is_local():
         settings |= _LOCAL_FILES
-    return _defaults(spark, settings)
+    return defaults(spark, settings)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block. A value that the cluster or the user has set wins."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
