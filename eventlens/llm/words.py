@@ -1,5 +1,7 @@
 """The words of many texts at once, as positions and 64-bit hashes."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from eventlens.llm.arrays import offsets_of, ranges
@@ -7,6 +9,7 @@ from eventlens.llm.arrays import offsets_of, ranges
 _SPACE = 0x20
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_TEXT_BITS = np.uint64((1 << 20) - 1)
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -14,6 +17,14 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
+class Tallies(NamedTuple):
+    """How often each text holds each term, sorted by term and then by text."""
+
+    terms: np.ndarray
+    texts: np.ndarray
+    counts: np.ndarray
+
+
 class Words:
     """Runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 
@@ -46,6 +57,16 @@ class Words:
         firsts = np.flatnonzero(self.owners[:count] == self.owners[width - 1 :])
         return firsts, scramble(combined[firsts])
 
+    def tallies(self, width: int = 1) -> Tallies:
+        """Count the runs of ``width`` words in each of up to 2^20 texts. A term is the first 44 bits of a hash."""
+        firsts, hashes = self.shingles(width)
+        pairs, counts = np.unique(hashes & ~_TEXT_BITS | self.owners[firsts].view(np.uint64), return_counts=True)
+        return Tallies(pairs & ~_TEXT_BITS, (pairs & _TEXT_BITS).view(np.int64), counts)
+
+    def terms(self) -> np.ndarray:
+        """The term of every word, as in ``tallies``."""
+        return scramble(self.hashes) & ~_TEXT_BITS
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of unsigned 64-bit values in which every bit depends on all."""
