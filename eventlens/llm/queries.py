@@ -3,13 +3,26 @@
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontamination, language_id, pii, simhash, token_counts
+from eventlens.llm import (
+    decontamination,
+    embedding_dedup,
+    language_id,
+    lm_scoring,
+    packing,
+    pii,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from eventlens.llm.documents import in_fold
+from eventlens.llm.shard_search import Search
 
 TOKEN_LIMIT = 4096
+DECISION_THRESHOLD = 0.3
 SIMHASH_SHINGLE, SIMHASH_DISTANCE = 3, 2
 BENCHMARK_OVERLAP = decontamination.Overlap(window=10)
 KEY_SETTING = "spark.eventlens.pseudonyms.secret"
@@ -31,6 +44,12 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced")
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.98 within its label, its component, and whether it is the one to keep."""
+    found = embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), Search(threshold=0.98))
+    return found.vectors.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in a run of ten words of a benchmark item, and of which items."""
     docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
@@ -45,12 +64,39 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, and its toxic passages. The labels of a quarter are held out."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(4, 2)
+    model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(*_decision(held_out), "passages")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality. The labels of a fifth are held out."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = quality.fit(docs, table(spark, data_dir, "labels").where(~held_out))
+    return quality.score(docs, model).select(*_decision(held_out))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the least id that it reaches in steps of at most two bits."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), SIMHASH_SHINGLE, SIMHASH_DISTANCE)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable every document is under the trigram counts of all the others."""
+    scores = lm_scoring.score(table(spark, data_dir, "documents"), lm_scoring.Backoff(order=3, penalty=0.4))
+    names = ("n_unknown", "n_unigram", "n_bigram", "n_trigram")
+    matches = [F.col("matches")[length].alias(name) for length, name in enumerate(names)]
+    return scores.select("doc_id", "n_words", "log10_score", "perplexity", *matches)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the pieces of all documents lie in sequences of 1,024 tokens, with a checksum in place of their ids."""
+    return training_pieces(table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A quarter of them is held out from training."""
     docs = table(spark, data_dir, "documents")
@@ -63,6 +109,14 @@ def language_model(docs: DataFrame) -> language_id.LanguageModel:
     return language_id.fit(docs.where(~in_fold(4, 2)))
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of sequences of 1,024 tokens, with their ids and the CRC-32 of those. Languages stay together."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = packing.pack(docs, vocabulary, packing.Layout(window=1024, end_id=0), related_by=["lang"])
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
@@ -78,3 +132,8 @@ def pseudonym_key(spark: SparkSession) -> str:
         return key
     _log.warning("%s is not set, so anybody can undo these pseudonyms", KEY_SETTING)
     return _TRIAL_KEY
+
+
+def _decision(held_out: Column) -> list[Column | str]:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
