@@ -128,10 +128,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None,
 
 
 def _take(rows: Iterator[tuple], size: int) -> list[tuple]:
-    part = []
-    while size > 0 and (row := next(rows, None)):
+    """Rows up to about ``size`` bytes. A single long text does not use that up."""
+    part, room = [], size
+    while room > 0 and (row := next(rows, None)):
         part.append(row)
-        size -= len(row[-1]) + _ROW_BYTES
+        room -= min(len(row[-1]), size // 4) + _ROW_BYTES
     return part
 
 
