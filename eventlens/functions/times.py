@@ -18,6 +18,8 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 ZERO = timedelta(0)
 
+LAST_MICROSECOND = 2**63 - 1
+
 # The epoch fell on a Thursday.
 _FIRST_MONDAY = 4 * DAY
 

@@ -1,36 +1,27 @@
 """Bursts: failures that pile up until a deadline falls, unless a success clears them first.
 
-Where a burst ends decides where the next can begin, so this rule needs a scan in time order. Spark
-shrinks that scan twice. The rows of an instant become one *step*. Then each hour of a key is settled on
-its own, from the first pause long enough to make the past irrelevant. Only the unsettled steps at the
-edges of the hours are scanned per key, as a stream and in constant memory. At worst, for a key that never
-pauses, that is a step for every instant: 86,400 a day in a feed of whole seconds, whatever its volume.
+Where a burst ends decides where the next can begin, yet even an unbroken attack on one key is spread over many
+tasks. The rows of an instant become one step, and steps are cut into slices of time. Each slice is reduced on its
+own to an outline of how its start bears on its end: a handful of rows for ten minutes of whole seconds. Only the
+outlines meet per key, to tell every slice what is open when it starts. The slices then find their own bursts.
 """
 
-import sys
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
-from itertools import chain, groupby, islice
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from eventlens.functions.times import HOUR, floor_div, micros
+from eventlens.functions.times import LAST_MICROSECOND, MINUTE, floor_div, micros
+from eventlens.operators.deadlines import Rule
+from eventlens.operators.sorted_batches import whole_groups
 from eventlens.operators.timeline import seq_block
 
-# The scan travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_END_OF_TIME = 2**63 - 1
-_HOUR = micros(HOUR)
-_ROWS_PER_BATCH = 10_000
+_SHORTEST_SLICE = 10 * MINUTE
+_SLICE_TO_DEADLINE = 8
 
 
 class Arm(StrEnum):
@@ -43,19 +34,6 @@ class Arm(StrEnum):
     """Every one but the first, however long after it. No deadline is ever cancelled."""
 
 
-class _Step(NamedTuple):
-    """What one instant does to a key's pile of failures, or a pile that a deadline has ``closed``."""
-
-    at: int
-    block: int
-    since: int
-    failures: int
-    clears: bool = False
-    starts_with_failure: bool = False
-    has_repeat: bool = False
-    closed: bool = False
-
-
 @dataclass(frozen=True)
 class Bursts:
     """Finds bursts in rows of ``*keys, ts, seq, failed``."""
@@ -70,28 +48,30 @@ class Bursts:
         return self.alerts(self.advance(attempts))
 
     def advance(
-        self, attempts: DataFrame, pending: DataFrame | None = None, until: int = _END_OF_TIME
+        self, attempts: DataFrame, pending: DataFrame | None = None, until: int = LAST_MICROSECOND
     ) -> DataFrame:
         """Apply all attempts before the epoch microsecond ``until`` to what was ``pending``.
 
         Pass the result to ``alerts`` and ``pending``.
         """
-        rule = _Rule(micros(self.within), self.at_least, Arm(self.arm) is Arm.REPEAT, until)
-        steps = self._steps(attempts)
-        if pending is not None:
-            steps = steps.unionByName(pending)
-        groups = [*self.keys, "hour"]
-        steps = steps.withColumn("hour", floor_div(F.col("at"), _HOUR))
-        hourly = _scan(steps if rule.on_repeat else _without_loners(steps, groups, rule), groups, rule.settle_hour)
-        regrouped = hourly.withColumn("hour", F.when(F.col("closed"), F.col("hour")).otherwise(_END_OF_TIME))
-        return _scan(regrouped, groups, rule.settle_rest).drop("hour")
+        length = micros(max(_SHORTEST_SLICE, _SLICE_TO_DEADLINE * self.within))
+        rule = Rule(self.keys, micros(self.within), length, self.at_least, Arm(self.arm) is Arm.FIRST, until)
+        steps = self._steps(attempts) if pending is None else self._steps(attempts).unionByName(pending)
+        steps, slices = steps.withColumn("slice", floor_div(F.col("at"), length)), [*self.keys, "slice"]
+        if rule.clearing_cancels:
+            steps = _without_loners(steps, slices, rule)
+
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in steps.dtypes)
+        outlines = _per_group(steps, slices, rule.outline, f"{columns}, emptied boolean, skip bigint")
+        open_at_start = _per_group(outlines, self.keys, rule.hand_over, columns)
+        return _per_group(steps.union(open_at_start), slices, rule.close, f"{columns}, since bigint").drop("slice")
 
     def alerts(self, advanced: DataFrame) -> DataFrame:
         times = F.timestamp_micros("since").alias("first_ts"), F.timestamp_micros("at").alias("last_ts")
-        return advanced.where("closed").select(*self.keys, *times, "failures")
+        return advanced.where(F.col("since").isNotNull()).select(*self.keys, *times, "failures")
 
     def pending(self, advanced: DataFrame) -> DataFrame:
-        return advanced.where(~F.col("closed"))
+        return advanced.where(F.col("since").isNull()).drop("since")
 
     def _steps(self, attempts: DataFrame) -> DataFrame:
         group = [*self.keys, "at", "block"]
@@ -104,87 +84,28 @@ class Bursts:
                 "last_success": F.max(F.when(~failed, F.col("seq"))).over(whole_instant),
             }
         )
-        standing = F.col("last_success").isNull() | (F.col("seq") > F.col("last_success"))
-        return ordered.groupBy(*group).agg(
-            F.col("at").alias("since"),
-            F.count_if(standing).alias("failures"),
-            F.bool_or(~failed).alias("clears"),
-            F.bool_or(failed & F.col("failed_before").isNull()).alias("starts_with_failure"),
-            F.bool_or(failed & F.col("failed_before").eqNullSafe(True)).alias("has_repeat"),
-            F.lit(False).alias("closed"),
-        )
-
-
-class _Rule(NamedTuple):
-    within: int
-    at_least: int
-    on_repeat: bool
-    until: int
-
-    def settle_hour(self, hour: int, steps: Iterator[_Step]) -> Iterator[_Step]:
-        """Pass on the steps that earlier hours can affect, and settle the others."""
-        previous_at, pile_is_empty = hour * _HOUR - 1, False
-        for step in steps:
-            if step.at - previous_at > self.within and (pile_is_empty or not self.on_repeat):
-                yield from self._settle(chain([step], steps), min((hour + 1) * _HOUR, self.until))
-                return
-            yield step
-            previous_at, pile_is_empty = step.at, step.clears and not step.failures
-
-    def settle_rest(self, hour: int, steps: Iterator[_Step]) -> Iterator[_Step]:
-        return self._settle(steps, self.until) if hour == _END_OF_TIME else steps
-
-    def _settle(self, steps: Iterable[_Step], until: int) -> Iterator[_Step]:
-        """Yield the bursts that close before ``until``, then steps that restore what is still open."""
-        deadlines: deque[int] = deque()
-        since = latest = pile = 0
-        for step in chain(steps, [_Step(until, 0, until, 0)]):
-            while deadlines and deadlines[0] < step.at:
-                deadlines.popleft()
-                if pile and pile >= self.at_least:
-                    yield _Step(latest, 0, since, pile, closed=True)
-                pile = 0
-            if self.on_repeat and (step.has_repeat or (pile and step.starts_with_failure)):
-                deadlines.append(step.at + self.within)
-            if step.clears:
-                pile = 0
-            if step.failures:
-                since = since if pile else step.since
-                latest, pile = step.at, pile + step.failures
-            if not self.on_repeat:
-                deadlines = deque([since + self.within] if pile else ())
-        if pile:
-            yield _Step(latest, 0, since, pile)
-        if self.on_repeat:
-            yield from (_Step(due - self.within, 0, 0, 0, has_repeat=True) for due in deadlines)
-
-
-def _without_loners(steps: DataFrame, groups: Sequence[str], rule: _Rule) -> DataFrame:
-    """Spare the scan the many steps that are no burst by themselves and have no other step in reach."""
-    hour, at = Window.partitionBy(*groups).orderBy("at", "block"), F.col("at")
-    previous = F.coalesce(F.lag(at).over(hour), F.col("hour") * _HOUR - 1)
-    following = F.coalesce(F.lead(at).over(hour), F.least((F.col("hour") + 1) * _HOUR, F.lit(rule.until)))
+        failures = F.count_if(F.col("last_success").isNull() | (F.col("seq") > F.col("last_success")))
+        clears = F.bool_or(~failed)
+        if Arm(self.arm) is Arm.FIRST:
+            on_empty, on_pile = failures > 0, (failures > 0) & clears
+        else:
+            on_empty, on_pile = (F.bool_or(failed & F.coalesce("failed_before", F.lit(pile))) for pile in (False, True))
+        effects = {"failures": failures, "clears": clears, "arms_on_empty": on_empty, "arms_on_pile": on_pile}
+        return ordered.groupBy(*group).agg(*(effect.alias(name) for name, effect in effects.items()))
+
+
+def _without_loners(steps: DataFrame, slices: Sequence[str], rule: Rule) -> DataFrame:
+    """Leave out the many steps that are no burst by themselves and have no other step in reach."""
+    in_order, at = Window.partitionBy(*slices).orderBy("at", "block"), F.col("at")
+    start = F.col("slice") * rule.slice_length
+    previous = F.coalesce(F.lag(at).over(in_order), start - 1)
+    following = F.coalesce(F.lead(at).over(in_order), F.least(start + rule.slice_length, F.lit(rule.until)))
     matters = (F.least(at - previous, following - at) <= rule.within) | (F.col("failures") >= rule.at_least)
-    return steps.withColumn("matters", matters).where("matters")
+    return steps.withColumn("matters", matters).where("matters").drop("matters")
 
 
-def _scan(
-    steps: DataFrame, groups: Sequence[str], settle: Callable[[int, Iterator[_Step]], Iterator[_Step]]
+def _per_group(
+    steps: DataFrame, groups: Sequence[str], apply: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
 ) -> DataFrame:
-    """Stream each group's steps through ``settle`` in time order. The last group column is the hour."""
-    ordered = steps.select(*groups, *_Step._fields).repartition(*groups).sortWithinPartitions(*groups, "at", "block")
-    schema, width = to_arrow_schema(ordered.schema), len(groups)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(
-            zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)) for batch in batches
-        )
-        settled = (
-            group + step
-            for group, members in groupby(rows, lambda row: row[:width])
-            for step in settle(group[-1], (_Step._make(row[width:]) for row in members))
-        )
-        while chunk := list(islice(settled, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-    return ordered.mapInArrow(scan, ordered.schema)
+    ordered = steps.repartition(*groups).sortWithinPartitions(*groups, "at", "block")
+    return ordered.mapInArrow(lambda batches: map(apply, whole_groups(batches, groups)), returns)

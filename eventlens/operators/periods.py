@@ -7,12 +7,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import floor_div, micros
+from eventlens.operators.sorted_batches import changes
 
 # The scan travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,7 +65,7 @@ def _periods_of_cells(batches: Iterator[pa.RecordBatch], groups: list[str], span
     for rows, opens, known in _walk(batches, groups, span, also_from=[]):
         opener = np.maximum.accumulate(np.where(opens, np.arange(len(opens)), 0))
         dated = rows.set_column(rows.schema.get_field_index("at"), "at", rows["at"].take(opener))
-        yield dated[known:].filter((opens | _changes(rows, ["_cell"]))[known:])
+        yield dated[known:].filter((opens | changes(rows, ["_cell"]))[known:])
 
 
 def _walk(
@@ -82,11 +82,11 @@ def _walk(
 
         # Lay all groups on one line, a full span apart, so that one search serves them all.
         at = rows["at"].to_numpy()
-        gaps = np.where(_changes(rows, groups), span, np.minimum(np.diff(at, prepend=at[0]), span))
+        gaps = np.where(changes(rows, groups), span, np.minimum(np.diff(at, prepend=at[0]), span))
         line = np.cumsum(gaps)
         successor = np.searchsorted(line, line + span)
 
-        opens = (gaps == span) | _changes(rows, also_from)
+        opens = (gaps == span) | changes(rows, also_from)
         opens[: len(held_opens)] = held_opens
         reached = np.flatnonzero(opens)
         while reached.size:
@@ -99,11 +99,3 @@ def _walk(
         needed = opens & (successor == len(rows))
         needed[-1] = True
         held, held_opens = [rows.filter(needed)], opens[needed]
-
-
-def _changes(rows: pa.RecordBatch, columns: list[str]) -> np.ndarray:
-    """True for the first row and wherever one of the columns differs from the row before."""
-    changed = np.arange(len(rows)) == 0
-    for name in columns:
-        changed[1:] |= pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False)
-    return changed

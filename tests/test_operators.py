@@ -126,6 +126,14 @@ def test_bursts_can_be_advanced_in_stages(spark, arm):
     assert sorted(alerts) == brute_force.bursts(attempts, 5 * MINUTE, 2, arm is Arm.REPEAT)
 
 
+@pytest.mark.parametrize("arm", Arm)
+@pytest.mark.parametrize(("gaps", "successes"), [([1], 0), ([0.25, 0.5, 0.5, 1], 0), ([0, 1, 1, 1, 2, 3], 1)])
+def test_bursts_of_attacks_that_run_through_many_slices(spark, arm, gaps, successes):
+    attempts = [(seq, "a", *rest) for seq, _, *rest in random_rows(6001, gaps, [True] * 400 + [False] * successes)]
+    found = Bursts(("key",), 6 * SECOND, arm=arm).find(frame(spark, f"{KEYED}, failed boolean", attempts))
+    assert rows(found) == brute_force.bursts(attempts, 6 * SECOND, 2, arm is Arm.REPEAT)
+
+
 def test_one_to_one_matching_follows_chains_over_many_hours(spark):
     alternating = [(2**40 + n, "chain", at(600 * n), (n + 1) % 2) for n in range(41)]
     records = random_rows(800, [0, 0, 1, 299, 300, 600], [0, 1]) + alternating

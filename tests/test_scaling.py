@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import HOUR, MINUTE
+from eventlens.functions.times import HOUR, MINUTE, SECOND
+from eventlens.operators import bursts
 from eventlens.operators.combine import lookup
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import with_neighbours
@@ -59,6 +60,27 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, seconds_apart):
     assert sum(loads) == 199_999 and max(loads) < 50_000
 
 
+@pytest.mark.parametrize(("arm", "length"), [(bursts.Arm.FIRST, 3), (bursts.Arm.REPEAT, None)])
+def test_an_attack_that_lasts_for_days_is_spread_over_the_tasks(spark, monkeypatch, arm, length):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    per_group, largest_tasks = bursts._per_group, []
+
+    def measured(steps, groups, *rest):
+        loads = steps.repartition(*groups).groupBy(F.spark_partition_id()).count()
+        largest_tasks.append(loads.agg(F.max("count")).first()[0])
+        return per_group(steps, groups, *rest)
+
+    monkeypatch.setattr(bursts, "_per_group", measured)
+    seconds = 3 * 86_400
+    fixed = {"key": F.lit(1), "ts": F.timestamp_seconds(F.col("seq") + epoch(1)), "failed": F.lit(True)}
+    found = bursts.Bursts(("key",), 2 * SECOND, 1, arm).find(session.range(seconds).toDF("seq").withColumns(fixed))
+    failures, alerts = found.agg(F.sum("failures"), F.count("*")).first()
+    assert failures == seconds and (length is None or alerts == seconds // length)
+    assert len(largest_tasks) == 3 and max(largest_tasks) < seconds / 5 and largest_tasks[1] < seconds / 50
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
