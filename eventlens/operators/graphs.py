@@ -37,8 +37,8 @@ def clusters(memberships: DataFrame) -> DataFrame:
 def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``member, hops, source``: the fewest shared groups to any source, and the least source that near.
 
-    The search goes from members to groups and back, so the members of a group are never paired. Both
-    halves of a step are stored: once they are small, the links are only scanned and no longer shuffled.
+    The search goes from members to groups and back, so the members of a group are never paired. A group that
+    has been reached has nothing more to give, so each hop works on fewer links than the one before.
     """
     links = materialize(shared_groups(memberships).drop("least"))
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
@@ -46,13 +46,12 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     found = [frontier]
     while not frontier.isEmpty():
         groups = links.join(frontier, "member").groupBy("group", "hops").agg(F.min("source").alias("source"))
-        reached = (
-            links.join(materialize(groups), "group")
-            .groupBy("member")
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-        )
-        # A neighbour of the frontier is at most one step closer, so older levels need no check.
-        frontier = materialize(reached.join(union_all(found[-2:]), "member", "left_anti"))
+        marked = materialize(lookup(links, groups, ["group"], "left"))
+        links = marked.where(F.col("hops").isNull()).select(*links.columns)
+        nearest = (F.min("hops") + 1).alias("hops"), F.min("source").alias("source")
+        reached = marked.where(F.col("hops").isNotNull()).groupBy("member").agg(*nearest)
+        # Members of older levels have no links left.
+        frontier = materialize(reached.join(frontier, "member", "left_anti"))
         found.append(frontier)
         if len(found) > _MOST_TABLES_IN_UNION:
             found[:-2] = [materialize(union_all(found[:-2]))]
@@ -60,18 +59,23 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def dense_core(edges: DataFrame, **least_degree: int) -> DataFrame:
-    """The largest set of edges in which each value of each named column is on at least so many edges."""
-    ends = F.explode(F.create_map(*(part for side in least_degree for part in (F.lit(side), side))))
-    needed = F.coalesce(*(F.when(F.col("side") == side, degree) for side, degree in least_degree.items()))
-    while True:
-        edges = materialize(edges)
-        degrees = edges.select(ends.alias("side", "node")).groupBy("side", "node").count()
-        weak = materialize(degrees.where(F.col("count") < needed))
-        if weak.isEmpty():
-            return edges
-        for side in least_degree:
-            dropped = weak.where(F.col("side") == side).select(F.col("node").alias(side))
-            edges = edges.join(dropped, side, "left_anti").select(*edges.columns)
+    """The largest set of edges in which each value of the two named columns is on at least so many edges.
+
+    The edges are stored and counted once. Each layer that falls away only takes its edges off its neighbours' counts.
+    """
+    edges = materialize(edges)
+    ends = {side: F.struct(F.lit(side).alias("side"), F.col(side).alias("id")) for side in least_degree}
+    one, other = ends.values()
+    both_ways = edges.select(F.stack(F.lit(2), one, other, other, one).alias("node", "neighbour"))
+    needed = F.coalesce(*(F.when(F.col("node.side") == side, degree) for side, degree in least_degree.items()))
+    nodes = materialize(both_ways.groupBy("node").count().select("node", (F.col("count") - needed).alias("spare")))
+    while not (weak := materialize(nodes.where(F.col("spare") < 0))).isEmpty():
+        losses = both_ways.join(weak, "node", "left_semi").groupBy(F.col("neighbour").alias("node")).count()
+        standing = nodes.where(F.col("spare") >= 0).join(losses, "node", "left").fillna(0)
+        nodes = materialize(standing.select("node", (F.col("spare") - F.col("count")).alias("spare")))
+    for end in ends.values():
+        edges = edges.join(nodes, end == F.col("node"), "left_semi")
+    return edges
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -2,81 +2,110 @@
 
 All of them follow from the expected visits ``N = (I - Q)^-1``, where ``Q`` holds the chances of moving
 between states. The walk enters state ``c`` with chance ``N[start, c] / N[c, c]``, and removing ``c``
-forfeits that chance times the chance of winning from ``c``.
+forfeits that chance times ``N[c, won]``.
+
+The matrix is a table of square tiles, inverted by Gauss-Jordan elimination with one pass per row of tiles. A task
+holds a few tiles whatever the number of states. Unlike an iteration, this is exact and takes no longer when a walk
+can circle for millions of steps, as that of a device with a third of all clicks does.
 """
 
+import math
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.scratch import materialize
 
-# Up to this many states the matrix takes at most 8 MB and one task inverts it.
-MOST_STATES_TO_INVERT = 1000
-
 _NEGLIGIBLE = 1e-13
+_START, _WON, _NAMED = "start", "won", "state "
 
 
-def removal_effects(steps: DataFrame, invert_up_to: int = MOST_STATES_TO_INVERT) -> DataFrame:
+def removal_effects(steps: DataFrame, tile_size: int = 256) -> DataFrame:
     """``state, base, without``: the chance of winning, and that chance if entering the state meant losing.
 
     ``steps`` counts observed moves as ``source, target, won, weight``. A null source is the start. A null
-    target ends the walk, and only then ``won`` may be true. Every state must lead to an end.
+    target ends the walk, and only then ``won`` may be true. Every state must lead to an end. ``tile_size``
+    bounds memory, not the result.
     """
-    counted = materialize(steps.groupBy("source", "target", "won").agg(F.sum("weight").alias("weight")))
+    source = F.coalesce(F.concat(F.lit(_NAMED), "source"), F.lit(_START)).alias("source")
+    target = F.coalesce(F.concat(F.lit(_NAMED), "target"), F.when(F.col("won"), _WON)).alias("target")
+    counted = materialize(steps.groupBy(source, target).agg(F.sum("weight").alias("weight")))
     outflows = counted.groupBy(F.col("source").alias("state")).agg(F.sum("weight").alias("outflow"))
-    moves = counted.join(outflows, F.col("source").eqNullSafe(F.col("state"))).select(
-        "source", "target", "won", (F.col("weight") / F.col("outflow")).alias("chance")
+    outflows = outflows.union(steps.sparkSession.range(1, numPartitions=1).select(F.lit(_WON), F.lit(0)))
+
+    tiles = math.ceil(outflows.count() / tile_size)
+    place = F.row_number().over(Window.partitionBy("tile").orderBy("state")) - 1
+    states = outflows.withColumn("tile", F.pmod(F.hash("state"), F.lit(tiles)))
+    states = materialize(states.withColumn("place", place))
+    size = states.agg(F.max("place")).first()[0] + 1
+
+    matrix = materialize(_identity_less_moves(counted, states, tiles, size))
+    for pivot in range(tiles):
+        matrix = materialize(_eliminate(matrix, pivot, size))
+    return _effects(matrix, states.drop("outflow"), size)
+
+
+def _identity_less_moves(counted: DataFrame, states: DataFrame, tiles: int, size: int) -> DataFrame:
+    """``i, j, cells`` for the tiles of ``I - Q`` that are not all zero."""
+    moves = counted.join(states.toDF("source", "outflow", "i", "row"), "source")
+    moves = moves.join(states.drop("outflow").toDF("target", "j", "column"), "target")
+    chances = moves.select("i", "j", F.col("row") * size + F.col("column"), -F.col("weight") / F.col("outflow"))
+    tile = F.floor(F.col("id") / size).cast("int")
+    ones = states.sparkSession.range(tiles * size).select(tile, tile, F.col("id") % size * (size + 1), F.lit(1.0))
+
+    def fill(entries: pa.Table) -> pa.Table:
+        cells = np.bincount(entries["cell"], entries["value"], size * size)
+        return entries.select(["i", "j"]).slice(0, 1).append_column("cells", pa.array([cells]))
+
+    by_tile = chances.union(ones).toDF("i", "j", "cell", "value").groupBy("i", "j")
+    return by_tile.applyInArrow(fill, "i int, j int, cells array<double>")
+
+
+def _eliminate(matrix: DataFrame, pivot: int, size: int) -> DataFrame:
+    """One step of inverting in place. ``I - Q`` is diagonally dominant, so no rows need to be exchanged."""
+
+    def update(rows: pa.RecordBatch) -> pa.RecordBatch:
+        def tile(cells: pa.ListScalar) -> np.ndarray:
+            return cells.values.to_numpy().reshape(size, size)
+
+        updated = []
+        for i, j, own, left, corner, top in zip(*rows.columns):
+            in_pivot_row, in_pivot_column = i.as_py() == pivot, j.as_py() == pivot
+            scaled = np.linalg.solve(tile(corner), np.eye(size) if in_pivot_column else tile(top))
+            rest = tile(own) if own.is_valid and not in_pivot_column else 0
+            updated.append((scaled if in_pivot_row else rest - tile(left) @ scaled).ravel())
+        return rows.select(["i", "j"]).append_column("cells", pa.array(updated, pa.list_(pa.float64())))
+
+    column = matrix.where(F.col("j") == pivot).toDF("i", "k", "left")
+    corner = column.where(F.col("i") == pivot).select("k", F.col("left").alias("corner"))
+    touched = column.join(corner, "k").join(matrix.toDF("k", "j", "top"), "k")
+    parts = touched.join(matrix, ["i", "j"], "left").select("i", "j", "cells", "left", "corner", "top")
+    changed = parts.mapInArrow(lambda batches: map(update, batches), "i int, j int, cells array<double>")
+    return changed.union(matrix.join(touched, ["i", "j"], "left_anti"))
+
+
+def _effects(visits: DataFrame, states: DataFrame, size: int) -> DataFrame:
+    ends = {row.state: row for row in states.where(F.col("state").isin(_START, _WON)).collect()}
+    start, won = ends[_START], ends[_WON]
+
+    def line(name: str, tiles: Column, along: str, first: int, stride: int) -> DataFrame:
+        values = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda n: F.col("cells")[first + n * stride])
+        return visits.where(tiles).select(F.col(along).alias("tile"), F.posexplode(values).alias("place", name))
+
+    for values in (
+        line("entries", F.col("i") == start.tile, "j", start.place * size, 1),
+        line("returns", F.col("i") == F.col("j"), "i", 0, size + 1),
+        line("wins", F.col("j") == won.tile, "i", won.place, size),
+    ):
+        states = states.join(values, ["tile", "place"], "left")
+    states = materialize(states.fillna(0))
+
+    base = states.where(F.col("state") == _START).first().wins
+    remaining = base - F.col("entries") / F.col("returns") * F.col("wins")
+    return states.where(F.col("state").startswith(_NAMED)).select(
+        F.substr("state", F.lit(len(_NAMED) + 1)).alias("state"),
+        F.lit(base).alias("base"),
+        F.when(remaining > base * _NEGLIGIBLE, remaining).otherwise(0.0).alias("without"),
     )
-    effects = _by_inversion(moves) if outflows.count() <= invert_up_to else _by_squaring(moves)
-    remaining = F.col("base") - F.col("forfeited")
-    without = F.when(remaining > F.col("base") * _NEGLIGIBLE, remaining).otherwise(0.0)
-    return effects.select("state", "base", without.alias("without"))
-
-
-def _by_inversion(moves: DataFrame) -> DataFrame:
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        # Null is not in the index and so gets position -1: the last row and column belong to the start.
-        states = pd.Index(table["source"].dropna().unique())
-        inner, winning = table[table["target"].notna()], table[table["won"]]
-        chances, wins_at_once = np.zeros((len(states) + 1,) * 2), np.zeros(len(states) + 1)
-        chances[states.get_indexer(inner["source"]), states.get_indexer(inner["target"])] = inner["chance"]
-        wins_at_once[states.get_indexer(winning["source"])] = winning["chance"]
-        visits = np.linalg.inv(np.eye(len(chances)) - chances)
-        wins = visits @ wins_at_once
-        forfeited = visits[-1] / visits.diagonal() * wins
-        return pd.DataFrame({"state": states, "base": wins[-1], "forfeited": forfeited[:-1]})
-
-    return moves.groupBy().applyInPandas(solve, "state string, base double, forfeited double")
-
-
-def _by_squaring(moves: DataFrame) -> DataFrame:
-    """Sum ``I + Q + Q^2 + ...`` on sparse tables, doubling the number of terms with each pass."""
-    start = F.struct(F.lit(None).cast("string").alias("name"))
-    named = moves.select(
-        *(F.struct(F.col(end).alias("name")).alias(side) for end, side in [("source", "i"), ("target", "j")]),
-        F.col("chance").alias("value"),
-        "won",
-    )
-    power = materialize(named.where(F.col("j.name").isNotNull()).drop("won"))
-    visits = named.select("i", F.col("i").alias("j"), F.lit(1.0).alias("value")).distinct()
-    while (power.agg(F.sum("value")).first()[0] or 0) > _NEGLIGIBLE**2:
-        visits = materialize(_add_up(visits.union(_terms(power, visits))))
-        power = materialize(_add_up(_terms(power, power)))
-
-    wins = _add_up(_terms(visits, named.where("won").drop("won"))).toDF("j", "end", "wins")
-    base = wins.where(F.col("j") == start).agg(F.coalesce(F.sum("wins"), F.lit(0.0))).first()[0]
-    returns = visits.where(F.col("i") == F.col("j")).select("j", F.col("value").alias("returns"))
-    reached = visits.where((F.col("i") == start) & (F.col("j") != start)).join(returns, "j").join(wins, "j", "left")
-    forfeited = F.col("value") / F.col("returns") * F.coalesce("wins", F.lit(0.0))
-    return reached.select(F.col("j.name").alias("state"), F.lit(base).alias("base"), forfeited.alias("forfeited"))
-
-
-def _terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = left.toDF("i", "via", "a").join(right.toDF("via", "j", "b"), "via")
-    return joined.select("i", "j", (F.col("a") * F.col("b")).alias("value"))
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("i", "j").agg(F.sum("value").alias("value"))

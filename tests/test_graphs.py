@@ -7,7 +7,7 @@ import pytest
 
 from eventlens.operators import graphs
 from eventlens.operators.components import connected_components
-from eventlens.operators.markov import MOST_STATES_TO_INVERT, removal_effects
+from eventlens.operators.markov import removal_effects
 from eventlens.plans.marketing.queries import channel_removal_effect
 from eventlens.plans.risk import queries
 from tests import brute_force
@@ -86,8 +86,8 @@ def test_channel_removal_effect(spark, any_dir):
         assert figures == pytest.approx([base, without, without / base], rel=1e-9)
 
 
-@pytest.mark.parametrize("invert_up_to", [0, MOST_STATES_TO_INVERT])
-def test_both_ways_of_solving_a_walk_agree_with_brute_force(spark, invert_up_to):
+@pytest.mark.parametrize("tile_size", [1, 2, 256])
+def test_a_walk_agrees_with_brute_force_in_any_number_of_tiles(spark, tile_size):
     paths = [[None, "a", "b", "a", True], [None, "b", "b", False], [None, "b", "dud", False], [None, "a", True]]
     steps = [
         (source, target if isinstance(target, str) else None, target is True, 1)
@@ -96,8 +96,16 @@ def test_both_ways_of_solving_a_walk_agree_with_brute_force(spark, invert_up_to)
     ]
     counted = frame(spark, "source string, target string, won boolean, weight bigint", steps)
     base = pytest.approx(brute_force.win_chance(paths))
-    assert rows(removal_effects(counted, invert_up_to)) == [
+    assert rows(removal_effects(counted, tile_size)) == [
         ("a", base, 0.0),
         ("b", base, pytest.approx(brute_force.win_chance(paths, "b"))),
         ("dud", base, base),
     ]
+
+
+def test_a_walk_that_circles_for_a_million_steps(spark):
+    loop = [("a", "b", False, 10**6), ("b", "a", False, 10**6 - 1)]
+    steps = [(None, "a", False, 2), *loop, ("a", None, True, 1), ("b", None, False, 1)]
+    effects = removal_effects(frame(spark, "source string, target string, won boolean, weight bigint", steps))
+    half = pytest.approx(0.5)
+    assert rows(effects) == [("a", half, 0.0), ("b", half, pytest.approx(1 / (10**6 + 1)))]
