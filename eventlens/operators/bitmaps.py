@@ -1,13 +1,13 @@
 """Distinct counts and membership tests on bitmaps that are stored in pieces, one row per piece."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEYS_PER_WORD = 2
-_BITS_PER_KEY = 8
+_BLOCK_BITS = 1 << 15
+_BITS_PER_KEY = 12
+_HASHES = 8
 
 
 def bits_set(df: DataFrame, groups: Sequence[Column | str], slot: Column) -> DataFrame:
@@ -23,35 +23,37 @@ def bits_set(df: DataFrame, groups: Sequence[Column | str], slot: Column) -> Dat
 
 
 def bloom_filter(df: DataFrame, key: str) -> DataFrame:
-    """A blocked Bloom filter of the non-null keys, as rows of ``words, word, bits``.
+    """A blocked Bloom filter of the non-null keys, as rows of ``blocks, block, bits``.
 
-    All bits of a key lie in one 64-bit word, so a lookup is an ordinary join and the filter never has to
-    fit on one machine. It takes four bytes per key and wrongly claims about one stranger in 2,500.
+    All bits of a key lie in one block of 4 KiB, so a lookup is an ordinary join and the filter never has to
+    fit on one machine. It takes twelve bits per key and wrongly claims about one stranger in 300.
     """
     keys = df.select(key).dropna()
-    words = keys.agg(F.approx_count_distinct(key)).first()[0] // _KEYS_PER_WORD + 1
-    filled = keys.groupBy(_word(key, words).alias("word")).agg(F.bit_or(_pattern(key)).alias("bits"))
-    return filled.select(F.lit(words).cast("bigint").alias("words"), "word", "bits")
+    blocks = keys.agg(F.approx_count_distinct(key, 0.02)).first()[0] * _BITS_PER_KEY // _BLOCK_BITS + 1
+    # Keys are shuffled and not half-filled blocks, which would be far larger.
+    placed = keys.distinct().withColumn("block", _block(key, blocks)).repartition("block")
+    bits = placed.select("block", F.explode(_bits(key)).alias("bit"))
+    filled = bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    return filled.select(F.lit(blocks).cast("bigint").alias("blocks"), "block", "bits")
 
 
 def absent_from(df: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
     """The rows whose key is certainly not in a ``bloom_filter`` of keys of the same type."""
-    header = bloom.select("words").first()
+
+    def is_clear(bit: Column) -> Column:
+        byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+        return F.getbit(byte, bit % 8) == 0
+
+    header = bloom.select("blocks").first()
     if header is None:
         return df
-    probed = df.withColumns({"word": _word(key, header.words), "_pattern": _pattern(key)})
-    found = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("_pattern"))
-    return probed.join(bloom, "word", "left").where(found != F.col("_pattern")).select(*df.columns)
+    probed = df.withColumn("block", _block(key, header.blocks)).join(bloom, "block", "left")
+    return probed.where(F.col("bits").isNull() | F.exists(_bits(key), is_clear)).select(*df.columns)
 
 
-def _word(key: str, words: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(words))
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _pattern(key: str) -> Column:
-    noise = F.xxhash64(F.lit("pattern"), key)
-    positions = (F.shiftright(noise, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
-    return reduce(
-        lambda a, b: a.bitwiseOR(b),
-        (F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions),
-    )
+def _bits(key: str) -> Column:
+    return F.array(*(F.pmod(F.xxhash64(key, F.lit(n)), F.lit(_BLOCK_BITS)).cast("int") for n in range(_HASHES)))

@@ -83,11 +83,16 @@ def test_new_visitors(spark, data_root):
     assert set(found) <= set(exact) and len(exact) - 3 <= len(found) == len(set(found))
 
 
-def test_bloom_filter_knows_all_members_and_few_strangers(spark):
-    bloom = bloom_filter(spark.range(-100_000, 100_000), "id")
-    assert bloom.count() < 120_000
-    assert absent_from(spark.range(-100_000, 100_000), "id", bloom).isEmpty()
-    assert absent_from(spark.range(100_000, 200_000), "id", bloom).count() > 99_900
+def test_a_filter_of_a_million_users_is_small_and_knows_all_of_them_and_few_strangers(spark, tmp_path):
+    members = spark.range(-500_000, 500_000)
+    members.write.parquet(f"{tmp_path}/exact")
+    bloom_filter(members, "id").write.parquet(f"{tmp_path}/filter")
+    exact, compact = (sum(f.stat().st_size for f in tmp_path.glob(f"{name}/*.parquet")) for name in ("exact", "filter"))
+    assert compact < 0.4 * exact
+
+    bloom = spark.read.parquet(f"{tmp_path}/filter")
+    assert absent_from(members, "id", bloom).isEmpty()
+    assert absent_from(spark.range(500_000, 600_000), "id", bloom).count() > 99_500
 
 
 def test_pay_wait_quantiles(spark, any_dir):
