@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by column name. A column that one lacks is null there."""
@@ -23,3 +25,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(per_key.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
+
+
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key, without counting on adaptive execution. ``rows`` is read twice.
+
+    The column ``salt`` deals the rows of each key into 1,024 parts. The other side is copied only to the parts that
+    exist, so a rare key costs next to nothing.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(_SALTS)))
+    copies = dealt.select(*keys, "_salt").distinct().join(others, list(keys))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")

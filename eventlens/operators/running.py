@@ -68,10 +68,11 @@ def _accumulate(
     return rows.withColumns({name: total(name, c) for name, c in columns.items()}).drop(*outer.values())
 
 
-def with_arrival_clock(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``clock``: the greatest ``ts`` among the key's rows with a smaller ``seq``, or null.
+def with_arrival_clock(df: DataFrame, keys: Sequence[str] = (), position: str = "seq") -> DataFrame:
+    """Add ``clock``: the greatest ``ts`` among the key's rows at a smaller ``position``, or null."""
+    return running(df, keys, [position], bigint_slices(position), clock=max_before(F.col("ts")))
 
-    ``seq`` is unique, so cutting its 64 bits in three puts at most 2^22 rows in any one sort.
-    """
-    slices = [F.shiftright("seq", 43), F.shiftright("seq", 22)]
-    return running(df, keys, ["seq"], slices, clock=max_before(F.col("ts")))
+
+def bigint_slices(unique: str) -> list[Column]:
+    """Cut a column without repeats in three, which puts at most 2^22 rows in any one sort."""
+    return [F.shiftright(unique, 43), F.shiftright(unique, 22)]

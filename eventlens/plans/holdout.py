@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, floor_div, micros, micros_between
+from eventlens.sinks.editions import publish_edition
 
 _log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def held_out_day(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def record_quality(quality: DataFrame, model_dir: str) -> None:
-    """Keep one row of figures as JSON in ``<model_dir>/quality``, and log it."""
-    path = f"{model_dir}/quality"
-    quality.write.json(path, ignoreNullFields=False)
-    _log.info("held-out quality (%s): %s", path, quality.sparkSession.read.text(path).first().value)
+    """Keep one row of figures as JSON in a new edition of ``<model_dir>/quality``, and log it."""
+    spark = quality.sparkSession
+    path = publish_edition(spark, f"{model_dir}/quality", quality.write.option("ignoreNullFields", False).json)
+    _log.info("held-out quality (%s): %s", path, spark.read.text(path).first().value)

@@ -5,15 +5,16 @@ the items they have tried from it, and then an item in proportion to the users w
 distinct pairs of user and item keeps reloads and crawlers from weighing in.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import complete
 from eventlens.functions.times import floor_div
-from eventlens.operators.combine import lookup
+from eventlens.operators.combine import lookup, salted_join
 from eventlens.operators.ranking import top
-from eventlens.operators.running import running, sum_before
+from eventlens.operators.running import bigint_slices, running, sum_before
 from eventlens.scratch import materialize
+from eventlens.sinks.editions import latest_edition, publish_edition
 
 # Shelves that are no category, numbered outside the range of category ids.
 _WHOLE_SHOP = 2**32
@@ -23,53 +24,58 @@ _ITEMS_PER_PAGE = 16
 
 
 def fit(behavior: DataFrame, model_dir: str, curiosity: float = 5.0) -> None:
-    """Learn from the rows and save the model. The whole shop weighs as much as ``curiosity`` tried items."""
+    """Learn from the rows and save a new edition of the model. The whole shop weighs as ``curiosity`` tried items."""
     spark = behavior.sparkSession
-    pairs = complete(behavior, "user_id", "item_id").groupBy("user_id", "item_id")
-    pairs.agg(F.min("category_id").alias("category_id")).write.parquet(f"{model_dir}/tried")
-    tried = spark.read.parquet(f"{model_dir}/tried")
 
-    category = F.coalesce(F.mode("category_id", deterministic=True).cast("bigint"), F.lit(_NO_CATEGORY))
-    items = materialize(tried.groupBy("item_id").agg(F.count("*").alias("users"), category.alias("category")))
-    shelf = F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf")
-    _arrange(items.select(shelf, "item_id", "users")).write.parquet(f"{model_dir}/shelves")
+    def write(edition: str) -> None:
+        pairs = complete(behavior, "user_id", "item_id").groupBy("user_id", "item_id")
+        pairs.agg(F.min("category_id").alias("category_id")).write.parquet(f"{edition}/tried")
+        tried = spark.read.parquet(f"{edition}/tried")
 
-    tastes = tried.join(items, "item_id").select("user_id", shelf).groupBy("user_id", "shelf").count()
-    weight = F.when(F.col("shelf") == _WHOLE_SHOP, curiosity).otherwise(F.col("count"))
-    tastes.select("user_id", "shelf", F.col("count").alias("tried"), weight.alias("weight")).write.parquet(
-        f"{model_dir}/tastes"
-    )
+        category = F.coalesce(F.mode("category_id", deterministic=True).cast("bigint"), F.lit(_NO_CATEGORY))
+        items = materialize(tried.groupBy("item_id").agg(F.count("*").alias("users"), category.alias("category")))
+        _arrange(items).write.parquet(f"{edition}/shelves")
+
+        tastes = tried.join(items, "item_id").select("user_id", _both_shelves()).groupBy("user_id", "shelf").count()
+        weight = F.when(F.col("shelf") == _WHOLE_SHOP, curiosity).otherwise(F.col("count")).alias("weight")
+        tastes.select("user_id", "shelf", F.col("count").alias("tried"), weight).write.parquet(f"{edition}/tastes")
+
+    publish_edition(spark, model_dir, write)
 
 
 def recommend(spark: SparkSession, model_dir: str, n: int = 10) -> DataFrame:
-    """``user_id, rank, item_id, score``: the ``n`` likeliest items that each user has not tried.
+    """``user_id, rank, item_id, score``: the ``n`` likeliest items that each user has not tried. Ties go by id.
 
-    A user who tried ``k`` items of a shelf finds ``n`` new ones among its first ``k + n``. Looking that far
-    gives the model's exact top ``n`` from a number of candidates that is linear in the training data.
+    A user who tried ``k`` items of a shelf finds ``n`` new ones among its first ``k + n``. Those beat all later items
+    of that category or, in the whole shop, all later items of categories that the user has no taste for. So the
+    model's exact top ``n`` lie among a number of candidates that is linear in the training data.
     """
-    tried, shelves, tastes = (spark.read.parquet(f"{model_dir}/{part}") for part in ("tried", "shelves", "tastes"))
+    edition = latest_edition(spark, model_dir)
+    tried, shelves, tastes = (spark.read.parquet(f"{edition}/{part}") for part in ("tried", "shelves", "tastes"))
     depth = F.col("tried") + n
     browsing = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(depth - 1, _ITEMS_PER_PAGE))))
-    offers = browsing.join(shelves, ["shelf", "page"]).where(F.col("place") < depth)
-    candidates = (
-        offers.groupBy("user_id", "item_id")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
-        .join(tried, ["user_id", "item_id"], "left_anti")
-    )
-    return top(candidates, ["user_id"], [F.desc("score"), "item_id"], n).select("user_id", "rank", "item_id", "score")
+    offers = salted_join(browsing, shelves, ["shelf", "page"], salt="user_id").where(F.col("place") < depth)
+    candidates = offers.select("user_id", "item_id", "category", "category_share", "shop_share").distinct()
+    untried = candidates.join(tried, ["user_id", "item_id"], "left_anti")
+
+    share = F.when(F.col("shelf") == _WHOLE_SHOP, F.col("shop_share")).otherwise(F.col("category_share"))
+    weighted = untried.select("*", _both_shelves()).join(tastes, ["user_id", "shelf"])
+    scored = weighted.groupBy("user_id", "item_id").agg(F.sum(F.col("weight") * share).alias("score"))
+    return top(scored, ["user_id"], [F.desc("score"), "item_id"], n).select("user_id", "rank", "item_id", "score")
+
+
+def _both_shelves() -> Column:
+    return F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf")
 
 
 def _arrange(items: DataFrame) -> DataFrame:
-    """Number each shelf's items from 0 by popularity, and give each its ``share`` of the shelf's users."""
-    # Most items have the same few users, so ties are ordered, and split between tasks, by a hash.
-    shuffled = items.withColumn("lot", F.xxhash64("item_id"))
-    slices = [-F.col("users"), F.shiftright("lot", 56)]
-    placed = running(shuffled, ["shelf"], ["lot", "item_id"], slices, place=sum_before(F.lit(1)))
-    totals = items.groupBy("shelf").agg(F.sum("users").alias("total"))
-    return lookup(placed, totals, ["shelf"]).select(
-        "shelf",
-        floor_div(F.col("place"), _ITEMS_PER_PAGE).alias("page"),
-        "place",
-        "item_id",
-        (F.col("users") / F.col("total")).alias("share"),
-    )
+    """Number each shelf's items from 0 by popularity. Each has its share of the users of both its shelves."""
+    everyone = items.agg(F.sum("users")).first()[0]
+    totals = items.groupBy("category").agg(F.sum("users").alias("total"))
+    shares = {"category_share": F.col("users") / F.col("total"), "shop_share": F.col("users") / F.lit(everyone)}
+    shelved = lookup(items, totals, ["category"]).withColumns(shares).select("*", _both_shelves())
+    # Most items have the same few users, so ties are split between tasks by their ids.
+    slices = [-F.col("users"), *bigint_slices("item_id")]
+    placed = running(materialize(shelved), ["shelf"], ["item_id"], slices, place=sum_before(F.lit(1)))
+    page = floor_div(F.col("place"), _ITEMS_PER_PAGE).alias("page")
+    return placed.select("shelf", page, "place", "item_id", "category", *shares)

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.files import SharedPath
 from eventlens.functions.nulls import complete
 from eventlens.plans.payments.reports import PAY_SIDE, RECEIPT_SIDE, STATUSES, reconcile, records
 from eventlens.scratch import materialize
-from eventlens.sinks.batches import publish_once
-
-_EDITION = "edition-"
+from eventlens.sinks.editions import latest_edition, publish_edition
 
 
 class Unbalanced(RuntimeError):
@@ -25,20 +22,17 @@ def write_ledger(orders: DataFrame, receipts: DataFrame, output: str) -> DataFra
     spark = orders.sparkSession
     reconciled = materialize(reconcile(orders, receipts))
 
-    def write(draft: SharedPath) -> None:
+    def write(draft: str) -> None:
         for status in STATUSES:
-            reconciled.where(F.col("status") == status).write.parquet(str(draft / status))
+            reconciled.where(F.col("status") == status).write.parquet(f"{draft}/{status}")
         check_balance(_tables(spark, draft), orders, receipts)
 
-    folder = SharedPath(spark, output)
-    publish_once(folder, f"{_EDITION}{_latest_edition(folder) + 1}", write)
-    return read_ledger(spark, output)
+    return _tables(spark, publish_edition(spark, output, write))
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """The rows of the latest edition."""
-    folder = SharedPath(spark, output)
-    return _tables(spark, folder / f"{_EDITION}{_latest_edition(folder)}")
+    return _tables(spark, latest_edition(spark, output))
 
 
 def check_balance(ledger: DataFrame, orders: DataFrame, receipts: DataFrame) -> None:
@@ -58,9 +52,5 @@ def check_balance(ledger: DataFrame, orders: DataFrame, receipts: DataFrame) ->
         raise Unbalanced(f"the ledger's {kind} differ from the log's ({off.surplus:+d} rows)")
 
 
-def _latest_edition(folder: SharedPath) -> int:
-    return max((int(name.removeprefix(_EDITION)) for name in folder.names() if name.startswith(_EDITION)), default=0)
-
-
-def _tables(spark: SparkSession, edition: SharedPath) -> DataFrame:
-    return spark.read.parquet(*(str(edition / status) for status in STATUSES))
+def _tables(spark: SparkSession, edition: str) -> DataFrame:
+    return spark.read.parquet(*(f"{edition}/{status}" for status in STATUSES))

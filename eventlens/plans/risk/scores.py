@@ -18,6 +18,7 @@ from eventlens.plans.ads.reports import CLICK_LIMIT, PAIR, usable
 from eventlens.plans.logins.reports import attempts
 from eventlens.plans.risk.reports import SHORTEST_JOURNEY
 from eventlens.scratch import materialize
+from eventlens.sinks.editions import latest_edition, publish_edition
 
 SIGNALS = (
     "same_ads_again",
@@ -78,13 +79,14 @@ def fit(users: DataFrame, model_dir: str) -> None:
     histogram = levels.union(padding).groupBy("signal", "level").agg(F.sum("users").alias("users"))
     signal = Window.partitionBy("signal")
     surprise = F.log(F.sum("users").over(signal) / F.sum("users").over(signal.orderBy(F.desc("level"))))
-    histogram.select("signal", "level", surprise.alias("surprise")).write.parquet(f"{model_dir}/model")
+    model = histogram.select("signal", "level", surprise.alias("surprise"))
+    publish_edition(users.sparkSession, model_dir, model.write.parquet)
 
 
 def score(users: DataFrame, model_dir: str) -> DataFrame:
     """Add ``fraud_score`` and the ``main_signal`` behind it, from the saved model of some 700 numbers."""
-    table = {name: [0.0] * (_LEVELS + 1) for name in SIGNALS}
-    for name, level, surprise in users.sparkSession.read.parquet(f"{model_dir}/model").collect():
+    spark, table = users.sparkSession, {name: [0.0] * (_LEVELS + 1) for name in SIGNALS}
+    for name, level, surprise in spark.read.parquet(latest_edition(spark, model_dir)).collect():
         table[name][level] = surprise
     surprises = {name: F.get(F.lit(np.array(table[name])), _level(name)) for name in SIGNALS}
     labelled = (F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items())

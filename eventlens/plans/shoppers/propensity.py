@@ -16,10 +16,11 @@ from eventlens.functions.times import HOUR, micros, micros_between, period_numbe
 from eventlens.plans.behavior import BUY, CART, FAVOURITE, VIEW, did
 from eventlens.plans.holdout import days_before, held_out_day, training_rows
 from eventlens.scratch import materialize
+from eventlens.sinks.editions import latest_edition, publish_edition
+
+LABELLED_DAYS = 3
 
 _BEHAVIORS = (VIEW, CART, FAVOURITE, BUY)
-_REPLAYED_DAYS = 3
-_LONGEST_HISTORY_DAYS = 28
 _RIDGE = 0.001
 
 
@@ -36,22 +37,26 @@ def daily_activity(behavior: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def fit(activity: DataFrame, model_dir: str) -> None:
-    """Train on the last days of ``daily_activity`` and save the model."""
-    examples, width = _examples(activity, list(range(1, _REPLAYED_DAYS + 1)))
+def fit(activity: DataFrame, model_dir: str, labelled_days: int = LABELLED_DAYS) -> None:
+    """Train on ``daily_activity`` and save the model as a new edition.
+
+    Every user gives one example for each of the last ``labelled_days``, with features from all history before it.
+    """
+    examples, width = _examples(activity, list(range(1, labelled_days + 1)))
     # One buyer and one non-buyer without any activity: a weak prior that keeps the fit defined on any data.
     prior = activity.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"), F.col("id").alias("label")
     )
     # With a dozen features, reweighted least squares takes a tenth of the passes of gradient descent.
     regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
-    regression.fit(materialize(examples.select("features", "label").union(prior))).save(f"{model_dir}/model")
+    model = regression.fit(materialize(examples.select("features", "label").union(prior)))
+    publish_edition(activity.sparkSession, model_dir, model.save)
 
 
 def score(activity: DataFrame, model_dir: str) -> DataFrame:
-    """``user_id, probability`` for the 24 hours from the cutoff, from the saved model."""
-    scored = GeneralizedLinearRegressionModel.load(f"{model_dir}/model").transform(_examples(activity, [0])[0])
-    return scored.select("user_id", F.col("prediction").alias("probability"))
+    """``user_id, probability`` for the 24 hours from the cutoff, from the model saved last."""
+    model = GeneralizedLinearRegressionModel.load(latest_edition(activity.sparkSession, model_dir))
+    return model.transform(_examples(activity, [0])[0]).select("user_id", F.col("prediction").alias("probability"))
 
 
 def quality(scores: DataFrame, behavior: DataFrame, cutoff: datetime) -> DataFrame:
@@ -75,7 +80,7 @@ def quality(scores: DataFrame, behavior: DataFrame, cutoff: datetime) -> DataFra
 
 def _examples(activity: DataFrame, days_back: list[int]) -> tuple[DataFrame, int]:
     """``user_id, features, label`` as of each of so many days before the cutoff, and the number of features."""
-    history = min(activity.agg(F.max("age")).first()[0] or 0, _LONGEST_HISTORY_DAYS)
+    history = activity.agg(F.count_distinct("age")).first()[0]
     known, latest = F.col("age") > F.col("back"), F.col("age") == F.col("back") + 1
     # An earlier day looks back on a shorter history, so its totals are scaled up to the full length.
     stretch = history / F.greatest(history - F.col("back"), F.lit(1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import complete
 from eventlens.plans.behavior import BUY, CART, FAVOURITE, VIEW, did
+from eventlens.sinks.editions import latest_edition, publish_edition
 
 _COUNTS = {"page_views": VIEW, "carts": CART, "favs": FAVOURITE, "purchases": BUY}
 
@@ -23,17 +24,18 @@ def differ(counts: DataFrame) -> bool:
 
 
 def fit(counts: DataFrame, model_dir: str, segments: int = 4, seed: int = 0) -> None:
-    """Find the centres for ``activity_counts`` that ``differ``, and save them.
+    """Find the centres for ``activity_counts`` that ``differ``, and save them as a new edition.
 
     Users with equal counts are one weighted point, so the iterations run on far fewer rows than users.
     """
     points = _with_features(counts.groupBy(*_COUNTS).count())
-    KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points).save(f"{model_dir}/model")
+    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points)
+    publish_edition(counts.sparkSession, model_dir, model.save)
 
 
 def assign(counts: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``segment`` of the nearest saved centre. The users need not have been among those fitted."""
-    assigned = KMeansModel.load(f"{model_dir}/model").transform(_with_features(counts))
+    assigned = KMeansModel.load(latest_edition(counts.sparkSession, model_dir)).transform(_with_features(counts))
     return assigned.select(*counts.columns, F.col("prediction").alias("segment"))
 
 

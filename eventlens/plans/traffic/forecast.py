@@ -1,13 +1,14 @@
 """Tomorrow's hourly page views per category: the category's typical day, spread by the site's daily rhythm.
 
-A single category's hours are too noisy to show a rhythm of their own, so all share the site's. Both parts
-are medians over recent days, which keeps a one-off promotion out of the forecast.
+A single category's hours are too noisy to show a rhythm of their own, so all share the site's. Both parts are
+means over the middle half of all past days, which keeps a one-off promotion out of the forecast. A day weighs less
+the older it is, and less if the site had so few views that data seems to be missing.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY, HOUR, floor_div, micros, micros_between
@@ -15,11 +16,9 @@ from eventlens.plans.behavior import views
 from eventlens.plans.holdout import days_before
 from eventlens.scratch import materialize
 
-_RECENT_DAYS = 28
-_BASELINE_DAYS = 6
+HALF_LIFE = 14 * DAY
 
-# A day with less than this share of a normal day's views is taken for a gap in the data.
-_THINNEST_DAY = 0.1
+_BASELINE_DAYS = 6
 
 
 def hourly_views(behavior: DataFrame, cutoff: datetime) -> DataFrame:
@@ -30,20 +29,24 @@ def hourly_views(behavior: DataFrame, cutoff: datetime) -> DataFrame:
     return materialize(hours.agg(F.count("*").alias("pv")))
 
 
-def next_day(hourly: DataFrame, cutoff: datetime) -> DataFrame:
-    """``category_id, hour, window_start, forecast_pv`` for the 24 hours from the cutoff."""
+def next_day(hourly: DataFrame, cutoff: datetime, half_life: timedelta = HALF_LIFE) -> DataFrame:
+    """``category_id, hour, window_start, forecast_pv`` for the 24 hours from the cutoff.
+
+    All history counts, with a weight that halves every ``half_life``.
+    """
     past = hourly.where(F.col("age") > 0)
-    ages, rhythm = _site_rhythm(past)
-    days = past.groupBy("category_id").agg(
-        F.sort_array(
-            F.array(*(F.sum(F.when(F.col("age") == age, F.col("pv")).otherwise(0)) for age in ages))
-        ).alias("totals")
-    )
-    typical_day = (F.col("totals")[(len(ages) - 1) // 2] + F.col("totals")[len(ages) // 2]) / 2
-    start = F.timestamp_micros(F.unix_micros(F.lit(cutoff)) + F.col("hour") * micros(HOUR))
-    return days.select("*", F.posexplode(F.lit(rhythm)).alias("hour", "share")).select(
-        "category_id", "hour", start.alias("window_start"), (typical_day * F.col("share")).alias("forecast_pv")
-    )
+    days = _weighted_days(past, half_life)
+
+    def per_day(key: str) -> DataFrame:
+        return past.groupBy(key, "age").agg(F.sum("pv").alias("pv")).join(days, "age")
+
+    rhythm = np.full(24, 1e-12)
+    for hour, share in _typical(per_day("hour"), "hour", F.col("pv") / F.col("views")).collect():
+        rhythm[hour] += share
+    shares = F.posexplode(F.lit((rhythm / rhythm.sum()).tolist())).alias("hour", "share")
+    hours = _typical(per_day("category_id"), "category_id", F.col("pv")).select("*", shares)
+    start = F.timestamp_micros(F.unix_micros(F.lit(cutoff)) + F.col("hour") * micros(HOUR)).alias("window_start")
+    return hours.select("category_id", "hour", start, (F.col("typical") * F.col("share")).alias("forecast_pv"))
 
 
 def quality(forecast: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -62,16 +65,18 @@ def quality(forecast: DataFrame, hourly: DataFrame) -> DataFrame:
     return compared.agg(F.sum("actual").alias("views"), *errors)
 
 
-def _site_rhythm(past: DataFrame) -> tuple[list[int], list[float]]:
-    """The ages of the recent days that have data, and the typical share of each hour in a day's views."""
-    site = np.zeros((_RECENT_DAYS, 24))
-    for age, hour, pv in past.where(F.col("age") <= _RECENT_DAYS).groupBy("age", "hour").sum("pv").collect():
-        site[age - 1, hour] = pv
-    daily = site.sum(axis=1)
-    if not daily.any():
-        return [1], [1 / 24] * 24
-    full = daily >= _THINNEST_DAY * np.average(daily, weights=daily)
-    shares = np.median(site[full] / daily[full, None], axis=0)
-    if not shares.any():
-        shares = site.sum(axis=0)
-    return (np.flatnonzero(full) + 1).tolist(), (shares / shares.sum()).tolist()
+def _weighted_days(past: DataFrame, half_life: timedelta) -> DataFrame:
+    """``age, views, weight`` for each day on which the site had views. The weights add up to 1."""
+    days = materialize(past.groupBy("age").agg(F.sum("pv").alias("views")))
+    recency = F.pow(0.5, (F.col("age") - F.lit(days.agg(F.min("age")).first()[0])) / (half_life / DAY))
+    normal = days.agg(F.sum(recency * F.pow("views", 2)) / F.sum(recency * F.col("views"))).first()[0]
+    weight = recency * F.least("views", F.lit(normal))
+    return days.withColumn("weight", weight / F.lit(days.agg(F.sum(weight)).first()[0]))
+
+
+def _typical(days: DataFrame, key: str, value: Column) -> DataFrame:
+    """Per key, the weighted mean of the values between their quartiles. A day without a row counts as zero."""
+    greatest_first = Window.partitionBy(key).orderBy(value.desc(), "age")
+    reached = F.sum("weight").over(greatest_first)
+    inside = F.greatest(F.least(reached, F.lit(0.75)) - F.greatest(reached - F.col("weight"), F.lit(0.25)), F.lit(0))
+    return days.select(key, (2 * inside * value).alias("part")).groupBy(key).agg(F.sum("part").alias("typical"))

@@ -8,13 +8,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from eventlens.functions.times import DAY, HOUR
 from eventlens.plans.items import recommendations
 from eventlens.plans.items.queries import item_recommendations
 from eventlens.plans.risk import scores
 from eventlens.plans.risk.queries import click_fraud_scores
-from eventlens.plans.shoppers import segments
+from eventlens.plans.shoppers import propensity, segments
 from eventlens.plans.shoppers.queries import purchase_propensity, visitor_segments
+from eventlens.plans.traffic import forecast
 from eventlens.plans.traffic.queries import category_traffic_forecast
 from eventlens.sources.feeds import AD_CLICKS, BEHAVIOR_EVENTS, LOGIN_EVENTS
 from tests.support import at, database, frame, numbered, rows, sql_rows
@@ -34,7 +37,7 @@ def roc_area(score: list[float], positive: list[bool]) -> float:
 
 
 def recorded_quality(model_dir: Path) -> dict:
-    return json.loads("".join(part.read_text() for part in model_dir.glob("quality/*.json")))
+    return json.loads("".join(part.read_text() for part in model_dir.glob("quality/edition-1/*.json")))
 
 
 def test_every_user_gets_ten_untried_items_or_all_that_are_left(spark, any_dir):
@@ -66,6 +69,51 @@ def test_recommendations_beat_the_most_popular_items(spark, data_dir):
     assert len(later.intersection(recommended)) > 2 * len(later.intersection(popular))
 
 
+def test_recommendations_are_the_top_ten_of_the_saved_model(spark, data_dir, tmp_path):
+    recommended = rows(item_recommendations(spark, data_dir, str(tmp_path)))
+    expected = sql_rows(
+        data_dir,
+        f"""SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS n, item_id, score
+            FROM (SELECT user_id, item_id, sum(weight * if(shelf = category, category_share, shop_share)) AS score
+                  FROM '{tmp_path}/*/tastes/*.parquet' JOIN '{tmp_path}/*/shelves/*.parquet' USING (shelf) GROUP BY ALL)
+            ANTI JOIN '{tmp_path}/*/tried/*.parquet' USING (user_id, item_id) QUALIFY n <= 10""",
+    )
+    assert recommended == expected
+
+
+@pytest.mark.parametrize(
+    "query", [item_recommendations, purchase_propensity, visitor_segments, click_fraud_scores, category_traffic_forecast]
+)
+def test_a_model_can_be_retrained_into_its_folder(spark, awkward_dir, tmp_path, side_by_side, request, query):
+    def check(query) -> None:
+        folder = tmp_path / query.__name__
+        assert query(spark, awkward_dir, str(folder)).count() == query(spark, awkward_dir, str(folder)).count()
+        assert list(folder.rglob("edition-2"))
+
+    side_by_side(request, check)
+
+
+def test_the_forecast_uses_all_of_sixty_days_and_trusts_recent_ones_more(spark):
+    def predicted(views_by_age: dict[int, int]) -> float:
+        views = [(1, 1, 1, "pv", at(0) - age * DAY + HOUR) for age, count in views_by_age.items() for _ in range(count)]
+        hourly = forecast.hourly_views(frame(spark, BEHAVIOR_EVENTS.schema, numbered(views)), at(0))
+        return dict(rows(forecast.next_day(hourly, at(0)), "hour", "forecast_pv"))[1]
+
+    assert predicted(dict.fromkeys(range(30, 61), 20)) == pytest.approx(20)
+    assert 25 < predicted({age: 30 if age <= 20 else 20 for age in range(1, 61)}) < 30
+
+
+def test_propensity_is_calibrated_on_sixty_days(spark, tmp_path):
+    user, day = F.col("id") % 1000, F.floor(F.col("id") / 1000)
+    buys = F.pmod(F.xxhash64("id"), F.lit(100)) < F.when(user < 500, 60).otherwise(10)
+    ts = F.timestamp_seconds(int(at(0).timestamp()) - 86_400 * day - 1)
+    behavior = spark.range(60_000).select(user, F.when(buys, "buy").otherwise("pv"), ts)
+    activity = propensity.daily_activity(behavior.toDF("user_id", "behavior", "ts"), at(0))
+    propensity.fit(activity, str(tmp_path), labelled_days=30)
+    means = propensity.score(activity, str(tmp_path)).groupBy(F.col("user_id") < 500).avg("probability")
+    assert dict(rows(means)) == pytest.approx({True: 0.6, False: 0.1}, abs=0.02)
+
+
 def test_a_crawler_is_offered_the_few_items_it_missed(spark, tmp_path):
     events = [(1, item, item % 3 or None, "pv", at(0)) for item in range(100)]
     events += [(2, item, 1, "pv", at(0)) for item in (*range(90), 100, 101)]
@@ -93,10 +141,10 @@ def test_forecast_beats_both_baselines(spark, data_root, tmp_path):
     hourly = """SELECT category_id, date_trunc('hour', ts), count(*)
                 FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL"""
     actual = {row[:2]: row[2] for row in sql_rows(data_dir, hourly)}
-    forecast = rows(category_traffic_forecast(spark, data_dir, str(tmp_path)))
+    predicted = rows(category_traffic_forecast(spark, data_dir, str(tmp_path)))
     quality = recorded_quality(tmp_path)
-    assert len(forecast) == 24 * len({category for category, _ in actual if category is not None})
-    assert quality["forecast_error"] == pytest.approx(sum(abs(row[2] - actual.get(row[:2], 0)) for row in forecast))
+    assert len(predicted) == 24 * len({category for category, _ in actual if category is not None})
+    assert quality["forecast_error"] == pytest.approx(sum(abs(row[2] - actual.get(row[:2], 0)) for row in predicted))
     assert quality["forecast_error"] < 0.9 * min(quality["day_before_error"], quality["hourly_mean_error"])
 
 
