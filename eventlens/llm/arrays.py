@@ -51,6 +51,21 @@ def lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def packed(offsets: np.ndarray, values: np.ndarray) -> pa.LargeBinaryArray:
+    """An Arrow column with the bytes of each run. Spark copies those at once, and a list element by element."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and values that were ``packed``."""
+    runs = column.cast(pa.large_binary())
+    runs = runs.combine_chunks() if isinstance(runs, pa.ChunkedArray) else runs
+    _, offsets, data = runs.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(runs) + 1, 8 * runs.offset)
+    return (offsets - offsets[0]) // np.dtype(kind).itemsize, np.frombuffer(data[offsets[0] : offsets[-1]], kind)
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -1,10 +1,9 @@
 """Stupid-backoff scores from n-gram count tables that are partitioned by hash and never gathered in one place.
 
 The plan is relational: explode the documents into n-grams, aggregate those into a count table per order, join the
-table back on the n-gram, and sum per document. Its rows would be several times the size of the corpus, so they
-travel as arrays. Documents are bundled into blocks; a block sends each hash partition its distinct n-grams with
-their counts, and the partition adds them up and answers with the totals in the same order. However frequent an
-n-gram is, its partition sees it once per block.
+table back on the n-gram, and sum per document. One row per n-gram would be many times the size of the corpus, so
+rows travel packed. Documents are bundled into blocks; a block has one row for each hash partition, with its distinct
+n-grams there and their counts. However frequent an n-gram is, its partition sees it once per block.
 
 N-grams are identified by 64-bit hashes of their words, in lower case.
 """
@@ -12,25 +11,25 @@ N-grams are identified by 64-bit hashes of their words, in lower case.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.arrays import equal_runs, lists, offsets_of
+from eventlens.llm.arrays import equal_runs, lists, offsets_of, packed, unpacked
 from eventlens.llm.tasks import text_chunks
 from eventlens.llm.words import Words
 from eventlens.operators.combine import union_all
 from eventlens.scratch import materialize
 from eventlens.session import defaults
 
-_BLOCKS = "doc_ids array<long>, counted array<boolean>, sizes array<long>, texts binary, n_words long, n_counted long"
-_SCORES = "doc_id long, n_words long, log10_score double, matches array<long>"
-# One order's shuffle is of no use once its totals are stored, so it need not share the disk with the next.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # One order's shuffle is of no use once its join is stored, so it need not share the disk with the next.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
@@ -47,125 +46,151 @@ class Backoff:
             raise ValueError("order must be positive, and penalty above 0 and at most 1")
 
 
-def score(docs: DataFrame, model: Backoff = Backoff(), reference: Column | None = None) -> DataFrame:
-    """``doc_id, n_words, log10_score, matches, perplexity`` for every row, under the counts of all other rows.
+def score(docs: DataFrame, model: Backoff = Backoff(), reference: DataFrame | None = None) -> DataFrame:
+    """``doc_id, n_words, log10_score, matches, perplexity`` for every row, under the counts of a ``reference`` corpus.
 
-    A word scores count(n-gram) / count(its context) for the longest n-gram that ends in it and that other rows
-    hold, times the penalty for each longer one that they lack. A word that they lack scores as if seen once, with
-    one more penalty. ``matches[k]`` counts the words whose longest such n-gram has k words. If ``reference`` is
-    given, only the rows where it is true are counted, and all are scored.
+    A word scores count(n-gram) / count(its context) for the longest n-gram that ends in it and that the reference
+    holds, times the penalty for each longer one that it lacks. A word that it lacks scores as if seen once, with
+    one more penalty. ``matches[k]`` counts the words whose longest such n-gram has k words.
 
-    A row's own n-grams are left out, or nothing would ever back off. Repeated rows do count for each other. A text
-    without words, null included, has the score 0 and a null perplexity. Texts of any length are scored whole.
+    By default a row's reference is all other rows; with its own n-grams nothing would ever back off. Repeated rows do
+    count for each other. A text without words, null included, has the score 0 and a null perplexity. Texts of any
+    length are scored whole, a null id is passed on, other columns are ignored, and no rows give no rows.
     """
-    counted = F.lit(True) if reference is None else F.coalesce(reference, F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long"), counted.alias("counted"), "text")
-    bundles = rows.mapInArrow(lambda batches: _bundle(batches, model.block_bytes), _BLOCKS)
-    blocks = materialize(bundles.withColumn("block", F.monotonically_increasing_id()))
-    n_words, n_counted = (total or 0 for total in blocks.agg(F.sum("n_words"), F.sum("n_counted")).first())
-    partitions = math.ceil(n_words / model.partition_words)
-    with defaults(docs.sparkSession, _RELEASE_SHUFFLES):
-        totals = union_all(materialize(_totals(blocks, n, partitions)) for n in range(1, model.order + 1))
-
-    def sum_per_document(block: pa.Table, own_totals: pa.Table) -> pa.Table:
-        return _score_block(block, own_totals, model, n_counted)
-
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(sum_per_document, _SCORES)
+    with defaults(docs.sparkSession, _SETTINGS):
+        blocks, n_words = _blocks(docs, model.block_bytes)
+        counted, n_counted = (blocks, n_words) if reference is None else _blocks(reference, model.block_bytes)
+        partitions = math.ceil(max(n_words, n_counted) / model.partition_words)
+
+        def joined(n: int) -> DataFrame:
+            ngrams = _explode(blocks, n, partitions)
+            if reference is None:
+                # An n-gram that occurs once is in no other row.
+                return _join(ngrams, _count_table(ngrams, at_least=2))
+            return _join(ngrams, _count_table(_explode(counted, n, partitions), at_least=1))
+
+        totals = union_all(materialize(joined(n)).withColumn("n", F.lit(n)) for n in range(1, model.order + 1))
+    scores = _sum_per_document(blocks, totals, model, n_counted, leave_out_own=reference is None)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _bundle(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per block of documents, with the texts compressed together."""
-    for batch in batches:
-        for rows, texts in text_chunks(batch["text"], block_bytes):
-            counts, counted = Words.caseless(texts).counts, batch["counted"][rows]
-            columns = {
-                "doc_ids": lists([len(texts)], batch["doc_id"][rows]),
-                "counted": lists([len(texts)], counted),
-                "sizes": [list(map(len, texts))],
-                "texts": [pa.compress(b"".join(texts), "zstd", asbytes=True)],
-                "n_words": [counts.sum()],
-                "n_counted": [counts[counted.to_numpy(zero_copy_only=False)].sum()],
-            }
-            yield pa.record_batch(columns)
+def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """One stored row per block of documents, with the texts compressed together; and the number of all words."""
 
-
-def _open(block: dict) -> tuple[Words, np.ndarray]:
-    """The words of a block, and which of its documents are counted."""
-    offsets = offsets_of(block["sizes"]).tolist()
-    joined = pa.decompress(block["texts"], offsets[-1], "zstd", asbytes=True)
-    return Words.caseless([joined[start:end] for start, end in pairwise(offsets)]), np.array(block["counted"])
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_chunks(batch["text"], block_bytes):
+                columns = {
+                    "doc_ids": lists([len(texts)], batch["doc_id"][rows]),
+                    "sizes": [list(map(len, texts))],
+                    "texts": [pa.compress(b"".join(texts), "zstd", asbytes=True)],
+                    "n_words": [Words.caseless(texts).counts.sum()],
+                }
+                yield pa.record_batch(columns)
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    bundles = rows.mapInArrow(bundle, "doc_ids array<long>, sizes array<long>, texts binary, n_words long")
+    blocks = materialize(bundles.withColumn("block", F.monotonically_increasing_id()))
+    return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _totals(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
-    """``block, partition, totals, n``: the corpus counts of a block's distinct n-grams, in order of their hashes."""
+def _words_of(block: pa.RecordBatch | pa.Table) -> Words:
+    offsets = offsets_of(block["sizes"][0].values.to_numpy())
+    joined = pa.decompress(block["texts"][0].as_buffer(), offsets[-1], "zstd")
+    return Words.caseless(packed(offsets, np.frombuffer(joined, np.uint8)).to_pylist())
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _exploded(batch.slice(row, 1).to_pylist()[0], n, partitions)
 
-    exploded = blocks.mapInArrow(explode, "block long, partition long, ngrams array<long>, counts array<int>")
-    joined = exploded.groupBy("partition").applyInArrow(_join_counts, "block long, partition long, totals array<long>")
-    return joined.withColumn("n", F.lit(n))
+def _explode(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
+    """``block, partition, ngrams, counts``: the distinct n-grams of each block in order of their hashes."""
 
+    def exploded(block: pa.RecordBatch) -> pa.RecordBatch:
+        ngrams, counts = np.unique(_words_of(block).shingles(n)[1], return_counts=True)
+        partition = ((ngrams >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).view(np.int64)
+        starts, lengths = equal_runs(partition)
+        columns = {
+            "block": pa.repeat(block["block"][0], len(starts)),
+            "partition": partition[starts],
+            "ngrams": _binary(offsets_of(lengths), ngrams),
+            "counts": _binary(offsets_of(lengths), counts.astype(np.uint32)),
+        }
+        return pa.record_batch(columns)
 
-def _exploded(block: dict, n: int, partitions: int) -> pa.RecordBatch:
-    words, counted = _open(block)
-    firsts, hashes = words.shingles(n)
-    ngrams, counts = np.unique(hashes, return_counts=True)
-    left_out, times = np.unique(hashes[~counted[words.owners[firsts]]], return_counts=True)
-    counts[np.searchsorted(ngrams, left_out)] -= times
-    partition = ((ngrams >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).view(np.int64)
-    starts, lengths = equal_runs(partition)
-    columns = {
-        "block": np.full(len(starts), block["block"]),
-        "partition": partition[starts],
-        "ngrams": lists(lengths, ngrams.view(np.int64)),
-        "counts": lists(lengths, counts.astype(np.int32)),
-    }
-    return pa.record_batch(columns)
-
-
-def _join_counts(partition: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and join it to the n-grams that it was built from."""
-    _, row_of = np.unique(pc.list_flatten(partition["ngrams"]).to_numpy(), return_inverse=True)
-    count_table = np.bincount(row_of, pc.list_flatten(partition["counts"]).to_numpy()).astype(np.int64)
-    totals = lists(pc.list_value_length(partition["ngrams"]).to_numpy(), count_table[row_of])
-    return pa.table({"block": partition["block"], "partition": partition["partition"], "totals": totals})
-
-
-def _score_block(table: pa.Table, totals: pa.Table, model: Backoff, n_counted: int) -> pa.Table:
-    (block,) = table.to_pylist()
-    words, counted = _open(block)
-    documents, classes = len(counted), model.order + 1
-    context = np.maximum(n_counted - words.counts * counted, 1)[words.owners]
-    ratio, longest = 1 / context, np.zeros(len(context), np.int64)
-    for n in range(1, model.order + 1):
-        own_totals = totals.filter(pc.field("n") == n).sort_by("partition")["totals"]
-        seen = _seen_elsewhere(words, counted, n, pc.list_flatten(own_totals).to_numpy())
-        found = (seen > 0) & (context > 0)
-        ratio[found], longest[found] = seen[found] / context[found], n
-        context = np.roll(seen, 1)
-
-    possible = np.minimum(np.arange(len(ratio)) - words.offsets[words.owners] + 1, model.order)
-    by_word = np.log10(ratio) + (possible - longest) * math.log10(model.penalty)
-    matches = np.bincount(words.owners * classes + longest, minlength=documents * classes)
-    columns = {
-        "doc_id": pa.array(block["doc_ids"], pa.int64()),
-        "n_words": words.counts,
-        "log10_score": np.bincount(words.owners, by_word, documents).astype(np.float64),
-        "matches": lists(np.full(documents, classes), matches),
-    }
-    return pa.table(columns)
-
-
-def _seen_elsewhere(words: Words, counted: np.ndarray, n: int, totals: np.ndarray) -> np.ndarray:
-    """For each word, how often other documents hold the n-gram that ends in it."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (exploded(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+    rows = blocks.mapInArrow(explode, "block long, partition long, ngrams binary, counts binary")
+    return rows.repartition("partition")
+
+
+def _count_table(exploded: DataFrame, at_least: int) -> DataFrame:
+    """``partition, ngrams, counts``: the sorted n-grams that occur ``at_least`` so often in all blocks together."""
+
+    def aggregate(rows: pa.Table) -> pa.Table:
+        ngrams, group = np.unique(unpacked(rows["ngrams"], np.uint64)[1], return_inverse=True)
+        counts = np.bincount(group, unpacked(rows["counts"], np.uint32)[1]).astype(np.int64)
+        frequent = counts >= at_least
+        whole = offsets_of([frequent.sum()])
+        columns = {"ngrams": _binary(whole, ngrams[frequent]), "counts": _binary(whole, counts[frequent])}
+        return pa.table({"partition": rows["partition"][:1], **columns})
+
+    return exploded.groupBy("partition").applyInArrow(aggregate, "partition long, ngrams binary, counts binary")
+
+
+def _join(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
+    """``block, partition, totals``: a left join on the n-gram, with 0 where the table has none."""
+
+    def match(rows: pa.Table, table: pa.Table) -> pa.Table:
+        offsets, wanted = unpacked(rows["ngrams"], np.uint64)
+        ngrams, counts = unpacked(table["ngrams"], np.uint64)[1], unpacked(table["counts"], np.int64)[1]
+        place = np.searchsorted(ngrams, wanted)
+        totals = np.append(counts, 0)[place] * (np.append(ngrams, np.uint64(0))[place] == wanted)
+        return rows.select(["block", "partition"]).append_column("totals", _binary(offsets, totals))
+
+    sides = exploded.groupBy("partition").cogroup(count_table.groupBy("partition"))
+    return sides.applyInArrow(match, "block long, partition long, totals binary")
+
+
+def _sum_per_document(
+    blocks: DataFrame, totals: DataFrame, model: Backoff, n_counted: int, leave_out_own: bool
+) -> DataFrame:
+    def add_up(block: pa.Table, joined: pa.Table) -> pa.Table:
+        words = _words_of(block)
+        documents, classes = len(words.counts), model.order + 1
+        context = np.maximum(n_counted - words.counts * leave_out_own, 1)[words.owners]
+        ratio, longest = 1 / context, np.zeros(len(context), np.int64)
+        for n in range(1, model.order + 1):
+            _, counts = unpacked(joined.filter(pc.field("n") == n).sort_by("partition")["totals"], np.int64)
+            seen = _per_word(words, n, counts, leave_out_own)
+            found = (seen > 0) & (context > 0)
+            ratio[found], longest[found] = seen[found] / context[found], n
+            context = np.roll(seen, 1)
+
+        possible = np.minimum(np.arange(len(ratio)) - words.offsets[words.owners] + 1, model.order)
+        by_word = np.log10(ratio) + (possible - longest) * math.log10(model.penalty)
+        matches = np.bincount(words.owners * classes + longest, minlength=documents * classes)
+        columns = {
+            "doc_id": block["doc_ids"][0].values,
+            "n_words": words.counts,
+            "log10_score": np.bincount(words.owners, by_word, documents).astype(np.float64),
+            "matches": lists(np.full(documents, classes), matches),
+        }
+        return pa.table(columns)
+
+    sides = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    return sides.applyInArrow(add_up, "doc_id long, n_words long, log10_score double, matches array<long>")
+
+
+def _per_word(words: Words, n: int, totals: np.ndarray, leave_out_own: bool) -> np.ndarray:
+    """For each word, how often the reference holds the n-gram that ends in it."""
     firsts, hashes = words.shingles(n)
-    owners = words.owners[firsts]
     _, ngram = np.unique(hashes, return_inverse=True)
-    _, pair, own = np.unique(owners * len(totals) + ngram, return_inverse=True, return_counts=True)
     seen = np.zeros(len(words.hashes), np.int64)
-    seen[firsts + n - 1] = totals[ngram] - own[pair] * counted[owners]
+    seen[firsts + n - 1] = totals[ngram]
+    if leave_out_own:
+        _, pair, own = np.unique(words.owners[firsts] * len(totals) + ngram, return_inverse=True, return_counts=True)
+        seen[firsts + n - 1] -= own[pair]
     return seen
+
+
+def _binary(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    return packed(offsets, values).cast(pa.binary())

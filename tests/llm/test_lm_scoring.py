@@ -6,7 +6,6 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.llm import queries
 from eventlens.llm.definitions import definition
@@ -54,11 +53,16 @@ def test_a_worked_example(spark):
 def test_many_blocks_and_partitions_and_a_reference_set(spark, model):
     chance = random.Random(1)
     docs = [chance.choices("abcdefg", [30, 9, 5, 3, 2, 1, 0.1], k=chance.randrange(30)) for _ in range(70)]
-    found = by_id(score(documents(spark, map(" ".join, docs)).repartition(3), model, F.col("doc_id") % 3 > 0))
-    for doc_id, words in enumerate(docs):
-        others = [other for n, other in enumerate(docs) if n % 3 and n != doc_id]
-        assert found[doc_id].log10_score == pytest.approx(brute_force(words, others, model))
+    table = documents(spark, map(" ".join, docs)).repartition(3)
+    by_others, by_reference = by_id(score(table, model)), by_id(score(table, model, table.where("doc_id < 20")))
+    for n, words in enumerate(docs):
+        assert by_others[n].log10_score == pytest.approx(brute_force(words, docs[:n] + docs[n + 1 :], model))
+        assert by_reference[n].log10_score == pytest.approx(brute_force(words, docs[:20], model))
 
 
 def test_a_corpus_without_a_word(spark):
     assert rows(score(documents(spark, [None, ""])), "n_words", "log10_score") == [(0, 0.0)] * 2
+
+
+def test_an_empty_reference_knows_no_word(spark):
+    assert rows(score(documents(spark, ["a b"]), Backoff(1), documents(spark, [])), "perplexity") == [(pytest.approx(2.5),)]
