@@ -3,21 +3,21 @@
 import json
 import os
 import re
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from eventlens.llm.arrays import offsets_of
+from eventlens.llm.arrays import bounded_slices, offsets_of, packed, unpacked
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 128
-_SPACE_AFTER_BLANK = re.compile(r" (?<=[\s\u180e] )")
-# Stands in for a space at which a text must not be cut. Decoded text never holds a lone surrogate.
-_KEPT_SPACE = "\ud800"
+_REMEMBERED_BYTES = 64 << 20
+_BYTES_AT_ONCE = 1 << 18
+_WORDS_PER_TEXT = 128
+_SPACE = 0x20
 
 
 class Encoder:
@@ -33,45 +33,59 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit numbers."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
+        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
         if not self._by_word:
-            return self._whole(texts)
-        words = [_SPACE_AFTER_BLANK.sub(_KEPT_SPACE, text).split(" ") for text in texts]
-        firsts = self._whole([own.pop(0) for own in words])
-        lasts = self._whole([" " + own.pop() if own else "" for own in words])
+            return [self._ids([text]).tobytes() for text in texts]
+        data, bounds = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
+        is_cut = _may_cut(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = packed(cuts, data).dictionary_encode()
+        offsets, ids = unpacked(self._recalled(words.dictionary).take(words.indices), ID_TYPE)
+        return packed(offsets[np.searchsorted(cuts, bounds)], ids).to_pylist()
 
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory where possible."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent words tend to be met first, so the newer ones go.
-            for _ in range(len(known) - _REMEMBERED_WORDS * 3 // 4):
-                known.popitem()
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(words))))
-        known.update(zip(new, self._after_spaces(new)))
-        encoded = [b"".join([first, *map(known.get, own), last]) for first, own, last in zip(firsts, words, lasts)]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        restored = [text.replace(_KEPT_SPACE, " ") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(restored, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _after_spaces(self, words: list[str]) -> list[bytes]:
-        """The ids of each word with a space before it. Many go in one call, and are told apart by their bytes."""
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        ids = b"".join(self._whole([" " + " ".join(words[start : start + _WORDS_PER_CALL]) for start in starts]))
-        token_offsets = offsets_of(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        word_offsets = offsets_of([len(word.encode(errors="replace")) + 1 for word in words])
-        cuts = np.searchsorted(token_offsets, word_offsets) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+            self._known = self._known.slice(0, len(self._known) * 3 // 4)
+        places = pc.index_in(self._known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        learned = pa.table({"word": words.take(new), "ids": self._of_words(words.take(new))})
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *learned["ids"].chunks])
+        if len(learned):
+            self._known = pa.concat_tables([self._known, learned])
+        return ids.take(np.argsort(np.concatenate([old, new])))
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Many words go to the tokenizer as one text, and their ids are told apart by the bytes that they stand for."""
+        offsets, data = unpacked(words, np.uint8)
+        apart = ~_may_cut(data)[offsets] | (np.arange(len(offsets)) % _WORDS_PER_TEXT == 0)
+        ids = self._ids([data[start:end].tobytes() for start, end in pairwise(offsets[apart])])
+        return packed(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+    def _ids(self, texts: list[bytes]) -> np.ndarray:
+        groups = (list(map(bytes.decode, texts[rows])) for rows in bounded_slices(list(map(len, texts)), _BYTES_AT_ONCE))
+        batches = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
+        return np.fromiter(chain.from_iterable(encoding.ids for batch in batches for encoding in batch), ID_TYPE)
+
+
+def _may_cut(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether it is a space that surely follows no white space.
+
+    In UTF-8, white space outside ASCII has two bytes that start with C2, or three that start with E1 to E3.
+    """
+    padded = np.pad(data, (3, 1))
+    wide_blank = (padded[1:-2] == 0xC2) | ((padded[:-3] >= 0xE1) & (padded[:-3] <= 0xE3))
+    return (padded[3:] == _SPACE) & (padded[2:-1] > _SPACE) & ~wide_blank
 
 
 def _splits_at_spaces(definition: dict) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import bm25
-from eventlens.llm.arrays import bounded_slices, offsets_of
+from eventlens.llm.arrays import offsets_of, packed
 from eventlens.llm.encoding import ID_TYPE, Encoder
 from eventlens.llm.tasks import per_worker, text_chunks
 
@@ -27,7 +27,6 @@ _PIECES = (
 )
 _GROUPS = 1 << 14
 _ROW_BYTES = 256
-_BYTES_PER_ENCODING = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -110,13 +109,15 @@ def _pack_shards(
     encoder: Callable[[], Encoder],
     statistics: Callable[[], bm25.Statistics],
 ) -> Iterator[pa.RecordBatch]:
+    end = np.array([layout.end_id], ID_TYPE).tobytes()
     for shard, rows in groupby(_rows(batches), itemgetter(0)):
         next_sequence = shard << 32
         # Only a flood of identical rows makes a shard much larger than planned. It is then packed in parts.
         while part := _take(rows, 2 * layout.shard_bytes):
             _, doc_ids, texts = map(list, zip(*part))
             index = bm25.Index(texts, statistics(), layout.query_terms)
-            pieces = _pieces(doc_ids, _encode(texts, encoder(), layout.end_id), index, layout.window, next_sequence)
+            encoded = [ids + end for ids in encoder().encode(texts)]
+            pieces = _pieces(doc_ids, encoded, index, layout.window, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
@@ -136,12 +137,6 @@ def _take(rows: Iterator[tuple], size: int) -> list[tuple]:
     return part
 
 
-def _encode(texts: list[bytes], encoder: Encoder, end_id: int) -> list[bytes]:
-    end = np.array([end_id], ID_TYPE).tobytes()
-    chunks = (texts[rows] for rows in bounded_slices(list(map(len, texts)), _BYTES_PER_ENCODING))
-    return [ids + end for chunk in chunks for ids in encoder.encode([text.decode(errors="replace") for text in chunk])]
-
-
 def _pieces(doc_ids: list, encoded: list[bytes], index: bm25.Index, window: int, first_sequence: int) -> pa.RecordBatch:
     lengths = [len(ids) // ID_TYPE.itemsize for ids in encoded]
     taken = fill_windows(lengths, index.scores, window)
@@ -150,8 +145,7 @@ def _pieces(doc_ids: list, encoded: list[bytes], index: bm25.Index, window: int,
     cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], window))
     starts = cuts[:-1]
     turn = np.searchsorted(doc_starts, starts, "right") - 1
-    stream = pa.py_buffer(b"".join(encoded[doc] for doc in taken))
-    ids = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts * ID_TYPE.itemsize), stream])
+    stream = np.frombuffer(b"".join(encoded[doc] for doc in taken), ID_TYPE)
     columns = {
         "doc_id": pa.array(doc_ids, pa.int64()).take(order[turn]),
         "start": starts - doc_starts[turn],
@@ -160,6 +154,6 @@ def _pieces(doc_ids: list, encoded: list[bytes], index: bm25.Index, window: int,
         "sequence_id": first_sequence + starts // window,
         "offset": starts % window,
         "relevance": np.fromiter(taken.values(), np.float64)[turn],
-        "ids": ids.cast(pa.binary()),
+        "ids": packed(cuts, stream).cast(pa.binary()),
     }
     return pa.record_batch(columns)
