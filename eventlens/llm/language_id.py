@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import gru
@@ -58,15 +58,14 @@ def fit(
 ) -> LanguageModel:
     """Train on ``text`` and ``lang``. Rows without a language or without a letter are ignored.
 
-    The network is fitted in the driver process, on a sample of at most ``per_language`` documents of each language
-    and ``max_examples`` in all. Each gives ``excerpt_chars`` characters from a random place.
+    The network is fitted in the driver process, on a sample of about ``per_language`` documents of each language
+    and at most ``max_examples`` in all. Each gives ``excerpt_chars`` characters from a random place.
     """
-    text, draw = F.col("text"), F.xxhash64("doc_id", "text")
-    place = F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter(text))
-    excerpts = usable.select("lang", draw.alias("draw"), F.substring(text, place, excerpt_chars).alias("excerpt"))
-    ranked = excerpts.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("turn") <= per_language).orderBy("turn", "lang").limit(max_examples).collect()
+    text = F.col("text")
+    place = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int") + 1
+    drawn = _thinned(labelled, per_language, max_examples)
+    excerpts = drawn.select("lang", "draw", F.substring(text, place, excerpt_chars).alias("excerpt")).distinct()
+    sample = excerpts.orderBy("draw", "lang", "excerpt").limit(max_examples).collect()
     if not sample:
         return LanguageModel((), None)
     languages = sorted({row.lang for row in sample})
@@ -95,6 +94,17 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return docs.where(model.verdict(text)["score"] >= min_score if model.languages else _has_letter(text))
 
 
+def _thinned(labelled: DataFrame, per_language: int, most_languages: int) -> DataFrame:
+    """``lang, text, draw`` for about so many rows of each language. No language's rows are brought together.
+
+    A row draws a number below the size of its language by a hash, and the least numbers are taken.
+    """
+    rows = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.col("count")).alias("draw")
+    return rows.join(F.broadcast(sizes), "lang").select("lang", "text", draw).where(F.col("draw") < per_language)
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
