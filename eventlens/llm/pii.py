@@ -23,6 +23,9 @@ _ACCENTED = "".join(chr(code) for code in range(0xE0, 0xFF) if chr(code).isalpha
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+# What stands before the secret part of widely used access keys, and of a password in a setting.
+_KEY_PREFIX = "(?:A[KS]IA(?=[0-9A-Z]{16})|AIza|gh[pousr]_|[rs]k_(?:live|test)_|xox[abps]-)"
+_PASSWORD_LABEL = """(?i:password|passwd|pwd) ?= ?["']?"""
 
 # Date layouts in order of preference: 03/04/2020 is in March.
 _DATE_LAYOUTS = (
@@ -216,7 +219,19 @@ def _hex_secret(value: Column, key: str) -> Column:
     return let(new, lambda digits: F.when(in_capitals, F.upper(digits)).otherwise(digits))
 
 
+def _secret_after(label: str, secret: str) -> _Format:
+    """A secret that is known by the label before it, which stays."""
+
+    def pseudonym(value: Column, key: str) -> Column:
+        kept, hidden = (F.regexp_extract(value, f"(?s)^({label})(.*)", group) for group in (1, 2))
+        return F.concat(kept, _within_alphabets(hidden, _ALPHANUMERIC, key))
+
+    return _Format(label + secret, pseudonym)
+
+
 _FORMATS = {
+    "password": _secret_after(_PASSWORD_LABEL, r"""[^\s"']{3,}[0-9A-Za-z]"""),
+    "access_key": _secret_after(_KEY_PREFIX, r"[\w-]{16,}+"),
     "email": _Format(rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,63}}", _email),
     "hex_secret": _Format(r"(?=[a-fA-F]{0,127}\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})", _hex_secret),
     "iban": _Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?(?<![A-Z]{2}))", _iban),

@@ -16,6 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 KEY = "made-up test key"
 VALUES = {
+    "password": ["password=made-up-123", "PWD = MadeUp!7"],
+    "access_key": ["AKIA" + "MADEUP00" * 2, "ghp_" + "madeUp123" * 4],
     "email": ["Jo.Doe+7@mail.example.com", "jürgen.34@example.org"],
     "hex_secret": ["0a1b2c3d4e5f" * 3, "0A1B2C3D4E5F" * 3],
     "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
@@ -32,6 +34,7 @@ LOOKALIKES = [
     "256.1.1.1 1.2.3.4.5 version 2.0.1 01.2.3.4",
     "2019 2020 2021 2023, 1710028500001 and 3.4111111111111111",
     "GB83WEST12345698765432 x4111111111111111 a@b @handle",
+    "the password is required, password = ? ASIA ASIANfoodandculturefestival",
 ]
 
 
@@ -123,7 +126,10 @@ def test_no_planted_value_is_left_in_the_sample_and_no_python_runs(spark, sample
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
     assert queries.KEY_SETTING in caplog.text
 
-    personal = re.compile(r"(?i)[\w.]+@\w+\.\w+\.com|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|\b[0-9a-f]{40}\b")
+    personal = re.compile(
+        r"(?i)[\w.]+@\w+\.\w+\.com|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+"
+        r"|\b[0-9a-f]{40}\b|\bAKIA\w{16}|(?<=password=)\w+"
+    )
     safe = by_id(result)
     for doc in pq.read_table(sample_corpus / "documents.parquet").to_pylist():
         planted, text = personal.findall(doc["text"]), safe[doc["doc_id"]].text
