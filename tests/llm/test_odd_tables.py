@@ -72,6 +72,6 @@ def test_a_stage_copes_on_its_own_and_keeps_its_columns(
     if name == "language_id":
         assert gone == Counter([0, 1, 2, 3, 12, None])
     elif name == "simhash_near_dedup":
-        assert gone == Counter([1, 2, 3, None, 51, 52, 52])
+        assert gone == Counter([1, 2, 3, None, 14, 51, 52, 52])
     else:
         assert gone == Counter([50, 51, 51] if name == "benchmark_decontamination" else [])
