@@ -20,16 +20,18 @@ from eventlens import scratch
 from eventlens.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from eventlens.operators.sliding import Sliding
 from eventlens.plans import catalog
-from eventlens.plans.ingestion import loading
+from eventlens.plans.ingestion import loading, repair
 from eventlens.plans.traffic.hourly_table import HourlyTraffic
 from eventlens.session import session_builder
 from eventlens.sinks.batches import BatchTable
+from eventlens.sinks.compaction import TARGET_BYTES, compact
+from eventlens.sinks.console import print_rows
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES, LINE_FEEDS, LineFeed
 from eventlens.sources.locations import ParquetFolder, Source, TextFolder, Topic, source_at
 from eventlens.streaming.job import Job
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
-_SOURCE_HELP = "a Parquet folder, text:FOLDER or kafka://SERVERS/TOPIC; add ?limit=N to bound a micro-batch"
+_SOURCE_HELP = "a Parquet folder, text:FOLDER, topic:FOLDER or kafka://SERVERS/TOPIC; ?limit=N bounds a micro-batch"
 
 
 def duration(text: str) -> timedelta:
@@ -128,7 +130,12 @@ def build_parser() -> argparse.ArgumentParser:
     merge = _add_command(commands, "merge-traffic", _merge_traffic)
     merge.add_argument("--source", type=source_at, required=True, help=_SOURCE_HELP)
     merge.add_argument("--table", required=True)
-    merge.add_argument("--delivery", required=True, help="a name that was merged before is skipped")
+
+    _add_command(commands, "repair", _repair).add_argument("--output", required=True, help="the folder given to load")
+
+    compaction = _add_command(commands, "compact", _compact)
+    compaction.add_argument("table")
+    compaction.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20, help="the size of merged files")
 
     publish = _add_command(commands, "publish", _publish)
     publish.add_argument("--source", type=ParquetFolder, required=True, help="typed behaviour events")
@@ -200,13 +207,23 @@ def _query(function: Callable, spark: SparkSession, data: str, save: str | None,
 def _load(spark: SparkSession, feed: list[list[str]], output: str, delivery: str, strict: bool) -> None:
     """Load a delivery of raw lines into typed tables divided by date."""
     lines = {line_feed(name): source_at(address).read(spark, line_feed(name).schema) for name, address in feed}
-    loading.load(lines, output, delivery, strict)
+    loading.LoadedTables(spark, output).load(lines, delivery, strict)
+
+
+def _repair(spark: SparkSession, output: str) -> None:
+    """Repair quarantined lines of the comma feeds and replay them into the loaded tables."""
+    repair.replay_quarantine(loading.LoadedTables(spark, output))
+
+
+def _compact(spark: SparkSession, table: str, target_mb: int) -> None:
+    """Merge the small files of a table that is divided by date."""
+    print_rows(table, compact(spark, table, target_mb << 20))
 
 
-def _merge_traffic(spark: SparkSession, source: Source, table: str, delivery: str) -> None:
+def _merge_traffic(spark: SparkSession, source: Source, table: str) -> None:
     """Merge a delivery of behaviour lines into the hourly traffic table."""
     behavior = BEHAVIOR_LINES.events(source.read(spark, BEHAVIOR_LINES.schema))
-    print("merged" if HourlyTraffic(spark, table).merge(behavior, delivery) else "already merged")
+    print("merged" if HourlyTraffic(spark, table).merge(behavior, BEHAVIOR_LINES.name) else "already merged")
 
 
 def _publish(spark: SparkSession, source: ParquetFolder, topic: Topic, held_back: str) -> None:

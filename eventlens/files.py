@@ -25,23 +25,28 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_local(self) -> bool:
-        return self._fs.getUri().getScheme() == "file"
-
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files at or under this path, which may be a pattern."""
-        matches = self._fs.globStatus(self._path) or []
-        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
-
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def data_files(self) -> dict[str, int]:
+        """The bytes of each file that Spark reads under this folder, by its path from here."""
+        sizes = {}
+        for status in self._fs.listStatus(self._path) if self.exists() else ():
+            name = status.getPath().getName()
+            if name.startswith(".") or (name.startswith("_") and "=" not in name):
+                continue
+            if status.isDirectory():
+                sizes |= {f"{name}/{inner}": size for inner, size in (self / name).data_files().items()}
+            else:
+                sizes[name] = status.getLen()
+        return sizes
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -54,6 +59,7 @@ class SharedPath:
             stream.write(bytearray(content.encode()))
 
     def rename(self, target: SharedPath) -> None:
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

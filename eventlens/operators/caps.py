@@ -39,8 +39,12 @@ class Cap:
         if self.limit < 0 or self.reset not in tuple(Reset):
             raise ValueError(f"no such cap: limit {self.limit}, reset {self.reset!r}")
 
-    def mark(self, rows: DataFrame, usage: DataFrame | None = None) -> DataFrame:
-        """Add ``period_start`` and ``status``. ``usage`` holds the periods left open by earlier rows.
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``period_start`` and ``status`` to a complete history."""
+        return self.advance(rows, None)[0]
+
+    def advance(self, rows: DataFrame, usage: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The rows marked, given the ``usage`` that earlier ones left; and the new usage of the keys that have rows.
 
         Rows are never numbered beyond the limit. Only the one that crosses it is looked for, which each
         task narrows down before the shuffle, and every row is then compared with that one.
@@ -60,28 +64,19 @@ class Cap:
             .when(position == F.col("_crossing"), WARNED)
             .otherwise(ACCEPTED)
         )
-        return lookup(placed, crossings, period, "left").select(*rows.columns, "period_start", status.alias("status"))
+        marked = lookup(placed, crossings, period, "left").select(*rows.columns, "period_start", status.alias("status"))
+        return marked, self._latest(placed)
 
     def usage(self, rows: DataFrame) -> DataFrame:
         """``*keys, period_start, used`` for each key's latest period."""
-        return self._latest(self._in_new_periods(rows, rows).withColumn("used", F.lit(1)))
-
-    def usage_after(self, marked: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        """The ``earlier`` usage with marked rows added. Keys without new rows are passed on, not regrouped."""
-        added = marked.select(*self.keys, "period_start", F.lit(1).alias("used"))
-        if earlier is None:
-            return self._latest(added)
-        touched, others = (
-            earlier.join(added.select(*self.keys).distinct(), list(self.keys), how) for how in ("semi", "anti")
-        )
-        return self._latest(added.unionByName(touched)).unionByName(others)
+        return self._latest(self._in_periods(rows, None))
 
     def is_open_at(self, ts: Column) -> Column:
         """Whether the period in ``period_start`` has yet to end at ``ts``."""
         return F.lit(True) if self.reset == Reset.NEVER else ts < shift("period_start", self.period)
 
-    def _latest(self, counted: DataFrame) -> DataFrame:
-        periods = counted.groupBy(*self.keys, "period_start").agg(F.sum("used").alias("used"))
+    def _latest(self, placed: DataFrame) -> DataFrame:
+        periods = placed.groupBy(*self.keys, "period_start").agg((F.count("*") + F.max("_used")).alias("used"))
         return top(periods, self.keys, [F.desc("period_start")], 1).drop("rank")
 
     def _in_periods(self, rows: DataFrame, usage: DataFrame | None) -> DataFrame:

@@ -1,21 +1,15 @@
-"""Removing exact copies of rows."""
+"""Removing exact copies of rows from a stream."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def thin_out_copies(df: DataFrame) -> DataFrame:
-    """Drop the copies that lie in one Arrow batch, without a shuffle. Works on streams.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first has it. Run the query in update mode.
 
-    Streaming ``dropDuplicates`` shuffles every row, so a record resent millions of times would flood one
-    task. This step in front of it leaves one copy in thousands.
+    Streaming ``dropDuplicates`` shuffles every row, so a record resent millions of times would flood one task.
+    An aggregation merges the copies before the shuffle. The current time is that of the micro-batch, also on a retry.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return df.mapInArrow(distinct, df.schema)
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    sightings = stamped.groupBy(*stream.columns).agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+    return sightings.where("_is_new").drop("_is_new")

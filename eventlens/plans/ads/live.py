@@ -73,9 +73,8 @@ def _run_cap(
     job: Job, source: Source, wait: timedelta, cap: Cap, publish: Callable[[MicroBatch, DataFrame], None]
 ) -> None:
     def mark(batch: MicroBatch) -> None:
-        earlier = batch.carried(_OPEN_PERIODS)
-        marked = materialize(cap.mark(batch.rows, earlier))
+        marked, usage = cap.advance(batch.rows, batch.recall(_OPEN_PERIODS, batch.rows.select(*cap.keys)))
         publish(batch, marked)
-        batch.carry(_OPEN_PERIODS, cap.usage_after(marked, earlier).where(cap.is_open_at(batch.watermark)))
+        batch.revise(_OPEN_PERIODS, usage, cap.keys, keep=cap.is_open_at(batch.watermark))
 
     run_in_time_order(job, ticking(job, job.read(source, AD_CLICK_LINES), wait), mark)

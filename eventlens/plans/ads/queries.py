@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.caps import Reset
 from eventlens.plans.ads import live, reports
-from eventlens.scratch import materialize, new_folder
+from eventlens.scratch import new_folder
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources.feeds import AD_CLICK_LINES, AD_CLICKS, BEHAVIOR_EVENTS
 from eventlens.sources.warehouse import location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.streaming.replay import replay
 
 
 def ad_province_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ad click lines through the cap into a ranking of all provinces, every five seconds."""
-    job = replay(spark, "province-ranking")
-    live.province_ranking(job, location(data_dir, AD_CLICK_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("ranking")
+    return replay(spark, data_dir, live.province_ranking, AD_CLICK_LINES).rows("ranking")
 
 
 def ad_blacklist_warnings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ad click lines into one warning per user, ad and 24 hours with more than 100 clicks."""
-    job = replay(spark, "blacklist-warnings")
-    live.blacklist_warnings(job, location(data_dir, AD_CLICK_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("warnings")
+    return replay(spark, data_dir, live.blacklist_warnings, AD_CLICK_LINES).rows("warnings")
 
 
 def ad_click_cap_handover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ad click lines through a cap that starts from the allowances used up in the history."""
-    job = replay(spark, "click-cap")
-    live.click_cap(job, location(data_dir, AD_CLICK_LINES), history=location(data_dir, AD_CLICKS), wait=LOSSLESS_WAIT)
+    job = replay(spark, data_dir, live.click_cap, AD_CLICK_LINES, history=location(data_dir, AD_CLICKS))
     return job.rows("clicks").drop("province", "city")
 
 
@@ -69,7 +64,8 @@ def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cap_history(spark: SparkSession, data_dir: str, reset: Reset, output: str | None) -> DataFrame:
     output = output or new_folder(spark, "click-cap")
-    marked = materialize(reports.cap_clicks(stored(spark, data_dir, AD_CLICKS), reset=reset))
-    replace_dates(reports.accepted(marked), f"{output}/accepted", "ts")
-    replace_dates(reports.warnings(marked), f"{output}/warnings", "warned_ts")
+    clicks = stored(spark, data_dir, AD_CLICKS)
+    marked = reports.cap_clicks(clicks, reset=reset)
+    replace_dates(reports.accepted(marked), f"{output}/accepted", "ts", clicks)
+    replace_dates(reports.warnings(marked), f"{output}/warnings", "warned_ts", clicks)
     return marked

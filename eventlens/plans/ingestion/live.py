@@ -1,14 +1,22 @@
-"""Streaming jobs that land and clean the feeds."""
+"""Streaming jobs that land, clean and watch the feeds."""
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from eventlens.functions.nulls import complete
-from eventlens.functions.times import utc_date
-from eventlens.operators.copies import thin_out_copies
-from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES, LineFeed
-from eventlens.sources.locations import Source
+from eventlens.functions.times import SECOND, seconds_between, utc_date
+from eventlens.operators.copies import first_sightings
+from eventlens.plans.ingestion import reports
+from eventlens.plans.ingestion.reports import HEALTH_KEY
+from eventlens.plans.waits import HOT_ITEMS_WAIT, WAIT_BY_TABLE
+from eventlens.scratch import materialize
+from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES, LINE_FEEDS, LineFeed
+from eventlens.sources.locations import POSITION, Source, with_position
+from eventlens.streaming.arrival import Arrivals, run_by_arrival
 from eventlens.streaming.event_time import ticking
 from eventlens.streaming.job import Job
+from eventlens.streaming.micro_batch import MicroBatch
 
 
 def ingest(job: Job, source: Source, *, feed: LineFeed = BEHAVIOR_LINES) -> None:
@@ -23,7 +31,51 @@ def resend_filter(job: Job, source: Source, *, remember: timedelta | None = None
     Events are remembered for ever unless ``remember`` is given. Then the state stays bounded, and a row
     more than that behind the latest event time is dropped.
     """
-    events = thin_out_copies(complete(job.read(source, BEHAVIOR_EVENTS), "ts").drop("seq"))
+    events = complete(job.read(source, BEHAVIOR_EVENTS), "ts").drop("seq")
     if remember is not None:
         events = ticking(job, events, remember)
-    job.write("events", events.dropDuplicates().drop("tick"))
+    job.write("events", first_sightings(events).drop("tick"), mode="update")
+
+
+def consume_topic(
+    job: Job, source: Source, *, feed: LineFeed = BEHAVIOR_LINES, late_after: timedelta = HOT_ITEMS_WAIT
+) -> None:
+    """Append each valid record of a topic once to ``records``, with its position and whether it came late.
+
+    A record lags only behind those of its own partition, so a partition that is read slowly makes nothing late.
+    """
+
+    def publish(batch: MicroBatch, arrived: Arrivals) -> None:
+        behind = seconds_between("ts", F.greatest("own_clock", "ts"))
+        judged = arrived.rows.withColumns({"seconds_behind": behind, "is_late": behind > late_after / SECOND})
+        batch.emit("records", judged.drop("clock", "own_clock"))
+
+    run_by_arrival(job, job.read(source, feed, positions=True).drop("seq"), publish)
+
+
+def feed_health(
+    job: Job,
+    behavior: Source | None = None,
+    ad_clicks: Source | None = None,
+    logins: Source | None = None,
+    orders: Source | None = None,
+    receipts: Source | None = None,
+    requests: Source | None = None,
+) -> None:
+    """Upsert into ``health`` how many lines of each feed come, are invalid or are late, by ``feed, minute_start``.
+
+    Each feed has its own clock and is reported with every batch, so a silent one holds back no other.
+    """
+    given = zip(LINE_FEEDS, (behavior, ad_clicks, logins, orders, receipts, requests), strict=True)
+    lines = {feed.name: feed.times(with_position(job.records(at, feed)), POSITION) for feed, at in given if at}
+    if not lines:
+        raise ValueError("give the source of at least one feed")
+
+    def publish(batch: MicroBatch, arrived: Arrivals) -> None:
+        minutes = materialize(reports.health_totals(reports.line_health(arrived.rows, WAIT_BY_TABLE)))
+        if (earlier := batch.recall("minutes", minutes.select(*HEALTH_KEY))) is not None:
+            minutes = reports.health_totals(minutes.unionByName(earlier))
+        batch.emit("health", minutes, HEALTH_KEY)
+        batch.revise("minutes", minutes, HEALTH_KEY)
+
+    run_by_arrival(job, reports.stacked(lines), publish, per=["feed"])

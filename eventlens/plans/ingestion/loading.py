@@ -3,15 +3,19 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import SECOND, period_number, utc_date
 from eventlens.plans.ingestion.reports import rejected_lines
-from eventlens.sinks.partitioned import replace_partitions
+from eventlens.sinks.partitioned import PartitionedTable
 from eventlens.sources.feeds import Feed
 from eventlens.sources.locations import Topic
 
+_QUARANTINED = "seq bigint, line string, reason string, feed string, delivery string"
+# Added to a delivery's name for the partitions that hold its repaired lines.
+_REPAIRED = "~repaired"
+
 
 class InvalidLine(ValueError):
     """A strict load met a line that cannot be decoded."""
@@ -22,30 +26,61 @@ class Publication(NamedTuple):
     held_back: int
 
 
-def quarantine(lines: Mapping[Feed, DataFrame], path: str, delivery: str) -> DataFrame:
-    """Write a delivery's invalid lines to a table divided by feed, and return the whole table."""
-    rejects = rejected_lines(lines).withColumn("delivery", F.lit(delivery))
-    return replace_partitions(rejects.hint("rebalance", "feed"), path, "feed", "delivery").drop("delivery")
-
+class LoadedTables:
+    """A folder with a typed table per feed, divided by event date, and a ``quarantine`` divided by feed.
 
-def load(lines: Mapping[Feed, DataFrame], output: str, delivery: str, strict: bool = False) -> dict[str, DataFrame]:
-    """Decode a delivery into ``<output>/<feed>``, divided by event date, and return the whole tables.
-
-    Within a date each delivery has its own partition. Loading one again therefore replaces its rows,
-    while late lines of a later delivery add to the date. Invalid lines go to ``<output>/quarantine``;
-    with ``strict`` the first of them raises ``InvalidLine`` before anything is written.
+    Within those, each delivery has its own partitions. Loading one again replaces all of them, whatever dates
+    its lines now have, while late lines of a later delivery add to their date.
     """
-    if not strict:
-        quarantine(lines, f"{output}/quarantine", delivery)
-    elif invalid := rejected_lines(lines).first():
-        raise InvalidLine(f"{invalid.feed} line {invalid.seq} ({invalid.reason}): {invalid.line!r}")
 
-    placement = {"event_date": utc_date("ts"), "delivery": F.lit(delivery)}
-    tables = {}
-    for feed, raw in lines.items():
-        placed = feed.events(raw).withColumns(placement)
-        tables[feed.name] = replace_partitions(placed, f"{output}/{feed.name}", *placement).drop("delivery")
-    return tables
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._quarantine = PartitionedTable(spark, f"{folder}/quarantine", "feed", "delivery")
+
+    def load(self, lines: Mapping[Feed, DataFrame], delivery: str, strict: bool = False) -> None:
+        """Decode a delivery. With ``strict``, an invalid line raises ``InvalidLine`` before anything is written."""
+        if not delivery or delivery.endswith(_REPAIRED):
+            raise ValueError(f"a delivery needs a name that does not end in {_REPAIRED}")
+        if strict and (invalid := rejected_lines(lines).first()):
+            raise InvalidLine(f"{invalid.feed} line {invalid.seq} ({invalid.reason}): {invalid.line!r}")
+        self.set_aside({feed: raw.limit(0) if strict else raw for feed, raw in lines.items()}, delivery)
+        for feed, raw in lines.items():
+            self._table(feed).replace(_placed(feed, raw, delivery), lambda _, name: _origin(name) == delivery)
+
+    def set_aside(self, lines: Mapping[Feed, DataFrame], delivery: str) -> None:
+        """Put a delivery's invalid lines in quarantine, in place of those that it had before."""
+        rejects = rejected_lines(lines).withColumn("delivery", F.lit(delivery)).hint("rebalance", "feed")
+        covered = {(feed.name, delivery) for feed in lines}
+        self._quarantine.replace(rejects, lambda *partition: partition in covered)
+
+    def add_repaired(self, feed: Feed, events: DataFrame) -> None:
+        """Store events that have a ``repaired_line`` beside the others of their ``delivery``."""
+        placement = {"event_date": utc_date("ts"), "delivery": F.concat("delivery", F.lit(_REPAIRED))}
+        self._table(feed).replace(events.withColumns(placement))
+
+    def release(self, lines: DataFrame) -> None:
+        """Take the lines with the given ``feed, delivery, seq`` out of the quarantine."""
+        partitions = lines.select("feed", "delivery").distinct()
+        touched = self.quarantined().join(partitions, partitions.columns, "left_semi")
+        covered = set(map(tuple, partitions.collect()))
+        staying = touched.join(lines, ["feed", "delivery", "seq"], "left_anti")
+        self._quarantine.replace(staying, lambda *partition: partition in covered)
+
+    def recover(self) -> None:
+        """Finish a change to the quarantine that was stopped."""
+        self._quarantine.recover()
+
+    def events(self, feed: Feed) -> DataFrame:
+        """A feed's typed rows from all deliveries, with ``event_date`` and the ``repaired_line`` if there is one."""
+        schema = _placed(feed, self._spark.createDataFrame([], feed.schema), "").schema
+        return self._table(feed).read(schema).drop("delivery")
+
+    def quarantined(self) -> DataFrame:
+        return self._quarantine.read(_QUARANTINED).select("feed", "seq", "line", "reason", "delivery")
+
+    def _table(self, feed: Feed) -> PartitionedTable:
+        return PartitionedTable(self._spark, f"{self._folder}/{feed.name}", "event_date", "delivery")
 
 
 def publish_behavior(behavior: DataFrame, topic: Topic, held_back_path: str) -> Publication:
@@ -65,3 +100,12 @@ def publish_behavior(behavior: DataFrame, topic: Topic, held_back_path: str) ->
     checked.where(F.col("reason").isNotNull()).observe(held_back, rows).write.parquet(held_back_path)
     topic.publish(checked.where(F.col("reason").isNull()).select(line.alias("value")).observe(published, rows))
     return Publication(published.get["rows"], held_back.get["rows"])
+
+
+def _placed(feed: Feed, lines: DataFrame, delivery: str) -> DataFrame:
+    added = {"repaired_line": F.lit(None).cast("string"), "event_date": utc_date("ts"), "delivery": F.lit(delivery)}
+    return feed.events(lines).withColumns(added)
+
+
+def _origin(partition: str) -> str:
+    return partition.removesuffix(_REPAIRED)

@@ -5,13 +5,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import waits
-from eventlens.plans.ingestion import live, loading, reports
+from eventlens.plans.ingestion import live, loading, repair, reports
+from eventlens.plans.ingestion.loading import LoadedTables
+from eventlens.plans.waits import WAIT_BY_TABLE
 from eventlens.scratch import new_folder
 from eventlens.sources import feeds
 from eventlens.sources.locations import TextFolder
 from eventlens.sources.warehouse import decoded, location, stored
-from eventlens.streaming.replay import replay
+from eventlens.streaming.replay import run_once
 
 _log = logging.getLogger(__name__)
 
@@ -21,28 +22,37 @@ _DELIVERY = "full"
 def ingest_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream behaviour lines into a typed table divided by date, with invalid lines set aside."""
     feed = feeds.BEHAVIOR_LINES
-    job = replay(spark, "ingest", drain=False)
-    live.ingest(job, location(data_dir, feed), feed=feed)
+    job = run_once(spark, live.ingest, location(data_dir, feed), feed=feed, drain=False)
     schema = decoded(spark, data_dir, feed).schema.add("event_date", "date")
     return spark.read.schema(schema).parquet(str(job.table("events").path))
 
 
-def ingest_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_access_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the access log into a typed table divided by date, with invalid lines set aside."""
-    return _load(spark, data_dir, [feeds.ACCESS_LINES])[feeds.ACCESS_LINES.name]
+    return _load(spark, data_dir, [feeds.ACCESS_LINES], output).events(feeds.ACCESS_LINES).drop("repaired_line")
 
 
-def ingest_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the ad click, login, order and receipt logs into a table each, and list all their rows."""
     logs = [feeds.AD_CLICK_LINES, feeds.LOGIN_LINES, feeds.ORDER_LINES, feeds.RECEIPT_LINES]
-    rows = reports.stacked(_load(spark, data_dir, logs))
+    tables = _load(spark, data_dir, logs, output)
+    rows = reports.stacked({feed.name: tables.events(feed) for feed in logs})
     shared = ["feed", "seq", "ts"]
-    return rows.select(*shared, *rows.drop(*shared, "event_date").columns)
+    return rows.select(*shared, *rows.drop(*shared, "repaired_line", "event_date").columns)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gather every line of any feed that cannot be decoded into one table, with the reason."""
-    return loading.quarantine(_lines(spark, data_dir, feeds.LINE_FEEDS), new_folder(spark, "quarantine"), _DELIVERY)
+    tables = LoadedTables(spark, output or new_folder(spark, "load"))
+    tables.set_aside(_lines(spark, data_dir, feeds.LINE_FEEDS), _DELIVERY)
+    return tables.quarantined().drop("delivery")
+
+
+def quarantine_repair_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the comma feeds, repair and replay what was quarantined, and say what became of each line."""
+    tables = _load(spark, data_dir, feeds.COMMA_FEEDS, output)
+    repair.replay_quarantine(tables)
+    return repair.line_states(tables)
 
 
 def publish_behavior_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +66,13 @@ def publish_behavior_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_resend_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored behaviour through the filter that removes resent events."""
-    job = replay(spark, "resend-filter", drain=False)
-    live.resend_filter(job, location(data_dir, feeds.BEHAVIOR_EVENTS))
-    return job.rows("events")
+    return run_once(spark, live.resend_filter, location(data_dir, feeds.BEHAVIOR_EVENTS), drain=False).rows("events")
+
+
+def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all six raw feeds into each minute's numbers of lines, invalid lines and late lines."""
+    job = run_once(spark, live.feed_health, *(location(data_dir, feed) for feed in feeds.LINE_FEEDS), drain=False)
+    return job.table("health").current(reports.HEALTH_KEY)
 
 
 def history_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +82,7 @@ def history_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each feed arrived, against how long its streaming jobs wait."""
-    allowed = {
-        feeds.BEHAVIOR_EVENTS.name: waits.HOT_ITEMS_WAIT,
-        feeds.LOGIN_EVENTS.name: waits.LOGIN_WAIT,
-        feeds.ORDER_EVENTS.name: waits.ORDER_WAIT,
-    }
-    return reports.disorder_profile(_history(spark, data_dir), allowed)
+    return reports.disorder_profile(_history(spark, data_dir), WAIT_BY_TABLE)
 
 
 def _history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -84,5 +93,7 @@ def _lines(spark: SparkSession, data_dir: str, logs: Iterable[feeds.Feed]) -> di
     return {feed: stored(spark, data_dir, feed) for feed in logs}
 
 
-def _load(spark: SparkSession, data_dir: str, logs: Iterable[feeds.Feed]) -> dict[str, DataFrame]:
-    return loading.load(_lines(spark, data_dir, logs), new_folder(spark, "load"), _DELIVERY)
+def _load(spark: SparkSession, data_dir: str, logs: Iterable[feeds.Feed], output: str | None) -> LoadedTables:
+    tables = LoadedTables(spark, output or new_folder(spark, "load"))
+    tables.load(_lines(spark, data_dir, logs), _DELIVERY)
+    return tables

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import complete
-from eventlens.functions.times import SECOND, ZERO, seconds_between
+from eventlens.functions.times import MINUTE, SECOND, ZERO, floor_time, seconds_between
 from eventlens.operators.combine import union_all
 from eventlens.operators.ranking import summarize_histogram
 from eventlens.operators.running import with_arrival_clock
@@ -16,6 +16,8 @@ from eventlens.sources.feeds import ORDER_EVENTS, Feed
 # Only pays and refunds have a transaction.
 OPTIONAL_COLUMNS = {ORDER_EVENTS.name: ("tx_id",)}
 
+HEALTH_KEY = ("feed", "minute_start")
+
 
 def stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several tables as one, with the name of each row's table in ``feed``."""
@@ -76,3 +78,24 @@ def disorder_profile(tables: Mapping[str, DataFrame], waits: Mapping[str, timede
         F.max("lag").alias("max_lag_s"),
     )
     return profile.select("feed", "timed_rows", "delay_s", "behind_rows", "beyond_delay_rows", "p99_lag_s", "max_lag_s")
+
+
+def line_health(lines: DataFrame, waits: Mapping[str, timedelta]) -> DataFrame:
+    """What each line adds to ``health_totals``. Lines have ``feed, ts, own_clock``, and invalid ones no ``ts``."""
+    clock = F.greatest("own_clock", "ts", F.timestamp_seconds(F.lit(0)))
+    lag = seconds_between("ts", clock)
+    allowed = F.coalesce(*(F.when(F.col("feed") == name, wait // SECOND) for name, wait in waits.items()), F.lit(0))
+    return lines.select(
+        "feed",
+        floor_time(clock, MINUTE).alias("minute_start"),
+        F.lit(1).alias("line_count"),
+        F.col("ts").isNull().cast("int").alias("invalid_lines"),
+        F.when(lag > allowed, 1).otherwise(0).alias("late_lines"),
+        lag.alias("max_lag_s"),
+    )
+
+
+def health_totals(parts: DataFrame) -> DataFrame:
+    """Per feed and minute of its clock: how many lines came, were invalid or late, and the greatest lag."""
+    counts = (F.sum(name).alias(name) for name in ("line_count", "invalid_lines", "late_lines"))
+    return parts.groupBy(*HEALTH_KEY).agg(*counts, F.max("max_lag_s").alias("max_lag_s"))

@@ -9,21 +9,19 @@ from eventlens.plans.items import live, recommendations, reports
 from eventlens.scratch import new_folder
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
-from eventlens.sources.warehouse import location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.sources.warehouse import stored
+from eventlens.streaming.replay import replay
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into the last hour's three most-viewed items, every five minutes."""
-    job = replay(spark, "hot-items")
-    live.hot_items(job, location(data_dir, BEHAVIOR_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("ranking")
+    return replay(spark, data_dir, live.hot_items, BEHAVIOR_LINES).rows("ranking")
 
 
 def hot_items_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the five-minute item ranking from the history, into a table divided by date."""
-    ranking = reports.hot_items(stored(spark, data_dir, BEHAVIOR_EVENTS))
-    return replace_dates(ranking, output or new_folder(spark, "hot-items"), "window_end")
+    behavior, output = stored(spark, data_dir, BEHAVIOR_EVENTS), output or new_folder(spark, "hot-items")
+    return replace_dates(reports.hot_items(behavior), output, "window_end", behavior, reports.HOT_ITEM_WINDOWS.size)
 
 
 def hot_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.bursts import Arm
 from eventlens.plans.logins import live, reports
-from eventlens.scratch import new_folder
+from eventlens.plans.logins.corrections import PublishedAlerts
+from eventlens.scratch import materialize, new_folder
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, LOGIN_EVENTS, LOGIN_LINES
-from eventlens.sources.warehouse import decoded, location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.sources.warehouse import decoded, stored
+from eventlens.streaming.replay import replay
 
 
 def login_failure_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the login lines into alerts for two or more failures in two seconds with no success."""
-    job = replay(spark, "failure-bursts")
-    live.failure_bursts(job, location(data_dir, LOGIN_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("alerts")
+    return replay(spark, data_dir, live.failure_bursts, LOGIN_LINES).rows("alerts")
 
 
 def login_failure_repeat_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the login lines into alerts for repeated failures, however far apart, with no success."""
-    job = replay(spark, "repeat-alerts")
-    live.failure_bursts(job, location(data_dir, LOGIN_LINES), wait=LOSSLESS_WAIT, arm=Arm.REPEAT)
-    return job.rows("alerts")
+    return replay(spark, data_dir, live.failure_bursts, LOGIN_LINES, arm=Arm.REPEAT).rows("alerts")
 
 
 def login_failure_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the login lines into alerts for two successive failures under two seconds apart."""
-    job = replay(spark, "failure-pairs")
-    live.failure_pairs(job, location(data_dir, LOGIN_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("alerts")
+    return replay(spark, data_dir, live.failure_pairs, LOGIN_LINES).rows("alerts")
 
 
 def login_failure_pairs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +34,17 @@ def login_failure_pairs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_failure_bursts_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find every burst of failed logins in the history, into a table divided by date."""
-    bursts = reports.failure_bursts(stored(spark, data_dir, LOGIN_EVENTS))
-    return replace_dates(bursts, output or new_folder(spark, "failure-bursts"), "first_ts")
+    logins, output = stored(spark, data_dir, LOGIN_EVENTS), output or new_folder(spark, "failure-bursts")
+    return replace_dates(reports.failure_bursts(logins), output, "first_ts", logins)
+
+
+def login_alert_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the alerts of the login lines that came in time, correct them by the late ones, and list the changes."""
+    logins = materialize(decoded(spark, data_dir, LOGIN_LINES).drop("ip"))
+    published = PublishedAlerts(spark, output or new_folder(spark, "login-alerts"))
+    published.publish(logins)
+    published.correct(logins)
+    return published.corrections()
 
 
 def login_failure_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

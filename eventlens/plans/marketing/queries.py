@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.marketing import live, reports
 from eventlens.sources.feeds import MARKETING_EVENTS
-from eventlens.sources.warehouse import location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.sources.warehouse import stored
+from eventlens.streaming.replay import replay
 
 
 def channel_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the promotion events, less uninstalls, into hourly counts per channel every ten seconds."""
-    job = replay(spark, "channel-counts")
-    live.channel_counts(job, location(data_dir, MARKETING_EVENTS), wait=LOSSLESS_WAIT)
-    return job.rows("counts")
+    return replay(spark, data_dir, live.channel_counts, MARKETING_EVENTS).rows("counts")
 
 
 def channel_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,27 +7,24 @@ from eventlens.scratch import new_folder
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources.feeds import ORDER_EVENTS, ORDER_LINES
 from eventlens.sources.warehouse import location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.streaming.replay import replay, run_once
 
 
 def order_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines into orders paid within 15 minutes and orders that timed out."""
-    job = replay(spark, "order-timeouts")
-    live.order_timeouts(job, location(data_dir, ORDER_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("paid", "timed_out")
+    return replay(spark, data_dir, live.order_timeouts, ORDER_LINES).rows("paid", "timed_out")
 
 
 def order_state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored order events into a table of each order's current state."""
-    job = replay(spark, "order-states", drain=False)
-    live.order_states(job, location(data_dir, ORDER_EVENTS))
+    job = run_once(spark, live.order_states, location(data_dir, ORDER_EVENTS), drain=False)
     return job.table("orders").current(["order_id"])
 
 
 def order_timeout_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decide for every stored create whether it was paid in 15 minutes, into a table divided by date."""
-    outcomes = reports.payment_status(stored(spark, data_dir, ORDER_EVENTS))
-    return replace_dates(outcomes, output or new_folder(spark, "order-timeouts"), "create_ts")
+    log = stored(spark, data_dir, ORDER_EVENTS)
+    return replace_dates(reports.payment_status(log), output or new_folder(spark, "order-timeouts"), "create_ts", log)
 
 
 def order_timeout_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,18 @@ from eventlens.plans.payments import live, reports
 from eventlens.plans.payments.ledger import write_ledger
 from eventlens.scratch import new_folder
 from eventlens.sources.feeds import ORDER_EVENTS, ORDER_LINES, RECEIPT_LINES, RECEIPTS
-from eventlens.sources.warehouse import decoded, location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.sources.warehouse import decoded, stored
+from eventlens.streaming.replay import replay
 
 
 def payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order and receipt lines into one-to-one matches and the records left over."""
-    job = replay(spark, "reconciliation")
-    live.reconciliation(job, location(data_dir, ORDER_LINES), location(data_dir, RECEIPT_LINES), wait=LOSSLESS_WAIT)
-    return job.rows(*reports.STATUSES)
+    return replay(spark, data_dir, live.reconciliation, ORDER_LINES, RECEIPT_LINES).rows(*reports.STATUSES)
 
 
 def payment_interval_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order and receipt lines into all pairs of one transaction within 30 seconds."""
-    job = replay(spark, "interval-match", drain=False)
-    live.interval_match(job, location(data_dir, ORDER_LINES), location(data_dir, RECEIPT_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("pairs")
+    return replay(spark, data_dir, live.interval_match, ORDER_LINES, RECEIPT_LINES, drain=False).rows("pairs")
 
 
 def payment_interval_match_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from eventlens.plans.behavior import BUY, CART, VIEW, VISIT_GAP, did
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import BEHAVIOR_EVENTS
 from eventlens.sources.locations import Source
-from eventlens.streaming.event_time import run_in_time_order, ticking, watermarked
+from eventlens.streaming.event_time import clock_time, run_in_time_order, ticking, watermarked
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -41,7 +41,7 @@ def sessions(job: Job, source: Source, *, wait: timedelta = ZERO, gap: timedelta
     """Append a summary of each visit to ``sessions`` once its user has paused for more than ``gap``."""
     # Spark drops sessions that end before the epoch, so they are cut on a clock that starts in year one.
     # The extra millisecond keeps a session open for a row that comes exactly ``gap`` after the last.
-    events = job.read(source, BEHAVIOR_EVENTS).withColumn("clock", shift("ts", _YEAR_ONE_TO_EPOCH))
+    events = job.read(source, BEHAVIOR_EVENTS).withColumn("clock", clock_time("ts", ahead=_YEAR_ONE_TO_EPOCH))
     active = watermarked(job, events, wait + MILLISECOND, keep=F.col("user_id").isNotNull(), column="clock")
     visits = active.groupBy("user_id", F.session_window("clock", interval(gap))).agg(
         F.min("ts").alias("first_ts"),

@@ -9,22 +9,18 @@ from eventlens.plans.holdout import DEFAULT_CUTOFF, record_quality
 from eventlens.plans.shoppers import live, propensity, reports, segments
 from eventlens.scratch import materialize, new_folder
 from eventlens.sources.feeds import BEHAVIOR_EVENTS
-from eventlens.sources.warehouse import location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.sources.warehouse import stored
+from eventlens.streaming.replay import replay
 
 
 def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored behaviour into the cart items that were not bought within 15 minutes."""
-    job = replay(spark, "cart-abandonment")
-    live.cart_abandonment(job, location(data_dir, BEHAVIOR_EVENTS), wait=LOSSLESS_WAIT)
-    return job.rows("abandoned")
+    return replay(spark, data_dir, live.cart_abandonment, BEHAVIOR_EVENTS).rows("abandoned")
 
 
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored behaviour into one summary per visit."""
-    job = replay(spark, "sessions")
-    live.sessions(job, location(data_dir, BEHAVIOR_EVENTS), wait=LOSSLESS_WAIT)
-    return job.rows("sessions")
+    return replay(spark, data_dir, live.sessions, BEHAVIOR_EVENTS).rows("sessions")
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +34,17 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_propensity(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    labelled_days: int = propensity.LABELLED_DAYS,
 ) -> DataFrame:
     """Predict who buys in the 24 hours from the cutoff, and save the model with its held-out quality."""
     model_dir = model_dir or new_folder(spark, "propensity")
     behavior = stored(spark, data_dir, BEHAVIOR_EVENTS)
     activity = propensity.daily_activity(behavior, cutoff)
-    propensity.fit(activity, model_dir)
+    propensity.fit(activity, model_dir, labelled_days)
     scores = materialize(propensity.score(activity, model_dir))
     record_quality(propensity.quality(scores, behavior, cutoff), model_dir)
     return scores

@@ -1,59 +1,66 @@
 """A stored table of hourly traffic into which deliveries of new or late events are merged."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.files import SharedPath
+from eventlens.functions.times import HOUR, floor_time
 from eventlens.operators.combine import lookup
-from eventlens.plans.traffic.reports import hourly_visitors, traffic_totals
-from eventlens.sinks.batches import publish_once
+from eventlens.plans.behavior import views
+from eventlens.plans.traffic.reports import traffic_totals
+from eventlens.scratch import materialize
+from eventlens.sinks.editions import editions, publish_edition
 
-_VISITORS = "window_start timestamp, user_id bigint, pv bigint"
+_VIEWS = "window_start timestamp, user_id bigint, record bigint"
 _HOURS = "window_start timestamp, pv bigint, uv bigint"
 
 
 class HourlyTraffic:
     """Page views and exact unique visitors per hour. One merge may run at a time.
 
-    Unique visitors do not add up, so each delivery stores who visited in which hour beside the new totals
-    of the hours that it touches. Both appear together in one rename, and nothing older is rewritten: a
+    Unique visitors do not add up, so each merge stores the hour, the user and a hash of its page views beside the
+    new totals of the hours that it touches. Both appear together in one rename, and nothing older is rewritten: a
     merge that stops half-way leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = SharedPath(spark, path)
+        self._path = path
+
+    def merge(self, behavior: DataFrame, feed: str) -> bool:
+        """Add the page views of a delivery that the table does not hold yet. Says whether there were any.
 
-    def merge(self, behavior: DataFrame, delivery: str) -> bool:
-        """Add the page views of a delivery. Does nothing, and returns False, if its name was merged before."""
-        if not re.fullmatch(r"[\w.-]+", delivery):
-            raise ValueError(f"a delivery is named with letters, digits, '_', '.' and '-', not {delivery!r}")
+        A view is known by its ``feed``, its ``seq`` and its content. So a delivery may come twice, under any name,
+        or again with more lines.
+        """
+        record = F.xxhash64(F.lit(feed), "seq", "ts", "user_id", "item_id").alias("record")
+        delivered = materialize(views(behavior).select(floor_time("ts", HOUR).alias("window_start"), "user_id", record))
+        earlier = self._views_in_hours_of(delivered)
+        new = delivered.join(earlier, ["window_start", "record"], "left_anti").select(*delivered.columns)
+        if new.isEmpty():
+            return False
 
-        def write(draft: SharedPath) -> None:
-            hourly_visitors(behavior).sortWithinPartitions("window_start").write.parquet(str(draft / "visitors"))
-            new = self._spark.read.schema(_VISITORS).parquet(str(draft / "visitors"))
-            totals = self._with_earlier_visitors(new).groupBy("window_start").agg(*traffic_totals())
-            totals.write.parquet(str(draft / "hours"))
+        def write(edition: str) -> None:
+            new.sortWithinPartitions("window_start").write.parquet(f"{edition}/views")
+            added = self._spark.read.schema(_VIEWS).parquet(f"{edition}/views")
+            together = added.unionByName(self._views_in_hours_of(added)).withColumn("pv", F.lit(1))
+            together.groupBy("window_start").agg(*traffic_totals()).write.parquet(f"{edition}/hours")
 
-        return publish_once(self._path, f"delivery-{delivery}", write)
+        publish_edition(self._spark, self._path, write)
+        return True
 
     def read(self) -> DataFrame:
         """``window_start, pv, uv``. Both counts only grow, so an hour's greatest are its latest."""
         return self._all("hours", _HOURS).groupBy("window_start").agg(F.max("pv").alias("pv"), F.max("uv").alias("uv"))
 
-    def _with_earlier_visitors(self, new: DataFrame) -> DataFrame:
-        if not self._deliveries():
-            return new
+    def _views_in_hours_of(self, new: DataFrame) -> DataFrame:
+        if not editions(self._spark, self._path):
+            return new.limit(0)
         hour = F.unix_seconds("window_start")
         first, last = (F.timestamp_seconds(F.lit(bound)) for bound in new.agg(F.min(hour), F.max(hour)).first())
         # The range lets the scan skip row groups of other hours; the join then picks the exact ones.
-        earlier = self._all("visitors", _VISITORS).where(F.col("window_start").between(first, last))
-        return new.unionByName(lookup(earlier, new.select("window_start").distinct(), ["window_start"], "left_semi"))
-
-    def _deliveries(self) -> list[str]:
-        return [name for name in self._path.names() if name.startswith("delivery-")]
+        earlier = self._all("views", _VIEWS).where(F.col("window_start").between(first, last))
+        return lookup(earlier, new.select("window_start").distinct(), ["window_start"], "left_semi")
 
     def _all(self, part: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{name}/{part}" for name in self._deliveries()))
+        folders = (f"{edition}/{part}" for edition in editions(self._spark, self._path))
+        return self._spark.read.schema(schema).parquet(*folders)

@@ -15,7 +15,7 @@ from eventlens.scratch import materialize
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from eventlens.sources.locations import Source
 from eventlens.streaming.arrival import Arrivals, run_by_arrival
-from eventlens.streaming.event_time import not_before_epoch, run_on_closed_windows, touched_windows, watermarked
+from eventlens.streaming.event_time import clock_time, run_on_closed_windows, touched_windows, watermarked
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
@@ -84,15 +84,26 @@ def running_visitors(
         events.select("ts", F.inline(F.array(of_slot, of_minute)))
         .groupBy(F.window("ts", interval(HOUR)), "is_slot", "id")
         .agg(F.min(minute).alias("minute_start"))
+        .select(F.col("window.end").alias("window_end"), "is_slot", "id", "minute_start")
     )
+    key = ["window_end", "is_slot", "id"]
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("window_end", "minute_start", (sign * F.col("is_slot").cast("long")).alias("new_slots"))
 
     def upsert(batch: MicroBatch) -> None:
-        seen = touched_windows(batch, ["is_slot", "id"], minute_start=F.min)
-        minutes = seen.groupBy(F.col("window.end").alias("window_end"), "minute_start").agg(
-            F.count_if("is_slot").alias("new_slots")
-        )
+        changes = counted(batch.rows, 1)
+        if (earlier := batch.recall("first_seen", batch.rows.select(*key))) is not None:
+            changes = changes.union(counted(earlier, -1))
+        minutes = batch.with_carried("minutes", changes).groupBy("window_end", "minute_start")
+        minutes = materialize(minutes.agg(F.sum("new_slots").alias("new_slots")))
+
+        touched = minutes.join(batch.rows.select("window_end").distinct(), "window_end", "left_semi")
         so_far = F.sum("new_slots").over(Window.partitionBy("window_end").orderBy("minute_start"))
-        batch.emit("visitors", minutes.select("window_end", "minute_start", so_far.alias("uv")), key=["minute_start"])
+        batch.emit("visitors", touched.select("window_end", "minute_start", so_far.alias("uv")), key=["minute_start"])
+        is_open = F.col("window_end") > batch.watermark
+        batch.carry("minutes", minutes.where(is_open))
+        batch.revise("first_seen", batch.rows, key, keep=is_open)
 
     job.run(first_seen, upsert, mode="update")
 
@@ -102,7 +113,7 @@ def estimated_visitors(job: Job, source: Source, *, wait: timedelta = ZERO, size
 
     A window's state is one counter and one sketch of fixed size.
     """
-    events = job.read(source, BEHAVIOR_EVENTS).withColumn("clock", not_before_epoch("ts"))
+    events = job.read(source, BEHAVIOR_EVENTS).withColumn("clock", clock_time("ts"))
     viewed = watermarked(job, events, wait, keep=did(VIEW) & F.col("user_id").isNotNull(), column="clock")
     hours = viewed.groupBy(F.window("clock", interval(size)), floor_time("ts", size).alias("window_start")).agg(
         F.count("*").alias("pv"), F.hll_sketch_estimate(visitor_sketch()).alias("uv_estimate")
@@ -131,5 +142,5 @@ def page_views_on_time(job: Job, source: Source, *, size: timedelta = HOUR) -> N
         batch.emit("on_time", counts.where(is_over))
         batch.carry("open_window", counts.where(~is_over))
 
-    viewed = job.read(source, BEHAVIOR_LINES).where(did(VIEW)).select("seq", "user_id", "item_id", "ts")
+    viewed = job.read(source, BEHAVIOR_LINES, positions=True).where(did(VIEW)).drop("category_id", "behavior")
     run_by_arrival(job, viewed, publish)

@@ -1,6 +1,6 @@
 """Traffic counts, run on a data folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,66 +8,57 @@ from eventlens.plans.holdout import DEFAULT_CUTOFF, record_quality
 from eventlens.plans.traffic import forecast, live, reports, summaries
 from eventlens.plans.traffic.hourly_table import HourlyTraffic
 from eventlens.scratch import new_folder
+from eventlens.sinks.editions import publish_edition
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from eventlens.sources.warehouse import decoded, location, stored
-from eventlens.streaming.replay import LOSSLESS_WAIT, replay
+from eventlens.streaming.replay import replay, run_once
 
 
 def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into page views per hour."""
-    job = replay(spark, "page-views")
-    live.page_views(job, location(data_dir, BEHAVIOR_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("page_views")
+    return replay(spark, data_dir, live.page_views, BEHAVIOR_LINES).rows("page_views")
 
 
 def page_views_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into the page views of the last ten minutes, every five seconds."""
-    job = replay(spark, "sliding-page-views")
-    live.sliding_page_views(job, location(data_dir, BEHAVIOR_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("page_views")
+    return replay(spark, data_dir, live.sliding_page_views, BEHAVIOR_LINES).rows("page_views")
 
 
 def unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into exact unique visitors per hour."""
-    job = replay(spark, "unique-visitors")
-    live.unique_visitors(job, location(data_dir, BEHAVIOR_LINES), wait=LOSSLESS_WAIT)
-    return job.rows("visitors")
+    return replay(spark, data_dir, live.unique_visitors, BEHAVIOR_LINES).rows("visitors")
 
 
 def unique_visitors_bitmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into hourly visitor counts from a bitmap of fixed size."""
-    job = replay(spark, "bitmap-visitors", drain=False)
-    live.unique_visitors_bitmap(job, location(data_dir, BEHAVIOR_LINES), wait=LOSSLESS_WAIT)
+    job = replay(spark, data_dir, live.unique_visitors_bitmap, BEHAVIOR_LINES, drain=False)
     return job.table("visitors").current(["window_end"])
 
 
 def unique_visitors_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into each hour's bitmap count as it grows minute by minute."""
-    job = replay(spark, "running-visitors", drain=False)
-    live.running_visitors(job, location(data_dir, BEHAVIOR_LINES), wait=LOSSLESS_WAIT)
+    job = replay(spark, data_dir, live.running_visitors, BEHAVIOR_LINES, drain=False)
     return job.table("visitors").current(["minute_start"])
 
 
 def unique_visitors_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored behaviour into hourly visitor estimates that take fixed memory."""
-    job = replay(spark, "estimated-visitors", drain=False)
-    live.estimated_visitors(job, location(data_dir, BEHAVIOR_EVENTS), wait=LOSSLESS_WAIT)
+    job = replay(spark, data_dir, live.estimated_visitors, BEHAVIOR_EVENTS, drain=False)
     return job.table("visitors").current(["window_start"])
 
 
 def page_views_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour lines into each hour's views as published on time, and those that came later."""
-    job = replay(spark, "on-time-views")
-    live.page_views_on_time(job, location(data_dir, BEHAVIOR_LINES))
+    job = run_once(spark, live.page_views_on_time, location(data_dir, BEHAVIOR_LINES))
     return reports.on_time_and_late(job.rows("on_time"), job.rows("late_views"))
 
 
 def hourly_traffic_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the hourly traffic table from the history, then merge the new behaviour lines into it."""
     table = HourlyTraffic(spark, output or new_folder(spark, "hourly-traffic"))
-    table.merge(stored(spark, data_dir, BEHAVIOR_EVENTS), delivery=BEHAVIOR_EVENTS.name)
-    table.merge(decoded(spark, data_dir, BEHAVIOR_LINES), delivery=BEHAVIOR_LINES.name)
+    table.merge(stored(spark, data_dir, BEHAVIOR_EVENTS), BEHAVIOR_EVENTS.name)
+    table.merge(decoded(spark, data_dir, BEHAVIOR_LINES), BEHAVIOR_LINES.name)
     return table.read()
 
 
@@ -93,23 +84,27 @@ def bitmap_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_reach_summaries(spark: SparkSession, data_dir: str, sketch_table: str | None = None) -> DataFrame:
     """Store a visitor sketch per category and hour, and estimate daily and three-day reach from those."""
-    sketches = summaries.category_sketches(stored(spark, data_dir, BEHAVIOR_EVENTS))
-    path = sketch_table or new_folder(spark, "category-sketches")
-    return summaries.category_reach(replace_dates(sketches, path, "window_start"))
+    behavior, path = stored(spark, data_dir, BEHAVIOR_EVENTS), sketch_table or new_folder(spark, "category-sketches")
+    sketches = replace_dates(summaries.category_sketches(behavior), path, "window_start", behavior)
+    return summaries.category_reach(sketches)
 
 
 def new_visitors_filter(spark: SparkSession, data_dir: str, filter_table: str | None = None) -> DataFrame:
     """Store a Bloom filter of the users in the history, and pick the first-time visitors from the lines."""
-    path = filter_table or new_folder(spark, "known-users")
-    summaries.known_users(stored(spark, data_dir, BEHAVIOR_EVENTS)).write.parquet(path)
+    known = summaries.known_users(stored(spark, data_dir, BEHAVIOR_EVENTS))
+    path = publish_edition(spark, filter_table or new_folder(spark, "known-users"), known.write.parquet)
     return summaries.new_visitors(decoded(spark, data_dir, BEHAVIOR_LINES), spark.read.parquet(path))
 
 
 def category_traffic_forecast(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    half_life: timedelta = forecast.HALF_LIFE,
 ) -> DataFrame:
     """Forecast each category's views for the 24 hours from the cutoff, and record the held-out error."""
     hourly = forecast.hourly_views(stored(spark, data_dir, BEHAVIOR_EVENTS), cutoff)
-    predicted = forecast.next_day(hourly, cutoff)
+    predicted = forecast.next_day(hourly, cutoff, half_life)
     record_quality(forecast.quality(predicted, hourly), model_dir or new_folder(spark, "forecast"))
     return predicted.drop("hour")

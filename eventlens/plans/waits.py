@@ -1,8 +1,19 @@
 """How long the streaming jobs wait by default for rows that arrive out of order. Other feeds: not at all."""
 
 from eventlens.functions.times import SECOND
+from eventlens.sources import feeds
 
 HOT_ITEMS_WAIT = SECOND
 ACCESS_LOG_WAIT = SECOND
 LOGIN_WAIT = 6 * SECOND
 ORDER_WAIT = 5 * SECOND
+
+WAIT_BY_TABLE = {
+    feeds.BEHAVIOR_LINES.name: HOT_ITEMS_WAIT,
+    feeds.BEHAVIOR_EVENTS.name: HOT_ITEMS_WAIT,
+    feeds.ACCESS_LINES.name: ACCESS_LOG_WAIT,
+    feeds.LOGIN_LINES.name: LOGIN_WAIT,
+    feeds.LOGIN_EVENTS.name: LOGIN_WAIT,
+    feeds.ORDER_LINES.name: ORDER_WAIT,
+    feeds.ORDER_EVENTS.name: ORDER_WAIT,
+}

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import MINUTE, seconds_between, shift
@@ -44,12 +44,11 @@ def hot_urls(
 
     def rank(batch: MicroBatch, arrived: Arrivals) -> None:
         counted = clip(windows.with_span(arrived.rows), first=first_open(F.col("clock")))
-        new_spans = materialize(counted.groupBy("url", "first", "last").agg(F.count("*").alias("cnt")))
-        spans = batch.with_carried("open_spans", new_spans)
+        new_spans, earliest = counted.groupBy("url", "first", "last").agg(F.count("*").alias("cnt")), Observation()
+        spans = batch.with_carried("open_spans", materialize(new_spans.observe(earliest, F.min("first").alias("n"))))
         batch.carry("open_spans", clip(spans, first=first_open(arrived.after)))
 
-        first_touched = F.lit(new_spans.agg(F.min("first")).first()[0])
-        first_changed = F.least(first_touched, first_unpublished(arrived.before))
+        first_changed = F.least(F.lit(earliest.get["n"]), first_unpublished(arrived.before))
         due = clip(spans, first_changed, first_unpublished(arrived.after) - 1)
         batch.emit("ranking", windows.ranking(due, "url", n), key=RANKING_KEY)
 
@@ -82,4 +81,4 @@ def late_requests(
 
 
 def _requests(job: Job, source: Source) -> DataFrame:
-    return job.read(source, ACCESS_LINES).select("seq", "url", "ts")
+    return job.read(source, ACCESS_LINES, positions=True).drop("ip", "method")

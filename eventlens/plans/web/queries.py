@@ -7,27 +7,24 @@ from eventlens.scratch import new_folder
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources.feeds import ACCESS_LINES
 from eventlens.sources.warehouse import decoded, location
-from eventlens.streaming.replay import replay
+from eventlens.streaming.replay import run_once
 
 
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the access log into the top five URLs of ten minutes, revised for lines up to a minute late."""
-    job = replay(spark, "hot-urls")
-    live.hot_urls(job, location(data_dir, ACCESS_LINES))
+    job = run_once(spark, live.hot_urls, location(data_dir, ACCESS_LINES))
     return job.table("ranking").current(live.RANKING_KEY)
 
 
 def late_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the access log into a table of the lines that came too late for the URL ranking."""
-    job = replay(spark, "late-requests", drain=False)
-    live.late_requests(job, location(data_dir, ACCESS_LINES))
-    return job.rows("late_requests")
+    return run_once(spark, live.late_requests, location(data_dir, ACCESS_LINES), drain=False).rows("late_requests")
 
 
 def hot_urls_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the five-second URL ranking with every line, however late, into a table divided by date."""
-    ranking = reports.hot_urls(decoded(spark, data_dir, ACCESS_LINES))
-    return replace_dates(ranking, output or new_folder(spark, "hot-urls"), "window_end")
+    requests, output = decoded(spark, data_dir, ACCESS_LINES), output or new_folder(spark, "hot-urls")
+    return replace_dates(reports.hot_urls(requests), output, "window_end", requests, reports.HOT_URL_WINDOWS.size)
 
 
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:

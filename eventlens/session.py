@@ -1,16 +1,11 @@
 """Spark settings that the jobs count on."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from eventlens.files import SharedPath
-
-# A row of streaming state takes some 25 times its size in Parquet, and gets a quarter of the heap at most.
-_HEAP_PER_STORED_BYTE = 100
-
 _MANY_SMALL_PLANS = {
     # A micro-batch runs the same few plans again and again. These keep their compiled code and Python
     # workers from one to the next, and skip recording a Python call site for every column expression.
@@ -27,22 +22,12 @@ _TABLES = {
 _STREAMING = {
     # Merge a busy user's rows into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_LOCAL_FILES = {
-    # Without Hadoop's native library, the default manager starts several processes for every rename.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that must be made at start-up. Any other session works too, a little slower."""
@@ -53,27 +38,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.conf.get("spark.master", "")) is not None
 
 
-def fits_in_memory(spark: SparkSession, paths: Iterable[str]) -> bool:
-    """Whether Spark is one process whose heap holds every row of these Parquet files with room to spare."""
-    if not is_single_machine(spark) or spark.sparkContext.master.startswith("local-cluster"):
-        return False
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return sum(SharedPath(spark, path).size() for path in paths) * _HEAP_PER_STORED_BYTE < heap
-
-
 def table_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for tables written inside the block."""
     return defaults(spark, _TABLES)
 
 
-def streaming_defaults(spark: SparkSession, checkpoint: str, small_state: bool) -> AbstractContextManager[None]:
-    """Settings for streaming queries started inside the block. Unless it is small, state goes to RocksDB."""
-    settings = _TABLES | _STREAMING | ({} if small_state else _STATE_ON_DISK)
-    if is_single_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if SharedPath(spark, checkpoint).is_local():
-        settings |= _LOCAL_FILES
-    return defaults(spark, settings)
+def streaming_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for streaming queries started inside the block. Their state is kept in RocksDB."""
+    return defaults(spark, _TABLES | _STREAMING)
 
 
 @contextmanager

@@ -1,9 +1,10 @@
 """Tables that grow by one folder per batch, each added at most once and all at once."""
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +14,10 @@ from eventlens.session import table_defaults
 
 BATCHES_PER_SNAPSHOT = 100
 
-_PREFIX = "batch="
+RETIRED = "_retired"
+"""Where a table keeps the files of earlier runs that it no longer needs. Readers skip it; its owner may empty it."""
+
+_BATCH = "batch="
 _SNAPSHOT = "_snapshot-"
 
 
@@ -36,6 +40,12 @@ def publish_once(parent: SharedPath, name: str, write: Callable[[SharedPath], No
     return True
 
 
+def latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, its row with the greatest ``batch``."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
 class BatchTable:
     """A Parquet table partitioned by ``batch``. Adding a batch that is already there does nothing.
 
@@ -46,15 +56,20 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = SharedPath(spark, path)
+        self._own: set[str] = set()
 
     def add(self, batch_id: int, df: DataFrame) -> bool:
-        return publish_once(self.path, f"{_PREFIX}{batch_id}", lambda draft: df.write.parquet(str(draft)))
+        return self._publish(f"{_BATCH}{batch_id}", lambda draft: df.write.parquet(str(draft)))
+
+    def add_text(self, batch_id: int, text: str) -> bool:
+        """Add a small file in place of a folder of rows."""
+        return self._publish(f"{_BATCH}{batch_id}", lambda draft: draft.write_text(text))
 
     def batch_ids(self) -> list[int]:
-        return self._numbers(_PREFIX)
+        return _numbers(self.path.names(), _BATCH)
 
     def folder(self, batch_id: int | str) -> SharedPath:
-        return self.path / f"{_PREFIX}{batch_id}"
+        return self.path / f"{_BATCH}{batch_id}"
 
     def batch(self, batch_id: int, schema: StructType | None = None) -> DataFrame:
         return self._spark.read.load(str(self.folder(batch_id)), "parquet", schema)
@@ -63,30 +78,56 @@ class BatchTable:
         """The rows of all batches."""
         return self._spark.read.parquet(str(self.path)).drop("batch")
 
-    def current(self, key: Sequence[str]) -> DataFrame:
-        """For each key, its row from the latest batch that has one."""
-        return self._latest(key, self.batch_ids()).drop("batch")
-
-    def snapshot(self, key: Sequence[str], every: int = BATCHES_PER_SNAPSHOT) -> None:
-        """Store the current rows if ``every`` batches have come since last time, so that reading stays cheap."""
-        batch_ids = self.batch_ids()
-        if len(self._since_snapshot(batch_ids)[1]) >= every:
-            current = self._latest(key, batch_ids)
-            publish_once(self.path, f"{_SNAPSHOT}{batch_ids[-1]}", lambda draft: current.write.parquet(f"{draft}/rows"))
-
-    def _latest(self, key: Sequence[str], batch_ids: list[int]) -> DataFrame:
-        snapshot, later = self._since_snapshot(batch_ids)
+    def changes(self, before: float = math.inf) -> DataFrame | None:
+        """The rows, each with its ``batch``, from which the table's state before a batch follows; if there are any."""
+        snapshot, later = self._since_snapshot(before)
         parts = [] if snapshot is None else [self._spark.read.parquet(f"{self.path}/{_SNAPSHOT}{snapshot}/rows")]
-        if later or not parts:
-            folders = (str(self.folder(batch_id)) for batch_id in later)
+        if later:
+            folders = (f"{self.path}/{_BATCH}{batch_id}" for batch_id in later)
             parts.append(self._spark.read.option("basePath", str(self.path)).parquet(*folders))
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
-        return union_all(parts).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return union_all(parts) if parts else None
 
-    def _since_snapshot(self, batch_ids: list[int]) -> tuple[int | None, list[int]]:
+    def current(self, key: Sequence[str]) -> DataFrame:
+        """For each key, its row from the latest batch that has one."""
+        if (changes := self.changes()) is None:
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
+        return latest(changes, key).drop("batch")
+
+    def snapshot(self, key: Sequence[str], every: int = BATCHES_PER_SNAPSHOT, keep: Column | str = "true") -> None:
+        """Store the current rows that meet ``keep``, if ``every`` batches have come since last time.
+
+        What the snapshot before it stands for is then retired. So the table stays at some ``2 * every`` folders
+        however long a job runs, and a reader has the time of ``every`` batches to finish.
+        """
+        previous, later = self._since_snapshot()
+        if len(later) < every:
+            return
+        current = latest(self.changes(), key).where(keep)
+        self._publish(f"{_SNAPSHOT}{later[-1]}", lambda draft: current.write.parquet(f"{draft}/rows"))
+        if previous is not None:
+            self.retire(before=previous)
+
+    def retire(self, before: int) -> None:
+        """Take older batches and snapshots out of the table. Only those that this object wrote are removed."""
+        names = self.path.names()
+        for name in (f"{kind}{n}" for kind in (_BATCH, _SNAPSHOT) for n in _numbers(names, kind) if n < before):
+            if name in self._own:
+                self._own.remove(name)
+                (self.path / name).remove()
+            else:
+                (self.path / name).rename(self.path / RETIRED / name)
+
+    def _publish(self, name: str, write: Callable[[SharedPath], None]) -> bool:
+        if created := publish_once(self.path, name, write):
+            self._own.add(name)
+        return created
+
+    def _since_snapshot(self, before: float = math.inf) -> tuple[int | None, list[int]]:
         """The last batch that has a snapshot, if any, and the batches after it."""
-        snapshot = max(self._numbers(_SNAPSHOT), default=None)
-        return snapshot, [batch_id for batch_id in batch_ids if snapshot is None or batch_id > snapshot]
+        names = self.path.names()
+        snapshot = max((n for n in _numbers(names, _SNAPSHOT) if n < before), default=None)
+        return snapshot, [n for n in _numbers(names, _BATCH) if n < before and (snapshot is None or n > snapshot)]
+
 
-    def _numbers(self, prefix: str) -> list[int]:
-        return sorted(int(name.removeprefix(prefix)) for name in self.path.names() if name.startswith(prefix))
+def _numbers(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))

@@ -1,23 +1,152 @@
-"""Tables written by batch jobs. A rerun replaces the partitions that it writes and leaves the rest."""
+"""Plain partitioned Parquet tables in which a rerun replaces what it covers and leaves the rest."""
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import cache
+from urllib.parse import unquote
 
-from eventlens.functions.times import utc_date
-from eventlens.session import table_defaults
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from eventlens.files import SharedPath
+from eventlens.functions.times import ZERO, shift, utc_date
+from eventlens.sinks.batches import RETIRED, publish_once
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``df`` over the partitions that it has rows for, and return the whole table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with table_defaults(df.sparkSession):
-        writer.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+Move = tuple[str, str]
 
+_MOVES = "moves.json"
 
-def replace_dates(df: DataFrame, path: str, time_column: str) -> DataFrame:
+
+class Exchange:
+    """A change to a table's files that survives a stop. Only one of each ``name`` may run at a time.
+
+    New files are written to a hidden folder of the table, with the list of renames that puts them in place. A run
+    that stops before that list exists has changed nothing, and one that stops later is finished by the next.
+    Files that leave the table are never deleted; they end up in its folder ``_retired``.
+    """
+
+    def __init__(self, table: SharedPath, name: str):
+        self._table = table
+        self._name = f"_{name}"
+
+    def bring_in(self, staged: str, target: str | None = None) -> Move:
+        return f"{self._name}/new/{staged}", target or staged
+
+    def take_out(self, present: str) -> Move:
+        return present, f"{self._name}/old/{present}"
+
+    def run(self, stage: Callable[[SharedPath], list[Move]]) -> bool:
+        """Let ``stage`` write to the folder that it is given, and make the moves that it returns.
+
+        If this exchange was staged before and not closed, only its remaining moves are made and the answer is False.
+        """
+
+        def write(draft: SharedPath) -> None:
+            (draft / _MOVES).write_text(json.dumps(stage(draft / "new")))
+
+        is_new = publish_once(self._table, self._name, write)
+        self._move()
+        return is_new
+
+    def close(self) -> None:
+        """Finish the exchange if there is one, and free its name."""
+        if self.folder.exists():
+            self._move()
+            self.folder.rename(self._table / RETIRED / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+
+    @property
+    def folder(self) -> SharedPath:
+        return self._table / self._name
+
+    def _move(self) -> None:
+        for names in json.loads((self.folder / _MOVES).read_text()):
+            source, target = (self._table / name for name in names)
+            if not target.exists() and source.exists():
+                source.rename(target)
+
+
+class PartitionedTable:
+    """A table with a folder for each combination of values of the columns ``partition_by``."""
+
+    def __init__(self, spark: SparkSession, path: str, *partition_by: str):
+        self._path = SharedPath(spark, path)
+        self._partition_by = partition_by
+        self._replacement = Exchange(self._path, "replacement")
+        self._own_batch: Exchange | None = None
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        return self._path.spark.read.schema(schema).parquet(str(self._path))
+
+    def recover(self) -> None:
+        """Finish a ``replace`` that was stopped. A writer calls this before it relies on the table's rows."""
+        self._replacement.close()
+
+    def replace(self, df: DataFrame, covers: Callable[..., bool] = lambda *values: False) -> None:
+        """Put ``df`` in place of the partitions that it has rows for, and of those that it ``covers`` without any.
+
+        ``covers`` is asked with a partition's values as text.
+        """
+        exchange = self._replacement
+
+        def stage(folder: SharedPath) -> list[Move]:
+            df.write.partitionBy(*self._partition_by).parquet(str(folder))
+            new, old = set(self._partitions(folder)), set(self._partitions(self._path))
+            moves = []
+            for name in sorted(new | old):
+                if name in old and (name in new or covers(*_values(name))):
+                    moves.append(exchange.take_out(name))
+                if name in new:
+                    moves.append(exchange.bring_in(name))
+            return moves
+
+        self.recover()
+        exchange.run(stage)
+        exchange.close()
+
+    def append(self, batch_id: int, df: DataFrame) -> bool:
+        """Add a stream's next batch, unless an attempt just before did. Says whether this one computed it."""
+        exchange = Exchange(self._path, f"batch-{batch_id}")
+
+        def stage(folder: SharedPath) -> list[Move]:
+            df.write.partitionBy(*self._partition_by).parquet(str(folder))
+            return list(map(exchange.bring_in, folder.data_files()))
+
+        # The emptied folder proves that its batch is in the table, which matters until a later one comes.
+        if is_new := exchange.run(stage):
+            if self._own_batch is not None:
+                self._own_batch.folder.remove()
+            self._own_batch = exchange
+        return is_new
+
+    def _partitions(self, folder: SharedPath) -> list[str]:
+        found = [[]]
+        for column in self._partition_by:
+            inside = ((parts, name) for parts in found for name in (folder / "/".join(parts)).names())
+            found = [[*parts, name] for parts, name in inside if name.startswith(f"{column}=")]
+        return list(map("/".join, found))
+
+
+def replace_dates(df: DataFrame, path: str, time_column: str, events: DataFrame, reach: timedelta = ZERO) -> DataFrame:
     """Write ``df`` divided by the UTC date of ``time_column``, and return the whole table.
 
+    The result was computed from ``events``, so it also replaces the dates on which those have a ``ts`` and it has no
+    row. ``reach``, at most a day, says how long after an event a row of the result can be dated.
     Rebalancing merges small files and still spreads a large date over many tasks.
     """
+
+    @cache
+    def covered() -> set[str]:
+        dates = events.select(F.explode(F.array(utc_date("ts"), utc_date(shift("ts", reach)))).alias("date"))
+        return {date for (date,) in dates.distinct().select(F.col("date").cast("string")).collect()}
+
     dated = df.withColumn("event_date", utc_date(time_column)).hint("rebalance", "event_date")
-    return replace_partitions(dated, path, "event_date").select(*df.columns)
+    table = PartitionedTable(df.sparkSession, path, "event_date")
+    table.replace(dated, covers=lambda date: date in covered())
+    return table.read(dated.schema).select(*df.columns)
+
+
+def _values(partition: str) -> list[str]:
+    return [unquote(part.partition("=")[2]) for part in partition.split("/")]

@@ -5,7 +5,7 @@ record's position in its feed; it is unique there and breaks ties in the event t
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +33,14 @@ class Table:
 class Feed(Table, ABC):
     """Records that are checked and decoded before use. Works on batch and streaming DataFrames."""
 
-    def events(self, records: DataFrame, strict: bool = False) -> DataFrame:
-        """The valid records as typed rows. With ``strict``, an invalid record fails the query."""
+    def events(self, records: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+        """The valid records as typed rows, with their columns ``keep``. With ``strict``, an invalid one fails."""
         decoded, columns, reason = self._decode(records)
         if strict:
             record = F.to_json(F.struct(*records.columns))
             message = F.format_string(f"invalid record in {self.name} (%s): %s", reason, record)
             reason = F.when(reason.isNotNull(), F.raise_error(message)).cast("string")
-        checked = _computed_once(decoded, *columns, reason.alias("reason"))
+        checked = _computed_once(decoded, *keep, *columns, reason.alias("reason"))
         return checked.where(F.col("reason").isNull()).drop("reason")
 
     def rejects(self, records: DataFrame) -> DataFrame:
@@ -49,6 +49,11 @@ class Feed(Table, ABC):
         checked = _computed_once(decoded, *records.columns, reason.alias("reason"))
         return checked.where(F.col("reason").isNotNull())
 
+    def times(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` of every record, and its ``ts``, which is null if the record is invalid."""
+        decoded, _, reason = self._decode(records)
+        return decoded.select(*keep, F.when(reason.isNull(), F.col("ts")).alias("ts"))
+
     @abstractmethod
     def _decode(self, records: DataFrame) -> tuple[DataFrame, list[str], Column]:
         """The records with typed columns added, the columns of an event, and the reason to reject."""
@@ -128,7 +133,8 @@ ACCESS_LINES = LineFeed(
         Field("url", fault=MISSING_FIELD),
     ),
 )
-LINE_FEEDS = (BEHAVIOR_LINES, AD_CLICK_LINES, LOGIN_LINES, ORDER_LINES, RECEIPT_LINES, ACCESS_LINES)
+COMMA_FEEDS = (BEHAVIOR_LINES, AD_CLICK_LINES, LOGIN_LINES, ORDER_LINES, RECEIPT_LINES)
+LINE_FEEDS = (*COMMA_FEEDS, ACCESS_LINES)
 
 MARKETING_EVENTS = PromotionFeed(
     "marketing_events", "user_id string, behavior string, channel string, epoch_ms bigint"

@@ -1,4 +1,4 @@
-"""Where records come from: a folder of Parquet or text files, or a Kafka topic."""
+"""Where records come from: a folder of Parquet or text files, or a topic."""
 
 from dataclasses import dataclass, field
 from typing import ClassVar
@@ -12,7 +12,10 @@ from eventlens.operators.running import running, sum_before
 from eventlens.scratch import materialize
 from eventlens.sources.feeds import LINE_SCHEMA
 
-_MOST_TOPIC_PARTITIONS = 1 << 14
+PARTITION, OFFSET = POSITION = ("topic_partition", "topic_offset")
+TOPIC_SCHEMA = "partition int, offset bigint, value binary"
+
+_MOST_TOPIC_PARTITIONS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         _require_lines(schema)
-        return topic_lines(spark.read.format(self.connector).options(**self.consumer_options()).load())
+        return topic_lines(spark.read.format(self.connector).options(**self.consumer_options()).load()).drop(*POSITION)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         _require_lines(schema)
@@ -93,12 +96,31 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all"} | self.options
 
 
-Source = ParquetFolder | TextFolder | KafkaTopic
+@dataclass(frozen=True)
+class TopicFolder:
+    """A topic without a broker: Parquet files of ``TOPIC_SCHEMA``, in which each partition lands in offset order.
+
+    ``batch_limit`` is the most files per micro-batch.
+    """
+
+    path: str
+    batch_limit: int | None = None
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        _require_lines(schema)
+        return topic_lines(ParquetFolder(self.path).read(spark, TOPIC_SCHEMA)).drop(*POSITION)
+
+    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        _require_lines(schema)
+        return topic_lines(ParquetFolder(self.path, self.batch_limit).stream(spark, TOPIC_SCHEMA))
+
+
+Source = ParquetFolder | TextFolder | KafkaTopic | TopicFolder
 Topic = KafkaTopic | TextFolder
 
 
 def source_at(address: str) -> Source:
-    """The source for ``kafka://SERVERS/TOPIC``, ``text:FOLDER``, or the path of Parquet files.
+    """The source for ``kafka://SERVERS/TOPIC``, ``topic:FOLDER``, ``text:FOLDER``, or the path of Parquet files.
 
     The ending ``?limit=N`` sets its ``batch_limit``.
     """
@@ -109,15 +131,22 @@ def source_at(address: str) -> Source:
         if not (servers and topic):
             raise ValueError(f"expected kafka://SERVERS/TOPIC, not {address}")
         return KafkaTopic(servers, topic, batch_limit)
+    if address.startswith("topic:"):
+        return TopicFolder(address.removeprefix("topic:"), batch_limit)
     if address.startswith("text:"):
         return TextFolder(address.removeprefix("text:"), batch_limit)
     return ParquetFolder(address, batch_limit)
 
 
 def topic_lines(records: DataFrame) -> DataFrame:
-    """Kafka records as numbered lines: in offset order, interleaving the topic's partitions."""
+    """Kafka records as lines with their position. Their ``seq`` is unique, but an order only within a partition."""
     seq = F.col("offset") * _MOST_TOPIC_PARTITIONS + F.col("partition")
-    return records.select(seq.alias("seq"), F.col("value").cast("string").alias("line"))
+    return records.select(seq, F.col("value").cast("string"), "partition", "offset").toDF("seq", "line", *POSITION)
+
+
+def with_position(records: DataFrame) -> DataFrame:
+    """The records with their partition and offset. Those from files lie in one partition, at their ``seq``."""
+    return records if OFFSET in records.columns else records.withColumns({PARTITION: F.lit(0), OFFSET: F.col("seq")})
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:

@@ -1,44 +1,65 @@
 """Lateness judged row by row.
 
 Spark's watermark moves between micro-batches and drops late rows silently, so what it calls late depends
-on where batches happen to end. Here a row's clock is the greatest time among the rows that arrived before
-it, which gives the same answer however the feed is cut, provided that batches come in ``seq`` order.
+on where batches happen to end. Here a row's clock is the greatest time among the rows before it in its partition
+of the source. That gives the same answer however the feed is cut and however fast each partition is read.
+A folder of files is one partition, whose files must land in ``seq`` order.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import LAST_MICROSECOND
 from eventlens.operators.running import with_arrival_clock
+from eventlens.sources.locations import OFFSET, PARTITION
 from eventlens.streaming.job import Job
 from eventlens.streaming.micro_batch import MicroBatch
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A micro-batch's rows, each with its ``clock``, and the clock before and after the batch."""
+    """A micro-batch's rows, and the clock of the slowest partition before and after it. A clock starts as null.
+
+    Each row has the ``own_clock`` of its partition. Its ``clock`` is the same, except in a partition that joins a
+    running job: there it starts from the time up to which the job has already closed its windows.
+    """
 
     rows: DataFrame
     before: Column
     after: Column
 
 
-def run_by_arrival(job: Job, events: DataFrame, step: Callable[[MicroBatch, Arrivals], None]) -> None:
-    """Call ``step`` for each micro-batch of the events, until the run ends. Draining ends the clock."""
-    job.run(job.signals.mixed_into(events, "ts"), lambda batch: step(batch, _arrivals(batch)))
+def run_by_arrival(
+    job: Job, events: DataFrame, step: Callable[[MicroBatch, Arrivals], None], per: Sequence[str] = ()
+) -> None:
+    """Call ``step`` for each micro-batch of events that were read with their positions. Draining ends the clock.
+
+    Where the events are those of several sources, the columns ``per`` tell them apart.
+    """
+    job.run(job.signals.mixed_into(events, "ts"), lambda batch: step(batch, _arrivals(batch, [*per, PARTITION])))
 
 
-def _arrivals(batch: MicroBatch) -> Arrivals:
-    """Stamp the rows of a micro-batch and carry the clock on. A clock is null until a row has arrived."""
-    earlier = batch.carried("clock")
-    before = None if earlier is None else earlier.first().micros
-    latest = F.greatest(F.max(F.unix_micros("ts")), F.lit(before).cast("bigint"))
-    after = batch.carry("clock", batch.rows.agg(latest.alias("micros"))).first().micros
+def _arrivals(batch: MicroBatch, partition: Sequence[str]) -> Arrivals:
+    """Stamp the rows of a micro-batch and hand the clocks on, one number per partition."""
+    before, earlier = batch.noted("clocks", [None, {}])
+    rows = batch.rows.withColumn("_lane", F.concat_ws("/", *partition))
+    reached = rows.groupBy("is_signal", "_lane").agg(F.max(F.unix_micros("ts"))).dropna().collect()
+    clocks = earlier | {lane: max(at, earlier.get(lane, at)) for is_signal, lane, at in reached if not is_signal}
+    slowest = LAST_MICROSECOND if any(row.is_signal for row in reached) else min(clocks.values(), default=None)
+    after = slowest if before is None else max(before, slowest or before)
+    batch.note("clocks", [after, clocks])
 
-    stamped = with_arrival_clock(batch.rows.where(~F.col("is_signal")).drop("is_signal"))
-    return Arrivals(stamped.withColumn("clock", F.greatest("clock", _time(before))), _time(before), _time(after))
+    stamped = with_arrival_clock(rows.where(~F.col("is_signal")), ["_lane"], OFFSET)
+    if earlier:
+        known = rows.sparkSession.createDataFrame(pa.table({"_lane": list(earlier), "_at": list(earlier.values())}))
+        stamped = stamped.join(known, "_lane", "left")
+        stamped = stamped.withColumn("clock", F.greatest("clock", F.timestamp_micros("_at")))
+    stamped = stamped.withColumn("own_clock", F.col("clock")).withColumn("clock", F.greatest("clock", _time(before)))
+    return Arrivals(stamped.drop("is_signal", "_lane", "_at"), _time(before), _time(after))
 
 
 def _time(epoch_micros: int | None) -> Column:

@@ -10,12 +10,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MILLISECOND, floor_time, interval, shift
+from eventlens.functions.times import MILLISECOND, ZERO, floor_time, interval, micros, shift
 from eventlens.operators.combine import lookup
 from eventlens.operators.sliding import Sliding, clip
 from eventlens.streaming.job import Job, Step
 from eventlens.streaming.micro_batch import MicroBatch
-from eventlens.streaming.signals import end_of_time
+from eventlens.streaming.signals import LATEST_CLOCK
 
 
 def watermarked(
@@ -32,15 +32,17 @@ def watermarked(
     """
     timed = job.signals.mixed_into(events, column, input_name).withWatermark(column, interval(wait))
     wanted = ~F.col("is_signal") if keep is None else ~F.col("is_signal") & keep
-    # Both filters name the time column, which stops Spark from moving them in front of the watermark.
-    is_end = F.col(column) == end_of_time()
-    return timed.where(wanted | is_end).where(F.col(column) < end_of_time()).drop("is_signal")
+    # The filter names the time column, which stops Spark from moving it in front of the watermark.
+    return timed.where(F.when(F.col(column).isNotNull(), wanted)).drop("is_signal")
 
 
-def not_before_epoch(ts: str) -> Column:
-    """A time to put a watermark on. Watermarks start at the epoch, so earlier rows would all be late."""
-    epoch = F.timestamp_seconds(F.lit(0))
-    return F.when(F.col(ts) < epoch, epoch).otherwise(F.col(ts))
+def clock_time(ts: str, ahead: timedelta = ZERO) -> Column:
+    """A time to put a watermark on: ``ts`` moved ``ahead``, and held within the range that a watermark passes.
+
+    An earlier row would be late from the start, and a later one would never be released.
+    """
+    earliest, latest = (F.timestamp_micros(F.lit(bound - micros(ahead))) for bound in (0, LATEST_CLOCK))
+    return shift(F.when(F.col(ts) < earliest, earliest).when(F.col(ts) > latest, latest).otherwise(F.col(ts)), ahead)
 
 
 def ticking(
@@ -56,7 +58,7 @@ def ticking(
     Spark calls a row late if its time *equals* the watermark, which would lose rows that tie with the
     latest time. On ticks, a row is late only if it lies before the watermark.
     """
-    tick = shift(floor_time(not_before_epoch("ts"), MILLISECOND), MILLISECOND)
+    tick = shift(floor_time(clock_time("ts"), MILLISECOND), MILLISECOND)
     return watermarked(job, events.withColumn(column, tick), wait + MILLISECOND, keep, column, input_name)
 
 

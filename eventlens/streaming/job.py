@@ -5,21 +5,31 @@ import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
-from threading import Event
+from functools import cache, partial
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens import scratch
 from eventlens.files import SharedPath
 from eventlens.functions.times import interval
 from eventlens.operators.combine import union_all
-from eventlens.session import fits_in_memory, streaming_defaults
+from eventlens.session import defaults, streaming_defaults
 from eventlens.sinks.batches import BatchTable, publish_once
+from eventlens.sinks.console import print_rows
+from eventlens.sinks.partitioned import PartitionedTable
 from eventlens.sources.feeds import Feed, Table
-from eventlens.sources.locations import ParquetFolder, Source, TextFolder, number_lines, with_row_ids
-from eventlens.streaming.micro_batch import CarriedTable, MicroBatch
+from eventlens.sources.locations import (
+    POSITION,
+    ParquetFolder,
+    Source,
+    TextFolder,
+    number_lines,
+    with_position,
+    with_row_ids,
+)
+from eventlens.streaming.micro_batch import MicroBatch
 from eventlens.streaming.signals import Signals
 
 _log = logging.getLogger(__name__)
@@ -27,8 +37,9 @@ _log = logging.getLogger(__name__)
 CONSOLE = "console"
 QUARANTINE = "quarantine"
 
-_CONSOLE_ROWS = 1000
 _JOB_ID = "_job-id"
+# A query copies the session's settings as it starts, and jobs in other threads must not take them back meanwhile.
+_starting = Lock()
 
 Step = Callable[[MicroBatch], None]
 
@@ -42,6 +53,7 @@ class Job:
     every: keep running, with a micro-batch this often. Without it the run handles what has arrived
         and returns, leaving open windows for the next run.
     drain: the input is complete, so close every window and let every deadline fall. This is final.
+    state_partitions: how many parts the state gets in the first run, unless the session sets its shuffle partitions.
     """
 
     def __init__(
@@ -52,6 +64,7 @@ class Job:
         strict: bool = False,
         every: timedelta | None = None,
         drain: bool = False,
+        state_partitions: int | None = None,
     ):
         if drain and every is not None:
             raise ValueError("a job cannot both keep running and drain")
@@ -64,44 +77,59 @@ class Job:
         self.signals = Signals(spark, f"{checkpoint}/signals")
         self._feeders: list[DataStreamWriter] = []
         self._companions: list[DataStreamWriter] = []
-        self._carried: dict[str, CarriedTable] = {}
+        self._table_at = cache(partial(BatchTable, spark))
+        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        self._reviewed: dict[str, int] = {}
         self._sources: list[Source] = []
         self._stopping = Event()
 
-    def read(self, source: Source, table: Table) -> DataFrame:
-        """The stream of a table's rows; for a raw feed, of its valid records as typed rows."""
-        if isinstance(source, TextFolder):
-            source = self._numbered(source.stream(self.spark, table.schema), table.name)
-        self._sources.append(source)
-        records = source.stream(self.spark, table.schema)
+    def read(self, source: Source, table: Table, positions: bool = False) -> DataFrame:
+        """The stream of a table's rows; for a raw feed, of its valid records as typed rows.
+
+        With ``positions``, each record also has its partition and offset in the source.
+        """
+        records = self.records(source, table)
         if not isinstance(table, Feed):
             return records
         if not self.strict:
             self._companions.append(self._appender(f"{QUARANTINE}/{table.name}", table.rejects(records)))
+        if positions:
+            return table.events(with_position(records), self.strict, keep=POSITION)
         return table.events(records, self.strict)
 
+    def records(self, source: Source, table: Table) -> DataFrame:
+        """The stream of a source as it comes, undecoded."""
+        if isinstance(source, TextFolder):
+            source = self._numbered(source.stream(self.spark, table.schema), table.name)
+        self._sources.append(source)
+        return source.stream(self.spark, table.schema)
+
     def run(self, stream: DataFrame, step: Step, mode: str = "append") -> None:
         """Call ``step`` for each micro-batch of the stream, until the run ends."""
         self._run(self._stepper("main", stream, step).outputMode(mode))
 
-    def write(self, output: str, stream: DataFrame) -> None:
+    def write(self, output: str, stream: DataFrame, mode: str = "append") -> None:
         """Append the stream to one output, until the run ends."""
-        self.run(stream, lambda batch: batch.pass_on(output))
+        self.run(stream, self._passing_on(output), mode)
 
     def upsert(self, output: str, aggregation: DataFrame, key: Sequence[str]) -> None:
         """Upsert the changing rows of a streaming aggregation into one output, until the run ends."""
-        self.run(aggregation, lambda batch: batch.pass_on(output, key), mode="update")
+        self.run(aggregation, self._passing_on(output, key), mode="update")
 
     def write_partitioned(self, output: str, stream: DataFrame, *partition_by: str) -> None:
         """Append the stream to a table divided by the given columns, until the run ends."""
-        self._run(self._appender(output, stream, *partition_by))
+        if self.output == CONSOLE:
+            self.write(output, stream)
+        else:
+            table = PartitionedTable(self.spark, f"{self.output}/{output}", *partition_by)
+            self.run(stream, lambda batch: batch.pass_to(table.append))
 
     def stop(self) -> None:
         """End the run soon, from another thread or a signal handler. The next run redoes an unfinished batch."""
         self._stopping.set()
 
     def table(self, output: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output}/{output}")
+        return self._table_at(f"{self.output}/{output}")
 
     def rows(self, *outputs: str) -> DataFrame:
         """Everything appended to the given outputs so far."""
@@ -109,27 +137,25 @@ class Job:
 
     def emit(self, output: str, batch_id: int, rows: DataFrame, key: Sequence[str] = ()) -> bool:
         """Write a batch of an output, unless an earlier attempt did. Says whether this one did."""
-        if self.output != CONSOLE:
-            added = self.table(output).add(batch_id, rows)
-            if key:
-                self.table(output).snapshot(key)
-            return added
-        ordered = scratch.materialize(rows).orderBy(*rows.columns)
-        if not ordered.isEmpty():
-            print(f"{output}, batch {batch_id}")
-            ordered.show(_CONSOLE_ROWS, truncate=False)
-        return True
-
-    def carried_table(self, name: str) -> CarriedTable:
-        if name not in self._carried:
-            self._carried[name] = CarriedTable(BatchTable(self.spark, f"{self.checkpoint}/carried/{name}"))
-        return self._carried[name]
+        if self.output == CONSOLE:
+            print_rows(f"{output}, batch {batch_id}", scratch.materialize(rows, reader=self.spark))
+            return True
+        added = self.table(output).add(batch_id, rows)
+        if key:
+            self.table(output).snapshot(key)
+        return added
+
+    def state(self, name: str) -> BatchTable:
+        """What micro-batches have left for later ones under ``name``."""
+        return self._table_at(f"{self.checkpoint}/carried/{name}")
 
     def start_from(self, name: str, rows: Callable[[], DataFrame]) -> None:
         """Give the first micro-batch something to carry on from. Does nothing on a restart."""
-        table = self.carried_table(name)
-        if table.is_empty() and not self._query_folder("main").exists():
-            table.save(-1, rows())
+        if not self.state(name).batch_ids() and not self._query_folder("main").exists():
+            self.state(name).add(-1, rows())
+
+    def _passing_on(self, output: str, key: Sequence[str] = ()) -> Step:
+        return lambda batch: batch.pass_to(lambda batch_id, rows: self.emit(output, batch_id, rows, key))
 
     def _query_folder(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.checkpoint}/queries/{name}")
@@ -145,11 +171,11 @@ class Job:
 
         return stream.writeStream.foreachBatch(handle).option("checkpointLocation", str(folder))
 
-    def _appender(self, output: str, stream: DataFrame, *partition_by: str) -> DataStreamWriter:
+    def _appender(self, output: str, stream: DataFrame) -> DataStreamWriter:
         if self.output == CONSOLE:
-            return self._stepper(output, stream, lambda batch: batch.pass_on(output))
-        writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
-        return writer.options(path=str(self.table(output).path), checkpointLocation=str(self._query_folder(output)))
+            return self._stepper(output, stream, self._passing_on(output))
+        places = {"path": str(self.table(output).path), "checkpointLocation": str(self._query_folder(output))}
+        return stream.writeStream.format("parquet").options(**places)
 
     def _numbered(self, text: DataFrame, feed: str) -> ParquetFolder:
         """Put a query in front of the job that gives each line of text its ``seq``."""
@@ -158,11 +184,9 @@ class Job:
         counter = f"{feed}_count"
 
         def number(batch: MicroBatch) -> None:
-            lines = batch.stored(with_row_ids)
-            earlier = batch.carried(counter)
-            start = 0 if earlier is None else earlier.first().lines
+            lines, start = batch.stored(with_row_ids), batch.noted(counter, 0)
             numbered.add(batch.id, number_lines(lines, start))
-            batch.carry(counter, lines.agg((F.count("*") + start).alias("lines")))
+            batch.note(counter, start + lines.count())
 
         self._feeders.append(self._stepper(f"numbering/{feed}", text, number))
         return ParquetFolder(str(numbered.folder("*")))
@@ -183,6 +207,7 @@ class Job:
             self._claim_output()
         if self.signals.input_has_ended() and not self.drain:
             raise RuntimeError(f"the job at {self.checkpoint} was drained; all further rows would be late")
+        self.signals.restore_clocks()
         if self.every is not None:
             self._await(feeders + writers)
             return
@@ -190,7 +215,7 @@ class Job:
         if self.drain:
             self._drain(writers)
         else:
-            self.signals.remember_clocks(self._await(writers)[0])
+            self._await(writers)
 
     def _drain(self, writers: list[DataStreamWriter]) -> None:
         if any(source.batch_limit for source in self._sources):
@@ -206,24 +231,31 @@ class Job:
             self.signals.end_input()
             self._await(writers)
 
-    def _has_small_state(self) -> bool:
-        """Whether the run ends by itself on a small input. Restarts keep the state store of the first run."""
-        folders = [source.path for source in self._sources if isinstance(source, ParquetFolder)]
-        return self.every is None and len(folders) == len(self._sources) and fits_in_memory(self.spark, folders)
-
     def _await(self, writers: list[DataStreamWriter]) -> list[StreamingQuery]:
         """Run queries side by side until all have ended. If one fails, the others are stopped."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
         with ExitStack() as started:
             queries = []
-            with streaming_defaults(self.spark, self.checkpoint, self._has_small_state()):
+            with _starting, streaming_defaults(self.spark), defaults(self.spark, self._settings):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
+                    started.callback(self._review, queries[-1])
                     started.callback(queries[-1].stop)
             running = queries
             while running and not self._stopping.is_set():
                 running = [query for query in running if not query.awaitTermination(1)]
-        operators = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
-        if late := sum(state.numRowsDroppedByWatermark for state in operators):
-            _log.warning("at least %d rows came too late and were dropped; a longer wait would keep them", late)
+                for query in running:
+                    self._review(query)
         return queries
+
+    def _review(self, query: StreamingQuery) -> None:
+        """Report the late rows and save the clocks of the batches that have ended since the last call."""
+        reviewed, last = self._reviewed.get(query.id, -1), query.lastProgress
+        if last is None:
+            return
+        for batch in [last] if last.batchId <= reviewed + 1 else query.recentProgress:
+            if batch.batchId > reviewed and "addBatch" in batch.durationMs:
+                self._reviewed[query.id] = batch.batchId
+                self.signals.remember_clocks(batch.observedMetrics)
+                if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    _log.warning("batch %d: at least %d rows came too late for the wait", batch.batchId, late)

@@ -12,44 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.files import SharedPath
-from eventlens.functions.times import micros
+from eventlens.functions.times import LAST_MICROSECOND, micros
 from eventlens.scratch import materialize
-from eventlens.sinks.batches import BatchTable
-from eventlens.streaming.signals import END_OF_TIME
+from eventlens.sinks.batches import latest
+from eventlens.streaming.signals import LATEST_CLOCK
 
 if TYPE_CHECKING:
     from eventlens.streaming.job import Job
 
 
-class CarriedTable:
-    """Rows that one micro-batch leaves for the next, such as orders that are still open.
+class MicroBatch:
+    """What a job's step works with. Every write is keyed by the batch id and happens at most once.
 
-    Each batch writes its own version and reads the latest earlier one, so a batch that runs again after a
-    failure starts from the same rows. Versions that this process wrote go once they are superseded.
+    A batch reads only what earlier ones left, so one that runs again after a failure starts from the same rows.
     """
 
-    def __init__(self, versions: BatchTable):
-        self._versions = versions
-        self._written: list[int] = []
-
-    def is_empty(self) -> bool:
-        return not self._versions.batch_ids()
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        earlier = [version for version in self._versions.batch_ids() if version < batch_id]
-        return self._versions.batch(earlier[-1]) if earlier else None
-
-    def save(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        if self._versions.add(batch_id, rows):
-            self._written.append(batch_id)
-        while len(self._written) > 2:
-            self._versions.folder(self._written.pop(0)).remove()
-        return self._versions.batch(batch_id, rows.schema)
-
-
-class MicroBatch:
-    """What a job's step works with. Every write is keyed by the batch id and happens at most once."""
-
     def __init__(self, job: Job, rows: DataFrame, batch_id: int, offsets: SharedPath):
         self.id = batch_id
         self._job = job
@@ -67,9 +44,9 @@ class MicroBatch:
         self._computed = True
         return materialize(prepare(self._input), reader=self._job.spark)
 
-    def pass_on(self, output: str, key: Sequence[str] = ()) -> None:
-        """``emit`` the batch's own rows, without storing them first."""
-        self._computed = self._job.emit(output, self.id, self._input, key)
+    def pass_to(self, write: Callable[[int, DataFrame], bool]) -> None:
+        """Hand the batch, without storing it first, to a sink that says whether it had to compute the rows."""
+        self._computed = write(self.id, self._input)
 
     def finish(self) -> None:
         """Compute a batch that the step had no use for, because only that saves Spark's own state."""
@@ -78,8 +55,8 @@ class MicroBatch:
 
     @cached_property
     def watermark_micros(self) -> int:
-        """All event time before this is complete."""
-        return self._planned_watermark(self.id)
+        """All event time before this is complete. Once the input has ended, that is all there can be."""
+        return LAST_MICROSECOND if self._follows_end_of_input else self._planned_watermark(self.id)
 
     @property
     def watermark(self) -> Column:
@@ -88,24 +65,58 @@ class MicroBatch:
     def ends_a_period(self, length: timedelta) -> bool:
         """Whether this batch's watermark has reached a multiple of ``length`` that the last one's had not."""
         previous = self._planned_watermark(self.id - 1) if self.id else 0
-        return self.watermark_micros // micros(length) > previous // micros(length)
+        return self._planned_watermark(self.id) // micros(length) > previous // micros(length)
 
     def emit(self, output: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
         """Append rows to an output, or upsert them by ``key``."""
         self._job.emit(output, self.id, rows, key)
 
+    def carry(self, name: str, rows: DataFrame) -> None:
+        """Leave ``rows``, such as the orders that are still open, for later batches in place of what was carried."""
+        if not self._follows_end_of_input:
+            self._job.state(name).add(self.id, rows)
+            self._retire_superseded(name)
+
     def carried(self, name: str) -> DataFrame | None:
-        """What earlier batches left under ``name``, if anything."""
-        return self._job.carried_table(name).before(self.id)
+        """What the last ``carry`` left under ``name``, if anything."""
+        version = self._last_version(name)
+        return None if version is None else self._job.state(name).batch(version)
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         earlier = self.carried(name)
         return rows if earlier is None else rows.unionByName(earlier)
 
-    def carry(self, name: str, rows: DataFrame) -> DataFrame:
-        """Leave ``rows`` for later batches in place of what was carried, and return the stored copy."""
-        is_last = self.watermark_micros > END_OF_TIME // 2
-        return self._job.carried_table(name).save(self.id, rows.limit(0) if is_last else rows)
+    def note(self, name: str, value: object) -> None:
+        """``carry`` for a few numbers, as JSON."""
+        self._job.state(name).add_text(self.id, json.dumps(value))
+        self._retire_superseded(name)
+
+    def noted(self, name: str, default: object):
+        version = self._last_version(name)
+        return default if version is None else json.loads(self._job.state(name).folder(version).read_text())
+
+    def revise(self, name: str, rows: DataFrame, key: Sequence[str], keep: Column | str = "true") -> None:
+        """``carry`` for many keys of which few change: only ``rows`` are written. Those that fail ``keep`` may go."""
+        if not self._follows_end_of_input:
+            self._job.state(name).add(self.id, rows)
+            self._job.state(name).snapshot(key, keep=keep)
+
+    def recall(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """The rows that ``revise`` last got for the given keys. The others are scanned past."""
+        if (changes := self._job.state(name).changes(before=self.id)) is None:
+            return None
+        return materialize(latest(changes.join(keys.distinct(), keys.columns, "semi"), keys.columns).drop("batch"))
+
+    @cached_property
+    def _follows_end_of_input(self) -> bool:
+        return self._job.drain and self._planned_watermark(self.id) > LATEST_CLOCK
+
+    def _last_version(self, name: str) -> int | None:
+        return max((version for version in self._job.state(name).batch_ids() if version < self.id), default=None)
+
+    def _retire_superseded(self, name: str) -> None:
+        if (needed_for_a_retry := self._last_version(name)) is not None:
+            self._job.state(name).retire(before=needed_for_a_retry)
 
     def _planned_watermark(self, batch_id: int) -> int:
         """``foreachBatch`` is not told the watermark, but the checkpoint records it before the batch runs."""

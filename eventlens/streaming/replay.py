@@ -1,17 +1,60 @@
-"""Running a streaming job once over a stored feed, to get its final result."""
+"""Running a streaming job once over stored feeds, to get its final result."""
 
+import math
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from eventlens.functions.times import DAY, MICROSECOND, MILLISECOND, period_number
+from eventlens.operators.running import max_before, running
 from eventlens.scratch import new_folder
+from eventlens.sources.feeds import Feed, Table
+from eventlens.sources.warehouse import location, stored
 from eventlens.streaming.job import Job
+from eventlens.streaming.signals import LATEST_CLOCK
 
-# Longer than the whole range of valid event times, so that no row is late.
-LOSSLESS_WAIT = timedelta(days=200 * 365)
+FILES_PER_BATCH = "spark.eventlens.replay.filesPerBatch"
+"""The setting for how many files of a table a replay reads per micro-batch. The default is one for each core."""
 
+_ENDLESS_WAIT = LATEST_CLOCK * MICROSECOND
 
-def replay(spark: SparkSession, name: str, drain: bool = True) -> Job:
-    """A job with a fresh output and restart location. Jobs that hold nothing back need no drain."""
-    folder = new_folder(spark, name)
-    return Job(spark, f"{folder}/output", f"{folder}/checkpoint", drain=drain)
+
+def run_once(spark: SparkSession, run: Callable[..., None], *sources, drain: bool = True, **settings) -> Job:
+    """Run a job with a fresh output and restart location. Jobs that hold nothing back need no drain.
+
+    Its state does not outlive the run, so it is divided among the cores that there are now.
+    """
+    folder = new_folder(spark, run.__name__)
+    cores = spark.sparkContext.defaultParallelism
+    job = Job(spark, f"{folder}/output", f"{folder}/checkpoint", drain=drain, state_partitions=cores)
+    run(job, *sources, **settings)
+    return job
+
+
+def replay(spark: SparkSession, data_dir: str, run: Callable[..., None], *tables: Table, **settings) -> Job:
+    """``run_once`` over tables of a data folder, a few files at a time, with the shortest ``wait`` that loses no row.
+
+    The state thus follows the disorder of the feeds, not their length. Several tables are read at the same pace.
+    """
+    files = [len(stored(spark, data_dir, table).inputFiles()) for table in tables]
+    per_batch = int(spark.conf.get(FILES_PER_BATCH, None) or spark.sparkContext.defaultParallelism)
+    batches = math.ceil(max(files) / per_batch)
+    sources = [location(data_dir, table) for table in tables]
+    if batches <= 1:
+        return run_once(spark, run, *sources, wait=_ENDLESS_WAIT, **settings)
+    paced = (replace(source, batch_limit=math.ceil(count / batches)) for source, count in zip(sources, files))
+    return run_once(spark, run, *paced, wait=max(disorder(spark, data_dir, table) for table in tables), **settings)
+
+
+def disorder(spark: SparkSession, data_dir: str, table: Table) -> timedelta:
+    """More than any row of a table lies behind the latest time in the files that landed no later than its own."""
+    rows = stored(spark, data_dir, table).withColumn("landed", F.col("_metadata.file_modification_time"))
+    events = table.events(rows, keep=["landed"]) if isinstance(table, Feed) else rows
+    at = F.unix_millis("ts")
+    landings = events.groupBy("landed").agg(F.min(at).alias("earliest"), F.max(at).alias("latest"))
+    seen = running(landings, [], ["landed"], [period_number("landed", DAY)], seen=max_before(F.col("latest")))
+    lag = seen.agg(F.max(F.greatest("seen", "latest") - F.col("earliest"))).first()[0]
+    return min(((lag or 0) + 1) * MILLISECOND, _ENDLESS_WAIT)

@@ -10,29 +10,29 @@ the job's restart location. They serve two ends:
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.files import SharedPath
 from eventlens.sinks.batches import publish_once
 
-# In epoch microseconds. Even half of it is past the year 17000.
-END_OF_TIME = 10**18
+# In epoch microseconds. No event moves a clock past the first, and no wait holds the second back that far.
+LATEST_CLOCK = 4 * 10**18
+_END_OF_TIME = 9 * 10**18
 
 _END_OF_INPUT = "end-of-input"
-
-
-def end_of_time() -> Column:
-    return F.timestamp_micros(F.lit(END_OF_TIME))
+# A file stream does not see names that begin with an underscore.
+_FOR_NEXT_RUN = "_clocks"
 
 
 class Signals:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = SharedPath(spark, folder)
+        self._clocks: dict[str, int] = {}
+        self._clock_file: SharedPath | None = None
 
     def mixed_into(self, stream: DataFrame, time_column: str, input_name: str | None = None) -> DataFrame:
         """The stream with its signals, which have only a time and ``is_signal``. Name one of several inputs."""
@@ -52,14 +52,25 @@ class Signals:
 
     def end_input(self) -> None:
         """Signal the end of time. Sending it again makes Spark run one more micro-batch."""
-        self._write(_END_OF_INPUT, [(None, END_OF_TIME)])
-
-    def remember_clocks(self, query: StreamingQuery) -> None:
-        """Leave the latest time of each named input of a finished query for the next run."""
-        observed = (entry for progress in query.recentProgress for entry in progress.observedMetrics.items())
-        if latest := dict(sorted((name, row.micros) for name, row in observed if row.micros is not None)):
-            self._write("clocks", latest.items())
-
-    def _write(self, kind: str, signals: Iterable[tuple[str | None, int]]) -> None:
-        content = "".join(json.dumps({"input": name, "micros": micros}) + "\n" for name, micros in signals)
-        publish_once(self._folder, f"{kind}-{uuid.uuid4().hex}.json", lambda draft: draft.write_text(content))
+        self._write(_END_OF_INPUT, {None: _END_OF_TIME})
+
+    def remember_clocks(self, observed: Mapping) -> None:
+        """Leave the latest time of each named input for the next run, given what a micro-batch has observed."""
+        moved = {name: row.micros for name, row in observed.items() if (row.micros or 0) > self._clocks.get(name, 0)}
+        if moved:
+            self._clocks |= moved
+            superseded, self._clock_file = self._clock_file, self._write(_FOR_NEXT_RUN, self._clocks)
+            if superseded is not None:
+                superseded.remove()
+
+    def restore_clocks(self) -> None:
+        """Send the times that earlier runs have left."""
+        for name in self._folder.names():
+            if name.startswith(_FOR_NEXT_RUN):
+                (self._folder / name).rename(self._folder / name.lstrip("_"))
+
+    def _write(self, kind: str, times: Mapping[str | None, int]) -> SharedPath:
+        content = "".join(json.dumps({"input": name, "micros": micros}) + "\n" for name, micros in times.items())
+        name = f"{kind}-{uuid.uuid4().hex}.json"
+        publish_once(self._folder, name, lambda draft: draft.write_text(content))
+        return self._folder / name

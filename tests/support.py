@@ -20,6 +20,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -67,9 +68,13 @@ def sql_rows(data_dir: Path, statement: str) -> list[tuple]:
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: Path) -> int:
-    """Compare column names, types and rows with the SQL of that name. Returns the number of rows."""
+    return assert_matches_sql(result, definition(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path) -> int:
+    """Compare column names, types and rows. Returns the number of rows."""
     with database(data_dir) as connection:
-        expected = _in_utc(pa.table(connection.sql(definition(name))))
+        expected = _in_utc(pa.table(connection.sql(statement)))
     actual = _in_utc(result.toArrow())
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
@@ -87,7 +92,8 @@ class Landing:
         self._folder, self._schema, self._next_seq = folder, schema, 0
 
     def add_table(self, table: pa.Table) -> None:
-        pq.write_table(table, self._folder / f"{len(list(self._folder.iterdir())):04}.parquet")
+        pq.write_table(table, hidden := self._folder / "_landing")
+        hidden.rename(self._folder / f"{len(list(self._folder.iterdir())):04}.parquet")
 
     def add(self, *records: str | tuple) -> None:
         """Land lines, or typed records without their ``seq``, as one file."""

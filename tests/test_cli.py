@@ -35,8 +35,10 @@ def test_query(spark, run, awkward_dir, tmp_path):
 
 def test_load_publish_and_merge(spark, run, landing, tmp_path, capsys):
     run(f"load --feed behavior_lines {landing} --output {tmp_path}/typed --delivery first --strict")
+    run(f"repair --output {tmp_path}/typed")
+    run(f"compact {tmp_path}/typed/behavior_lines")
     run(f"publish --source {tmp_path}/typed/behavior_lines --topic {tmp_path}/topic --held-back {tmp_path}/held")
-    run(f"merge-traffic --source text:{tmp_path}/topic --table {tmp_path}/traffic --delivery first")
+    run(f"merge-traffic --source text:{tmp_path}/topic --table {tmp_path}/traffic")
     assert "published 3 records, held back 0 rows" in capsys.readouterr().out
     assert rows(HourlyTraffic(spark, f"{tmp_path}/traffic").read()) == [(at(0), 3, 1)]
 

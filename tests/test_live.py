@@ -1,14 +1,15 @@
 """When the streaming jobs publish, and how they are operated. All broken lines here are made up."""
 
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from threading import Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from eventlens import session
-from eventlens.files import SharedPath
 from eventlens.functions.times import HOUR, MILLISECOND, MINUTE
 from eventlens.operators.caps import Reset
 from eventlens.plans.ads import live as ads
@@ -202,25 +203,65 @@ def test_console_output(spark, feed, tmp_path, capsys):
     assert "page_views, batch 1" in printed and "|pv" in printed and "broken" in printed
 
 
-def test_a_job_that_keeps_running_picks_up_new_files(spark, job, feed):
-    endless = job(every=200 * MILLISECOND)
+def test_the_console_gets_every_row_that_a_table_gets(spark, job, feed, tmp_path, capsys):
+    feed.add(*(view(600 * n) for n in range(40)))
+    traffic.sliding_page_views(Job(spark, CONSOLE, str(tmp_path / "printing"), drain=True), feed.source)
+    printed = capsys.readouterr().out.splitlines()[2:]
+    traffic.sliding_page_views(job(drain=True), feed.source)
+    stored = job().rows("page_views")
+    expected = rows(stored.select(*(F.col(name).cast("string") for name in stored.columns)))
+    assert len(printed) == 4800 and [tuple(line.strip("|").split("|")) for line in printed] == expected
+
+
+def test_rows_from_the_far_future_are_kept(spark, tmp_path):
+    micros = F.lit([epoch(0) * 10**6, epoch(0) * 10**9, 9 * 10**18 + 1])[F.col("seq").cast("int")]
+    columns = {"user_id": F.col("seq"), "item_id": F.col("seq"), "ts": F.timestamp_micros(micros)}
+    carts = spark.range(3).toDF("seq").withColumns(columns | {"behavior": F.lit("cart")})
+    carts.write.parquet(f"{tmp_path}/events")
+    for run, output in [(shoppers.sessions, "sessions"), (shoppers.cart_abandonment, "abandoned")]:
+        for drain in (False, True):
+            job = Job(spark, f"{tmp_path}/{output}", f"{tmp_path}/restart-{output}", drain=drain)
+            run(job, ParquetFolder(f"{tmp_path}/events"))
+        assert rows(job.rows(output), "user_id") == [(0,), (1,), (2,)]
+
+
+def test_a_silent_feed_does_not_hold_back_the_health_of_another(job, feed, tmp_path):
+    feed.add("broken", view(70), view(60))
+    ingestion.feed_health(job(), behavior=feed.source, logins=Landing(tmp_path / "silent").source)
+    health = job().table("health").current(["feed", "minute_start"])
+    assert [row[2:] for row in rows(health)] == [(1, 1, 0, None), (2, 0, 1, 10)]
+
+
+def keep_running(endless: Job, run: Callable, *sources, until: Callable[[], object]) -> None:
     with ThreadPoolExecutor(1) as background:
-        running = background.submit(traffic.unique_visitors_bitmap, endless, feed.source)
-        feed.add(view(0, user=1), view(1, user=2))
+        running = background.submit(run, endless, *sources)
         give_up = time.monotonic() + 120
-        while not (job().table("visitors").batch_ids() or running.done() or time.monotonic() > give_up):
+        while not (until() or running.done() or time.monotonic() > give_up):
             time.sleep(0.2)
         endless.stop()
         running.result()
+
+
+def test_the_clock_of_the_faster_input_outlives_a_job_that_kept_running(job, feed, tmp_path):
+    receipts = Landing(tmp_path / "receipts")
+    feed.add(f"2,pay,lost,{epoch(0)}", f"3,create,,{epoch(500)}")
+    receipts.add(f"other,card,{epoch(5)}")
+    sources, second_batch = (feed.source, receipts.source), tmp_path / "checkpoint/queries/main/commits/1"
+    keep_running(job(every=200 * MILLISECOND), payments.reconciliation, *sources, until=second_batch.exists)
+    receipts.add(f"another,card,{epoch(6)}")
+    payments.reconciliation(job(), *sources)
+    assert rows(job().rows("unmatched_pay"), "tx_id") == [("lost",)]
+
+
+def test_a_job_that_keeps_running_picks_up_new_files(spark, job, feed):
+    Timer(1, feed.add, [view(0, user=1), view(1, user=2)]).start()
+    endless = job(every=200 * MILLISECOND)
+    keep_running(endless, traffic.unique_visitors_bitmap, feed.source, until=job().table("visitors").batch_ids)
     assert not spark.streams.active
     assert rows(job().table("visitors").current(["window_end"]), "uv") == [(2,)]
 
 
-@pytest.mark.parametrize(
-    ("owner", "name", "answer"), [(session, "is_single_machine", False), (SharedPath, "size", 2**40)]
-)
-def test_on_a_cluster_or_a_large_input_state_is_in_rocksdb(job, feed, tmp_path, monkeypatch, owner, name, answer):
-    monkeypatch.setattr(owner, name, lambda _: answer)
+def test_state_is_in_rocksdb_however_small_the_input(job, feed, tmp_path):
     feed.add(view(0, user=1), view(1, user=2))
     traffic.unique_visitors(job(), feed.source)
     feed.add(view(2, user=2), view(3, user=3))

@@ -9,13 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from eventlens.operators.bursts import Arm
 from eventlens.plans import catalog
+from eventlens.plans.definitions import definition
 from eventlens.plans.payments.reports import STATUSES
 from eventlens.plans.traffic.reports import on_time_and_late
-from eventlens.sources.feeds import AD_CLICKS
+from eventlens.sources.feeds import AD_CLICKS, LINE_FEEDS
 from eventlens.sources.warehouse import location
 from eventlens.streaming.job import Job
-from tests import awkward_data
+from tests import awkward_data, brute_force
 from tests.support import Landing, assert_matches_definition, rows, sql_rows
 
 DELIVERIES = 3
@@ -71,6 +73,9 @@ CASES = {
     "payment_interval_match_job": Case("interval_match", ["order_lines", "receipt_lines"], appended("pairs")),
     "ingest_behavior_lines": Case("ingest", ["behavior_lines"], appended("events"), {}),
     "behavior_resend_filter_stream": Case("resend_filter", ["behavior_events"], appended("events"), {}),
+    "feed_health_stream": Case(
+        "feed_health", [feed.name for feed in LINE_FEEDS], upserted("health", "feed", "minute_start"), {}
+    ),
     "cart_abandonment_stream": Case("cart_abandonment", ["behavior_events"], appended("abandoned")),
     "visitor_sessions_stream": Case("sessions", ["behavior_events"], appended("sessions")),
 }
@@ -85,6 +90,10 @@ class CrashingJob(Job):
         super().emit(*arguments)
         self.wrote = True
 
+    def write_partitioned(self, *arguments):
+        self.wrote = True
+        super().write_partitioned(*arguments)
+
     def run(self, stream, step, mode="append"):
         def doomed(batch):
             step(batch)
@@ -131,5 +140,25 @@ def test_visitor_estimates_survive_restarts(spark, awkward_dir, tmp_path):
     )
 
 
+def test_repeat_alerts_keep_their_failures_and_deadlines_over_restarts(spark, awkward_dir, tmp_path):
+    case = Case("failure_bursts", ["login_lines"], appended("alerts"))
+    attempts = sql_rows(
+        awkward_dir,
+        f"""SELECT seq, user_id, ts, event_type = 'fail' FROM ({definition("valid_logins")})
+            WHERE event_type IN ('fail', 'success')""",
+    )
+    expected = brute_force.bursts(attempts, timedelta(seconds=2), 2, on_repeat=True)
+    assert expected and rows(run_in_deliveries(spark, case, tmp_path, arm=Arm.REPEAT)) == expected
+
+
+def test_a_consumer_keeps_its_clock_over_restarts(spark, awkward_dir, tmp_path):
+    case = Case("consume_topic", ["behavior_lines"], appended("records"), {})
+    assert rows(run_in_deliveries(spark, case, tmp_path), "topic_offset", "seconds_behind") == sql_rows(
+        awkward_dir,
+        f"SELECT seq, date_diff('second', ts, max(ts) OVER (ORDER BY seq)) FROM ({definition('valid_behavior')})",
+    )
+
+
 def test_every_streaming_job_is_covered():
-    assert {case.job for case in CASES.values()} | {"estimated_visitors"} == set(catalog.streaming_jobs())
+    covered = {case.job for case in CASES.values()} | {"estimated_visitors", "consume_topic"}
+    assert covered == set(catalog.streaming_jobs())

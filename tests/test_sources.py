@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import fields
 from eventlens.sources.feeds import BEHAVIOR_LINES, LINE_SCHEMA
-from eventlens.sources.locations import KafkaTopic, ParquetFolder, TextFolder, source_at, topic_lines
+from eventlens.sources.locations import TOPIC_SCHEMA, KafkaTopic, ParquetFolder, TextFolder, source_at, topic_lines
 from tests.support import at, epoch, frame, numbered, rows
 
 
@@ -73,5 +73,5 @@ def test_a_topic_is_read_from_its_start_unless_told_otherwise():
 
 def test_topic_records_get_distinct_seqs_in_offset_order(spark):
     records = [(0, 1, b"third"), (1, 0, b"second"), (0, 0, b"first")]
-    lines = rows(topic_lines(spark.createDataFrame(records, "partition int, offset bigint, value binary")))
+    lines = rows(topic_lines(spark.createDataFrame(records, TOPIC_SCHEMA)), "seq", "line")
     assert list(dict(lines).values()) == ["first", "second", "third"]

@@ -16,7 +16,6 @@ from eventlens.sinks.batches import BatchTable
 from eventlens.sinks.partitioned import replace_dates
 from eventlens.sources import feeds
 from eventlens.sources.locations import TextFolder
-from eventlens.streaming.micro_batch import CarriedTable
 from tests.support import at, epoch, frame, numbered, rows
 
 
@@ -29,9 +28,9 @@ def lines(spark, *texts: str):
 
 
 def test_a_rerun_replaces_its_dates_and_no_others(spark, tmp_path):
-    schema = "ts timestamp, run int"
-    replace_dates(frame(spark, schema, [(at(86399), 1), (at(86400), 1)]), str(tmp_path), "ts")
-    table = replace_dates(frame(spark, schema, [(at(90000), 2)]), str(tmp_path), "ts")
+    for records in ([(at(86399), 1), (at(86400), 1)], [(at(90000), 2)]):
+        events = frame(spark, "ts timestamp, run int", records)
+        table = replace_dates(events, str(tmp_path), "ts", events)
     assert rows(table) == [(at(86399), 1), (at(90000), 2)]
     assert {path.name for path in tmp_path.glob("event_date=*")} == {"event_date=2024-01-01", "event_date=2024-01-02"}
 
@@ -56,13 +55,13 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(spark, tmp_path):
 
 
 def test_a_run_removes_only_carried_versions_of_its_own(spark, tmp_path):
+    BatchTable(spark, str(tmp_path)).add(0, spark.range(1))
     versions = BatchTable(spark, str(tmp_path))
-    CarriedTable(versions).save(0, spark.range(1))
-    carried = CarriedTable(versions)
     for batch_id in (1, 2, 4):
-        carried.save(batch_id, spark.range(batch_id))
-    assert versions.batch_ids() == [0, 2, 4]
-    assert carried.before(4).count() == 2
+        versions.add(batch_id, spark.range(batch_id))
+    versions.retire(before=2)
+    assert versions.batch_ids() == [2, 4]
+    assert [path.name for path in tmp_path.glob("_retired/*")] == ["batch=0"]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
@@ -86,10 +85,11 @@ def test_a_job_leaves_the_callers_settings_as_they_were(spark, awkward_dir):
 
 def test_a_delivery_can_be_loaded_again_and_a_later_one_adds_to_its_date(spark, tmp_path):
     first = {feeds.LOGIN_LINES: lines(spark, f"1,a,fail,{epoch(0)}", "broken")}
-    loading.load(first, str(tmp_path), "monday")
-    loading.load({feeds.LOGIN_LINES: lines(spark, f"2,a,fail,{epoch(1)}")}, str(tmp_path), "tuesday")
-    tables = loading.load(first, str(tmp_path), "monday")
-    assert rows(tables["login_lines"], "user_id") == [(1,), (2,)]
+    tables = loading.LoadedTables(spark, str(tmp_path))
+    tables.load(first, "monday")
+    tables.load({feeds.LOGIN_LINES: lines(spark, f"2,a,fail,{epoch(1)}")}, "tuesday")
+    tables.load(first, "monday")
+    assert rows(tables.events(feeds.LOGIN_LINES), "user_id") == [(1,), (2,)]
     assert rows(spark.read.parquet(f"{tmp_path}/quarantine"), "feed", "line") == [("login_lines", "broken")]
 
 
@@ -99,7 +99,7 @@ def test_a_strict_load_publishes_nothing_if_any_feed_has_a_bad_line(spark, tmp_p
         feeds.RECEIPT_LINES: lines(spark, "t,card,soon"),
     }
     with pytest.raises(loading.InvalidLine, match="receipt_lines line 0"):
-        loading.load(delivery, str(tmp_path), "monday", strict=True)
+        loading.LoadedTables(spark, str(tmp_path)).load(delivery, "monday", strict=True)
     assert not list(tmp_path.iterdir())
 
 
@@ -126,7 +126,7 @@ def test_hourly_traffic_survives_repeated_and_broken_merges(spark, tmp_path):
 
     assert table.merge(late, "late") and not table.merge(late, "late")
     assert rows(table.read()) == [(at(0), 4, 3), (at(3600), 1, 1), (at(7200), 1, 0)]
-    assert rows(spark.read.parquet(f"{tmp_path}/delivery-late/hours"), "window_start") == [(at(0),), (at(7200),)]
+    assert rows(spark.read.parquet(f"{tmp_path}/edition-2/hours"), "window_start") == [(at(0),), (at(7200),)]
 
 
 def test_a_late_receipt_moves_its_payment_out_of_the_unmatched_table(spark, tmp_path):

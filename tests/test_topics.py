@@ -1,7 +1,11 @@
 """Publishing to and streaming from a topic, with a stand-in for the Kafka connector that needs no broker."""
 
+import os
+from collections import defaultdict
+from itertools import count, cycle
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
@@ -11,19 +15,31 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from eventlens.plans.ingestion.live import consume_topic
 from eventlens.plans.ingestion.loading import publish_behavior
 from eventlens.plans.items import live, reports
-from eventlens.sources.feeds import BEHAVIOR_EVENTS
-from eventlens.sources.locations import KafkaTopic
+from eventlens.plans.web import live as web
+from eventlens.plans.web.reports import hot_urls
+from eventlens.sources.feeds import ACCESS_LINES, BEHAVIOR_EVENTS, LINE_SCHEMA
+from eventlens.sources.locations import TOPIC_SCHEMA, KafkaTopic, TopicFolder
 from eventlens.streaming.job import Job
-from tests.support import at, epoch, frame, numbered, rows
+from eventlens.streaming.replay import run_once
+from tests.support import arrow_table, at, epoch, frame, numbered, rows
+
+TURNS = [0, 0, 0, 0, 1, 1, 2]
+REQUESTS = [f"192.0.2.1 - - {at(n):%d/%m/%Y:%H:%M:%S} +0000 GET /{n * n % 17}" for n in range(3600)]
 
 
 def file_backed_connector(folder: Path) -> type[DataSource]:
-    """Keeps each topic as one file. The classes are local, so that they travel to the Python workers."""
+    """Keeps each topic as one file, dealt unevenly over three partitions.
+
+    The classes are local, so that they travel to the Python workers.
+    """
 
     def records(topic: str) -> list[tuple]:
-        return [(0, offset, value) for offset, value in enumerate((folder / topic).read_bytes().splitlines())]
+        offsets = defaultdict(count)
+        values = (folder / topic).read_bytes().splitlines()
+        return [(partition, next(offsets[partition]), value) for partition, value in zip(cycle(TURNS), values)]
 
     class Consumer(DataSourceReader):
         def __init__(self, topic):
@@ -88,3 +104,39 @@ def test_published_events_give_the_same_ranking_live_as_stored(spark, topic, tmp
     job = Job(spark, f"{tmp_path}/output", f"{tmp_path}/checkpoint", drain=True)
     live.hot_items(job, topic)
     assert rows(job.rows("ranking")) == rows(reports.hot_items(behavior))
+
+
+def test_an_orderly_feed_on_uneven_partitions_has_no_late_request(spark, topic, tmp_path):
+    (tmp_path / topic.topic).write_text("\n".join(REQUESTS))
+    assert run_once(spark, web.late_requests, topic).rows("late_requests").isEmpty()
+
+
+@pytest.mark.parametrize("batch_limit", [None, 1, 3])
+def test_the_pace_of_each_partition_changes_no_ranking(spark, tmp_path, batch_limit):
+    partitions = defaultdict(list)
+    for partition, line in zip(cycle(TURNS), REQUESTS):
+        partitions[partition].append((partition, len(partitions[partition]), line.encode()))
+    fast, middle, slow = partitions.values()
+    for landed, records in enumerate([fast[:1500] + middle[:9] + slow[:1], fast[1500:], slow[1:], middle[9:]]):
+        pq.write_table(arrow_table(TOPIC_SCHEMA, records), file := tmp_path / f"{landed}.parquet")
+        os.utime(file, (epoch(landed), epoch(landed)))
+
+    folder = TopicFolder(str(tmp_path), batch_limit)
+    ranking = run_once(spark, web.hot_urls, folder).table("ranking").current(web.RANKING_KEY)
+    assert rows(ranking) == rows(hot_urls(ACCESS_LINES.events(folder.read(spark, LINE_SCHEMA))))
+    assert run_once(spark, web.late_requests, folder, drain=False).rows("late_requests").isEmpty()
+
+
+def test_a_record_is_late_only_within_its_partition_and_rejects_keep_their_position(spark, tmp_path):
+    def view(seconds: int) -> bytes:
+        return f"1,2,3,pv,{epoch(seconds)}".encode()
+
+    (folder := tmp_path / "topic").mkdir()
+    deliveries = [[(0, 0, view(100)), (0, 1, None)], [(0, 2, view(98)), (40, 0, view(5)), (40, 1, view(4))]]
+    for number, records in enumerate(deliveries):
+        pq.write_table(arrow_table(TOPIC_SCHEMA, records), folder / f"{number}.parquet")
+        consume_topic(job := Job(spark, f"{tmp_path}/output", f"{tmp_path}/checkpoint"), TopicFolder(str(folder)))
+    position = "topic_partition", "topic_offset"
+    judged = rows(job.rows("records"), *position, "seconds_behind", "is_late")
+    assert judged == [(0, 0, 0, False), (0, 2, 2, True), (40, 0, 0, False), (40, 1, 1, False)]
+    assert rows(job.rows("quarantine/behavior_lines"), *position, "reason") == [(0, 1, "blank")]
