@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.combine import lookup
-from eventlens.scratch import materialize
+from eventlens.operators.combine import salted_join
+from eventlens.scratch import materialize_summary
 
 # The merge travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,23 +26,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges what is connected within a task's share of the edges, renames every node to the
     least scrambled id that it was merged with in any task, and keeps the edges that still join two
     names. Scrambling makes even a long chain shrink by a constant factor, so the number of passes
-    grows with the logarithm of the nodes, and each pass is smaller than the last.
+    grows with the logarithm of the nodes, and each pass is smaller than the last. Give a node with very many edges
+    as their ``a``.
     """
     renamings = []
-    edges = materialize(edges.select("a", "b"))
+    edges = materialize_summary(edges.select("a", "b"))
     while not renamings or not edges.isEmpty():
         merged = edges.mapInArrow(_merge_locally, "node bigint, name bigint")
-        names = materialize(merged.groupBy("node").agg(F.min("name").alias("name")))
+        names = materialize_summary(merged.groupBy("node").agg(F.min("name").alias("name")))
         renamings.append(names)
-        edges = materialize(_contract(edges, names))
+        edges = materialize_summary(_contract(edges, names))
 
     labelled = _final_names(renamings)
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labelled, components, ["label"]).drop("label")
+    return salted_join(labelled, components, ["label"], salt="node").drop("label")
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b")
+    renamed = salted_join(edges, names.toDF("a", "x"), ["a"], salt="b").join(names.toDF("b", "y"), "b")
     apart = renamed.where(F.col("x") != F.col("y"))
     return apart.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
@@ -55,7 +56,7 @@ def _final_names(renamings: list[DataFrame]) -> DataFrame:
         if labels is None:
             labels = names.select("node", own.alias("label"))
         else:
-            later = lookup(names, labels.toDF("name", "label"), ["name"], "left")
+            later = salted_join(names, labels.toDF("name", "label"), ["name"], "node", "left")
             labels = later.select("node", F.coalesce("label", own).alias("label"))
     return labels
 

@@ -11,10 +11,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.files import SharedPath
 from eventlens.session import is_single_machine, table_defaults
 
+_TASKS_PER_SUMMARY_FILE = 32
+
 _written: ContextVar[list[SharedPath] | None] = ContextVar("scratch_tables", default=None)
 
 
@@ -34,6 +37,17 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_summary(df: DataFrame) -> DataFrame:
+    """``materialize`` for rows that are far smaller than what they are computed from.
+
+    Each of its many tasks would write a tiny file, so their results are put together first, each kept in one piece.
+    """
+    spark = df.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = max(spark.sparkContext.defaultParallelism, tasks // _TASKS_PER_SUMMARY_FILE)
+    return materialize(df.withColumn("_task", F.spark_partition_id()).repartitionById(files, "_task").drop("_task"))
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends.

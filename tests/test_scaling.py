@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR, MINUTE, SECOND
 from eventlens.operators import bursts
-from eventlens.operators.combine import lookup
+from eventlens.operators.combine import lookup, salted_join
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import with_neighbours
 from eventlens.plans import catalog
@@ -93,6 +93,17 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
     assert "skew=true" in plan_of(result, capsys)
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    events = session.range(80_000).withColumn("key", F.greatest(F.col("id") % 1000, F.lit(800)))
+    joined = salted_join(events, session.range(999).selectExpr("id AS key", "id AS found"), ["key"], "id", "left")
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("found") == F.col("key")))
+    _, rows, matches = zip(*loads.collect())
+    assert (sum(rows), sum(matches)) == (80_000, 79_920) and max(rows) < 15_000
+
+
 def test_sliding_counts_do_not_copy_rows_into_their_windows(spark, capsys):
     windows = Sliding(HOUR, MINUTE)
     events = spark.range(10).select(F.timestamp_seconds("id").alias("ts"))
