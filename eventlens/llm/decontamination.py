@@ -21,7 +21,7 @@ from eventlens.llm.documents import identity
 from eventlens.llm.tasks import text_function
 from eventlens.llm.words import Words
 from eventlens.operators.combine import lookup
-from eventlens.scratch import materialize
+from eventlens.scratch import materialize_summary
 
 _SCAN = "n_words long, probes array<struct<shingle: long, position: long, lead: long, excerpt: binary>>"
 
@@ -70,18 +70,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, unchanged, in which no window of the benchmark occurs."""
     _, _, found = _search(docs, benchmark, overlap)
-    contaminated = materialize(found.select("doc").distinct())
+    contaminated = materialize_summary(found.select("doc").distinct())
     return docs.join(contaminated, identity(docs) == contaminated["doc"], "left_anti")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The documents' word counts, the items' windows, and the occurrences ``doc, passage, start, length``."""
-    windows = materialize(_windows(benchmark, overlap))
+    windows = materialize_summary(_windows(benchmark, overlap))
     spare = F.max(F.col("length") - F.col("width"))
     reach = dict(windows.groupBy("width").agg(spare).collect())
-    prefixes = materialize(_prefixes(windows, docs, list(reach), overlap.containment))
+    prefixes = materialize_summary(_prefixes(windows, docs, list(reach), overlap.containment))
     scan = _scan_for(prefixes, reach)
-    scanned = materialize(docs.select(identity(docs), scan.alias("scan")).select("doc", "scan.*"))
+    scanned = materialize_summary(docs.select(identity(docs), scan.alias("scan")).select("doc", "scan.*"))
 
     start = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("length")

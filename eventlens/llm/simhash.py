@@ -24,7 +24,7 @@ from eventlens.llm.documents import identity
 from eventlens.llm.tasks import text_function
 from eventlens.operators.combine import lookup, union_all
 from eventlens.operators.components import connected_components
-from eventlens.scratch import materialize
+from eventlens.scratch import materialize_summary
 
 _SEED = 42
 _BYTES = 8
@@ -90,11 +90,11 @@ def _components(docs: DataFrame, shingle: int, max_distance: int, shard_size: in
     def first(column: str) -> Column:
         return F.min_by(column, F.struct(F.col(f"{column}.doc_id").isNull(), column))
 
-    prints = materialize(docs.select(identity(docs), fingerprint("text", shingle).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(first("doc").alias("least")))
+    prints = materialize_summary(docs.select(identity(docs), fingerprint("text", shingle).alias("fingerprint")))
+    distinct = materialize_summary(prints.groupBy("fingerprint").agg(first("doc").alias("least")))
     linked = connected_components(spanning_links(distinct, max_distance, shard_size))
     labelled = distinct.join(linked.select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    labelled = materialize_summary(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
     keepers = labelled.groupBy("component").agg(first("least").alias("keeper"))
     return prints, lookup(labelled, keepers, ["component"])
 
@@ -118,13 +118,13 @@ def _shard_entries(prints: DataFrame, max_distance: int, shard_size: int) -> Dat
     ]
     entries, settled = entered(prints, F.array(*first_masks)), []
     for furthest in range(fixed + max_distance, _BYTES):
-        crowded = materialize(entries.groupBy(*_SHARD).count().where(F.col("count") > shard_size).drop("count"))
+        crowded = materialize_summary(entries.groupBy(*_SHARD).count().where(F.col("count") > shard_size).drop("count"))
         if crowded.isEmpty():
             break
         settled.append(entries.join(crowded, _SHARD, "left_anti"))
         positions = F.sequence(F.col("last") + 1, F.lit(furthest))
         masks = F.transform(positions, lambda position: extended(F.col("mask"), position))
-        entries = materialize(entered(entries.join(crowded, _SHARD, "left_semi"), masks))
+        entries = materialize_summary(entered(entries.join(crowded, _SHARD, "left_semi"), masks))
     return union_all([*settled, entries])
 
 
