@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def identity(docs: DataFrame) -> Column:
     """A join key ``doc`` that is never null and that two rows share only if both id and text are equal."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("digest")).alias("doc")
+    # Stored fields are all nullable. A key that is not would be cast for a join, and shuffled once more for that.
+    digest = F.when(docs["text"].isNotNull(), F.xxhash64(docs["text"]))
+    return F.struct(docs["doc_id"].alias("doc_id"), digest.alias("digest")).alias("doc")
 
 
 def in_fold(folds: int, fold: int) -> Column:
