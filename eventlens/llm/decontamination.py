@@ -20,7 +20,7 @@ from eventlens.llm.bloom import membership_test
 from eventlens.llm.documents import identity
 from eventlens.llm.tasks import text_function
 from eventlens.llm.words import Words
-from eventlens.operators.combine import lookup
+from eventlens.operators.combine import lookup, salted_join
 from eventlens.scratch import materialize_summary
 
 _SCAN = "n_words long, probes array<struct<shingle: long, position: long, lead: long, excerpt: binary>>"
@@ -51,7 +51,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     get the same answer each, and repeated items count once. An item without an id marks words but is not listed.
     """
     scanned, windows, found = _search(docs, benchmark, overlap)
-    hits = found.join(windows.select("passage", "item_id"), "passage").groupBy("doc")
+    items = windows.select("passage", "item_id").distinct()
+    hits = salted_join(materialize_summary(found), items, ["passage"], salt="doc").groupBy("doc")
     hits = hits.agg(
         F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
@@ -86,7 +87,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     start = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("length")
     in_place = (F.col("offset") <= F.col("lead")) & (start + F.col("length") <= F.col("n_words"))
-    candidates = scanned.select("doc", "n_words", F.inline("probes")).join(prefixes, "shingle")
+    candidates = salted_join(scanned.select("doc", "n_words", F.inline("probes")), prefixes, ["shingle"], salt="doc")
     verified = candidates.where(F.when(long_enough & in_place, _shared_shingles() >= F.col("needed")))
     return scanned, windows, verified.select("doc", "passage", start.alias("start"), "length")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.arrays import bounded_slices, equal_runs, merge_sets, ranges
 from eventlens.llm.documents import identity
 from eventlens.llm.tasks import text_function
-from eventlens.operators.combine import lookup, union_all
+from eventlens.operators.combine import salted_join, union_all
 from eventlens.operators.components import connected_components
 from eventlens.scratch import materialize_summary
 
@@ -53,17 +53,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, sh
     the least id that links reach. Texts without words link like any other. Repeated rows each get their row. A row
     without an id passes links on, and a component of only such rows has a null name.
     """
-    prints, keepers = _components(docs, shingle, max_distance, shard_size)
-    placed = lookup(prints, keepers, ["fingerprint"])
-    return placed.select("doc.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    prints, labelled = _components(docs, shingle, max_distance, shard_size)
+    names = _keepers(labelled, "component").select("component", F.col("doc.doc_id").alias("component_id"))
+    named = salted_join(labelled.drop("doc"), names, ["component"], salt="fingerprint")
+    return salted_join(prints, named, ["fingerprint"], salt="doc").select("doc.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, shard_size: int = 2048) -> DataFrame:
     """Exactly one row of each component, with all its columns: one with the least id, and null ids last."""
-    _, keepers = _components(docs, shingle, max_distance, shard_size)
+    _, labelled = _components(docs, shingle, max_distance, shard_size)
     rows = docs.select(identity(docs), F.struct("*").alias("row")).dropDuplicates(["doc"])
-    kept = keepers.where(F.col("least") == F.col("keeper")).select(F.col("keeper").alias("doc"))
-    return rows.join(kept, "doc", "left_semi").select("row.*")
+    return rows.join(_keepers(labelled, "component"), "doc", "left_semi").select("row.*")
 
 
 def spanning_links(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
@@ -85,18 +85,17 @@ def _fingerprint(text: bytes, shingle: int) -> int:
 
 
 def _components(docs: DataFrame, shingle: int, max_distance: int, shard_size: int) -> tuple[DataFrame, DataFrame]:
-    """The fingerprint of each ``doc``; and per fingerprint its ``least`` document and its component's ``keeper``."""
-
-    def first(column: str) -> Column:
-        return F.min_by(column, F.struct(F.col(f"{column}.doc_id").isNull(), column))
-
+    """The fingerprint of each ``doc``; and per fingerprint its least ``doc`` and its ``component``."""
     prints = materialize_summary(docs.select(identity(docs), fingerprint("text", shingle).alias("fingerprint")))
-    distinct = materialize_summary(prints.groupBy("fingerprint").agg(first("doc").alias("least")))
+    distinct = materialize_summary(_keepers(prints, "fingerprint"))
     linked = connected_components(spanning_links(distinct, max_distance, shard_size))
     labelled = distinct.join(linked.select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left")
-    labelled = materialize_summary(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    keepers = labelled.groupBy("component").agg(first("least").alias("keeper"))
-    return prints, lookup(labelled, keepers, ["component"])
+    return prints, materialize_summary(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+
+
+def _keepers(rows: DataFrame, group: str) -> DataFrame:
+    """The least ``doc`` of each group, null ids last."""
+    return rows.groupBy(group).agg(F.min_by("doc", F.struct(F.col("doc.doc_id").isNull(), "doc")).alias("doc"))
 
 
 def _shard_entries(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
@@ -118,7 +117,7 @@ def _shard_entries(prints: DataFrame, max_distance: int, shard_size: int) -> Dat
     ]
     entries, settled = entered(prints, F.array(*first_masks)), []
     for furthest in range(fixed + max_distance, _BYTES):
-        crowded = materialize_summary(entries.groupBy(*_SHARD).count().where(F.col("count") > shard_size).drop("count"))
+        crowded = materialize_summary(entries.groupBy(*_SHARD).count().where(F.col("count") > shard_size))
         if crowded.isEmpty():
             break
         settled.append(entries.join(crowded, _SHARD, "left_anti"))
