@@ -36,11 +36,11 @@ class LanguageModel:
             np.add.at(totals, owners[lanes], by_position.sum(axis=1).T)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
-    def verdict(self, text: Column) -> Column:
+    def guess(self, text: Column) -> Column:
         """A struct of the likeliest language ``lang_pred`` and its pooled probability ``score``."""
-        return text_function(self._verdicts, "lang_pred string, score double")(F.when(_has_letter(text), text))
+        return text_function(self._guesses, "lang_pred string, score double")(F.when(_has_letter(text), text))
 
-    def _verdicts(self, texts: list[bytes]) -> pa.Array:
+    def _guesses(self, texts: list[bytes]) -> pa.Array:
         pooled = np.zeros((len(texts), 1 + len(self.languages)))
         if self.languages:
             pooled[:, 1:] = self.probabilities(texts)
@@ -58,7 +58,7 @@ def fit(
 ) -> LanguageModel:
     """Train on ``text`` and ``lang``. Rows without a language or without a letter are ignored.
 
-    The network is fitted in the driver process, on a sample of about ``per_language`` documents of each language
+    The network is fitted in the calling process, on a sample of about ``per_language`` documents of each language
     and at most ``max_examples`` in all. Each gives ``excerpt_chars`` characters from a random place.
     """
     text = F.col("text")
@@ -82,7 +82,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. A tie
     goes to the language that is first in the alphabet. Repeated rows each get their row.
     """
-    return docs.select("doc_id", model.verdict(F.col("text")).alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select("doc_id", model.guess(F.col("text")).alias("guess")).select("doc_id", "guess.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -91,7 +91,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     A model that knows no language cannot judge, and rejects only the texts without a letter.
     """
     text = F.col("text")
-    return docs.where(model.verdict(text)["score"] >= min_score if model.languages else _has_letter(text))
+    return docs.where(model.guess(text)["score"] >= min_score if model.languages else _has_letter(text))
 
 
 def _thinned(labelled: DataFrame, per_language: int, most_languages: int) -> DataFrame:

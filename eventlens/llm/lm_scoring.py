@@ -46,31 +46,31 @@ class Backoff:
             raise ValueError("order must be positive, and penalty above 0 and at most 1")
 
 
-def score(docs: DataFrame, model: Backoff = Backoff(), reference: DataFrame | None = None) -> DataFrame:
-    """``doc_id, n_words, log10_score, matches, perplexity`` for every row, under the counts of a ``reference`` corpus.
+def score(docs: DataFrame, model: Backoff = Backoff(), corpus: DataFrame | None = None) -> DataFrame:
+    """``doc_id, n_words, log10_score, matches, perplexity`` for every row, under the n-gram counts of ``corpus``.
 
-    A word scores count(n-gram) / count(its context) for the longest n-gram that ends in it and that the reference
+    A word scores count(n-gram) / count(its context) for the longest n-gram that ends in it and that the corpus
     holds, times the penalty for each longer one that it lacks. A word that it lacks scores as if seen once, with
     one more penalty. ``matches[k]`` counts the words whose longest such n-gram has k words.
 
-    By default a row's reference is all other rows; with its own n-grams nothing would ever back off. Repeated rows do
+    By default a row's corpus is all other rows; with its own n-grams nothing would ever back off. Repeated rows do
     count for each other. A text without words, null included, has the score 0 and a null perplexity. Texts of any
     length are scored whole, a null id is passed on, other columns are ignored, and no rows give no rows.
     """
     with defaults(docs.sparkSession, _SETTINGS):
         blocks, n_words = _blocks(docs, model.block_bytes)
-        counted, n_counted = (blocks, n_words) if reference is None else _blocks(reference, model.block_bytes)
+        counted, n_counted = (blocks, n_words) if corpus is None else _blocks(corpus, model.block_bytes)
         partitions = math.ceil(max(n_words, n_counted) / model.partition_words)
 
         def joined(n: int) -> DataFrame:
             ngrams = _explode(blocks, n, partitions)
-            if reference is None:
+            if corpus is None:
                 # An n-gram that occurs once is in no other row.
                 return _join(ngrams, _count_table(ngrams, at_least=2))
             return _join(ngrams, _count_table(_explode(counted, n, partitions), at_least=1))
 
         totals = union_all(materialize(joined(n)).withColumn("n", F.lit(n)) for n in range(1, model.order + 1))
-    scores = _sum_per_document(blocks, totals, model, n_counted, leave_out_own=reference is None)
+    scores = _sum_per_document(blocks, totals, model, n_counted, leave_out_own=corpus is None)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
@@ -181,7 +181,7 @@ def _sum_per_document(
 
 
 def _per_word(words: Words, n: int, totals: np.ndarray, leave_out_own: bool) -> np.ndarray:
-    """For each word, how often the reference holds the n-gram that ends in it."""
+    """For each word, how often the corpus holds the n-gram that ends in it."""
     firsts, hashes = words.shingles(n)
     _, ngram = np.unique(hashes, return_inverse=True)
     seen = np.zeros(len(words.hashes), np.int64)

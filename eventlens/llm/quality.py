@@ -19,7 +19,7 @@ def fit(
 ) -> RuleEnsemble:
     """Learn from the documents that ``labels`` marks as ``quality`` 0 or 1, at most ``max_labelled`` of them.
 
-    Tasks measure their whole texts, and the driver process fits on one row of statistics per id. Of several texts
+    Tasks measure their whole texts, and the calling process fits on one row of statistics per id. Of several texts
     with one id, that with the least statistics is used. With no labels, or only one kind, there are no rules and
     every text gets the smoothed share of ones.
     """
@@ -40,5 +40,5 @@ def score(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """
     measured = docs.select("doc_id", statistics("text").alias("measures"))
     measures = F.col("measures")
-    verdict = model.probability(measures).alias("score"), model.reasons(measures).alias("reasons")
-    return measured.select("doc_id", *verdict)
+    outcome = model.probability(measures).alias("score"), model.reasons(measures).alias("reasons")
+    return measured.select("doc_id", *outcome)

@@ -30,7 +30,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, in and between their results.
 CLASHING_COLUMNS = (
-    "doc row score label fold family scan verdict measures safe shard group size block counted fingerprint "
+    "doc row score label fold family scan guess measures safe shard group size block counted fingerprint "
     "component_id count draw excerpt turn n_words n_tokens start length ids node copies least shingle passage"
 ).split()
 
@@ -68,13 +68,14 @@ def odd_tables() -> dict[str, pa.Table]:
         (None, prose(54, 30), "aa", "web"),
         (None, None, None, None),
     ]
+    items = [(1, leak), (1, leak), (None, leak), (2, None), (3, "")]
     vectors = [[1.0, 0.0], [1.0, 0.0], [1.0, 0.01], None, [], [0.0, 0.0], [1.0, None], [1.0, 0.0], [1.0, 0.0]]
     return {
         "documents": arrow_table(
             "doc_id bigint, text string, lang string, source string, n_chars bigint",
             [(*doc, None if doc[1] is None else len(doc[1])) for doc in docs],
         ),
-        "benchmark": arrow_table("item_id bigint, text string", [(1, leak), (1, leak), (None, leak), (2, None), (3, "")]),
+        "benchmark": arrow_table("item_id bigint, text string", items),
         "labels": arrow_table(
             "doc_id bigint, quality int, toxic int",
             [*((n, n % 2, n % 3 // 2) for n in range(140)), (52, 1, 1), (51, None, None), (None, 1, 1), (53, 7, -1)],

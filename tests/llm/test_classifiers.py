@@ -41,7 +41,7 @@ def test_held_out_accuracy(roomy, data_root, side_by_side, request, label, least
 
 
 @pytest.mark.parametrize("label", FOLDS)
-def test_held_out_labels_and_other_columns_change_no_score(roomy, sample_corpus, tmp_path, side_by_side, request, label):
+def test_held_out_labels_and_metadata_change_no_score(roomy, sample_corpus, tmp_path, side_by_side, request, label):
     def check(label: str) -> None:
         docs, labels = (pd.read_parquet(sample_corpus / f"{name}.parquet") for name in ("documents", "labels"))
         labels[label] ^= np.array([is_held_out(doc_id, label) for doc_id in labels.doc_id])

@@ -50,19 +50,20 @@ def test_a_worked_example(spark):
 
 
 @pytest.mark.parametrize("model", [Backoff(1), Backoff(4, 0.3, block_bytes=400, partition_words=50)], ids=str)
-def test_many_blocks_and_partitions_and_a_reference_set(spark, model):
+def test_many_blocks_and_partitions_and_another_corpus(spark, model):
     chance = random.Random(1)
     docs = [chance.choices("abcdefg", [30, 9, 5, 3, 2, 1, 0.1], k=chance.randrange(30)) for _ in range(70)]
     table = documents(spark, map(" ".join, docs)).repartition(3)
-    by_others, by_reference = by_id(score(table, model)), by_id(score(table, model, table.where("doc_id < 20")))
+    by_others, by_first_ones = by_id(score(table, model)), by_id(score(table, model, table.where("doc_id < 20")))
     for n, words in enumerate(docs):
         assert by_others[n].log10_score == pytest.approx(brute_force(words, docs[:n] + docs[n + 1 :], model))
-        assert by_reference[n].log10_score == pytest.approx(brute_force(words, docs[:20], model))
+        assert by_first_ones[n].log10_score == pytest.approx(brute_force(words, docs[:20], model))
 
 
 def test_a_corpus_without_a_word(spark):
     assert rows(score(documents(spark, [None, ""])), "n_words", "log10_score") == [(0, 0.0)] * 2
 
 
-def test_an_empty_reference_knows_no_word(spark):
-    assert rows(score(documents(spark, ["a b"]), Backoff(1), documents(spark, [])), "perplexity") == [(pytest.approx(2.5),)]
+def test_an_empty_corpus_knows_no_word(spark):
+    scores = score(documents(spark, ["a b"]), Backoff(1), documents(spark, []))
+    assert rows(scores, "perplexity") == [(pytest.approx(2.5),)]
