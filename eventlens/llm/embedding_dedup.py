@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import lists, records
 from eventlens.llm.shard_search import Search, Shard, link
-from eventlens.operators.combine import lookup
+from eventlens.operators.combine import lookup, salted_join
 from eventlens.operators.components import connected_components
-from eventlens.scratch import materialize
+from eventlens.scratch import materialize, materialize_summary
 
 _SPACE = ["label", "dimensions"]
 _SEARCHES = "shard long, other long, beam long, recall double, linked array<struct<node: long, n: long, root: long>>"
@@ -45,35 +45,43 @@ def near_duplicates(embeddings: DataFrame, search: Search = Search()) -> NearDup
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
-    rows = embeddings.where(usable).select("vec_id", "label", "embedding")
+    stored = F.col("embedding") if dict(embeddings.dtypes)["embedding"] == "array<float>" else vector
+    rows = embeddings.where(usable).select("vec_id", "label", stored.alias("embedding"))
     distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     searches = materialize(_search_all(materialize(_build_shards(distinct, search)), search))
     linked = searches.select(F.inline("linked"))
     components = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    nodes = distinct.join(linked.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
-    nodes = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
+    nodes = distinct.select("node", "copies", "least", _digest()).join(components, "node", "left")
+    nodes = nodes.join(linked.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
     n_links = (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links")
-    per_vector = lookup(nodes, names, ["component"]).select("label", "embedding", n_links, "component_id")
+    component = F.coalesce("component", "node").alias("component")
+    nodes = materialize_summary(nodes.select("digest", "least", n_links, component))
+    names = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
+    per_vector = salted_join(nodes, names, ["component"], salt="digest").select("digest", "n_links", "component_id")
 
-    placed = lookup(rows, per_vector, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    placed = salted_join(rows.select("vec_id", _digest()), per_vector, ["digest"], salt="vec_id").drop("digest")
     alone = embeddings.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     return NearDuplicates(placed.union(alone), searches.drop("linked"))
 
 
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that vectors need not be shuffled to get their results."""
+    return F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))).alias("digest")
+
+
 def _build_shards(distinct: DataFrame, search: Search) -> DataFrame:
     """One row per shard: its space, its number among the ``shards`` of that space, and its ``graph``."""
     vectors = distinct.withColumn("dimensions", F.size("embedding"))
     spaces = vectors.groupBy(*_SPACE).agg(F.ceil(F.count("*") / search.shard_size).alias("shards"))
-    dealt = lookup(vectors, spaces, _SPACE).withColumn("draw", F.xxhash64("embedding"))
+    dealt = lookup(vectors, materialize_summary(spaces), _SPACE).withColumn("draw", F.xxhash64("embedding"))
     keys = [*_SPACE, "shards", "shard"]
     dealt = dealt.withColumn("shard", F.pmod("draw", "shards")).select(*keys, "draw", "node", "copies", "embedding")
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("draw")
-        matrix = pc.list_flatten(members["embedding"]).cast(pa.float64()).to_numpy().reshape(len(members), -1)
+        matrix = pc.list_flatten(members["embedding"]).to_numpy().reshape(len(members), -1)
         shard = Shard.build(members["node"].to_numpy(), members["copies"].to_numpy(), matrix, search.threshold)
         return members.select(keys).slice(0, 1).append_column("graph", pa.array([shard.to_bytes()]))
 
@@ -96,6 +104,7 @@ def _search_all(shards: DataFrame, search: Search) -> DataFrame:
     pairs = shards.select(*_SPACE, "shard", F.explode(F.sequence("shard", F.col("shards") - 1)).alias("other"))
     others = shards.select(*_SPACE, F.col("shard").alias("other"), F.col("graph").alias("other_graph"))
     loaded = pairs.join(shards, [*_SPACE, "shard"]).join(others, [*_SPACE, "other"])
+    loaded = loaded.withColumn("other_graph", F.when(F.col("other") != F.col("shard"), F.col("other_graph")))
     spread = loaded.repartition(_task_count(shards), *_SPACE, "shard", "other")
     return spread.select("shard", "other", "graph", "other_graph").mapInArrow(search_pairs, _SEARCHES)
 

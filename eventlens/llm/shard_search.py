@@ -38,7 +38,7 @@ class Search:
 
 @dataclass
 class Shard:
-    """Distinct unit vectors with their node numbers and numbers of copies, and the graph over them.
+    """Distinct vectors with their node numbers and numbers of copies, and the graph over them.
 
     A clump is a set of vectors that graph edges at the threshold connect, named by its first. To find one member is
     to find them all, so a crowd of near copies is covered however narrow the beam.
@@ -46,30 +46,34 @@ class Shard:
 
     nodes: np.ndarray
     copies: np.ndarray
-    exact: np.ndarray
+    vectors: np.ndarray
     clumps: np.ndarray
     layers: list[np.ndarray]
 
     @classmethod
     def build(cls, nodes: np.ndarray, copies: np.ndarray, vectors: np.ndarray, threshold: float) -> Shard:
-        exact = _unit(vectors / np.abs(vectors).max(axis=1, keepdims=True))
-        rounded = exact.astype(np.float32)
+        rounded = _directions(vectors).astype(np.float32)
         layers = hnsw.build(rounded)
         clumps = np.arange(len(nodes))
         for neighbours in layers[-1].T:
             close = hnsw.neighbour_cosines(rounded, rounded, neighbours[:, None])[:, 0] >= threshold - _ROUNDING
             clumps = merge_sets(clumps, np.flatnonzero(close), neighbours[close])
-        return cls(nodes, copies, exact, clumps, layers)
+        return cls(nodes, copies, vectors, clumps, layers)
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Shard:
-        nodes, copies, exact, clumps, *layers = np.load(io.BytesIO(stored)).values()
-        return cls(nodes, copies, exact, clumps, layers)
+        nodes, copies, vectors, clumps, *layers = np.load(io.BytesIO(stored)).values()
+        return cls(nodes, copies, vectors, clumps, [links.astype(np.int32) for links in layers])
 
     def to_bytes(self) -> bytes:
-        np.savez(stored := io.BytesIO(), self.nodes, self.copies, self.exact, self.clumps, *self.layers)
+        layers = (links.astype(np.min_scalar_type(-len(links))) for links in self.layers)
+        np.savez(stored := io.BytesIO(), self.nodes, self.copies, self.vectors, self.clumps, *layers)
         return stored.getvalue()
 
+    @cached_property
+    def exact(self) -> np.ndarray:
+        return _directions(self.vectors)
+
     @cached_property
     def rounded(self) -> np.ndarray:
         return self.exact.astype(np.float32)
@@ -181,5 +185,10 @@ def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) ->
     return cosine * vectors + np.sqrt(1 - cosine**2) * _unit(aside)
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in double precision, however large or small the components."""
+    return _unit(vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
