@@ -24,4 +24,6 @@ def label_sample(labels: DataFrame, column: str, at_most: int) -> DataFrame:
     usable = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     usable = usable.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     settled = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return settled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    # Thinning comes first, or every task would send its own ``at_most`` rows to one place.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(settled.count(), 1)))
+    return settled.where(draw < at_most).orderBy(draw, "doc_id").limit(at_most)

@@ -19,7 +19,7 @@ from eventlens.llm.documents import label_sample
 from eventlens.llm.segments import maximal_segments
 from eventlens.llm.tasks import text_function
 from eventlens.llm.words import Words
-from eventlens.scratch import materialize
+from eventlens.scratch import materialize_summary
 
 _FOLDS = 5
 _UNITS_PER_NAT = 1000
@@ -98,7 +98,7 @@ def fit(
     examples = _examples(docs, labels, max_labelled)
     *unseen, lexicon = _lexicons(examples, max_terms, prior, significance)
     scans = [own.scan(F.when(F.col("fold") == fold, F.col("text"))) for fold, own in enumerate(unseen)]
-    scanned = materialize(examples.select("label", F.array(*scans)[F.col("fold")].alias("scan")))
+    scanned = materialize_summary(examples.select("label", F.array(*scans)[F.col("fold")].alias("scan")))
     chance = _fit_chance(scanned.where(F.col("label") == 0).select("scan.*"))
     strength = F.round(_strength(chance.significant(F.col("scan"))), 2).alias("strength")
     histogram = scanned.groupBy(strength).agg(F.count("*"), F.sum("label")).collect()
@@ -136,8 +136,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
     labelled = texts.join(F.broadcast(label_sample(labels, "toxic", max_labelled)), "doc_id")
     family = F.coalesce(text_function(families, "long")("text"), F.xxhash64("text")).alias("family")
     chosen = labelled.select("doc_id", "label", family).groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-    chosen = materialize(chosen.select("doc_id", "label", F.pmod("family", F.lit(_FOLDS)).cast("int").alias("fold")))
-    return texts.join(F.broadcast(chosen), "doc_id")
+    fold = F.pmod("family", F.lit(_FOLDS)).cast("int").alias("fold")
+    return texts.join(F.broadcast(materialize_summary(chosen.select("doc_id", "label", fold))), "doc_id")
 
 
 def _lexicons(examples: DataFrame, max_terms: int, prior: float, significance: float) -> list[Lexicon]:
@@ -154,7 +154,7 @@ def _lexicons(examples: DataFrame, max_terms: int, prior: float, significance: f
 
     terms = F.explode_outer(text_function(distinct_terms, "array<long>")("text")).alias("term")
     by_term = examples.select("label", "fold", terms).where(F.col("term").isNotNull()).groupBy("term")
-    counts = materialize(by_term.agg(without_each_fold(1).alias("toxic"), without_each_fold(0).alias("clean")))
+    counts = materialize_summary(by_term.agg(without_each_fold(1).alias("toxic"), without_each_fold(0).alias("clean")))
     counts = counts.select("term", F.posexplode(F.arrays_zip("toxic", "clean")).alias("fold", "n"))
     toxic, clean = F.col("n.toxic"), F.col("n.clean")
     masses = np.ones((_FOLDS + 1, 2))
@@ -168,7 +168,7 @@ def _lexicons(examples: DataFrame, max_terms: int, prior: float, significance: f
     )
     log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
     rated = counts.select("fold", "term", toxic, clean, log_odds.alias("log_odds"), statistic.alias("statistic"))
-    notable = materialize(rated.where((F.col("statistic") >= significance) & (F.col("log_odds") >= 1)))
+    notable = materialize_summary(rated.where((F.col("statistic") >= significance) & (F.col("log_odds") >= 1)))
 
     def lexicon(fold: int) -> Lexicon:
         own = notable.where(F.col("fold") == fold).orderBy(F.desc("statistic"), "term").limit(max_terms).toArrow()
