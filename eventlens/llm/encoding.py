@@ -23,8 +23,8 @@ _SPACE = 0x20
 class Encoder:
     """Encodes as the tokenizer defined by a JSON text does, without added special tokens, truncation or padding.
 
-    A byte-level tokenizer never joins a space to the visible character before it, so its texts are cut there and
-    the ids of the words are remembered. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never joins a space to the visible character before it, nor a stop or comma to a letter.
+    So its texts are cut there and the ids of the words are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -73,25 +73,28 @@ class Encoder:
         return packed(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _ids(self, texts: list[bytes]) -> np.ndarray:
-        groups = (list(map(bytes.decode, texts[rows])) for rows in bounded_slices(list(map(len, texts)), _BYTES_AT_ONCE))
+        slices = bounded_slices(list(map(len, texts)), _BYTES_AT_ONCE)
+        groups = (list(map(bytes.decode, texts[rows])) for rows in slices)
         batches = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
         return np.fromiter(chain.from_iterable(encoding.ids for batch in batches for encoding in batch), ID_TYPE)
 
 
 def _may_cut(data: np.ndarray) -> np.ndarray:
-    """For each byte and for the end, whether it is a space that surely follows no white space.
+    """For each byte and for the end, whether it is a space after no white space, or a stop or comma after a to z.
 
     In UTF-8, white space outside ASCII has two bytes that start with C2, or three that start with E1 to E3.
     """
     padded = np.pad(data, (3, 1))
-    wide_blank = (padded[1:-2] == 0xC2) | ((padded[:-3] >= 0xE1) & (padded[:-3] <= 0xE3))
-    return (padded[3:] == _SPACE) & (padded[2:-1] > _SPACE) & ~wide_blank
+    byte, before = padded[3:], padded[2:-1]
+    after_blank = (before <= _SPACE) | (padded[1:-2] == 0xC2) | ((padded[:-3] >= 0xE1) & (padded[:-3] <= 0xE3))
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    return (byte == _SPACE) & ~after_blank | ((byte == ord(".")) | (byte == ord(","))) & after_letter
 
 
 def _splits_at_spaces(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain_additions = all(
-        re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch("((?![.,])[!-~])+", token["content"]) and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

@@ -27,6 +27,7 @@ _PIECES = (
 )
 _GROUPS = 1 << 14
 _ROW_BYTES = 256
+_SHARDS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,7 @@ def pack(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout(), relate
     spark = docs.sparkSession
     encoder = per_worker(spark, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
     statistics = per_worker(spark, bm25.Statistics, *bm25.corpus_statistics(docs))
-    dealt = _deal(docs, related_by, layout.shard_bytes).repartition("shard")
-    in_order = dealt.sortWithinPartitions("shard", "doc_id", "text")
+    in_order = _deal(docs, related_by, layout.shard_bytes).sortWithinPartitions("shard", "doc_id", "text")
     return in_order.mapInArrow(partial(_pack_shards, layout=layout, encoder=encoder, statistics=statistics), _PIECES)
 
 
@@ -92,7 +92,10 @@ def fill_windows(lengths: list[int], scores_for: Callable[[int], np.ndarray], wi
 
 
 def _deal(docs: DataFrame, related_by: Sequence[str], shard_bytes: int) -> DataFrame:
-    """``shard, doc_id, text``. Groups lie end to end by size, and a document at a hashed place within its group."""
+    """``shard, doc_id, text``. Groups lie end to end by size, and a document at a hashed place within its group.
+
+    Each task gets an equal stretch of shards, which thus share most of their words.
+    """
     group = F.pmod(F.xxhash64(F.lit(0), *related_by), F.lit(_GROUPS)).alias("group")
     rows = docs.select(group, F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     sizes = rows.groupBy("group").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")).toArrow()
@@ -100,7 +103,10 @@ def _deal(docs: DataFrame, related_by: Sequence[str], shard_bytes: int) -> DataF
     places = sizes.append_column("begin", pa.array(offsets_of(sizes["size"].to_numpy())[:-1]))
     place = F.col("begin") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
     placed = rows.join(F.broadcast(docs.sparkSession.createDataFrame(places)), "group")
-    return placed.select(F.floor(place / shard_bytes).alias("shard"), "doc_id", "text")
+    shards = int(sizes["size"].to_numpy().sum()) // shard_bytes + 1
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
+    dealt = placed.select(F.floor(place / shard_bytes).alias("shard"), "doc_id", "text")
+    return dealt.repartitionById(tasks, (F.col("shard") * tasks / shards).cast("int"))
 
 
 def _pack_shards(

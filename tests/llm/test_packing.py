@@ -107,7 +107,7 @@ def test_scores_are_bm25_under_the_statistics_of_the_whole_corpus(spark):
 def test_remembered_words_give_the_ids_of_the_library(name):
     definition = Path(queries.tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
-    parts = st.sampled_from([*"   \n\xa0\x85\u1680\u180e\u2003\u3000'7.", "'s", "the", "<|endoftext|>"])
+    parts = st.sampled_from([*"   \n\xa0\x85\u1680\u180e\u2003\u3000'7.,", "'s", "the", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(parts | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=4))
