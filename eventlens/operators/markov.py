@@ -32,8 +32,9 @@ def removal_effects(steps: DataFrame, tile_size: int = 256) -> DataFrame:
     source = F.coalesce(F.concat(F.lit(_NAMED), "source"), F.lit(_START)).alias("source")
     target = F.coalesce(F.concat(F.lit(_NAMED), "target"), F.when(F.col("won"), _WON)).alias("target")
     counted = materialize(steps.groupBy(source, target).agg(F.sum("weight").alias("weight")))
-    outflows = counted.groupBy(F.col("source").alias("state")).agg(F.sum("weight").alias("outflow"))
-    outflows = outflows.union(steps.sparkSession.range(1, numPartitions=1).select(F.lit(_WON), F.lit(0)))
+    ends = steps.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([_START, _WON])), F.lit(0))
+    leaving = counted.select(F.col("source").alias("state"), "weight").union(ends)
+    outflows = leaving.groupBy("state").agg(F.sum("weight").alias("outflow"))
 
     tiles = math.ceil(outflows.count() / tile_size)
     place = F.row_number().over(Window.partitionBy("tile").orderBy("state")) - 1
