@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import complete
 from eventlens.functions.text import is_filled, or_unknown
-from eventlens.functions.times import HOUR, SECOND, period_number, utc_date
+from eventlens.functions.times import HOUR, SECOND, floor_div, period_number, utc_date
 from eventlens.operators.caps import ACCEPTED, WARNED, Cap, Reset
 from eventlens.operators.combine import lookup
 from eventlens.operators.ranking import top
@@ -21,6 +21,8 @@ PAIR = ("user_id", "ad_id")
 PROVINCE_WINDOWS = Sliding(size=HOUR, slide=5 * SECOND)
 ALL = "(all)"
 
+_WINDOWS_PER_STRETCH = 4096
+
 
 def click_cap(limit: int = CLICK_LIMIT, reset: Reset = Reset.ROLLING) -> Cap:
     """The fraud cap: how often one user may click one ad in a day."""
@@ -77,19 +79,23 @@ def province_ranking(marked: DataFrame, windows: Sliding = PROVINCE_WINDOWS) ->
 
 def province_rank_history(marked: DataFrame, windows: Sliding = PROVINCE_WINDOWS) -> DataFrame:
     """``province_ranking`` folded into runs of successive windows in which a province holds one rank."""
-    held = Window.partitionBy("province", "rank").orderBy("window_end")
-    run = period_number("window_end", windows.slide) - F.row_number().over(held)
-    return (
-        province_ranking(marked, windows)
-        .withColumn("run", run)
-        .groupBy("province", "rank", "run")
-        .agg(
-            F.min("window_end").alias("first_window_end"),
-            F.max("window_end").alias("last_window_end"),
-            F.max("cnt").alias("peak_cnt"),
+    first, last = (period_number(end, windows.slide) for end in ("first_window_end", "last_window_end"))
+
+    def joined(runs: DataFrame, part: Column) -> DataFrame:
+        held = Window.partitionBy("province", "rank", "part").orderBy("first_window_end")
+        numbered = runs.withColumn("part", part).withColumn("run", last - F.sum(last - first + 1).over(held))
+        return numbered.groupBy("province", "rank", "part", "run").agg(
+            F.min("first_window_end").alias("first_window_end"),
+            F.max("last_window_end").alias("last_window_end"),
+            F.max("peak_cnt").alias("peak_cnt"),
         )
-        .select("province", "first_window_end", "last_window_end", "rank", "peak_cnt")
-    )
+
+    # Runs are found within stretches of time, and only those at the edge of a stretch meet the others.
+    columns = ["province", "first_window_end", "last_window_end", "rank", "peak_cnt"]
+    single = province_ranking(marked, windows).select("province", "window_end", "window_end", "rank", "cnt")
+    is_inside = floor_div(first - 1, _WINDOWS_PER_STRETCH) == floor_div(last + 1, _WINDOWS_PER_STRETCH)
+    in_stretches = joined(single.toDF(*columns), floor_div(first, _WINDOWS_PER_STRETCH))
+    return joined(in_stretches, F.when(is_inside, first)).select(*columns)
 
 
 def daily_billing(marked: DataFrame) -> DataFrame:
