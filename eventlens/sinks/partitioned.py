@@ -31,6 +31,8 @@ class Exchange:
     def __init__(self, table: SharedPath, name: str):
         self._table = table
         self._name = f"_{name}"
+        self._folder = table / self._name
+        self._is_own = False
 
     def bring_in(self, staged: str, target: str | None = None) -> Move:
         return f"{self._name}/new/{staged}", target or staged
@@ -49,20 +51,23 @@ class Exchange:
 
         is_new = publish_once(self._table, self._name, write)
         self._move()
+        self._is_own = is_new
         return is_new
 
     def close(self) -> None:
         """Finish the exchange if there is one, and free its name."""
-        if self.folder.exists():
+        if not self._folder.exists():
+            return
+        if not self._is_own:
             self._move()
-            self.folder.rename(self._table / RETIRED / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
-
-    @property
-    def folder(self) -> SharedPath:
-        return self._table / self._name
+        if self._is_own and not (self._folder / "old").exists():
+            self._folder.remove()
+        else:
+            self._folder.rename(self._table / RETIRED / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        self._is_own = False
 
     def _move(self) -> None:
-        for names in json.loads((self.folder / _MOVES).read_text()):
+        for names in json.loads((self._folder / _MOVES).read_text()):
             source, target = (self._table / name for name in names)
             if not target.exists() and source.exists():
                 source.rename(target)
@@ -75,7 +80,7 @@ class PartitionedTable:
         self._path = SharedPath(spark, path)
         self._partition_by = partition_by
         self._replacement = Exchange(self._path, "replacement")
-        self._own_batch: Exchange | None = None
+        self._last_batch: Exchange | None = None
 
     def read(self, schema: StructType | str) -> DataFrame:
         return self._path.spark.read.schema(schema).parquet(str(self._path))
@@ -115,10 +120,10 @@ class PartitionedTable:
             return list(map(exchange.bring_in, folder.data_files()))
 
         # The emptied folder proves that its batch is in the table, which matters until a later one comes.
-        if is_new := exchange.run(stage):
-            if self._own_batch is not None:
-                self._own_batch.folder.remove()
-            self._own_batch = exchange
+        is_new = exchange.run(stage)
+        if self._last_batch is not None:
+            self._last_batch.close()
+        self._last_batch = exchange
         return is_new
 
     def _partitions(self, folder: SharedPath) -> list[str]:

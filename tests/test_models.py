@@ -82,7 +82,8 @@ def test_recommendations_are_the_top_ten_of_the_saved_model(spark, data_dir, tmp
 
 
 @pytest.mark.parametrize(
-    "query", [item_recommendations, purchase_propensity, visitor_segments, click_fraud_scores, category_traffic_forecast]
+    "query",
+    [item_recommendations, purchase_propensity, visitor_segments, click_fraud_scores, category_traffic_forecast],
 )
 def test_a_model_can_be_retrained_into_its_folder(spark, awkward_dir, tmp_path, side_by_side, request, query):
     def check(query) -> None:
