@@ -11,7 +11,7 @@ crowded shard is split on the next shared position, which loses no pair and ends
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from eventlens.scratch import materialize_summary
 _SEED = 42
 _BYTES = 8
 _FIRST_SHARD_POSITIONS = 3
+_SHINGLES_IN_MEMORY = 1 << 14
 _PAIRS_IN_MEMORY = 1 << 20
 _SHARD = ["mask", "shared"]
 
@@ -77,11 +78,13 @@ def spanning_links(prints: DataFrame, max_distance: int, shard_size: int) -> Dat
 
 def _fingerprint(text: bytes, shingle: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle, len(words))))))
-    digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in range(min(shingle, len(words))))))
+    digests = map(xxhash.xxh64_digest, shingles, repeat(_SEED))
+    votes, total = np.zeros(64, np.uint32), 0
+    while some := b"".join(islice(digests, _SHINGLES_IN_MEMORY)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)
+        votes, total = votes + bits.sum(axis=0, dtype=np.uint32), total + len(bits)
+    return int.from_bytes(np.packbits(votes > total // 2).tobytes(), "big", signed=True)
 
 
 def _components(docs: DataFrame, shingle: int, max_distance: int, shard_size: int) -> tuple[DataFrame, DataFrame]:
