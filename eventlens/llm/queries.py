@@ -45,9 +45,13 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's links at a cosine of 0.98 within its label, its component, and whether it is the one to keep."""
+    """Every vector's links at a cosine of 0.98 within its label, its component, and whether it is the one to keep.
+
+    ``audited_recall`` is the lowest that any search reached against brute force.
+    """
     found = embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), Search(threshold=0.98))
-    return found.vectors.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    recall = F.lit(found.audits.agg(F.min("recall")).first()[0]).cast("double").alias("audited_recall")
+    return found.vectors.select("*", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"), recall)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

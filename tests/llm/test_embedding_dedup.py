@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from eventlens.llm import hnsw, queries
@@ -44,8 +45,17 @@ def test_links_and_components_equal_brute_force(spark, shard_size):
     assert len(audits) == (16 if shard_size == 250 else 2) and all(audit.recall >= 0.98 for audit in audits)
 
 
+def test_sample_vectors(roomy, sample_corpus):
+    table = pq.read_table(sample_corpus / "embeddings.parquet").sort_by("vec_id")
+    exact, labels = unit(np.array(table["embedding"].to_pylist())), table["label"].to_numpy()
+    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
+    _, n_links, components, _, recalls = zip(*rows(queries.embedding_components(roomy, sample_corpus)))
+    assert list(n_links) == (linked.sum(axis=1) - 1).tolist() and min(recalls) >= 0.98
+    assert list(components) == table["vec_id"].take(least_reachable(linked)).to_pylist()
+
+
 def test_odd_vectors_link_with_nothing(spark, odd_corpus):
-    assert rows(queries.embedding_components(spark, odd_corpus)) == [
+    assert rows(queries.embedding_components(spark, odd_corpus).drop("audited_recall")) == [
         *[(1, 2, 1, True)] * 2,
         *((vec_id, 0, vec_id, True) for vec_id in range(3, 8)),
         (None, 0, None, True),
