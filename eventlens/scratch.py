@@ -4,6 +4,7 @@ Writing a result down cuts its lineage, survives the loss of any executor, and t
 true size, so that it is broadcast only if it really is small.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -70,5 +71,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+    temporary = tempfile.TemporaryDirectory(prefix="eventlens-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
