@@ -132,12 +132,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
         np.minimum.at(least, words.owners[firsts], hashes.view(np.int64))
         return pa.array(least, mask=words.counts < _FAMILY_SHINGLE)
 
-    texts = docs.select("doc_id", "text")
-    labelled = texts.join(F.broadcast(label_sample(labels, "toxic", max_labelled)), "doc_id")
-    family = F.coalesce(text_function(families, "long")("text"), F.xxhash64("text")).alias("family")
-    chosen = labelled.select("doc_id", "label", family).groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-    fold = F.pmod("family", F.lit(_FOLDS)).cast("int").alias("fold")
-    return texts.join(F.broadcast(materialize_summary(chosen.select("doc_id", "label", fold))), "doc_id")
+    family = F.coalesce(text_function(families, "long")("text"), F.xxhash64("text"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(label_sample(labels, "toxic", max_labelled)), "doc_id")
+    labelled = materialize_summary(labelled.withColumn("family", family))
+    chosen = materialize_summary(labelled.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")))
+    examples = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+    return examples.select("text", "label", F.pmod("family", F.lit(_FOLDS)).cast("int").alias("fold"))
 
 
 def _lexicons(examples: DataFrame, max_terms: int, prior: float, significance: float) -> list[Lexicon]:
