@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.files import SharedPath
-from eventlens.session import is_single_machine, table_defaults
+from eventlens.session import defaults, is_single_machine, table_defaults
 
 _TASKS_PER_SUMMARY_FILE = 32
+# The shuffles behind a table are of no use once it is stored, so they need not share the disks with later ones.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _written: ContextVar[list[SharedPath] | None] = ContextVar("scratch_tables", default=None)
 
@@ -33,7 +35,7 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     folder = new_folder(spark, "scratch")
     if (written := _written.get()) is not None:
         written.append(SharedPath(spark, folder))
-    with table_defaults(df.sparkSession):
+    with table_defaults(df.sparkSession), defaults(df.sparkSession, _RELEASE_SHUFFLES):
         df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
