@@ -25,11 +25,8 @@ from eventlens.operators.combine import union_all
 from eventlens.scratch import materialize
 from eventlens.session import defaults
 
-_SETTINGS = {
-    # One order's shuffle is of no use once its join is stored, so it need not share the disk with the next.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+# Counts are mostly zero bytes, which this codec removes far better than the default.
+_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -57,7 +54,7 @@ def score(docs: DataFrame, model: Backoff = Backoff(), corpus: DataFrame | None
     count for each other. A text without words, null included, has the score 0 and a null perplexity. Texts of any
     length are scored whole, a null id is passed on, other columns are ignored, and no rows give no rows.
     """
-    with defaults(docs.sparkSession, _SETTINGS):
+    with defaults(docs.sparkSession, _COMPACT_TABLES):
         blocks, n_words = _blocks(docs, model.block_bytes)
         counted, n_counted = (blocks, n_words) if corpus is None else _blocks(corpus, model.block_bytes)
         partitions = math.ceil(max(n_words, n_counted) / model.partition_words)
