@@ -63,7 +63,7 @@ def fit(
     """
     text = F.col("text")
     place = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    drawn = _thinned(labelled, per_language, max_examples)
+    drawn = _thinned(labelled, per_language, max_examples).where(_has_letter(text))
     excerpts = drawn.select("lang", "draw", F.substring(text, place, excerpt_chars).alias("excerpt")).distinct()
     sample = excerpts.orderBy("draw", "lang", "excerpt").limit(max_examples).collect()
     if not sample:
@@ -99,7 +99,7 @@ def _thinned(labelled: DataFrame, per_language: int, most_languages: int) -> Dat
 
     A row draws a number below the size of its language by a hash, and the least numbers are taken.
     """
-    rows = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    rows = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.col("count")).alias("draw")
     return rows.join(F.broadcast(sizes), "lang").select("lang", "text", draw).where(F.col("draw") < per_language)
