@@ -14,7 +14,7 @@ from eventlens.llm.arrays import bounded_slices, offsets_of, packed, unpacked
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 _BYTES_AT_ONCE = 1 << 18
 _WORDS_PER_TEXT = 128
 _SPACE = 0x20

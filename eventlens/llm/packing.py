@@ -126,6 +126,7 @@ def _pack_shards(
             pieces = _pieces(doc_ids, encoded, index, layout.window, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+    pa.default_memory_pool().release_unused()
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:

@@ -20,6 +20,7 @@ from eventlens.llm import (
 )
 from eventlens.llm.documents import in_fold
 from eventlens.llm.shard_search import Search
+from eventlens.llm.tasks import use_small_batches
 
 TOKEN_LIMIT = 4096
 DECISION_THRESHOLD = 0.3
@@ -115,6 +116,7 @@ def language_model(docs: DataFrame) -> language_id.LanguageModel:
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of sequences of 1,024 tokens, with their ids and the CRC-32 of those. Languages stay together."""
+    use_small_batches(docs.sparkSession)
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = packing.pack(docs, vocabulary, packing.Layout(window=1024, end_id=0), related_by=["lang"])
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -12,11 +12,21 @@ from eventlens.llm.arrays import bounded_slices
 
 T = TypeVar("T")
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 _CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 64
 _LONGEST_REMEMBERED = 48
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it has its own setting.
+
+    Spark's default is 64 MB. Both sides hold several copies of a batch outside the heap, and keep that memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_function(kernel: Callable[[list[bytes]], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A column function that hands whole UTF-8 texts to ``kernel``, about a megabyte at a time. Null is empty."""
 
