@@ -38,9 +38,13 @@ class PublishedAlerts:
         self._was_corrected = SharedPath(spark, f"{output}/corrections").exists
 
     def publish(self, logins: DataFrame, wait: timedelta = LOGIN_WAIT) -> None:
-        """Write the alerts of the lines that came in time. Alerts that were corrected since are not set back."""
-        if not self._was_corrected():
-            replace_dates(failure_bursts(materialize(on_time(logins, wait))), str(self._path), "first_ts", logins)
+        """Write the alerts of the lines that came in time. Dates that were corrected since are not set back."""
+        alerts = failure_bursts(materialize(on_time(logins, wait)))
+        if self._was_corrected():
+            corrected = self.corrections().select(utc_date("first_ts").alias("date")).distinct()
+            alerts = alerts.join(corrected, utc_date("first_ts") == F.col("date"), "left_anti")
+            logins = logins.join(corrected, utc_date("ts") == F.col("date"), "left_anti")
+        replace_dates(alerts, str(self._path), "first_ts", logins)
 
     def correct(self, logins: DataFrame) -> None:
         """Make the dates of the logins equal to a fresh run over all of them. Only dates that differ are rewritten.
