@@ -68,6 +68,8 @@ def words(text: str) -> tuple[str, ...]:
 
 def topic(address: str) -> Topic:
     source = source_at(address)
+    if not isinstance(source, ParquetFolder | Topic):
+        raise ValueError(address)
     return TextFolder(source.path) if isinstance(source, ParquetFolder) else source
 
 
