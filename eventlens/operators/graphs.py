@@ -1,10 +1,14 @@
-"""Iterative graph algorithms. Each pass is written down, so lineage stays short and work is not lost."""
+"""Iterative graph algorithms. Each pass is written down, so lineage stays short and work is not lost.
+
+One node may be on a large share of all edges, as a gateway address or a popular ad is. Its edges are split over tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.combine import lookup, union_all
+from eventlens.operators.combine import salted_join, union_all
 from eventlens.operators.components import connected_components
+from eventlens.operators.hot_keys import HotKeys
 from eventlens.scratch import materialize
 
 _PASSES_PER_TABLE = 5
@@ -16,7 +20,7 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     """The distinct ``member, group`` rows of groups with several members, and each group's ``least``."""
     distinct = memberships.select("member", "group").distinct()
     extremes = distinct.groupBy("group").agg(F.min("member").alias("least"), F.max("member").alias("greatest"))
-    return lookup(distinct, extremes.where("least < greatest").drop("greatest"), ["group"])
+    return salted_join(distinct, extremes.where("least < greatest").drop("greatest"), ["group"], salt="member")
 
 
 def clusters(memberships: DataFrame) -> DataFrame:
@@ -41,12 +45,14 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     has been reached has nothing more to give, so each hop works on fewer links than the one before.
     """
     links = materialize(shared_groups(memberships).drop("least"))
+    by_member, by_group = HotKeys(links, "member"), HotKeys(links, "group")
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
     frontier = materialize(start.distinct())
     found = [frontier]
     while not frontier.isEmpty():
-        groups = links.join(frontier, "member").groupBy("group", "hops").agg(F.min("source").alias("source"))
-        marked = materialize(lookup(links, groups, ["group"], "left"))
+        entered = by_member.join(links, frontier, salt="group")
+        groups = entered.groupBy("group", "hops").agg(F.min("source").alias("source"))
+        marked = materialize(by_group.join(links, groups, salt="member", how="left"))
         links = marked.where(F.col("hops").isNull()).select(*links.columns)
         nearest = (F.min("hops") + 1).alias("hops"), F.min("source").alias("source")
         reached = marked.where(F.col("hops").isNotNull()).groupBy("member").agg(*nearest)
@@ -69,12 +75,15 @@ def dense_core(edges: DataFrame, **least_degree: int) -> DataFrame:
     both_ways = edges.select(F.stack(F.lit(2), one, other, other, one).alias("node", "neighbour"))
     needed = F.coalesce(*(F.when(F.col("node.side") == side, degree) for side, degree in least_degree.items()))
     nodes = materialize(both_ways.groupBy("node").count().select("node", (F.col("count") - needed).alias("spare")))
+    by_node = HotKeys(both_ways, "node")
     while not (weak := materialize(nodes.where(F.col("spare") < 0))).isEmpty():
-        losses = both_ways.join(weak, "node", "left_semi").groupBy(F.col("neighbour").alias("node")).count()
+        lost = by_node.join(both_ways, weak, salt="neighbour", how="left_semi")
+        losses = lost.groupBy(F.col("neighbour").alias("node")).count()
         standing = nodes.where(F.col("spare") >= 0).join(losses, "node", "left").fillna(0)
         nodes = materialize(standing.select("node", (F.col("spare") - F.col("count")).alias("spare")))
-    for end in ends.values():
-        edges = edges.join(nodes, end == F.col("node"), "left_semi")
+    for end, opposite in ((one, other), (other, one)):
+        keyed = edges.withColumns({"node": end, "neighbour": opposite})
+        edges = by_node.join(keyed, nodes, salt="neighbour", how="left_semi").select(*edges.columns)
     return edges
 
 
@@ -98,13 +107,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         edges.join(nodes.toDF("source", "outflow", "sender"), "source")
         .join(nodes.toDF("target", "onward", "id"), "target")
         .select("sender", F.explode(receivers).alias("id"), (F.col("weight") / F.col("outflow")).alias("share"))
+        .groupBy("sender", "id")
+        .agg(F.sum("share").alias("share"))
     )
     flows = materialize(links.union(everyone.select(F.lit(_POOL), "id", even_share)))
 
+    by_sender = HotKeys(flows, "sender")
     scores = everyone.select("id", even_share.alias("score"))
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
-        sent = lookup(flows, scores.toDF("sender", "score").hint("shuffle_hash"), ["sender"])
+        sent = by_sender.join(flows, scores.toDF("sender", "score"), salt="id")
         scores = sent.groupBy("id").agg(new_score.alias("score"))
         if done % _PASSES_PER_TABLE == 0:
             scores = materialize(scores)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR, MINUTE, SECOND
-from eventlens.operators import bursts
+from eventlens.operators import bursts, graphs
 from eventlens.operators.combine import lookup, salted_join
+from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import with_neighbours
 from eventlens.plans import catalog
-from tests.support import epoch
+from tests.support import epoch, rows
 
 
 def plan_of(df, capsys) -> str:
@@ -93,15 +94,58 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
     assert "skew=true" in plan_of(result, capsys)
 
 
-def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(plain_joins):
+    events = plain_joins.range(80_000).withColumn("key", F.greatest(F.col("id") % 1000, F.lit(800)))
+    joined = salted_join(events, plain_joins.range(999).selectExpr("id AS key", "id AS found"), ["key"], "id", "left")
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("found") == F.col("key")))
+    _, counts, matches = zip(*loads.collect())
+    assert (sum(counts), sum(matches)) == (80_000, 79_920) and max(counts) < 15_000
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """A session in which Spark neither broadcasts a side nor splits a key by itself."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    events = session.range(80_000).withColumn("key", F.greatest(F.col("id") % 1000, F.lit(800)))
-    joined = salted_join(events, session.range(999).selectExpr("id AS key", "id AS found"), ["key"], "id", "left")
-    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("found") == F.col("key")))
-    _, rows, matches = zip(*loads.collect())
-    assert (sum(rows), sum(matches)) == (80_000, 79_920) and max(rows) < 15_000
+    return session
+
+
+def task_loads(df) -> list[int]:
+    return [load for _, load in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_over_counted_hot_keys_equals_a_plain_one(plain_joins, how):
+    key = F.nullif(F.greatest(F.col("id") % 1000, F.lit(800)), F.lit(900))
+    events = plain_joins.range(80_000).withColumn("key", key)
+    per_key = plain_joins.range(999).selectExpr("id AS key", "-id AS found")
+    joined = HotKeys(events, "key").join(events, per_key, "id", how)
+    assert rows(joined) == rows(events.join(per_key, "key", how)) and max(task_loads(joined)) < 20_000
+
+
+@pytest.mark.parametrize("algorithm", ["distances", "dense_core", "page_rank"])
+def test_the_edges_of_a_hub_are_spread_over_the_tasks(plain_joins, monkeypatch, algorithm):
+    join, loads = HotKeys.join, []
+
+    def measured(*arguments, **options):
+        joined = join(*arguments, **options)
+        loads.append(task_loads(joined))
+        return joined
+
+    monkeypatch.setattr(HotKeys, "join", measured)
+    spokes = 40_000
+    star = plain_joins.range(1, spokes + 1).selectExpr("id AS spoke", "0L AS hub")
+    if algorithm == "distances":
+        found = graphs.distances(star.toDF("member", "group"), plain_joins.range(1, 2).toDF("member"))
+    elif algorithm == "dense_core":
+        found = graphs.dense_core(star, spoke=1, hub=2)
+    else:
+        to_dead_ends = star.toDF("target", "source").withColumn("weight", F.lit(1))
+        found = graphs.page_rank(to_dead_ends, 1, 0.85).where("node > 0")
+    assert found.count() == spokes
+    whole = [tasks for tasks in loads if sum(tasks) >= spokes]
+    assert whole and all(max(tasks) < sum(tasks) / 4 for tasks in whole)
 
 
 def test_sliding_counts_do_not_copy_rows_into_their_windows(spark, capsys):
