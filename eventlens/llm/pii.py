@@ -26,6 +26,8 @@ _MAILBOX = r"[\p{L}\p{N}._%+-]"
 # What stands before the secret part of widely used access keys, and of a password in a setting.
 _KEY_PREFIX = "(?:A[KS]IA(?=[0-9A-Z]{16})|AIza|gh[pousr]_|[rs]k_(?:live|test)_|xox[abps]-)"
 _PASSWORD_LABEL = """(?i:password|passwd|pwd) ?= ?["']?"""
+# Every kind of value holds one of these, so a text without any needs no search.
+_SIGN_OF_A_VALUE = f"[0-9@=]|{_KEY_PREFIX}"
 
 # Date layouts in order of preference: 03/04/2020 is in March.
 _DATE_LAYOUTS = (
@@ -79,7 +81,8 @@ def pseudonymized(text: Column, key: str, kinds: Collection[str] | None = None)
         result = F.when(F.size(values) > 0, F.array_join(parts, "")).otherwise(text)
         return F.struct(result.alias("text"), F.filter(replacements, lambda new: new.isNotNull()).alias("replaced"))
 
-    candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    candidates = F.when(text.rlike(_SIGN_OF_A_VALUE), matches).otherwise(F.array())
     return let(candidates, lambda values: let(F.transform(values, replacement), lambda new: rewritten(values, new)))
 
 

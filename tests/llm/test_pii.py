@@ -91,6 +91,12 @@ def test_equal_values_link_across_documents_but_not_across_keys(spark):
     assert other[0] != first[0] and other[1] == "4111111111111111"
 
 
+@pytest.mark.parametrize("secret", ["password=madeup", "AKIA" + "MADEUPXY" * 2, "ghp_" + "madeUp" * 6])
+def test_a_secret_of_letters_is_replaced_whether_or_not_its_text_has_a_digit(spark, secret):
+    result = by_id(pseudonymize(documents(spark, [f"use {secret}", f"use {secret} 7"]), KEY))
+    assert secret not in result[0].text and result[1].text == f"{result[0].text} 7"
+
+
 def test_texts_without_a_valid_value_stay_as_they_are(spark):
     texts = [*ODD_TEXTS, *LOOKALIKES, "1" * 50_000, "a." * 50_000 + "@"]
     result = by_id(pseudonymize(documents(spark, texts), KEY))
