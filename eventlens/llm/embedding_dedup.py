@@ -2,26 +2,32 @@
 
 Identical vectors are reduced to one. Those of a label are dealt into shards of bounded size, every shard is
 searched with the vectors of every shard of its label, and the verified links are joined into components. A task
-holds two shards and reports a count and one edge per linked vector, never pairs. A label of s shards takes
-s(s + 1) / 2 such tasks, so a very large table should be given labels that divide it, such as coarse clusters.
+holds at most two racks of four shards and reports a count and one edge per linked vector, never pairs. A label of s
+shards takes s(s + 1) / 2 searches, so give a very large table labels that divide it, such as coarse clusters.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventlens.llm.arrays import lists, records
-from eventlens.llm.shard_search import Search, Shard, link
+from eventlens.llm.shard_search import Links, Search, Shard, link
 from eventlens.operators.combine import lookup, salted_join
 from eventlens.operators.components import connected_components
 from eventlens.scratch import materialize, materialize_summary
 
 _SPACE = ["label", "dimensions"]
-_SEARCHES = "shard long, other long, beam long, recall double, linked array<struct<node: long, n: long, root: long>>"
+_RACK_SHARDS = 4
+_LINKED = pa.list_(pa.struct({"node": pa.int64(), "n": pa.int64(), "root": pa.int64()}))
+_REPORT = pa.schema(
+    {"shard": pa.int64(), "other": pa.int64(), "beam": pa.int64(), "recall": pa.float64(), "linked": _LINKED}
+)
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,8 @@ def near_duplicates(embeddings: DataFrame, search: Search = Search()) -> NearDup
     distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    searches = materialize(_search_all(materialize(_build_shards(distinct, search)), search))
+    shards = materialize(_build_shards(distinct, search))
+    searches = shards.select(*_REPORT.names).union(materialize(_search_each_other(shards, search)))
     linked = searches.select(F.inline("linked"))
     components = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     nodes = distinct.select("node", "copies", "least", _digest()).join(components, "node", "left")
@@ -72,7 +79,10 @@ def _digest() -> Column:
 
 
 def _build_shards(distinct: DataFrame, search: Search) -> DataFrame:
-    """One row per shard: its space, its number among the ``shards`` of that space, and its ``graph``."""
+    """One row per shard: its space, how many ``shards`` that has, and what the shard's own vectors find in it.
+
+    That search runs where the graph is built, and the ``graph`` is stored only if there are other shards to ask it.
+    """
     vectors = distinct.withColumn("dimensions", F.size("embedding"))
     spaces = vectors.groupBy(*_SPACE).agg(F.ceil(F.count("*") / search.shard_size).alias("shards"))
     dealt = lookup(vectors, materialize_summary(spaces), _SPACE).withColumn("draw", F.xxhash64("embedding"))
@@ -83,30 +93,41 @@ def _build_shards(distinct: DataFrame, search: Search) -> DataFrame:
         members = members.sort_by("draw")
         matrix = pc.list_flatten(members["embedding"]).to_numpy().reshape(len(members), -1)
         shard = Shard.build(members["node"].to_numpy(), members["copies"].to_numpy(), matrix, search.threshold)
-        return members.select(keys).slice(0, 1).append_column("graph", pa.array([shard.to_bytes()]))
-
-    schema = dealt.select(*keys, F.lit(None).cast("binary").alias("graph")).schema
+        number, alone = members["shard"][0].as_py(), members["shards"][0].as_py() == 1
+        row = _report(number, number, link(shard, shard, search))
+        for name in (*_SPACE, "shards"):
+            row = row.append_column(name, members[name][:1])
+        return row.append_column("graph", pa.array([None if alone else shard.to_bytes()], pa.binary()))
+
+    stored = dealt.select(*_SPACE, "shards", F.lit(None).cast("binary").alias("graph"))
+    schema = StructType([*from_arrow_schema(_REPORT), *stored.schema])
     return dealt.repartition(_task_count(dealt), *keys).groupBy(*keys).applyInArrow(build, schema)
 
 
-def _search_all(shards: DataFrame, search: Search) -> DataFrame:
-    """One row per pair of shards of a space, a shard with itself included."""
-
-    def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, other, graph, other_graph in zip(*batch.columns):
-                left = Shard.from_bytes(graph.as_py())
-                found = link(left, left if shard == other else Shard.from_bytes(other_graph.as_py()), search)
-                linked = lists([len(found.nodes)], records(node=found.nodes, n=found.counts, root=found.roots))
-                audit = {"shard": [shard], "other": [other], "beam": [found.beam], "recall": [found.recall]}
-                yield pa.record_batch(audit | {"linked": linked})
-
-    pairs = shards.select(*_SPACE, "shard", F.explode(F.sequence("shard", F.col("shards") - 1)).alias("other"))
-    others = shards.select(*_SPACE, F.col("shard").alias("other"), F.col("graph").alias("other_graph"))
-    loaded = pairs.join(shards, [*_SPACE, "shard"]).join(others, [*_SPACE, "other"])
-    loaded = loaded.withColumn("other_graph", F.when(F.col("other") != F.col("shard"), F.col("other_graph")))
-    spread = loaded.repartition(_task_count(shards), *_SPACE, "shard", "other")
-    return spread.select("shard", "other", "graph", "other_graph").mapInArrow(search_pairs, _SEARCHES)
+def _search_each_other(shards: DataFrame, search: Search) -> DataFrame:
+    """One row per pair of different shards of a space. A task takes two racks, so a graph travels once per rack."""
+
+    def search_racks(rows: pa.Table) -> pa.Table:
+        racks = rows["low"][0].as_py(), rows["high"][0].as_py()
+        graphs = dict(zip(rows["shard"].to_pylist(), rows["graph"]))
+        reports = [
+            _report(*pair, link(*(Shard.from_bytes(graphs[shard].as_py()) for shard in pair), search))
+            for pair in combinations(sorted(graphs), 2)
+            if tuple(shard // _RACK_SHARDS for shard in pair) == racks
+        ]
+        return pa.concat_tables([_REPORT.empty_table(), *reports])
+
+    own, last = F.floor(F.col("shard") / _RACK_SHARDS), F.floor((F.col("shards") - 1) / _RACK_SHARDS)
+    sent = shards.where(F.col("shards") > 1).withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
+    sent = sent.withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
+    keys = [*_SPACE, "low", "high"]
+    meetings = sent.select(*keys, "shard", "graph").repartition(_task_count(shards), *keys).groupBy(*keys)
+    return meetings.applyInArrow(search_racks, from_arrow_schema(_REPORT))
+
+
+def _report(shard: int, other: int, found: Links) -> pa.Table:
+    linked = lists([len(found.nodes)], records(node=found.nodes, n=found.counts, root=found.roots))
+    return pa.table([[shard], [other], [found.beam], [found.recall], linked], schema=_REPORT)
 
 
 def _task_count(df: DataFrame) -> int:
