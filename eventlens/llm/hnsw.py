@@ -4,6 +4,8 @@ Hundreds of searches advance in step, so that every step is a few array operatio
 order: each layer then simply holds the first of them, ``LINKS`` times fewer than the layer below.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from eventlens.llm.arrays import equal_runs, ranges
@@ -13,6 +15,11 @@ NO_NODE = -1
 
 _BUILD_BEAM = 48
 _SEARCHES_AT_ONCE = 256
+_CACHED_BYTES = 1 << 18
+
+# A place in a beam: twice its node, plus one if there is nothing left to expand; and two minus its cosine.
+# Positive floats order as their bits do, so a beam is sorted nearest first as a row of plain integers.
+_PLACE, _SORTABLE = np.dtype([("mark", "<i4"), ("distance", "<f4")]), np.dtype("<i8")
 
 
 def build(vectors: np.ndarray) -> list[np.ndarray]:
@@ -49,7 +56,18 @@ def search(
 
 def neighbour_cosines(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The cosines of each query with its row of nodes; minus infinity where there is none."""
-    return np.where(nodes == NO_NODE, -np.inf, (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0])
+    cosines = np.empty((*nodes.shape, 1), vectors.dtype)
+    for rows, points in _gathered(vectors, nodes):
+        np.matmul(points, queries[rows, :, None], out=cosines[rows])
+    return np.where(nodes == NO_NODE, -np.inf, cosines[:, :, 0])
+
+
+def _gathered(vectors: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Consecutive rows of nodes and their vectors, few enough at a time to stay in the processor's cache."""
+    step = max(1, _CACHED_BYTES // (nodes.shape[1] * vectors[0].nbytes))
+    for start in range(0, len(nodes), step):
+        rows = slice(start, start + step)
+        yield rows, vectors.take(nodes[rows], axis=0, mode="clip")
 
 
 def _descend(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
@@ -64,29 +82,30 @@ def _search_layer(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expand each query's best unexpanded node until none is left among its ``beam`` best."""
-    nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-    nodes[:, 0] = entries
-    cosines = np.full(nodes.shape, -np.inf, np.float32)
-    cosines[:, :1] = neighbour_cosines(vectors, queries, nodes[:, :1])
-    waiting = cosines.copy()
+    results = np.empty((len(queries), beam), _SORTABLE)
     active = np.arange(len(queries))
-    seen = np.zeros((len(queries), len(links) + 1), bool)
-    seen[active, entries] = True
+    near = np.full((len(queries), links.shape[1]), NO_NODE, np.int32)
+    near[:, 0] = entries
+    beams = np.full((len(queries), beam + links.shape[1]), np.array((NO_NODE, np.inf), _PLACE).view(_SORTABLE))
+    seen = np.zeros(len(queries) * (len(links) + 1), bool)
     while len(active):
-        best = waiting[active].argmax(axis=1)
-        waiting[active, best] = -np.inf
-        near = links[nodes[active, best]]
-        near[seen[active[:, None], near]] = NO_NODE
-        seen[active[:, None], near] = True
-        near_cosines = neighbour_cosines(vectors, queries[active], near)
-
-        merged = np.hstack([cosines[active], near_cosines])
-        kept = np.argpartition(merged, -beam, axis=1)[:, -beam:] + merged.shape[1] * np.arange(len(active))[:, None]
-        cosines[active] = merged.take(kept)
-        nodes[active] = np.hstack([nodes[active], near]).take(kept)
-        waiting[active] = still = np.hstack([waiting[active], near_cosines]).take(kept)
-        active = active[still.max(axis=1) > -np.inf]
-    return nodes, cosines
+        cells = (active * (len(links) + 1) + 1)[:, None] + near
+        near = np.where(seen.take(cells), NO_NODE, near)
+        seen[cells] = True
+        places = beams.view(_PLACE)
+        places["mark"][:, beam:] = np.maximum(2 * near, NO_NODE)
+        places["distance"][:, beam:] = 2 - neighbour_cosines(vectors, queries, near)
+        beams.sort(axis=1)
+
+        best = np.arange(len(active)), (places["mark"][:, :beam] & 1).argmin(axis=1)
+        marks = places["mark"][best]
+        places["mark"][best] = marks | 1
+        if (done := marks % 2 == 1).any():
+            results[active[done]] = beams[done, :beam]
+            active, beams, queries, marks = (rows.compress(~done, axis=0) for rows in (active, beams, queries, marks))
+        near = links.take(marks >> 1, axis=0)
+    found = results.view(_PLACE)
+    return found["mark"] >> 1, 2 - found["distance"]
 
 
 def _insert(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, entries: np.ndarray) -> None:
@@ -120,8 +139,9 @@ def _most_diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray
     cosines = neighbour_cosines(vectors, vectors[nodes], candidates)
     nearest = np.argsort(-cosines, axis=1)
     candidates, cosines = (np.take_along_axis(table, nearest, axis=1) for table in (candidates, cosines))
-    points = vectors.take(candidates, axis=0)
-    closer = points @ points.transpose(0, 2, 1) > cosines[:, None, :]
+    closer = np.empty((*candidates.shape, candidates.shape[1]), bool)
+    for rows, points in _gathered(vectors, candidates):
+        np.greater(points @ np.ascontiguousarray(points.mT), cosines[rows, None, :], out=closer[rows])
     shadowed = candidates == NO_NODE
     for place in range(candidates.shape[1] - 1):
         shadowed[:, place + 1 :] |= closer[:, place, place + 1 :] & ~shadowed[:, place, None]
