@@ -3,7 +3,8 @@
 The plan is relational: explode the documents into n-grams, aggregate those into a count table per order, join the
 table back on the n-gram, and sum per document. One row per n-gram would be many times the size of the corpus, so
 rows travel packed. Documents are bundled into blocks; a block has one row for each hash partition, with its distinct
-n-grams there and their counts. However frequent an n-gram is, its partition sees it once per block.
+n-grams there and their counts. However frequent an n-gram is, its partition sees it once per block. As that still
+grows with the corpus, the blocks are dealt among salts, and a task takes one salt of a partition at a time.
 
 N-grams are identified by 64-bit hashes of their words, in lower case.
 """
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import equal_runs, lists, offsets_of, packed, unpacked
@@ -27,16 +28,18 @@ from eventlens.session import defaults
 
 # Counts are mostly zero bytes, which this codec removes far better than the default.
 _COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+_GROUP = ["partition", "salt"]
 
 
 @dataclass(frozen=True)
 class Backoff:
-    """A model of ``order``-grams that pays ``penalty`` per step down. The two sizes bound memory, not results."""
+    """A model of ``order``-grams that pays ``penalty`` per step down. The three sizes bound memory, not results."""
 
     order: int = 3
     penalty: float = 0.4
     block_bytes: int = 4 << 20
     partition_words: int = 1 << 20
+    salt_blocks: int = 1 << 18
 
     def __post_init__(self):
         if self.order < 1 or not 0 < self.penalty <= 1:
@@ -58,13 +61,14 @@ def score(docs: DataFrame, model: Backoff = Backoff(), corpus: DataFrame | None
         blocks, n_words = _blocks(docs, model.block_bytes)
         counted, n_counted = (blocks, n_words) if corpus is None else _blocks(corpus, model.block_bytes)
         partitions = math.ceil(max(n_words, n_counted) / model.partition_words)
+        salts = max(table.count() for table in {blocks, counted}) // model.salt_blocks + 1
 
         def joined(n: int) -> DataFrame:
-            ngrams = _explode(blocks, n, partitions)
+            ngrams = _explode(blocks, n, partitions, salts)
             if corpus is None:
                 # An n-gram that occurs once is in no other row.
-                return _join(ngrams, _count_table(ngrams, at_least=2))
-            return _join(ngrams, _count_table(_explode(counted, n, partitions), at_least=1))
+                return _join(ngrams, _count_table(ngrams, salts, at_least=2))
+            return _join(ngrams, _count_table(_explode(counted, n, partitions, salts), salts, at_least=1))
 
         totals = union_all(materialize(joined(n)).withColumn("n", F.lit(n)) for n in range(1, model.order + 1))
     scores = _sum_per_document(blocks, totals, model, n_counted, leave_out_own=corpus is None)
@@ -97,8 +101,8 @@ def _words_of(block: pa.RecordBatch | pa.Table) -> Words:
     return Words.caseless(packed(offsets, np.frombuffer(joined, np.uint8)).to_pylist())
 
 
-def _explode(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
-    """``block, partition, ngrams, counts``: the distinct n-grams of each block in order of their hashes."""
+def _explode(blocks: DataFrame, n: int, partitions: int, salts: int) -> DataFrame:
+    """``block, partition, ngrams, counts, salt``: the distinct n-grams of each block in order of their hashes."""
 
     def exploded(block: pa.RecordBatch) -> pa.RecordBatch:
         ngrams, counts = np.unique(_words_of(block).shingles(n)[1], return_counts=True)
@@ -116,21 +120,30 @@ def _explode(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
         return (exploded(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
     rows = blocks.mapInArrow(explode, "block long, partition long, ngrams binary, counts binary")
-    return rows.repartition("partition")
+    return rows.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(salts))).repartition(*_GROUP)
 
 
-def _count_table(exploded: DataFrame, at_least: int) -> DataFrame:
-    """``partition, ngrams, counts``: the sorted n-grams that occur ``at_least`` so often in all blocks together."""
+def _count_table(exploded: DataFrame, salts: int, at_least: int) -> DataFrame:
+    """``partition, ngrams, counts`` for each ``salt``: the n-grams that all blocks hold ``at_least`` so often."""
+    groups, count_type = exploded.groupBy(*_GROUP), np.uint32
+    if salts > 1:
+        groups, count_type = _summed(groups, count_type, at_least=1).groupBy("partition"), np.int64
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1)))
+    return _summed(groups, count_type, at_least).withColumn("salt", every_salt)
+
+
+def _summed(groups: GroupedData, count_type: type, at_least: int) -> DataFrame:
+    """One row per group, with its distinct n-grams in order and the sums of their counts."""
 
     def aggregate(rows: pa.Table) -> pa.Table:
         ngrams, group = np.unique(unpacked(rows["ngrams"], np.uint64)[1], return_inverse=True)
-        counts = np.bincount(group, unpacked(rows["counts"], np.uint32)[1]).astype(np.int64)
+        counts = np.bincount(group, unpacked(rows["counts"], count_type)[1]).astype(np.int64)
         frequent = counts >= at_least
         whole = offsets_of([frequent.sum()])
         columns = {"ngrams": _binary(whole, ngrams[frequent]), "counts": _binary(whole, counts[frequent])}
         return pa.table({"partition": rows["partition"][:1], **columns})
 
-    return exploded.groupBy("partition").applyInArrow(aggregate, "partition long, ngrams binary, counts binary")
+    return groups.applyInArrow(aggregate, "partition long, ngrams binary, counts binary")
 
 
 def _join(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
@@ -143,7 +156,7 @@ def _join(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
         totals = np.append(counts, 0)[place] * (np.append(ngrams, np.uint64(0))[place] == wanted)
         return rows.select(["block", "partition"]).append_column("totals", _binary(offsets, totals))
 
-    sides = exploded.groupBy("partition").cogroup(count_table.groupBy("partition"))
+    sides = exploded.groupBy(*_GROUP).cogroup(count_table.groupBy(*_GROUP))
     return sides.applyInArrow(match, "block long, partition long, totals binary")
 
 

@@ -6,8 +6,9 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventlens.llm import queries
+from eventlens.llm import lm_scoring, queries
 from eventlens.llm.definitions import definition
 from eventlens.llm.lm_scoring import Backoff, score
 from tests.llm.corpus import by_id, documents
@@ -60,6 +61,23 @@ def test_many_blocks_and_partitions_and_another_corpus(spark, model):
         assert by_first_ones[n].log10_score == pytest.approx(brute_force(words, docs[:20], model))
 
 
+def test_a_word_that_is_in_every_block_is_counted_in_several_groups(spark, monkeypatch):
+    summed, largest_groups = lm_scoring._summed, []
+
+    def measured(groups, *arguments, **options):
+        largest_groups.append(groups.count().agg(F.max("count")).first()[0])
+        return summed(groups, *arguments, **options)
+
+    monkeypatch.setattr(lm_scoring, "_summed", measured)
+    docs = [["the", f"w{n // 2}", f"only{n}"] for n in range(120)]
+    table, model = documents(spark, map(" ".join, docs)), Backoff(2, block_bytes=1, partition_words=200, salt_blocks=15)
+    by_others, by_first_ones = by_id(score(table, model)), by_id(score(table, model, table.where("doc_id < 3")))
+    for n, words in enumerate(docs):
+        assert by_others[n].log10_score == pytest.approx(brute_force(words, docs[:n] + docs[n + 1 :], model))
+        assert by_first_ones[n].log10_score == pytest.approx(brute_force(words, docs[:3], model))
+    assert max(largest_groups) < len(docs) / 3
+
+
 def test_a_corpus_without_a_word(spark):
     assert rows(score(documents(spark, [None, ""])), "n_words", "log10_score") == [(0, 0.0)] * 2
 
