@@ -4,9 +4,13 @@ In clean text of n words, about K n exp(-lambda s) segments reach a score s by c
 extreme-value law (Karlin and Altschul, 1990). A passage is significant if that expectation is below one. A
 document's evidence adds up the negative logarithms of the expectations of its significant passages, so one short
 passage shows in a long text and chance words do not pile up. A logistic curve turns evidence into a probability.
+
+In a language that inflects, an insult is spread over many rare forms. So the first five to eight bytes of words are
+counted too, and a word without log-odds of its own takes those of its longest such stem that has some.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +29,8 @@ _FOLDS = 5
 _UNITS_PER_NAT = 1000
 _MILDEST_PENALTY = -0.005
 _FAMILY_SHINGLE = 5
+# The last bits of a term hold the bytes of its stem, or zero for a whole word.
+_STEM_BYTES, _STEM_BITS = (5, 6, 7, 8), 0xF
 _PRIOR_CURVE = np.array([-3.0, 2.0])
 _PASSAGE = pa.struct({"start": pa.int64(), "length": pa.int64(), "log_odds": pa.float64()})
 _SCAN = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
@@ -45,10 +51,12 @@ class Lexicon:
 
     def _scan(self, texts: list[bytes]) -> pa.Array:
         words = Words.caseless(texts)
-        terms = words.terms()
-        place = np.searchsorted(self.terms, terms)
-        place[np.append(self.terms, np.uint64(0))[place] != terms] = len(self.terms)
-        scores = np.rint(np.append(self.log_odds, self.others) * _UNITS_PER_NAT).astype(np.int64)[place]
+        entry = np.full(len(words.hashes), len(self.terms))
+        for word, terms in _terms(words):
+            place = np.searchsorted(self.terms, terms)
+            listed = np.append(self.terms, np.uint64(0))[place] == terms
+            entry[word[listed]] = place[listed]
+        scores = np.rint(np.append(self.log_odds, self.others) * _UNITS_PER_NAT).astype(np.int64)[entry]
         scans = [
             (len(own), [(start, length, score / _UNITS_PER_NAT) for start, length, score in maximal_segments(own)])
             for own in np.split(scores, words.offsets[1:-1])
@@ -91,9 +99,10 @@ def fit(
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1, at most ``max_labelled`` of them.
 
     Each class has a symmetric Dirichlet prior, together worth ``prior`` documents per word. A word gets log-odds of
-    its own if its likelihood-ratio statistic reaches ``significance``, up to the ``max_terms`` strongest. Near
-    copies count once. Both calibrations use scores from lexicons that have not seen the document. Without labels
-    the model finds no passage and gives every text a low score.
+    its own if its likelihood-ratio statistic reaches ``significance``, up to the ``max_terms`` strongest. A stem
+    needs twice that, as one document may count for it in several forms. Near copies count once. Both calibrations
+    use scores from lexicons that have not seen the document. Without labels the model finds no passage and gives
+    every text a low score.
     """
     examples = _examples(docs, labels, max_labelled)
     *unseen, lexicon = _lexicons(examples, max_terms, prior, significance)
@@ -118,6 +127,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return found.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"), "passages")
 
 
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words and their terms, from the shortest stems up to the whole words."""
+    for size in _STEM_BYTES:
+        word, stems = words.stems(size)
+        yield word, stems | np.uint64(size)
+    yield np.arange(len(words.hashes)), words.terms()
+
+
 def _strength(passages: Column) -> Column:
     return F.log1p(F.aggregate(passages, F.lit(0.0), lambda total, passage: total + passage.surprise))
 
@@ -144,9 +161,12 @@ def _lexicons(examples: DataFrame, max_terms: int, prior: float, significance: f
     """One lexicon without each fold, and last one from all. A word counts once per document that holds it."""
 
     def distinct_terms(texts: list[bytes]) -> pa.Array:
-        tallies = Words.caseless(texts).tallies()
-        by_text = tallies.terms[np.argsort(tallies.texts)]
-        return lists(np.bincount(tallies.texts, minlength=len(texts)), by_text.view(np.int64))
+        words = Words.caseless(texts)
+        word, terms = map(np.concatenate, zip(*_terms(words)))
+        counted = words.first_uses()[word]
+        owners = words.owners[word[counted]]
+        by_text = terms[counted][np.argsort(owners, kind="stable")]
+        return lists(np.bincount(owners, minlength=len(texts)), by_text.view(np.int64))
 
     def without_each_fold(label: int) -> Column:
         counts = [F.count_if((F.col("label") == label) & (F.col("fold") != fold)) for fold in range(_FOLDS + 1)]
@@ -157,8 +177,9 @@ def _lexicons(examples: DataFrame, max_terms: int, prior: float, significance: f
     counts = materialize_summary(by_term.agg(without_each_fold(1).alias("toxic"), without_each_fold(0).alias("clean")))
     counts = counts.select("term", F.posexplode(F.arrays_zip("toxic", "clean")).alias("fold", "n"))
     toxic, clean = F.col("n.toxic"), F.col("n.clean")
+    is_word = F.col("term").bitwiseAND(_STEM_BITS) == 0
     masses = np.ones((_FOLDS + 1, 2))
-    for fold, *sums in counts.groupBy("fold").agg(F.sum(toxic), F.sum(clean)).collect():
+    for fold, *sums in counts.where(is_word).groupBy("fold").agg(F.sum(toxic), F.sum(clean)).collect():
         masses[fold] += sums
 
     share = F.lit((masses[:, 0] / masses.sum(axis=1)).tolist())[F.col("fold")]
@@ -168,15 +189,17 @@ def _lexicons(examples: DataFrame, max_terms: int, prior: float, significance: f
     )
     log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
     rated = counts.select("fold", "term", toxic, clean, log_odds.alias("log_odds"), statistic.alias("statistic"))
-    notable = materialize_summary(rated.where((F.col("statistic") >= significance) & (F.col("log_odds") >= 1)))
+    needed = F.when(is_word, significance).otherwise(2 * significance)
+    notable = materialize_summary(rated.where((F.col("statistic") >= needed) & (F.col("log_odds") >= 1)))
 
     def lexicon(fold: int) -> Lexicon:
         own = notable.where(F.col("fold") == fold).orderBy(F.desc("statistic"), "term").limit(max_terms).toArrow()
-        listed = [own[name].to_numpy().sum() for name in ("toxic", "clean")]
-        toxic_rest, clean_rest = 1 - listed / masses[fold]
+        sizes = own["term"].to_numpy() & _STEM_BITS
+        listed = [np.bincount(sizes, own[name].to_numpy(), minlength=1) for name in ("toxic", "clean")]
+        toxic_rest, clean_rest = 1 - listed / masses[fold, :, None]
         hashes = own["term"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        others = min(math.log(toxic_rest / clean_rest), _MILDEST_PENALTY)
+        others = min(math.log(min(toxic_rest / clean_rest)), _MILDEST_PENALTY)
         return Lexicon(hashes[order], own["log_odds"].to_numpy()[order], others)
 
     return [lexicon(fold) for fold in range(_FOLDS + 1)]

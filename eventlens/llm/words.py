@@ -67,6 +67,17 @@ class Words:
         """The term of every word, as in ``tallies``."""
         return scramble(self.hashes) & ~_TEXT_BITS
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have ``size`` bytes or more, and a term for so many of their first. At most eight."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= size)
+        return long_enough, scramble(_eights(self.data)[self.starts[long_enough]] & _LOW_BYTES[size]) & ~_TEXT_BITS
+
+    def first_uses(self) -> np.ndarray:
+        """For every word, whether its text has not had it before."""
+        is_first = np.zeros(len(self.hashes), bool)
+        is_first[np.unique(self.terms() | self.owners.view(np.uint64), return_index=True)[1]] = True
+        return is_first
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of unsigned 64-bit values in which every bit depends on all."""
@@ -75,9 +86,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _eights(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash spans eight bytes at a time. ``data`` must go on for seven bytes after the last."""
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    eights = _eights(data)
     hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     extra = (lengths[longer] - 1) // 8

@@ -79,6 +79,20 @@ def test_every_toxic_passage_of_a_long_text_is_found(spark):
     assert found[1].passages == found[2].passages == found[3].passages == []
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    def inflected(n: int) -> str:
+        return " ".join(f"grobnik{n}{ending}" for ending in ("a", "om", "ami"))
+
+    texts = [f"{prose(n, 60)} {inflected(n) * (n % 5 == 0)}" for n in range(300)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n in range(300)])
+    model = toxicity.fit(documents(spark, texts), labels)
+
+    clean = prose(1000, 500)
+    found = by_id(toxicity.score(documents(spark, [f"{clean} {inflected(1000)}", f"{clean} grob grobel"]), model))
+    assert [passage[:2] for passage in found[0].passages] == [(500, 3)] and found[0].score > 0.9
+    assert found[1].passages == [] and found[1].score < 0.05
+
+
 @pytest.mark.parametrize("records", [[], [(0, 1, 0), (1, 1, 0)]], ids=["no labels", "one kind of label"])
 def test_with_nothing_to_tell_apart_all_scores_are_equal(spark, records):
     docs = documents(spark, [prose(1, 20), prose(2, 900), None])
