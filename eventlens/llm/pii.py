@@ -18,7 +18,11 @@ from eventlens.llm.feistel import let, permute
 
 _DIGITS = (string.digits,)
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase)
-_ACCENTED = "".join(chr(code) for code in range(0xE0, 0xFF) if chr(code).isalpha())
+# Latin-1, Latin Extended-A, Greek and Cyrillic: the small letters that have a capital of their own.
+_FURTHER_LETTERS = tuple(
+    "".join(letter for letter in map(chr, codes) if letter.upper() != letter == letter.upper().lower())
+    for codes in (range(0xE0, 0xFF), range(0x100, 0x180), range(0x3AC, 0x3CF), range(0x430, 0x460))
+)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -211,8 +215,8 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _email(value: Column, key: str) -> Column:
-    """The domain stays, and so do letters of the mailbox outside the Latin-1 alphabet."""
-    mailbox = _within_alphabets(F.substring_index(value, "@", 1), (*_ALPHANUMERIC, _ACCENTED), key)
+    """The domain stays, and so do letters of the mailbox outside the Latin, Greek and Cyrillic alphabets."""
+    mailbox = _within_alphabets(F.substring_index(value, "@", 1), (*_ALPHANUMERIC, *_FURTHER_LETTERS), key)
     return F.concat(mailbox, F.lit("@"), F.substring_index(value, "@", -1))
 
 

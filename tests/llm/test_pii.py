@@ -3,6 +3,7 @@
 import hashlib
 import ipaddress
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 from itertools import product
 
@@ -97,6 +98,18 @@ def test_a_secret_of_letters_is_replaced_whether_or_not_its_text_has_a_digit(spa
     assert secret not in result[0].text and result[1].text == f"{result[0].text} 7"
 
 
+def test_a_mailbox_is_permuted_within_its_own_script(spark):
+    def scripts(name: str) -> list[str]:
+        return [unicodedata.name(letter).split()[0] for letter in name]
+
+    names = ["Иван.Пример", "Δοκιμή", "Żółć"]
+    result = by_id(pseudonymize(documents(spark, [f"{name}@example.org" for name in names]), KEY))
+    for n, name in enumerate(names):
+        new = result[n].text.removesuffix("@example.org")
+        assert layout(new) == layout(name) and scripts(new) == scripts(name)
+        assert sum(a != b for a, b in zip(name, new)) > len(name) / 2
+
+
 def test_texts_without_a_valid_value_stay_as_they_are(spark):
     texts = [*ODD_TEXTS, *LOOKALIKES, "1" * 50_000, "a." * 50_000 + "@"]
     result = by_id(pseudonymize(documents(spark, texts), KEY))
