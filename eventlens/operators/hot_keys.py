@@ -21,7 +21,9 @@ class HotKeys:
         part_rows = rows.count() // (tasks * _PARTS_PER_TASK) + 1
         parts = rows.groupBy(key).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
         self._key = key
-        self._parts = materialize(parts.where(F.col("_parts") > 1))
+        hot = materialize(parts.where(F.col("_parts") > 1))
+        # Spark plans no broadcast for a table that it knows to be empty.
+        self._parts = hot.where(F.lit(False)) if hot.isEmpty() else hot
 
     def join(self, rows: DataFrame, per_key: DataFrame, salt: str, how: str = "inner") -> DataFrame:
         """Join all or some of the counted rows to one row per key: inner, left, or left semi or anti.
