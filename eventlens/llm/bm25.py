@@ -1,6 +1,7 @@
-"""BM25 retrieval within one shard of a corpus, under the statistics of the whole corpus."""
+"""BM25 retrieval within and between parts of a corpus, under the statistics of the whole corpus."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.arrays import equal_runs, ranges
+from eventlens.llm.arrays import bounded_slices, equal_runs, offsets_of, packed, ranges, unpacked
 from eventlens.llm.tasks import text_chunks
 from eventlens.llm.words import Words
 
@@ -16,6 +17,11 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 _SLOT_BITS = 20
 _DOCUMENTS, _WORDS = 1 << _SLOT_BITS, (1 << _SLOT_BITS) + 1
+_BYTES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 21
+_QUERIES_AT_ONCE = 8
+# A word that more than this share of the texts hold is cheaper to add as a row of a matrix than from its list.
+_COMMON_SHARE = 0.07
 
 
 class Statistics(NamedTuple):
@@ -48,6 +54,74 @@ def corpus_statistics(docs: DataFrame) -> Statistics:
     return Statistics(rarity.astype(np.float32), max(totals[_WORDS], 1) / max(documents, 1))
 
 
+class Postings(NamedTuple):
+    """Sorted ``terms`` of ``size`` texts. Each has a run of ``holders`` entries in ``texts`` and ``weights``."""
+
+    size: int
+    terms: np.ndarray
+    holders: np.ndarray
+    texts: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes], statistics: Statistics) -> "Postings":
+        parts = []
+        for rows in bounded_slices([len(text) + 1 for text in texts], _BYTES_AT_ONCE):
+            words = Words.caseless(texts[rows])
+            terms, owners, frequencies = words.tallies()
+            damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words.counts / statistics.mean_length)
+            saturated = frequencies * (SATURATION + 1) / (frequencies + damping[owners])
+            weights = (statistics.rarity[_slots(terms)] * saturated).astype(np.float32)
+            parts.append((terms, (owners + rows.start).astype(np.min_scalar_type(len(texts))), weights))
+        terms, owners, weights = map(np.concatenate, zip(*parts))
+        order = np.argsort(terms, kind="stable")
+        starts, holders = equal_runs(terms[order])
+        return cls(len(texts), terms[order[starts]], holders.astype(np.int32), owners[order], weights[order])
+
+    def matrix(self, chosen: np.ndarray) -> np.ndarray:
+        """The weights of the terms at the ``chosen`` places: a row for each, and a column for each text."""
+        entries = self._entries(chosen)
+        matrix = np.zeros((len(chosen), self.size), np.float32)
+        cells = np.repeat(np.arange(len(chosen)) * self.size, self.holders[chosen]) + self.texts[entries]
+        matrix.ravel()[cells] = self.weights[entries]
+        return matrix
+
+    def by_text(self, chosen: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of one run for each text, and in those the labels of the ``chosen`` terms that it holds."""
+        owners = self.texts[self._entries(chosen)]
+        held = np.repeat(labels, self.holders[chosen])[np.argsort(owners, kind="stable")]
+        return offsets_of(np.bincount(owners, minlength=self.size)), held
+
+    def _entries(self, chosen: np.ndarray) -> np.ndarray:
+        return ranges(offsets_of(self.holders)[chosen], self.holders[chosen])
+
+
+def best_matches(queries: Postings, postings: Postings) -> tuple[np.ndarray, np.ndarray]:
+    """For each text of ``queries``, the other text of ``postings`` that scores most on all its words, and the score."""
+    _, asked, found = np.intersect1d(queries.terms, postings.terms, assume_unique=True, return_indices=True)
+    common = queries.holders[asked] / queries.size * postings.holders[found] / postings.size > _COMMON_SHARE**2
+    holds, matrix = np.sign(queries.matrix(asked[common])).T, postings.matrix(found[common])
+    offsets, rare = queries.by_text(asked[~common], found[~common])
+    runs, rare = offsets_of(postings.holders), pa.array(rare)
+    lists = packed(runs, postings.texts.astype(np.intp)), packed(runs, postings.weights)
+
+    best, most = np.zeros(queries.size, np.int64), np.zeros(queries.size, np.float32)
+    for rows in bounded_slices(np.full(queries.size, postings.size), _SCORES_AT_ONCE):
+        partial_scores = holds[rows] @ matrix
+        for first in range(rows.start, rows.stop, _QUERIES_AT_ONCE):
+            bounds = offsets[first : min(first + _QUERIES_AT_ONCE, rows.stop) + 1]
+            texts, weights = (column.take(rare[bounds[0] : bounds[-1]]) for column in lists)
+            (ends, texts), (_, weights) = unpacked(texts, np.intp), unpacked(weights, np.float32)
+            for query, (start, end) in enumerate(pairwise(ends[bounds - bounds[0]].tolist()), first):
+                scores = partial_scores[query - rows.start]
+                np.add.at(scores, texts[start:end], weights[start:end])
+                if queries is postings:
+                    scores[query] = 0
+                best[query] = match = scores.argmax()
+                most[query] = scores[match]
+    return best, most
+
+
 class Index:
     """An inverted index of some texts, each of which can be the query.
 

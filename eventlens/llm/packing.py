@@ -1,8 +1,9 @@
 """Training sequences of related documents, found by BM25 retrieval.
 
-The corpus is dealt into shards of equal size, each with its own inverted index. A window starts with a seed
-document, whose best unused neighbours fill it. The one that no longer fits is cut, and its rest seeds the next
-window, so only the last window of a shard can have room left.
+Every document first finds its best neighbour among all those of its group. The corpus is then cut into shards that
+keep linked documents together, each with its own inverted index. A window starts with a seed document, whose best
+unused neighbours in the shard fill it. The one that no longer fits is cut, and its rest seeds the next window, so
+only the last window of a shard can have room left.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,13 +15,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm import bm25
+from eventlens.llm import bm25, neighbours
 from eventlens.llm.arrays import offsets_of, packed
 from eventlens.llm.encoding import ID_TYPE, Encoder
 from eventlens.llm.tasks import per_worker, text_chunks
+from eventlens.scratch import materialize, materialize_summary
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
@@ -28,6 +30,8 @@ _PIECES = (
 _GROUPS = 1 << 14
 _ROW_BYTES = 256
 _SHARDS_PER_TASK = 32
+_SHARDS_PER_BLOCK = 4
+_BRANCHES_PER_SHARD = 32
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,8 @@ def pack(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout(), relate
     A piece is ``length`` ids from ``start`` in its document, at ``offset`` in its sequence. ``ids`` holds them as
     little-endian unsigned 32-bit numbers, and ``relevance`` is the BM25 score for which the document was taken.
     Every id is in exactly one piece. Documents that agree in the columns ``related_by``, null being a value, share
-    shards; a large group is spread over as many as it needs.
+    shards; a large group is spread over as many as it needs. A document is in the shard of its best neighbour in the
+    whole group, except where a tree of such links has to be cut between shards.
 
     A null or empty text is just the end id, and a long one runs through as many sequences as it takes. Repeated
     rows are each packed, and side by side as they are each other's best match, so remove copies first. Of equally
@@ -59,7 +64,8 @@ def pack(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout(), relate
     spark = docs.sparkSession
     encoder = per_worker(spark, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
     statistics = per_worker(spark, bm25.Statistics, *bm25.corpus_statistics(docs))
-    in_order = _deal(docs, related_by, layout.shard_bytes).sortWithinPartitions("shard", "doc_id", "text")
+    dealt = _deal(docs, related_by, layout.shard_bytes, statistics)
+    in_order = dealt.sortWithinPartitions("shard", "doc_id", "text")
     return in_order.mapInArrow(partial(_pack_shards, layout=layout, encoder=encoder, statistics=statistics), _PIECES)
 
 
@@ -91,24 +97,77 @@ def fill_windows(lengths: list[int], scores_for: Callable[[int], np.ndarray], wi
     return taken
 
 
-def _deal(docs: DataFrame, related_by: Sequence[str], shard_bytes: int) -> DataFrame:
-    """``shard, doc_id, text``. Groups lie end to end by size, and a document at a hashed place within its group.
-
-    Each task gets an equal stretch of shards, which thus share most of their words.
-    """
+def _deal(
+    docs: DataFrame, related_by: Sequence[str], shard_bytes: int, statistics: Callable[[], bm25.Statistics]
+) -> DataFrame:
+    """``shard, doc_id, text``. Each task gets an equal stretch of shards, which thus share most of their words."""
     group = F.pmod(F.xxhash64(F.lit(0), *related_by), F.lit(_GROUPS)).alias("group")
     rows = docs.select(group, F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = rows.groupBy("group").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")).toArrow()
-    sizes = sizes.sort_by("group")
-    places = sizes.append_column("begin", pa.array(offsets_of(sizes["size"].to_numpy())[:-1]))
-    place = F.col("begin") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
-    placed = rows.join(F.broadcast(docs.sparkSession.createDataFrame(places)), "group")
+    rows = rows.withColumn("node", F.xxhash64("group", "doc_id", "text"))
+    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
+    nodes = materialize_summary(rows.groupBy("node").agg(F.min("group").alias("group"), size))
+    sizes = nodes.groupBy("group").agg(F.sum("size").alias("size")).toArrow().sort_by("group")
     shards = int(sizes["size"].to_numpy().sum()) // shard_bytes + 1
+    if shards == 1:
+        placed = rows.withColumn("shard", F.lit(0).cast("long"))
+    else:
+        links = neighbours.best_links(_blocks(rows, sizes, _SHARDS_PER_BLOCK * shard_bytes, statistics))
+        placed = rows.join(_shards(nodes, links, shard_bytes).hint("shuffle_hash"), "node")
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
-    dealt = placed.select(F.floor(place / shard_bytes).alias("shard"), "doc_id", "text")
+    dealt = placed.select("shard", "doc_id", "text")
     return dealt.repartitionById(tasks, (F.col("shard") * tasks / shards).cast("int"))
 
 
+def _blocks(rows: DataFrame, sizes: pa.Table, block_bytes: int, statistics: Callable[[], bm25.Statistics]) -> DataFrame:
+    """The stored postings of every group, in blocks for about ``block_bytes`` of text. Repeated rows count once."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, group), members in groupby(_rows(batches, "block", "group", "node"), itemgetter(0, 1)):
+            yield neighbours.block(group, {node: text for *_, node, text in members}, statistics())
+
+    counts = sizes["size"].to_numpy() // block_bytes + 1
+    places = pa.table({"group": sizes["group"], "begin": offsets_of(counts)[:-1], "blocks": counts})
+    block = (F.col("begin") + F.pmod("node", "blocks")).cast("int").alias("block")
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), "group")
+    dealt = placed.select(block, "group", "node", "text").repartitionById(int(counts.sum()), "block")
+    return materialize(dealt.sortWithinPartitions("block", "node").mapInArrow(index, neighbours.BLOCKS))
+
+
+def _shards(nodes: DataFrame, links: DataFrame, shard_bytes: int) -> DataFrame:
+    """``node, shard``. Trees of links are cut into families only where a large branch starts, which severs few links.
+
+    Families lie end to end, their members evenly spaced so that a very long text keeps some of its own. Each goes to
+    the shard in which it begins, but for what it has beyond ``shard_bytes``.
+    """
+    linked = nodes.join(links, "node", "left").withColumn("neighbour", F.coalesce("neighbour", "node"))
+    trees = materialize_summary(nodes.join(neighbours.paths(linked), "node"))
+    steps = trees.select("node", "size", F.posexplode("path").alias("depth", "branch"))
+    branches = steps.groupBy("branch").agg(F.sum("size").alias("size"))
+    large = branches.where(F.col("size") > shard_bytes // _BRANCHES_PER_SHARD)
+    depths = steps.join(large, "branch", "semi").groupBy("node").agg(F.max("depth").alias("depth"))
+    family = F.slice("path", 1, F.coalesce("depth", F.lit(0)) + 1)
+    members = trees.join(depths, "node", "left").withColumn("family", family)
+    members = materialize_summary(_end_to_end(members, "group", "family", "path", "node"))
+    families = members.groupBy("family").agg(
+        F.min("begin").alias("first"), F.min("rank").alias("first_rank"), F.avg("size").alias("spacing")
+    )
+    within = F.floor((F.col("rank") - F.col("first_rank")) * F.col("spacing"))
+    place = F.col("first") + F.when(within < shard_bytes, 0).otherwise(within)
+    placed = members.join(families, "family").select("node", F.floor(place / shard_bytes).alias("shard"))
+    return materialize_summary(placed)
+
+
+def _end_to_end(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``rank`` and ``begin``: the number and the total ``size`` of the rows that come earlier in ``order``."""
+    parts = materialize_summary(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    totals = {"rank": F.count("*"), "begin": F.sum("size")}
+    sums = parts.groupBy("part").agg(*(total.alias(name) for name, total in totals.items())).toArrow().sort_by("part")
+    starts = pa.table({"part": sums["part"]} | {name: offsets_of(sums[name].to_numpy())[:-1] for name in totals})
+    earlier = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    moved = {name: F.col(name) + F.coalesce(total.over(earlier), F.lit(0)) for name, total in totals.items()}
+    return parts.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "part").withColumns(moved)
+
+
 def _pack_shards(
     batches: Iterator[pa.RecordBatch],
     layout: Layout,
@@ -116,7 +175,7 @@ def _pack_shards(
     statistics: Callable[[], bm25.Statistics],
 ) -> Iterator[pa.RecordBatch]:
     end = np.array([layout.end_id], ID_TYPE).tobytes()
-    for shard, rows in groupby(_rows(batches), itemgetter(0)):
+    for shard, rows in groupby(_rows(batches, "shard", "doc_id"), itemgetter(0)):
         next_sequence = shard << 32
         # Only a flood of identical rows makes a shard much larger than planned. It is then packed in parts.
         while part := _take(rows, 2 * layout.shard_bytes):
@@ -129,10 +188,10 @@ def _pack_shards(
     pa.default_memory_pool().release_unused()
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
+def _rows(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
-            yield from zip(batch["shard"][rows].to_pylist(), batch["doc_id"][rows].to_pylist(), texts)
+            yield from zip(*(batch[key][rows].to_pylist() for key in keys), texts)
 
 
 def _take(rows: Iterator[tuple], size: int) -> list[tuple]:

@@ -7,13 +7,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from eventlens.llm import bm25, queries
+from eventlens.llm import bm25, neighbours, queries
 from eventlens.llm.encoding import Encoder
 from eventlens.llm.packing import Layout, fill_windows, pack, sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -83,6 +84,39 @@ def test_a_hot_group_is_spread_and_a_flood_of_one_row_is_packed_in_parts(spark,
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id >= 0).values()) < 70
 
 
+def test_near_copies_share_a_sequence_however_many_shards_there_are(spark, vocabulary):
+    texts = [" ".join(f"w{n % 60}x{k}" for k in range(12)) + f" v{n}" for n in range(120)]
+    joined = sequences(pack(documents(spark, texts), vocabulary, Layout(window=4096, shard_bytes=4000))).collect()
+    home = {doc_id: row.sequence_id for row in joined for doc_id in row.doc_ids}
+    assert len({sequence >> 32 for sequence in home.values()}) > 8
+    assert [home[n] for n in range(60)] == [home[n + 60] for n in range(60)]
+
+
+def brute_force_scores(texts: list[str]) -> np.ndarray:
+    """The BM25 score of every text (columns) for all the words of every other (rows)."""
+    tallies = [Counter(text.split()) for text in texts]
+    counts = np.array([[tally[word] for tally in tallies] for word in sorted(set().union(*tallies))]).T
+    holding, lengths = (counts > 0).sum(0), counts.sum(1, keepdims=True)
+    rarity = np.log1p((len(texts) - holding + 0.5) / (holding + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T * (1 - np.eye(len(texts)))
+
+
+def test_links_are_the_best_neighbours_in_all_blocks_of_a_group(spark):
+    texts = [*(prose(n, 20 + n) for n in range(118)), "", "alone", prose(0, 20)]
+    statistics = bm25.corpus_statistics(documents(spark, texts))
+    parts = [(0, range(50)), (0, range(50, 118)), (0, [118]), (0, [119]), (1, [120])]
+    blocks = [neighbours.block(group, {n: texts[n].encode() for n in part}, statistics) for group, part in parts]
+    links = neighbours.best_links(spark.createDataFrame(pa.Table.from_batches(blocks)))
+    assert dict(links.collect()) == dict(enumerate(brute_force_scores(texts)[:118, :120].argmax(1)))
+
+
+def test_paths_start_at_the_least_node_of_a_cycle_of_any_length(spark):
+    links = frame(spark, "node bigint, neighbour bigint", [(0, 1), (1, 5), (5, 3), (3, 4), (4, 5), (7, 7)])
+    expected = {0: [3, 1, 0], 1: [3, 1], 3: [3], 4: [3], 5: [3], 7: [7]}
+    assert dict(neighbours.paths(links).collect()) == expected
+
+
 def test_the_rest_of_a_cut_document_seeds_the_next_window():
     scores = np.array([[0, 1, 1, 5], [0, 0, 0, 0], [0, 0, 0, 0], [9, 2, 3, 0]], float)
     assert list(fill_windows([4, 2, 2, 9], scores.__getitem__, 10).items()) == [(0, 0), (3, 5), (2, 3), (1, 2)]
