@@ -123,33 +123,22 @@ def best_matches(queries: Postings, postings: Postings) -> tuple[np.ndarray, np.
 
 
 class Index:
-    """An inverted index of some texts, each of which can be the query.
-
-    A text asks with its ``query_terms`` weightiest words among those that another text has too.
-    """
-
-    def __init__(self, texts: list[bytes], statistics: Statistics, query_terms: int):
-        words = Words.caseless(texts)
-        terms, self._texts, frequencies = words.tallies()
-        self._size = len(texts)
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words.counts / statistics.mean_length)
-        saturated = frequencies * (SATURATION + 1) / (frequencies + damping[self._texts])
-        self._weights = statistics.rarity[_slots(terms)] * saturated
-
-        starts, lengths = equal_runs(terms)
-        term_of = np.repeat(np.arange(len(starts)), lengths)
-        shared = np.flatnonzero(lengths[term_of] > 1)
-        weightiest_first = shared[np.argsort(self._texts[shared] + 1 / (2 + self._weights[shared]))]
-        _, per_text = equal_runs(self._texts[weightiest_first])
-        asked = weightiest_first[ranges(0, per_text) < query_terms]
-        self._queries = np.searchsorted(self._texts[asked], np.arange(self._size + 1))
-        self._starts, self._lengths = starts[term_of[asked]], lengths[term_of[asked]]
+    """An inverted index of some texts, each of which can be the query. A text asks with all of its words."""
+
+    def __init__(self, texts: list[bytes], statistics: Statistics):
+        self._postings = postings = Postings.of(texts, statistics)
+        self._starts = offsets_of(postings.holders)
+        is_common = postings.holders > _COMMON_SHARE * postings.size
+        common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)
+        self._matrix = postings.matrix(common)
+        self._queries = postings.by_text(common, np.arange(len(common))), postings.by_text(rare, rare)
 
     def scores(self, text: int) -> np.ndarray:
         """The BM25 score of every text for the query of one."""
-        query = slice(self._queries[text], self._queries[text + 1])
-        postings = ranges(self._starts[query], self._lengths[query])
-        return np.bincount(self._texts[postings], self._weights[postings], self._size)
+        size, _, holders, texts, weights = self._postings
+        common, rare = (held[offsets[text] : offsets[text + 1]] for offsets, held in self._queries)
+        entries = ranges(self._starts[rare], holders[rare])
+        return self._matrix[common].sum(0, np.float64) + np.bincount(texts[entries], weights[entries], size)
 
 
 def _slots(terms: np.ndarray) -> np.ndarray:

@@ -41,11 +41,10 @@ class Layout:
     window: int = 1024
     end_id: int = 0
     shard_bytes: int = 4 << 20
-    query_terms: int = 32
 
     def __post_init__(self):
-        if min(self.window, self.shard_bytes, self.query_terms) < 1:
-            raise ValueError("window, shard_bytes and query_terms must be positive")
+        if min(self.window, self.shard_bytes) < 1:
+            raise ValueError("window and shard_bytes must be positive")
 
 
 def pack(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout(), related_by: Sequence[str] = ()) -> DataFrame:
@@ -180,7 +179,7 @@ def _pack_shards(
         # Only a flood of identical rows makes a shard much larger than planned. It is then packed in parts.
         while part := _take(rows, 2 * layout.shard_bytes):
             _, doc_ids, texts = map(list, zip(*part))
-            index = bm25.Index(texts, statistics(), layout.query_terms)
+            index = bm25.Index(texts, statistics())
             encoded = [ids + end for ids in encoder().encode(texts)]
             pieces = _pieces(doc_ids, encoded, index, layout.window, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1

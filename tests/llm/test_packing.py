@@ -111,6 +111,14 @@ def test_links_are_the_best_neighbours_in_all_blocks_of_a_group(spark):
     assert dict(links.collect()) == dict(enumerate(brute_force_scores(texts)[:118, :120].argmax(1)))
 
 
+def test_a_long_seed_ranks_its_neighbours_by_all_of_its_words(spark, vocabulary):
+    texts = [prose(0, 400), *(prose(n, 60) for n in range(1, 30))]
+    pieces = pack(documents(spark, texts), vocabulary, Layout(window=100_000)).orderBy("offset").collect()[1:]
+    scores = brute_force_scores(texts)[0]
+    assert [piece.doc_id for piece in pieces] == np.argsort(-scores)[:-1].tolist()
+    assert [piece.relevance for piece in pieces] == pytest.approx(sorted(scores[1:], reverse=True), rel=1e-5)
+
+
 def test_paths_start_at_the_least_node_of_a_cycle_of_any_length(spark):
     links = frame(spark, "node bigint, neighbour bigint", [(0, 1), (1, 5), (5, 3), (3, 4), (4, 5), (7, 7)])
     expected = {0: [3, 1, 0], 1: [3, 1], 3: [3], 4: [3], 5: [3], 7: [7]}
@@ -126,7 +134,7 @@ def test_scores_are_bm25_under_the_statistics_of_the_whole_corpus(spark):
     corpus = [prose(n, 5 + n).split() for n in range(40)]
     statistics = bm25.corpus_statistics(documents(spark, map(" ".join, corpus)))
     shard = corpus[10:25]
-    index = bm25.Index([" ".join(words).encode() for words in shard], statistics, query_terms=100)
+    index = bm25.Index([" ".join(words).encode() for words in shard], statistics)
 
     def weight(term: str, words: list[str]) -> float:
         holding, count = sum(term in other for other in corpus), words.count(term)
