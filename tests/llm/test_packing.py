@@ -1,6 +1,7 @@
 """Packing as an exact round trip, and its retrieval against brute force."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -111,6 +112,19 @@ def test_links_are_the_best_neighbours_in_all_blocks_of_a_group(spark):
     assert dict(links.collect()) == dict(enumerate(brute_force_scores(texts)[:118, :120].argmax(1)))
 
 
+def test_a_search_between_two_blocks_needs_little_memory(spark):
+    texts = [prose(n, 200) for n in range(4000)]
+    statistics = bm25.corpus_statistics(documents(spark, texts[:100]))
+    blocks = [bm25.Postings.of([text.encode() for text in texts[half::2]], statistics) for half in range(2)]
+    tracemalloc.start()
+    try:
+        bm25.best_matches(*blocks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 << 20
+
+
 def test_a_long_seed_ranks_its_neighbours_by_all_of_its_words(spark, vocabulary):
     texts = [prose(0, 400), *(prose(n, 60) for n in range(1, 30))]
     pieces = pack(documents(spark, texts), vocabulary, Layout(window=100_000)).orderBy("offset").collect()[1:]
