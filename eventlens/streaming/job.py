@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
 from functools import cache, partial
@@ -15,7 +15,7 @@ from eventlens import scratch
 from eventlens.files import SharedPath
 from eventlens.functions.times import interval
 from eventlens.operators.combine import union_all
-from eventlens.session import defaults, streaming_defaults
+from eventlens.session import defaults, overrides, streaming_defaults
 from eventlens.sinks.batches import BatchTable, publish_once
 from eventlens.sinks.console import print_rows
 from eventlens.sinks.partitioned import PartitionedTable
@@ -54,6 +54,7 @@ class Job:
         and returns, leaving open windows for the next run.
     drain: the input is complete, so close every window and let every deadline fall. This is final.
     state_partitions: how many parts the state gets in the first run, unless the session sets its shuffle partitions.
+    tuning: Spark settings for this job's queries, which go before those of the session.
     """
 
     def __init__(
@@ -65,6 +66,7 @@ class Job:
         every: timedelta | None = None,
         drain: bool = False,
         state_partitions: int | None = None,
+        tuning: Mapping[str, str] | None = None,
     ):
         if drain and every is not None:
             raise ValueError("a job cannot both keep running and drain")
@@ -79,6 +81,7 @@ class Job:
         self._companions: list[DataStreamWriter] = []
         self._table_at = cache(partial(BatchTable, spark))
         self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        self._tuning = tuning or {}
         self._reviewed: dict[str, int] = {}
         self._sources: list[Source] = []
         self._stopping = Event()
@@ -236,7 +239,12 @@ class Job:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
         with ExitStack() as started:
             queries = []
-            with _starting, streaming_defaults(self.spark), defaults(self.spark, self._settings):
+            with (
+                _starting,
+                streaming_defaults(self.spark),
+                defaults(self.spark, self._settings),
+                overrides(self.spark, self._tuning),
+            ):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
                     started.callback(self._review, queries[-1])

@@ -1,17 +1,20 @@
 """Running a streaming job once over stored feeds, to get its final result."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.files import SharedPath
 from eventlens.functions.times import DAY, MICROSECOND, MILLISECOND, period_number
 from eventlens.operators.running import max_before, running
 from eventlens.scratch import new_folder
+from eventlens.session import defaults
 from eventlens.sources.feeds import Feed, Table
+from eventlens.sources.locations import KafkaTopic, Source
 from eventlens.sources.warehouse import location, stored
 from eventlens.streaming.job import Job
 from eventlens.streaming.signals import LATEST_CLOCK
@@ -19,18 +22,29 @@ from eventlens.streaming.signals import LATEST_CLOCK
 FILES_PER_BATCH = "spark.eventlens.replay.filesPerBatch"
 """The setting for how many files of a table a replay reads per micro-batch. The default is one for each core."""
 
+BYTES_PER_TASK = "spark.eventlens.replay.bytesPerTask"
+"""The setting for how many stored bytes of a micro-batch a replay gives to one task. The default is 4 MiB."""
+
+_TASK_BYTES = 4 << 20
+# With a change log, each of many parts of the state would keep its latest rows in memory after its task has ended.
+_STATE_ON_DISK = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
 _ENDLESS_WAIT = LATEST_CLOCK * MICROSECOND
 
 
 def run_once(spark: SparkSession, run: Callable[..., None], *sources, drain: bool = True, **settings) -> Job:
     """Run a job with a fresh output and restart location. Jobs that hold nothing back need no drain.
 
-    Its state does not outlive the run, so it is divided among the cores that there are now.
+    Its state does not outlive the run, so it is divided among the cores that there are now, or more finely if a
+    micro-batch is too large for so few tasks.
     """
     folder = new_folder(spark, run.__name__)
-    cores = spark.sparkContext.defaultParallelism
-    job = Job(spark, f"{folder}/output", f"{folder}/checkpoint", drain=drain, state_partitions=cores)
-    run(job, *sources, **settings)
+    cores, tasks = spark.sparkContext.defaultParallelism, _tasks_per_batch(spark, sources)
+    is_large = tasks > int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
+    tuning = {"spark.sql.shuffle.partitions": str(tasks)} | _STATE_ON_DISK if is_large else {}
+    job = Job(spark, f"{folder}/output", f"{folder}/checkpoint", drain=drain, state_partitions=cores, tuning=tuning)
+    # Files are split by the setting that the session has during each batch, not by the query's copy of it.
+    with defaults(spark, {"spark.sql.files.minPartitionNum": str(tasks)} if tasks > cores else {}):
+        run(job, *sources, **settings)
     return job
 
 
@@ -58,3 +72,17 @@ def disorder(spark: SparkSession, data_dir: str, table: Table) -> timedelta:
     seen = running(landings, [], ["landed"], [period_number("landed", DAY)], seen=max_before(F.col("latest")))
     lag = seen.agg(F.max(F.greatest("seen", "latest") - F.col("earliest"))).first()[0]
     return min(((lag or 0) + 1) * MILLISECOND, _ENDLESS_WAIT)
+
+
+def _tasks_per_batch(spark: SparkSession, sources: Sequence[Source]) -> int:
+    """Spark does not fit the tasks of a stateful query to its data, so they are counted from the files beforehand."""
+    task_bytes = int(spark.conf.get(BYTES_PER_TASK, None) or _TASK_BYTES)
+    return math.ceil(sum(_batch_bytes(spark, source) for source in sources) / task_bytes)
+
+
+def _batch_bytes(spark: SparkSession, source: Source) -> int:
+    """The most bytes of files that a micro-batch reads from a source."""
+    if isinstance(source, KafkaTopic):
+        return 0
+    sizes = SharedPath(spark, source.path).data_files().values()
+    return sum(sorted(sizes, reverse=True)[: source.batch_limit])

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans.ads import live as ads
+from eventlens.plans.ingestion import live as ingestion
 from eventlens.plans.orders import live as orders
 from eventlens.plans.payments.queries import payment_reconciliation_job
 from eventlens.plans.traffic import live as traffic
 from eventlens.sinks.batches import BatchTable
-from eventlens.sources.feeds import LINE_SCHEMA, ORDER_LINES
+from eventlens.sources.feeds import BEHAVIOR_EVENTS, LINE_SCHEMA, ORDER_LINES
 from eventlens.sources.locations import ParquetFolder
 from eventlens.streaming.job import Job
-from eventlens.streaming.replay import FILES_PER_BATCH, disorder, replay
+from eventlens.streaming.replay import BYTES_PER_TASK, FILES_PER_BATCH, disorder, replay, run_once
 from tests import awkward_data
 from tests.support import Landing, arrow_table, assert_matches_definition, at, epoch, frame, numbered, rows
 
@@ -92,3 +93,25 @@ def test_a_replay_loses_no_row_of_files_that_landed_out_of_order(spark, awkward_
     land(awkward_data.tables()["order_lines"], tmp_path / "order_lines.parquet", [0, 4, 5, 3, 2, 1])
     land(awkward_data.tables()["receipt_lines"], tmp_path / "receipt_lines.parquet", [2, 0, 1])
     assert_matches_definition(payment_reconciliation_job(session, tmp_path), "payment_reconciliation_job", awkward_dir)
+
+
+def test_a_larger_feed_gets_more_parts_of_state_whatever_the_session_sets(spark, tmp_path):
+    events = [(user, 1, None, "pv", at(user)) for user in range(2000)]
+    feed = Landing(tmp_path / "feed", BEHAVIOR_EVENTS.schema)
+    feed.add(*events, *events)
+    session = spark.newSession()
+    session.conf.set(BYTES_PER_TASK, (tmp_path / "feed" / "0001.parquet").stat().st_size // 20 + 1)
+
+    job = run_once(session, ingestion.resend_filter, feed.source, drain=False)
+    state = session.read.format("state-metadata").load(f"{job.checkpoint}/queries/main")
+    assert rows(state, "numPartitions") == [(20,)]
+    assert rows(job.rows("events")) == events
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_drained_replay_gives_the_same_rows_in_small_tasks(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(BYTES_PER_TASK, (awkward_dir / "order_lines.parquet").stat().st_size // 9)
+    result = payment_reconciliation_job(session, awkward_dir)
+    assert assert_matches_definition(result, "payment_reconciliation_job", awkward_dir) > 0
