@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from eventlens.files import SharedPath
 from eventlens.functions.checksums import checksum
+from eventlens.session import defaults
 from eventlens.sinks.partitioned import Exchange, Move
 
 TARGET_BYTES = 128 << 20
 
 _REPORT = "partition string, files_before bigint, rows_before bigint, files_after bigint, rows_after bigint"
+# With a writer to spare, a task streams its rows to their file. By default it would first sort them all by folder.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class RowsDiffer(RuntimeError):
@@ -61,8 +64,10 @@ def _merge(table: SharedPath, bundles: list[list[str]], folder: SharedPath, exch
     spark = table.spark
     number_of = {name: number for number, bundle in enumerate(bundles) for name in bundle}
     assigned = spark.createDataFrame(pa.table({"_file": list(number_of), "_bundle": list(number_of.values())}))
-    old = _rows(table, number_of).join(assigned, "_file").drop("_file")
-    old.repartition(len(bundles), "_bundle").write.partitionBy("_bundle").parquet(str(folder))
+    old = _rows(table, number_of).join(F.broadcast(assigned), "_file").drop("_file")
+    dealt = old.repartitionById(len(bundles), F.col("_bundle").cast("int"))
+    with defaults(spark, _UNSORTED_WRITE):
+        dealt.write.partitionBy("_bundle").parquet(str(folder))
 
     new = spark.read.schema(old.schema).parquet(str(folder))
     expected, found = (dict(rows.groupBy("_bundle").agg(checksum(*old.columns)).collect()) for rows in (old, new))

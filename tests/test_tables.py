@@ -13,7 +13,8 @@ from eventlens.plans.ingestion import loading
 from eventlens.plans.payments import ledger
 from eventlens.plans.traffic.hourly_table import HourlyTraffic
 from eventlens.sinks.batches import BatchTable
-from eventlens.sinks.partitioned import replace_dates
+from eventlens.sinks.compaction import compact
+from eventlens.sinks.partitioned import Exchange, replace_dates
 from eventlens.sources import feeds
 from eventlens.sources.locations import TextFolder
 from tests.support import at, epoch, frame, numbered, rows
@@ -147,3 +148,18 @@ def test_the_cap_writes_accepted_clicks_and_warnings_apart(spark, awkward_dir, t
     for table, status in [("accepted", "accepted"), ("warnings", "warned")]:
         written = spark.read.parquet(f"{tmp_path}/{table}")
         assert rows(written, "seq") == rows(marked.where(F.col("status") == status), "seq")
+
+
+def test_compaction_gives_every_merged_file_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    events = spark.range(0, 240, numPartitions=2).withColumn("day", (F.col("id") % 12).cast("int"))
+    events.write.partitionBy("day").parquet(table := f"{tmp_path}/events")
+    bring_in, tasks = Exchange.bring_in, []
+
+    def noted(exchange, staged, target):
+        tasks.append(Path(staged).name.split("-")[1])
+        return bring_in(exchange, staged, target)
+
+    monkeypatch.setattr(Exchange, "bring_in", noted)
+    compact(spark, table)
+    assert len(tasks) == len(set(tasks)) == 12
+    assert rows(spark.read.parquet(table)) == rows(events)
