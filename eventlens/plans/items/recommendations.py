@@ -21,6 +21,8 @@ _WHOLE_SHOP = 2**32
 _NO_CATEGORY = 2**32 + 1
 
 _ITEMS_PER_PAGE = 16
+# The first places of a shelf. A taste has one bit for each, set if the user has tried the item there.
+_FRONT = 64
 
 
 def fit(behavior: DataFrame, model_dir: str, curiosity: float = 5.0) -> None:
@@ -35,10 +37,7 @@ def fit(behavior: DataFrame, model_dir: str, curiosity: float = 5.0) -> None:
         category = F.coalesce(F.mode("category_id", deterministic=True).cast("bigint"), F.lit(_NO_CATEGORY))
         items = materialize(tried.groupBy("item_id").agg(F.count("*").alias("users"), category.alias("category")))
         _arrange(items).write.parquet(f"{edition}/shelves")
-
-        tastes = tried.join(items, "item_id").select("user_id", _both_shelves()).groupBy("user_id", "shelf").count()
-        weight = F.when(F.col("shelf") == _WHOLE_SHOP, curiosity).otherwise(F.col("count")).alias("weight")
-        tastes.select("user_id", "shelf", F.col("count").alias("tried"), weight).write.parquet(f"{edition}/tastes")
+        _tastes(tried, spark.read.parquet(f"{edition}/shelves"), curiosity).write.parquet(f"{edition}/tastes")
 
     publish_edition(spark, model_dir, write)
 
@@ -46,22 +45,49 @@ def fit(behavior: DataFrame, model_dir: str, curiosity: float = 5.0) -> None:
 def recommend(spark: SparkSession, model_dir: str, n: int = 10) -> DataFrame:
     """``user_id, rank, item_id, score``: the ``n`` likeliest items that each user has not tried. Ties go by id.
 
-    A user who tried ``k`` items of a shelf finds ``n`` new ones among its first ``k + n``. Those beat all later items
-    of that category or, in the whole shop, all later items of categories that the user has no taste for. So the
-    model's exact top ``n`` lie among a number of candidates that is linear in the training data.
+    The first ``n`` new items of a shelf beat all later items of that category or, in the whole shop, all later items of
+    categories that the user has no taste for. So the model's exact top ``n`` lie among those. Mostly they are at the
+    front, where a taste itself tells what is new. Otherwise a user who tried ``k`` items of the shelf finds them among
+    its first ``k + n``, and only those are looked up in the user's history.
     """
     edition = latest_edition(spark, model_dir)
     tried, shelves, tastes = (spark.read.parquet(f"{edition}/{part}") for part in ("tried", "shelves", "tastes"))
-    depth = F.col("tried") + n
-    browsing = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(depth - 1, _ITEMS_PER_PAGE))))
-    offers = salted_join(browsing, shelves, ["shelf", "page"], salt="user_id").where(F.col("place") < depth)
-    candidates = offers.select("user_id", "item_id", "category", "category_share", "shop_share").distinct()
-    untried = candidates.join(tried, ["user_id", "item_id"], "left_anti")
-
-    share = F.when(F.col("shelf") == _WHOLE_SHOP, F.col("shop_share")).otherwise(F.col("category_share"))
-    weighted = untried.select("*", _both_shelves()).join(tastes, ["user_id", "shelf"])
-    scored = weighted.groupBy("user_id", "item_id").agg(F.sum(F.col("weight") * share).alias("score"))
-    return top(scored, ["user_id"], [F.desc("score"), "item_id"], n).select("user_id", "rank", "item_id", "score")
+    near = F.bit_count("front") + n
+    tastes = tastes.withColumn("depth", F.when(near <= _FRONT, near).otherwise(F.col("tried") + n))
+    is_new = F.getbit("front", F.col("place") % _FRONT) == 0
+    offer = ["user_id", "item_id", "score"]
+    in_front = _offers(tastes, shelves, 0, F.least("depth", F.lit(_FRONT))).where(is_new).select(*offer)
+    behind = _offers(tastes.where(F.col("depth") > _FRONT), shelves, _FRONT, F.col("depth")).select(*offer)
+    untried = in_front.unionByName(behind.join(tried, ["user_id", "item_id"], "left_anti"))
+
+    # An item is offered twice at most: by its category with its whole score, and by the shop with a part of that.
+    order = [F.desc("score"), "item_id"]
+    scored = top(untried, ["user_id"], order, 2 * n).groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    return top(scored, ["user_id"], order, n).select("user_id", "rank", "item_id", "score")
+
+
+def _offers(tastes: DataFrame, shelves: DataFrame, start: int, end: Column) -> DataFrame:
+    """Each taste with the items of its shelf from place ``start``, which opens a page, to before ``end``, scored."""
+    pages = F.sequence(F.lit(start // _ITEMS_PER_PAGE), floor_div(end - 1, _ITEMS_PER_PAGE))
+    offers = salted_join(tastes.withColumn("page", F.explode(pages)), shelves, ["shelf", "page"], salt="user_id")
+    liking = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.col("weight") * F.col("category_share"))
+    return offers.where(F.col("place") < end).withColumn("score", liking + F.col("curiosity") * F.col("shop_share"))
+
+
+def _tastes(tried: DataFrame, shelves: DataFrame, curiosity: float) -> DataFrame:
+    """For each user and shelf: how many items were ``tried``, which at the ``front``, and its and the shop's weight."""
+    is_shop = F.col("shelf") == _WHOLE_SHOP
+    bit = F.when(F.col("place") < _FRONT, F.expr("shiftleft(1L, int(place))")).otherwise(0)
+    items = shelves.groupBy("item_id").agg(
+        F.min("category").alias("category"),
+        F.bit_or(F.when(is_shop, bit)).alias("shop_bit"),
+        F.bit_or(F.when(~is_shop, bit)).alias("category_bit"),
+    )
+    visits = tried.join(items, "item_id").select("user_id", "shop_bit", "category_bit", _both_shelves())
+    front = F.bit_or(F.when(is_shop, F.col("shop_bit")).otherwise(F.col("category_bit")))
+    tastes = visits.groupBy("user_id", "shelf").agg(F.count("*").alias("tried"), front.alias("front"))
+    weight = F.when(is_shop, curiosity).otherwise(F.col("tried"))
+    return tastes.withColumns({"weight": weight, "curiosity": F.lit(curiosity)})
 
 
 def _both_shelves() -> Column:

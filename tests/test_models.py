@@ -81,6 +81,23 @@ def test_recommendations_are_the_top_ten_of_the_saved_model(spark, data_dir, tmp
     assert recommended == expected
 
 
+def test_a_long_history_widens_the_search_only_if_it_covers_the_popular_items(spark, tmp_path, monkeypatch):
+    histories = {1: range(100, 600), 2: range(70), 3: range(60), 4: range(54), 5: range(100), 6: range(100)}
+    views = [(user, item, 1, "pv", at(0)) for user, items in histories.items() for item in items]
+    recommendations.fit(frame(spark, BEHAVIOR_EVENTS.schema, numbered(views)), str(tmp_path))
+    salted_join, offers = recommendations.salted_join, []
+
+    def noted(*arguments, **options):
+        offers.append(salted_join(*arguments, **options))
+        return offers[-1]
+
+    monkeypatch.setattr(recommendations, "salted_join", noted)
+    recommended = rows(recommendations.recommend(spark, str(tmp_path)), "user_id", "rank", "item_id")
+    new = {user: [item for item in range(600) if item not in items][:10] for user, items in histories.items()}
+    assert recommended == [(user, *pick) for user, items in new.items() for pick in enumerate(items, 1)]
+    assert sum(part.where("user_id = 1").count() for part in offers) <= 32
+
+
 @pytest.mark.parametrize(
     "query",
     [item_recommendations, purchase_propensity, visitor_segments, click_fraud_scores, category_traffic_forecast],
