@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventlens.llm import bm25, neighbours, queries
 from eventlens.llm.encoding import Encoder
-from eventlens.llm.packing import Layout, fill_windows, pack, sequences
+from eventlens.llm.packing import Layout, _pack_shards, fill_windows, pack, sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, rows
 
@@ -112,6 +114,39 @@ def test_links_are_the_best_neighbours_in_all_blocks_of_a_group(spark):
     assert dict(links.collect()) == dict(enumerate(brute_force_scores(texts)[:118, :120].argmax(1)))
 
 
+@pytest.mark.parametrize("cut", [1, 600, 900])
+def test_one_search_finds_the_best_matches_of_both_blocks(spark, cut):
+    texts = [prose(n, 5 + n % 150) for n in range(1500)]
+    statistics, texts = bm25.corpus_statistics(documents(spark, texts)), list(map(str.encode, texts))
+    left, right, both = (bm25.Postings.of(part, statistics) for part in (texts[:cut], texts[cut:], texts))
+    weights = both.matrix(np.arange(len(both.terms))).astype(float)
+    expected = (weights.T > 0) @ weights * (1 - np.eye(len(texts)))
+    found = [*bm25.best_matches(left, right), *bm25.best_matches(right, right)]
+    parts = [expected[:cut, cut:], expected[cut:, :cut], expected[cut:, cut:], expected[cut:, cut:]]
+    for (best, scores), part in zip(found, parts, strict=True):
+        assert scores == pytest.approx(part.max(1), rel=1e-5)
+        assert part[np.arange(len(part)), best] == pytest.approx(part.max(1))
+
+
+def test_small_blocks_share_search_tasks_and_lose_no_neighbour(spark, vocabulary, monkeypatch):
+    texts = [prose(n, 30 if n % 4 else 300) for n in range(40 * spark.sparkContext.defaultParallelism)]
+    searched, best_links = [], neighbours.best_links
+    monkeypatch.setattr(neighbours, "best_links", lambda blocks: searched.append(blocks) or best_links(blocks))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    docs = documents(session, texts)
+    pack(docs, vocabulary, Layout(shard_bytes=3000))
+    (blocks,) = searched
+    assert blocks.rdd.getNumPartitions() <= blocks.count() / 4
+
+    group = F.lit(blocks.first().group).cast("long")
+    doc_of = dict(docs.select(F.xxhash64(group, "doc_id", "text"), "doc_id").collect())
+    members = [[doc_of[node] for node in np.frombuffer(block.nodes, np.int64)] for block in blocks.collect()]
+    assert sum(len({doc % 4 == 0 for doc in block}) > 1 for block in members) <= 1
+    links = {doc_of[node]: doc_of[neighbour] for node, neighbour in best_links(blocks).collect()}
+    assert links == dict(enumerate(brute_force_scores(texts).argmax(1)))
+
+
 def test_a_search_between_two_blocks_needs_little_memory(spark):
     texts = [prose(n, 200) for n in range(4000)]
     statistics = bm25.corpus_statistics(documents(spark, texts[:100]))
@@ -125,6 +160,17 @@ def test_a_search_between_two_blocks_needs_little_memory(spark):
     assert peak < 16 << 20
 
 
+def test_a_full_shard_is_encoded_a_megabyte_at_a_time(vocabulary):
+    encoder = Mock(wraps=Encoder(Path(vocabulary).read_text(encoding="utf-8")))
+    texts, statistics = [prose(n, 600) for n in range(600)], bm25.Statistics(np.ones(1 << 20, np.float32), 600)
+    shard = pa.record_batch({"shard": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
+    (pieces,) = _pack_shards(iter([shard]), Layout(), lambda: encoder, lambda: statistics)
+    sizes = [sum(map(len, call.args[0])) for call in encoder.encode.call_args_list]
+    assert max(sizes) <= 1 << 20 and sum(sizes) == sum(map(len, texts))
+    expected = {n: len(ids) // 4 + 1 for n, ids in enumerate(encoder.encode(list(map(str.encode, texts))))}
+    assert dict(zip(pieces["doc_id"].to_pylist(), pieces["doc_tokens"].to_pylist())) == expected
+
+
 def test_a_long_seed_ranks_its_neighbours_by_all_of_its_words(spark, vocabulary):
     texts = [prose(0, 400), *(prose(n, 60) for n in range(1, 30))]
     pieces = pack(documents(spark, texts), vocabulary, Layout(window=100_000)).orderBy("offset").collect()[1:]
