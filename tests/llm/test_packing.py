@@ -4,7 +4,7 @@ import math
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations, permutations
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -147,6 +147,42 @@ def test_small_blocks_share_search_tasks_and_lose_no_neighbour(spark, vocabulary
     assert links == dict(enumerate(brute_force_scores(texts).argmax(1)))
 
 
+def test_the_hits_of_a_document_do_not_grow_with_the_blocks_of_its_group(spark, monkeypatch):
+    context = spark.sparkContext
+    cores, hits, tasks = context.defaultParallelism, context.accumulator(0), context.accumulator(0)
+    texts = [prose(n, 20 + n) for n in range(16 * cores)]
+    statistics = bm25.corpus_statistics(documents(spark, texts))
+
+    def counted(batches, search=neighbours._search):
+        tasks.add(1)
+        for batch in search(batches):
+            hits.add(len(batch))
+            yield batch
+
+    def hits_in(count: int) -> int:
+        hits.value = tasks.value = 0
+        parts = [{n: texts[n].encode() for n in range(first, len(texts), count)} for first in range(count)]
+        blocks = pa.Table.from_batches([neighbours.block(0, part, statistics) for part in parts])
+        links = neighbours.best_links(spark.createDataFrame(blocks))
+        assert dict(links.collect()) == dict(enumerate(brute_force_scores(texts).argmax(1)))
+        assert tasks.value >= cores
+        return hits.value
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    assert len(texts) <= hits_in(8 * cores) <= hits_in(4 * cores)
+
+
+@pytest.mark.parametrize(("room", "count"), [(3, 3), (1, 5), (0, 6)])
+def test_the_least_of_equal_neighbours_wins_in_any_order_and_with_any_room(monkeypatch, room, count):
+    monkeypatch.setattr(neighbours, "_HELD_HITS", room)
+    statistics = bm25.Statistics(np.ones(1 << 20, np.float32), 1)
+    blocks = [neighbours.block(0, {node: b"same"}, statistics).to_pylist()[0] for node in (-3, 2, 7)]
+    for order in permutations(blocks):
+        pairs = pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in combinations(order, 2)])
+        hits = pa.Table.from_batches(neighbours._search(iter([pairs]))).to_pandas()
+        assert len(hits) == count and hits.groupby("node")["neighbour"].min().to_dict() == {-3: 2, 2: -3, 7: -3}
+
+
 def test_a_search_between_two_blocks_needs_little_memory(spark):
     texts = [prose(n, 200) for n in range(4000)]
     statistics = bm25.corpus_statistics(documents(spark, texts[:100]))
