@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventlens import scratch
 from eventlens.llm import bm25, neighbours, queries
 from eventlens.llm.encoding import Encoder
 from eventlens.llm.packing import Layout, _pack_shards, fill_windows, pack, sequences
@@ -196,6 +197,18 @@ def test_a_search_between_two_blocks_needs_little_memory(spark):
     assert peak < 16 << 20
 
 
+def test_the_postings_leave_the_disk_before_the_texts_are_dealt(spark, vocabulary, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    texts = [prose(n, 40) for n in range(60)]
+    docs = scratch.materialize(documents(spark, texts))
+    with scratch.scope():
+        pieces = pack(docs, vocabulary, Layout(shard_bytes=4000))
+        columns = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+        assert "shard" in columns and "terms" not in columns
+        assert max(sequence_lengths(pieces.collect(), texts, vocabulary)) <= 1024
+    assert len(list(tmp_path.glob("*/*"))) == 1 and docs.count() == len(texts)
+
+
 def test_a_full_shard_is_encoded_a_megabyte_at_a_time(vocabulary):
     encoder = Mock(wraps=Encoder(Path(vocabulary).read_text(encoding="utf-8")))
     texts, statistics = [prose(n, 600) for n in range(600)], bm25.Statistics(np.ones(1 << 20, np.float32), 600)
