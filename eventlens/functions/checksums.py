compact_event_table: count, merge and verify each file once

Symptom: Compaction went over the table five times to rewrite it once.
Evidence: On 4,010,701 events the query read 32,085,608 rows in 23 stages. Its costliest stage (18 task seconds) read the old files again only for their checksum, and two more scans only counted rows for the report.
Fix: Take the checksum while the rows are written, count old files once from their footers, and get the new files' counts from the pass that verifies them. Both counts must also agree before old files are retired.
Effect: at 1 GB of input CPU 1352 -> 980 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.85 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 67 -> 50 MB; at 6 GB of input CPU 5215 -> 4022 s, shuffle 13.97 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 24.57 -> 19.01 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1043 -> 984 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.57 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 67 -> 50 MB.

@@ -1,5 +1,8 @@
 """Comparing sets of rows without shuffling them."""
 
+from collections.abc import Iterable
+from itertools import zip_longest
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +11,9 @@ def checksum(*columns: str) -> Column:
     """An aggregate, as text, that depends on the rows and on how often each occurs but not on their order."""
     row = F.struct(*(F.col(f"`{name}`") for name in columns)).cast("string")
     return F.concat_ws("_", F.count("*"), F.sum(F.xxhash64(row).cast("decimal(28, 0)")))
+
+
+def combined(checksums: Iterable[str]) -> str:
+    """The checksum of several sets of rows together, from that of each set."""
+    terms = zip_longest(*(map(int, str(each).split("_")) for each in checksums), fillvalue=0)
+    return "_".join(str(sum(term)) for term in terms) or "0"

@@ -3,14 +3,15 @@
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Collection
-from posixpath import dirname
+from posixpath import dirname, join
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.files import SharedPath
-from eventlens.functions.checksums import checksum
+from eventlens.functions.checksums import checksum, combined
 from eventlens.session import defaults
 from eventlens.sinks.partitioned import Exchange, Move
 
@@ -38,12 +39,14 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
         raise ValueError(f"{path} is read through the log of Spark's file sink, which would not know the new files")
     exchange = Exchange(table, "compaction")
     exchange.close()
-    before = _census(table)
+    sizes, counts = table.data_files(), {}
+    before = after = _census(table, sizes, counts)
     # Merged rows compress better, so the new files may in turn fit together.
-    while bundles := _bundles(table.data_files(), target_bytes):
-        exchange.run(lambda folder: _merge(table, bundles, folder, exchange))
+    while bundles := _bundles(sizes, target_bytes):
+        exchange.run(lambda folder: _merge(table, bundles, folder, exchange, counts))
         exchange.close()
-    after = _census(table)
+        sizes = table.data_files()
+        after = _census(table, sizes, counts)
     return spark.createDataFrame([(name, *before.get(name, (0, 0)), *after[name]) for name in sorted(after)], _REPORT)
 
 
@@ -60,41 +63,65 @@ def _bundles(sizes: dict[str, int], target_bytes: int) -> list[list[str]]:
     return [bundle for bundles in by_folder.values() for bundle in bundles if len(bundle) > 1]
 
 
-def _merge(table: SharedPath, bundles: list[list[str]], folder: SharedPath, exchange: Exchange) -> list[Move]:
+def _merge(
+    table: SharedPath, bundles: list[list[str]], folder: SharedPath, exchange: Exchange, counts: dict[str, int]
+) -> list[Move]:
+    """Write each bundle to ``folder`` and check it. ``counts`` has the old files' rows, and gets the new ones'."""
     spark = table.spark
     number_of = {name: number for number, bundle in enumerate(bundles) for name in bundle}
     assigned = spark.createDataFrame(pa.table({"_file": list(number_of), "_bundle": list(number_of.values())}))
     old = _rows(table, number_of).join(F.broadcast(assigned), "_file").drop("_file")
-    dealt = old.repartitionById(len(bundles), F.col("_bundle").cast("int"))
+    dealt, expected = old.repartitionById(len(bundles), F.col("_bundle").cast("int")), Observation()
     with defaults(spark, _UNSORTED_WRITE):
-        dealt.write.partitionBy("_bundle").parquet(str(folder))
+        # Observed after the shuffle: before it, a task that has to run again would count twice.
+        dealt.observe(expected, checksum(*old.columns).alias("sum")).write.partitionBy("_bundle").parquet(str(folder))
 
     new = spark.read.schema(old.schema).parquet(str(folder))
-    expected, found = (dict(rows.groupBy("_bundle").agg(checksum(*old.columns)).collect()) for rows in (old, new))
-    if expected != found:
+    found = new.groupBy("_bundle", "_metadata.file_name").agg(F.count("*"), checksum(*old.columns)).collect()
+    written = {(number, name): rows for number, name, rows, _ in found}
+    if combined(of_file for *_, of_file in found) != expected.get["sum"]:
         raise RowsDiffer(f"the merged files of {table} differ from the old ones, which stay in place")
 
     moves = []
     for number, bundle in enumerate(bundles):
-        for name in (folder / f"_bundle={number}").data_files():
-            target = f"{dirname(bundle[0])}/merged-{uuid.uuid4().hex}.parquet"
+        merged = {name: written.get((number, name), 0) for name in (folder / f"_bundle={number}").data_files()}
+        if sum(merged.values()) != sum(counts[name] for name in bundle):
+            raise RowsDiffer(f"the merged files of {table} have more or fewer rows than the old, which stay in place")
+        for name, rows in merged.items():
+            target = join(dirname(bundle[0]), f"merged-{uuid.uuid4().hex}.parquet")
+            counts[target] = rows
             moves.append(exchange.bring_in(f"_bundle={number}/{name}", target))
         moves += map(exchange.take_out, bundle)
     return moves
 
 
-def _census(table: SharedPath) -> dict[str, tuple[int, int]]:
-    """The numbers of files and of rows in each top-level partition."""
-    if not (names := table.data_files()):
-        return {}
-    rows = dict(_rows(table, names).groupBy(F.substring_index("_file", "/", 1)).count().collect())
-    files = Counter(name.partition("/")[0] for name in names)
-    return {partition: (count, rows.get(partition, 0)) for partition, count in files.items()}
+def _census(table: SharedPath, names: Collection[str], counts: dict[str, int]) -> dict[str, tuple[int, int]]:
+    """The numbers of files and of rows in each top-level partition.
+
+    A file never changes, so only those that ``counts`` lacks are opened, and their rows are added to it.
+    """
+    if unknown := [name for name in names if name not in counts]:
+        # Without columns, Spark reads only the footers.
+        bare = _read(table.spark.read.schema(StructType()), table, unknown)
+        counted = bare.groupBy("_metadata.file_path").count().select(_name("file_path", unknown), "count")
+        counts |= dict.fromkeys(unknown, 0) | dict(counted.collect())
+    by_partition = defaultdict(list)
+    for name in names:
+        by_partition[name.partition("/")[0]].append(counts[name])
+    return {partition: (len(rows), sum(rows)) for partition, rows in by_partition.items()}
 
 
 def _rows(table: SharedPath, names: Collection[str]) -> DataFrame:
     """The columns stored in some files, which lie equally deep, and the name of each row's ``_file``."""
-    reader = table.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    name = F.substring_index(path, "/", -1 - next(iter(names)).count("/"))
-    return reader.parquet(*(f"{table}/{name}" for name in names)).withColumn("_file", name)
+    stored = _read(table.spark.read.options(mergeSchema=True), table, names)
+    return stored.withColumn("_file", _name("_metadata.file_path", names))
+
+
+def _read(reader: DataFrameReader, table: SharedPath, names: Collection[str]) -> DataFrame:
+    return reader.options(recursiveFileLookup=True).parquet(*(f"{table}/{name}" for name in names))
+
+
+def _name(url: str, names: Collection[str]) -> Column:
+    """Which of the ``names``, which lie equally deep, the column ``url`` points to."""
+    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.substring_index(path, "/", -1 - next(iter(names)).count("/"))

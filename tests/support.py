@@ -1,6 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -54,6 +57,22 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted((df.select(*columns) if columns else df).toArrow())
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, how many rows its jobs ``read`` from storage and ``shuffled``."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for stage in map(inner.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")

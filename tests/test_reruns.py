@@ -17,7 +17,7 @@ from eventlens.sinks import compaction
 from eventlens.sinks.compaction import compact
 from eventlens.sources import feeds
 from eventlens.streaming.job import Job
-from tests.support import Landing, arrow_table, at, epoch, frame, numbered, rows
+from tests.support import Landing, arrow_table, at, epoch, frame, numbered, rows, rows_moved
 
 DAY = 86_400
 
@@ -165,6 +165,67 @@ def test_old_files_stay_if_the_new_ones_fail_their_check(spark, scattered, monke
     assert SharedPath(spark, scattered).data_files() == files
 
 
+def test_compaction_counts_merges_and_checks_in_one_pass_each(spark, scattered):
+    for passes in (3, 1):
+        with rows_moved(spark) as moved:
+            report = compact(spark, scattered)
+        assert moved["read"] == passes * 12_000
+        assert rows(report, "rows_before", "files_after", "rows_after") == [(4000, 1, 4000)] * 3
+
+
+def test_old_files_stay_if_a_row_never_reaches_the_merge(spark, scattered, monkeypatch):
+    files, read = SharedPath(spark, scattered).data_files(), compaction._rows
+    monkeypatch.setattr(compaction, "_rows", lambda *arguments: read(*arguments).where("id != 7"))
+    with pytest.raises(compaction.RowsDiffer):
+        compact(spark, scattered)
+    assert SharedPath(spark, scattered).data_files() == files
+
+
+def test_old_files_stay_if_a_value_is_written_wrongly(spark, scattered, monkeypatch):
+    files, frames = SharedPath(spark, scattered).data_files(), type(spark.range(0))
+    # Made up for the test: a writer that corrupts one value.
+    write, corrupted = frames.write.fget, F.when(F.col("id") != 7, F.col("noise"))
+    monkeypatch.setattr(frames, "write", property(lambda df: write(df.withColumn("noise", corrupted))))
+    with pytest.raises(compaction.RowsDiffer):
+        compact(spark, scattered)
+    assert SharedPath(spark, scattered).data_files() == files
+
+
+def test_compaction_keeps_nulls_and_repeats_and_counts_empty_files(spark, tmp_path):
+    odd = [(1, None), (1, None), (None, ""), (None, None), (2, " A ")]
+    table, days = tmp_path / "a+b c", {"1": [odd, odd, []], "2": [[], []], "3": [[]], "4 %2F+": [odd]}
+    assert rows(compact(spark, str(table))) == []
+    for day, files in days.items():
+        folder = Landing(table / f"day={day}")
+        for records in files:
+            folder.add_table(arrow_table("id bigint, text string", records))
+    report = [("day=1", 3, 10, 1, 10), ("day=3", 1, 0, 1, 0), ("day=4 %2F+", 1, 5, 1, 5)]
+    before = rows(spark.read.parquet(str(table)))
+    assert rows(compact(spark, str(table))) == report
+    assert rows(spark.read.parquet(str(table))) == before
+
+
+def test_compaction_of_nothing_but_empty_files(spark, tmp_path):
+    folder = Landing(tmp_path / "day=1")
+    folder.add()
+    folder.add()
+    assert rows(compact(spark, str(tmp_path))) == []
+
+
+def test_a_file_that_lands_during_a_compaction_is_merged_and_reported(spark, tmp_path, monkeypatch):
+    folder, late, merge = Landing(tmp_path / "day=1"), ["c"], compaction._merge
+    folder.add("a")
+    folder.add("b")
+
+    def overtaken(*arguments):
+        if late:
+            folder.add(late.pop())
+        return merge(*arguments)
+
+    monkeypatch.setattr(compaction, "_merge", overtaken)
+    assert rows(compact(spark, str(tmp_path))) == [("day=1", 2, 2, 1, 3)]
+
+
 def test_a_stream_goes_on_into_its_compacted_table(spark, tmp_path):
     feed = Landing(tmp_path / "feed")
     for seconds in range(3):
