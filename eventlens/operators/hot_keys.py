next_viewed_items: slice only the hot users' histories

Symptom: The query shuffled about eight times the bytes of its input.
Evidence: On 4,010,701 events, 261 of 343 MB came from two shuffles that keep a hot user out of a single task. Every user paid for them, and for a third that brought their repeated moves together again.
Fix: Count views per user and keep that route for the hot users, of whom there are fewer than 16 per task. All others are shuffled once, by user, which finds both their next views and their distinct moves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 460 -> 308 s, shuffle 3.70 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.06 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 1797 -> 1182 s, shuffle 23.38 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 6.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 445 -> 317 s, shuffle 3.56 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 1.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -1,4 +1,4 @@
-"""Joining the same skewed rows many times, as the passes of a graph algorithm do."""
+"""Skewed rows: setting their hot keys apart, or joining them many times, as the passes of a graph algorithm do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,21 @@ from eventlens.scratch import materialize
 _PARTS_PER_TASK = 16
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, dealt by ``key`` over all shuffle tasks, and those of hot keys. No key may be null.
+
+    A key is hot if it has over a sixteenth of a shuffle task's even share. That leaves fewer than 16 per task whatever
+    the data, so they can be broadcast. ``rows`` is read once to count them, and once for each result.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(key).count()
+    part_rows = sizes.agg(F.sum("count") / (tasks * _PARTS_PER_TASK)).scalar()
+    hot_keys = F.broadcast(materialize(sizes.where(F.col("count") > part_rows).select(key)))
+    ordinary, hot = (rows.join(hot_keys, key, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    # Left to itself, adaptive execution would put more of these rows in a task the better they compress.
+    return ordinary.repartition(tasks, key), hot
+
+
 class HotKeys:
     """The values of ``key`` that hold a large share of some rows, each with the number of parts to split it into.
 

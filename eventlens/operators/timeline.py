@@ -1,6 +1,6 @@
 """What happened near a row, for the same key: neighbours, as-of matches and totals over a range.
 
-No key's history is ever sorted as a whole. Rows that share an instant are reduced first, which takes
+No hot key's history is sorted as a whole. Rows that share an instant are reduced first, which takes
 care of floods and resent copies. What is left is sorted in slices of time, and rows near the edge of
 a slice are lent to the next one so that nothing in reach is missed. Keys and times must not be null.
 """
@@ -28,12 +28,24 @@ def with_neighbours(
     columns: Sequence[str],
     within: timedelta,
     ties: Sequence[str] = (),
+    hot_keys: bool = True,
     **offsets: int,
 ) -> DataFrame:
     """Add the rows at the given offsets in ``(ts, *ties, seq)`` order, such as ``previous=-1``.
 
     Each is a struct of ``ts`` and ``columns``, or null if that row is more than ``within`` away.
+    If the rows are known to have no ``hot_keys``, each key is sorted whole, which takes one shuffle instead of two.
     """
+    gaps = {name: F.try_subtract(F.unix_micros(f"{name}.ts"), F.unix_micros("ts")) for name in offsets}
+    in_reach = {name: F.when(F.abs(gap) <= micros(within), F.col(name)) for name, gap in gaps.items()}
+    if not hot_keys:
+        history = Window.partitionBy(*keys).orderBy("ts", *ties, "seq")
+        neighbours = {
+            name: F.struct(*(F.lead(column, offset).over(history).alias(column) for column in ("ts", *columns)))
+            for name, offset in offsets.items()
+        }
+        return df.withColumns(neighbours).withColumns(in_reach)
+
     row = F.struct("ts", *columns)
     depth = max(map(abs, offsets.values()))
     instant = Window.partitionBy(*keys, "ts", *ties, seq_block()).orderBy("seq")
@@ -47,10 +59,6 @@ def with_neighbours(
     ahead = within if max(offsets.values()) > 0 else ZERO
     across = Window.partitionBy(*keys, "_slice", "_enclosed").orderBy("ts", *ties, "seq")
     far = {name: F.coalesce(name, F.lead("_row", offset).over(across)) for name, offset in offsets.items()}
-    in_reach = {
-        name: F.when(F.abs(micros_between("ts", f"{name}.ts")) <= micros(within), F.col(name))
-        for name in offsets
-    }
     found = _in_slices(rows, back, ahead).withColumns(far).where("_own")
     return found.withColumns(in_reach).select(*df.columns, *offsets)
 

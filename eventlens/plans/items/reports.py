@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR, MINUTE, floor_time, shift, utc_date
+from eventlens.operators.hot_keys import split_hot
 from eventlens.operators.ranking import top
 from eventlens.operators.sliding import Sliding
 from eventlens.operators.timeline import with_neighbours
@@ -79,16 +80,22 @@ def heavy_hitters(behavior: DataFrame, share: float = 0.005, error: float = 0.00
 def next_viewed_items(behavior: DataFrame, n: int = 5, within: timedelta = VISIT_GAP) -> DataFrame:
     """For each item, the other items that most users viewed directly after it."""
     viewed = views(behavior, "user_id", "item_id").select("seq", "user_id", "item_id", "ts")
-    moves = with_neighbours(viewed, ["user_id"], ["item_id"], within, following=1)
-    counts = (
-        moves.where(F.col("following.item_id") != F.col("item_id"))
-        .groupBy("item_id", F.col("following.item_id").alias("next_item_id"))
-        .agg(F.count_distinct("user_id").alias("user_count"))
-    )
+    ordinary, hot = split_hot(viewed, "user_id")
+    moves = _moves(ordinary, within, hot_keys=False).unionByName(_moves(hot, within, hot_keys=True))
+    counts = moves.groupBy("item_id", "next_item_id").agg(F.count("*").alias("user_count"))
     leaders = top(counts, ["item_id"], [F.desc("user_count"), "next_item_id"], n)
     return leaders.select("item_id", "rank", "next_item_id", "user_count")
 
 
+def _moves(viewed: DataFrame, within: timedelta, hot_keys: bool) -> DataFrame:
+    """Each user's distinct moves from one item to another."""
+    linked = with_neighbours(viewed, ["user_id"], ["item_id"], within, hot_keys=hot_keys, following=1)
+    moves = linked.withColumn("next_item_id", F.col("following.item_id"))
+    move = ["user_id", "item_id", "next_item_id"]
+    # Sorting out the repeats takes less memory than the two hash tables that ``distinct`` would add to the task.
+    return top(moves.where(F.col("next_item_id") != F.col("item_id")), move, ["ts"], 1).select(*move)
+
+
 def _hourly_views(behavior: DataFrame, *keys: str) -> DataFrame:
     hour = floor_time("ts", HOUR).alias("window_start")
     return views(behavior, *keys).groupBy(hour, *keys).agg(F.count("*").alias("cnt"))

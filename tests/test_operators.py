@@ -50,10 +50,12 @@ def test_sliding_windows_must_cover_all_time(size, slide):
         Sliding(size, slide)
 
 
-def test_neighbours_are_found_across_instants_and_slices(spark):
+@pytest.mark.parametrize("hot_keys", [True, False])
+def test_neighbours_are_found_across_instants_and_slices(spark, hot_keys):
     records = random_rows(900, [0] * 12 + [1, 99, 100, 101])
     offsets = {"third_back": -3, "back": -1, "second_on": 2}
-    found = timeline.with_neighbours(frame(spark, KEYED, records), ["key"], ["seq"], 100 * SECOND, **offsets)
+    events = frame(spark, KEYED, records)
+    found = timeline.with_neighbours(events, ["key"], ["seq"], 100 * SECOND, hot_keys=hot_keys, **offsets)
 
     def neighbour(line, position, offset):
         if 0 <= position + offset < len(line) and abs(line[position + offset][0] - line[position][0]) <= 100 * SECOND:
