hot_items_by_viewers: leave out the long tail before sliding counts

Symptom: The query shuffled about five times the bytes of its input to return three items a window.
Evidence: On 4,010,701 events, every item went through five shuffles of 27 to 50 MB each. Items that could not rank were dropped only after the last of them.
Fix: Count viewers per item and half window first, and pass on only the views of items that can still reach the top. The bound is exact. Nothing is broadcast unless Spark finds its stored size small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 566 -> 416 s, shuffle 2.27 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.60 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2290 -> 1192 s, shuffle 13.17 -> 4.91 GB, spill 0.93 -> 0.00 GB, read 4.02 -> 3.58 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 492 -> 322 s, shuffle 2.04 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -13,12 +13,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MICROSECOND, ZERO, floor_div, micros
+from eventlens.functions.times import MICROSECOND, ZERO, floor_div, micros, period_number
 from eventlens.operators.combine import lookup
 from eventlens.operators.ranking import top
 from eventlens.scratch import materialize
 
 _BLOCKS_PER_STRETCH = 16
+_HALVES_TOUCHED = 3
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,32 @@ class Sliding:
         fresh = clip(appearances.withColumn("_reached", reached), first=F.col("_reached") + 1)
         return fresh.groupBy(*keys, "first", "last").agg(F.count("*").alias("cnt"))
 
+    def without_long_tail(self, df: DataFrame, key: str, member: str, n: int) -> DataFrame:
+        """Leave out rows whose key provably misses the top ``n`` by distinct ``member`` in all of their windows.
+
+        Time is cut into half windows. A window holds one half whole and touches at most the two beside it. So a key in
+        its top ``n`` reaches the ``n``-th count of that half, and has a third of that in one of the three. The windows
+        in which a key ranks keep all its rows; elsewhere its count can only fall. ``df`` is read twice, and no key may
+        be null.
+        """
+        rows = df.withColumn("_half", period_number("ts", (self.size + MICROSECOND) // 2))
+        # Sorting out the repeats takes less memory than ``count_distinct``, which has two hash tables in a task.
+        members = top(rows, [key, "_half", member], [member], 1)
+        # Most keys have a single member in a half. They are not stored, so a bar must be out of their reach.
+        counts = materialize(members.groupBy(key, "_half").agg(F.count("*").alias("cnt")).where(F.col("cnt") > 1))
+        high = top(counts.where(F.col("cnt") > _HALVES_TOUCHED), ["_half"], [F.desc("cnt")], n)
+
+        # A row's windows hold its own half or one beside it. Unless all three set a bar, the row stays.
+        lowest = F.when(F.count("*") == _HALVES_TOUCHED, F.min("cnt")).alias("_bar")
+        bars = materialize(_to_halves_within(high.where(F.col("rank") == n), 1).groupBy("_half").agg(lowest))
+
+        # Those windows touch the halves up to two away, so that is where a key must have a third of the bar.
+        nearby = _to_halves_within(bars.withColumn("_set_for", F.col("_half")), 2)
+        passing = counts.join(nearby, "_half").where(F.col("cnt") * _HALVES_TOUCHED >= F.col("_bar"))
+        contenders = passing.select(F.col("_set_for").alias("_half"), key, F.lit(True).alias("_contends")).distinct()
+        marked = rows.join(bars, "_half", "left").join(materialize(contenders), ["_half", key], "left")
+        return marked.where(F.col("_bar").isNull() | F.col("_contends")).select(*df.columns)
+
     def totals(self, spans: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("cnt",)) -> DataFrame:
         """``window_start, window_end, *keys, *measures`` for windows with the first measure above zero."""
         per_window = _sum_per_window(_cut(spans, 4 * self.overlap), keys, measures)
@@ -107,6 +134,10 @@ def _cut(spans: DataFrame, block: int) -> DataFrame:
     return spans.withColumn("block", F.explode(blocks)).withColumns(bounds)
 
 
+def _to_halves_within(df: DataFrame, reach: int) -> DataFrame:
+    return df.withColumn("_half", F.explode(F.sequence(F.col("_half") - reach, F.col("_half") + reach)))
+
+
 def _contenders(spans: DataFrame, key: str, n: int, block: int) -> DataFrame:
     """Cut the spans into blocks, and leave out keys that provably miss the top ``n`` in a block.
 

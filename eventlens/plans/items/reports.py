@@ -28,7 +28,8 @@ def hot_items_by_viewers(
     behavior: DataFrame, windows: Sliding = HOT_ITEM_WINDOWS, n: int = HOT_ITEM_COUNT
 ) -> DataFrame:
     """Like ``hot_items``, by distinct ``viewers``, so that reloading a page cannot push an item up."""
-    spans = windows.distinct_spans(views(behavior, "user_id", "item_id"), ["item_id"], "user_id")
+    contending = windows.without_long_tail(views(behavior, "user_id", "item_id"), "item_id", "user_id", n)
+    spans = windows.distinct_spans(contending, ["item_id"], "user_id")
     return windows.ranking(materialize(spans), "item_id", n).withColumnRenamed("cnt", "viewers")
 
 

@@ -1,9 +1,14 @@
 """What the item rankings shuffle, and what they make of odd rows. All views here are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import MICROSECOND, SECOND, interval
 from eventlens.operators.hot_keys import split_hot
+from eventlens.operators.ranking import top
+from eventlens.operators.sliding import Sliding
 from eventlens.plans.items import reports
 from eventlens.sources.feeds import BEHAVIOR_EVENTS
 from tests.support import at, frame, numbered, rows, rows_moved
@@ -70,5 +75,48 @@ def test_views_at_both_ends_of_time_are_no_move(spark):
     assert rows(reports.next_viewed_items(events)) == []
 
 
-def test_no_views_give_no_next_items(spark):
-    assert rows(reports.next_viewed_items(behavior(spark, []))) == []
+@pytest.mark.parametrize("report", [reports.next_viewed_items, reports.hot_items_by_viewers])
+def test_no_views_give_no_ranking(spark, report):
+    assert rows(report(behavior(spark, []))) == []
+
+
+def test_the_long_tail_is_shuffled_only_to_be_counted(spark):
+    events = generated(spark, 40_000, "id", "if(id % 100 < 3, id % 100, 100 + id)", "id / 2")
+    with rows_moved(spark) as moved:
+        assert set(rows(reports.hot_items_by_viewers(events), "item_id")) == {(0,), (1,), (2,)}
+    assert moved["shuffled"] < 2.5 * 40_000
+
+
+@pytest.mark.parametrize(
+    ("size", "slide", "unit", "n"),
+    [(60, 5, SECOND, 3), (60, 60, SECOND, 1), (50, 15, SECOND, 2), (7, 1, MICROSECOND, 2)],
+)
+def test_viewer_rankings_equal_sparks_own_as_leaders_and_traffic_change(spark, size, slide, unit, n):
+    chance, windows = random.Random(size), Sliding(size * unit, slide * unit)
+    records = [
+        (chance.randrange(60), step // 5 + int(chance.paretovariate(0.7)), 1, "pv", at(0) + tick * unit)
+        for step in range(120)
+        for tick in chance.choices(range(step * size // 4, (step + 1) * size // 4), k=chance.choice([0, 5, 60, 200]))
+    ]
+    events = frame(spark, BEHAVIOR_EVENTS.schema, numbered(records))
+    counts = events.groupBy(F.window("ts", interval(windows.size), interval(windows.slide)), "item_id").agg(
+        F.count_distinct("user_id").alias("viewers")
+    )
+    leaders = top(counts, ["window"], [F.desc("viewers"), "item_id"], n)
+    expected = rows(leaders, "window.end", "rank", "item_id", "viewers")
+    assert rows(reports.hot_items_by_viewers(events, windows, n)) == expected
+    assert windows.without_long_tail(events, "item_id", "user_id", n).count() < len(records)
+
+
+def test_an_item_that_leads_no_half_hour_can_still_win_a_tie(spark):
+    steady = [(user, 2, seconds) for user in range(6) for seconds in range(-3600, 9000, 600)]
+    spread = [(user, 1, seconds) for user, seconds in enumerate([1700, 1700, 2000, 2000, 3700, 3700])]
+    found = reports.hot_items_by_viewers(behavior(spark, steady + spread), n=1)
+    assert rows(found.where("item_id = 1")) == [(at(end), 1, 1, 6) for end in range(3900, 5101, 300)]
+
+
+def test_items_with_one_viewer_rank_in_quiet_hours_and_reloads_do_not_count(spark):
+    popular, reloaded = [(user, 7, 0) for user in range(20)] * 2, [(1, 6, 0)] * 50
+    found = reports.hot_items_by_viewers(behavior(spark, [*popular, *reloaded, (1, 5, 0), (2, 4, 299)]))
+    leaders = [(1, 7, 20), (2, 4, 1), (3, 5, 1)]
+    assert rows(found) == [(at(end), *leader) for end in range(300, 3601, 300) for leader in leaders]
